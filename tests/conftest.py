@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.captures import write_empty_capture, write_hostile_capture
 from tickloom import settings
 from tickloom.sources.warehouse import Warehouse
 
@@ -41,3 +42,20 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def hostile(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_hostile_capture(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_capture(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_empty_capture(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def fine_slices(spark: SparkSession) -> Iterator[None]:
+    """Sizes at which small inputs are cut into many slices, as large ones are by default."""
+    with settings.overridden(spark, {settings.SLICE_ROWS: 12, settings.SLICE_SECONDS: 120}):
+        yield

@@ -19,6 +19,7 @@ ISO_TIME = (
     r"(?:[T ](\d{2}(?::\d{2}(?::\d{2}(?:\.\d+)?)?)?))?"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?\z"
 )
+FULL_ZONELESS_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 INTEGER_TEXT = r"\A\s*[+-]?\d+\s*\z"
 NUMBER_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
@@ -40,6 +41,11 @@ def field(document: Column, *keys: str) -> Column:
     return F.coalesce(*(F.try_variant_get(document, f"$.{key}", "variant") for key in keys))
 
 
+def fields(document: Column, keys: Iterable[str]) -> Column:
+    """Struct of the values under many top-level keys, found in one pass; null unless the document is an object."""
+    return F.try_variant_get(document, "$", f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>")
+
+
 def convert(value: Column, kind: str) -> Column:
     """The value as a Spark type, null when it is absent, JSON null or not convertible."""
     return F.try_variant_get(value, "$", kind)
@@ -78,12 +84,16 @@ def iso_time(spelled: Column, default_zone: str = "UTC") -> Column:
     """ISO-8601 text as a timestamp, null for anything else.
 
     Spark's own cast accepts far more (a bare year, say) and reads zone-less text in the session's zone,
-    so the text is checked and completed first.
+    so the text is checked and completed first. The usual spelling lacks only the zone and takes a short cut.
     """
     date, clock, zone = (F.regexp_extract(spelled, ISO_TIME, group) for group in (1, 2, 3))
     full_clock = F.overlay(F.lit("00:00:00"), clock, 1)
     full_zone = F.when(zone == "", f" {default_zone}").otherwise(zone)
-    return F.concat(F.when(date != "", date), F.lit("T"), full_clock, full_zone).try_cast("timestamp")
+    return (
+        F.when(spelled.rlike(FULL_ZONELESS_TIME), F.concat(spelled, F.lit(f" {default_zone}")))
+        .when(spelled.rlike(ISO_TIME), F.concat(date, F.lit("T"), full_clock, full_zone))
+        .try_cast("timestamp")
+    )
 
 
 def json_object(values: Mapping[str, Column], time_format: str = UTC_FORMAT) -> Column:

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import pct_change
+from tickloom.functions.numeric import pct_change, ratio
 from tickloom.functions.time import utc_date
+from tickloom.operators.ticks import time_order
 from tickloom.plans.frames import named, stack
 from tickloom.plans.timeline import Timeline
 from tickloom.schemas import TICK_COLUMNS
@@ -67,24 +68,27 @@ def deduplicate(ticks: DataFrame) -> DataFrame:
 
 def first_arrivals(ticks: DataFrame) -> DataFrame:
     """One row per distinct tick: the copy that was ingested first."""
-    groups = ticks.groupBy(*TICK_COLUMNS).agg(F.min(F.struct("ingested_at", "seq")).alias("first"))
-    return groups.select("first.seq", *TICK_COLUMNS, "first.ingested_at")
+    groups = ticks.groupBy(*TICK_COLUMNS).agg(
+        F.min_by("seq", time_order("ingested_at")).alias("seq"), F.min("ingested_at").alias("ingested_at")
+    )
+    return groups.select("seq", *TICK_COLUMNS, "ingested_at")
 
 
 def price_spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.1) -> DataFrame:
     """Ticks further than `tolerance`, as a fraction, from the median of the `reach` ticks on either side."""
 
     def around(history: WindowSpec) -> dict[str, Column]:
-        return {"prices": F.array(*(F.lag("price", offset).over(history) for offset in range(-reach, reach + 1)))}
+        return {"prices": F.collect_list("price").over(history.rowsBetween(-reach, reach))}
 
-    count = F.size("prices")
-    middle = [F.get("prices", F.shiftright(position, 1)) for position in (count - 1, count)]
-    median = F.col("median")
+    # Nearly all neighbourhoods are too narrow to hold a spike, and are spared the sorting.
+    is_wide = ratio(F.array_max("prices"), F.array_min("prices")) > 1 + tolerance / 2
+    count, median = F.size("prices"), F.col("median")
+    middle = [F.get(F.sort_array("prices"), F.shiftright(position, 1)) for position in (count - 1, count)]
     return (
         Timeline.of_events(ticks, ["ts", "seq"])
         .neighbours(around, before=reach, after=reach)
-        .rows.withColumn("prices", F.sort_array(F.array_compact("prices")))
-        .withColumn("median", F.when(count >= 3, (middle[0] + middle[1]) * F.lit(Decimal("0.5"))))
+        .rows.where((count >= 3) & is_wide)
+        .withColumn("median", (middle[0] + middle[1]) * F.lit(Decimal("0.5")))
         .where(F.abs(F.col("price") - median) > median * F.lit(Decimal(str(tolerance))))
         .withColumns({"median_price": median.cast("double"), "deviation_pct": pct_change("price", median)})
         .select("seq", "ts", "symbol", "price", "median_price", "deviation_pct")

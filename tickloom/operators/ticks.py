@@ -22,6 +22,14 @@ def is_late(arrival: str = "ingested_at", look_back: timedelta = LOOK_BACK) -> C
     return micros_between("ts", arrival) > micros(look_back)
 
 
+def time_order(time: str = "ts", sequence: str = "seq") -> Column:
+    """One number that sorts like a timestamp followed by a 64-bit id.
+
+    It keeps `min_by` and `max_by` in a hash aggregation, where a struct of the two makes Spark sort the rows.
+    """
+    return F.unix_micros(time) * F.lit(Decimal(2**64)) + F.col(sequence).cast("long")
+
+
 def from_topic(decoded: DataFrame) -> DataFrame:
     """Give decoded topic records the `seq` and `ingested_at` that the operators expect of ticks.
 

@@ -43,9 +43,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache inside the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

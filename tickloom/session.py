@@ -21,7 +21,9 @@ def build_session(name: str = "tickloom") -> SparkSession:
 
     The library also works in any other session, whatever its time zone or ANSI mode.
     """
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    # Recording the Python call site of every column expression would slow down each micro-batch's planning.
+    fixed = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=fixed).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
         if not submitted.contains(key):

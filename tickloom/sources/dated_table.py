@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.time import MICROSECOND, utc_date
-from tickloom.plans.frames import empty, join_null_safe
+from tickloom.plans.frames import cached, empty, join_null_safe
 from tickloom.sources import files
 
 # A batch with at most this many rows has its timestamps, eight bytes each, broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
-def by_date(rows: DataFrame, time: str, date: str) -> DataFrameWriter:
+def by_date(rows: DataFrame, time: str, date: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer partitioned by the UTC date of `time`.
 
-    Rebalancing splits a busy day over many tasks and gives a quiet one a single file. Sorting by symbol
-    lets later scans for a few symbols skip most row groups.
+    Rebalancing splits a busy day over many tasks and gives a quiet one a single file, in whatever order the
+    rows come. Sorting lets later scans that filter on the same columns skip most of each file.
     """
-    layout = [date, *(name for name in ("symbol", time) if name in rows.columns)]
     dated = rows.withColumn(date, utc_date(time)).hint("rebalance", date)
-    return dated.sortWithinPartitions(*layout).write.partitionBy(date)
+    return dated.sortWithinPartitions(date, *sort_by).write.partitionBy(date)
 
 
 def in_range(time: str, date: str, start: datetime, end: datetime) -> Column:
@@ -44,6 +43,7 @@ class DatedTable:
     identity: Sequence[str]
     time: str = "ts"
     date: str = "tick_date"
+    sort_by: Sequence[str] = ()
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -72,7 +72,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if needed. Columns that the table lacks are left out."""
-        writer = by_date(rows.select(*StructType.fromDDL(self.schema).names), self.time, self.date)
+        writer = by_date(rows.select(*StructType.fromDDL(self.schema).names), self.time, self.date, self.sort_by)
         # With a number of its own, this job's commit cannot adopt task files left by one that was killed.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).mode("append").parquet(self.path)
 
@@ -81,7 +81,7 @@ class DatedTable:
         self.append(join_null_safe(rows, self.read().select(*self.identity), self.identity, "left_anti"))
 
     def merge_batch(self, rows: DataFrame) -> None:
-        """Like `merge`, for a batch that is small next to the table and cheap to read again.
+        """Like `merge`, for a batch that is small next to the table.
 
         Only the batch's dates are scanned. If a count shows that it is small enough to broadcast, stored
         rows at other times are also discarded before the shuffle.
@@ -89,11 +89,12 @@ class DatedTable:
         if self.is_empty():
             self.append(rows)
             return
-        per_date = dict(rows.groupBy(utc_date(self.time)).count().collect())
-        stored = self.read().where(F.col(self.date).isin(*per_date))
-        if sum(per_date.values()) <= BROADCAST_ROWS:
-            stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
-        self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))
+        with cached(rows):
+            per_date = dict(rows.groupBy(utc_date(self.time)).count().collect())
+            stored = self.read().where(F.col(self.date).isin(*per_date))
+            if sum(per_date.values()) <= BROADCAST_ROWS:
+                stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
+            self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))
 
     def appender(self) -> Callable[[DataFrame], None]:
         """A function that stores the micro-batches of one run of a stream exactly once.

@@ -79,7 +79,8 @@ class KeyedTable:
         return rows.select(*self.columns)
 
     def _write(self, kind: str, revision: int, rows: DataFrame) -> None:
-        writer = by_date(rows, self.time, DATE) if self.time and kind == SNAPSHOT else rows.write
+        time_last = sorted(self.keys, key=lambda name: name == self.time)
+        writer = by_date(rows, self.time, DATE, time_last) if self.time and kind == SNAPSHOT else rows.write
         files.WrittenFolder(self.spark, writer, self.path, _folder_name(kind, revision))
         self._last_revision = revision
 

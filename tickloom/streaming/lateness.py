@@ -5,10 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import SECOND, micros
+from tickloom.functions.time import MINUTE, micros
 from tickloom.operators.ticks import LOOK_BACK, is_late
 from tickloom.plans.frames import stack
 
+# A topic's partitions are not read in perfect step, so state is kept this much longer than the look-back.
+ARRIVAL_DISORDER = 5 * MINUTE
+
 
 def on_time(
     stream: DataFrame, arrival: str, look_back: timedelta = LOOK_BACK, clock: DataFrame | None = None
@@ -19,8 +22,7 @@ def on_time(
     rows. A query follows the slowest of its watermarks, so a second branch that yields no rows holds it
     back to the arrival clock. `clock` is a cheaper stream with the same arrival column, if there is one.
     """
-    # Spark drops rows that lie exactly on the watermark, hence the extra second.
-    delay = f"{micros(look_back + SECOND)} microseconds"
+    delay = f"{micros(look_back + ARRIVAL_DISORDER)} microseconds"
     counted = stream.where(~is_late(arrival, look_back)).withWatermark("ts", delay)
     arrivals = (stream if clock is None else clock).select(F.col(arrival).alias("ts")).withWatermark("ts", delay)
     return stack([counted, arrivals.where(F.isnull("ts"))])
