@@ -65,7 +65,8 @@ def test_unrecognized_messages_keep_their_whole_value(spark, hostile):
 def test_each_kind_is_published_with_its_own_keys_and_nulls_kept(spark):
     typed = {"event_type": "A", "symbol": "A", "start_timestamp": MILLIS, "close": 2.5, "average_size": 4}
     messages = [typed, {"ev": "A", "sym": "B", "s": MILLIS, "c": 3}, {"ev": "T", "c": []}, {"ev": "Q"}, {"ev": "X"}, 7]
-    published = values(feed.to_records(feed.publishable(one_frame(spark, messages))), "msg_key", "msg_value", order="msg_index")
+    keyed = feed.with_keys(feed.publishable(one_frame(spark, [*messages, {"ev": "status"}])))
+    published = values(feed.to_records(keyed), "msg_key", "msg_value", order="msg_index")
     candle = dict.fromkeys(["open", "high", "low", "volume", "vwap"]) | {"event_type": "aggregate"}
     sides = [f"{side}_{field}" for side in ("bid", "ask") for field in ("price", "size", "exchange")]
     assert [key for key, _ in published] == ["A", "B", None, None, "unknown", "unknown"]

@@ -27,15 +27,6 @@ ZONELESS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 UTC_FORMAT = ZONELESS_FORMAT + "XXX"
 
 
-def evaluated_once(value: Column) -> Column:
-    """Wrap a costly expression so that a later filter on it reuses the result.
-
-    Predicate pushdown copies a plain projection into every condition that mentions it, which would parse
-    each record many times. It stops at a generator, and this one yields exactly one row.
-    """
-    return F.explode(F.array(value))
-
-
 def field(document: Column, *keys: str) -> Column:
     """The value under the first of the top-level keys that is present, even if it holds a JSON null."""
     return F.coalesce(*(F.try_variant_get(document, f"$.{key}", "variant") for key in keys))

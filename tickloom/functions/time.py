@@ -4,6 +4,7 @@ Everything is computed on epoch microseconds, so the session's time zone never c
 """
 
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ MARKET_OPENS = timedelta(hours=9)
 MARKET_CLOSES = timedelta(hours=16)
 
 
+class Period(NamedTuple):
+    """A stretch of time."""
+
+    start: datetime
+    end: datetime
+
+
 def micros(span: timedelta) -> int:
     """Length of a span in microseconds."""
     return span // MICROSECOND
@@ -37,10 +45,21 @@ def round_down(moment: datetime, width: timedelta) -> datetime:
     return moment - (moment - EPOCH) % width
 
 
+def time_range(rows: DataFrame, column: str) -> Period | None:
+    """Least and greatest value of a timestamp column, or None without rows. Runs one aggregation."""
+    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).collect()[0]
+    return None if first is None else Period(instant(first), instant(last))
+
+
 def latest_time(rows: DataFrame, column: str) -> datetime | None:
-    """Greatest value of a timestamp column, or None without rows. Runs one aggregation."""
-    latest = rows.agg(F.unix_micros(F.max(column))).collect()[0][0]
-    return None if latest is None else instant(latest)
+    """Greatest value of a timestamp column, or None without rows."""
+    period = time_range(rows, column)
+    return period.end if period else None
+
+
+def during(ts: str, period: Period) -> Column:
+    """Whether a timestamp column lies in a period, whose end is excluded."""
+    return (F.col(ts) >= period.start) & (F.col(ts) < period.end)
 
 
 def offset_in_bucket(ts: Column | str, width: timedelta) -> Column:

@@ -5,26 +5,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import MICROSECOND, round_down
+from tickloom.functions.time import MICROSECOND, Period, bucket_index, during, round_down
 from tickloom.operators import bars
 from tickloom.operators.bars import BAR_KEY, BarKind
 from tickloom.operators.ticks import LOOK_BACK, is_late
-from tickloom.plans.frames import join_null_safe
+from tickloom.plans.frames import BROADCAST_KEYS, join_null_safe
 from tickloom.plans.scratch import materialize
 from tickloom.sources.warehouse import Warehouse
 
 
-def whole_buckets(kind: BarKind, start: datetime, end: datetime) -> tuple[datetime, datetime]:
+def whole_buckets(kind: BarKind, start: datetime, end: datetime) -> Period:
     """The part of a range that is covered by buckets lying wholly inside it."""
-    return round_down(start + kind.width - MICROSECOND, kind.width), round_down(end, kind.width)
+    return Period(round_down(start + kind.width - MICROSECOND, kind.width), round_down(end, kind.width))
 
 
 def refresh_range(ticks: DataFrame, warehouse: Warehouse, kind: BarKind, start: datetime, end: datetime) -> None:
     """Recompute the bars that lie wholly inside a range. Only that range is read and written."""
-    start, end = whole_buckets(kind, start, end)
-    table = warehouse.bars(kind)
-    fresh = kind(ticks.where((F.col("ts") >= start) & (F.col("ts") < end)))
-    table.upsert(fresh, replacing=table.read((start, end)))
+    period, table = whole_buckets(kind, start, end), warehouse.bars(kind)
+    table.upsert(kind(ticks.where(during("ts", period))), replacing=table.read(period))
 
 
 def repair_late_bars(
@@ -35,10 +33,17 @@ def repair_late_bars(
     Returns the new bars with their number of `late_ticks` and, in the struct `old`, the bar that was stored
     before, if any. Bars are rebuilt from ticks rather than added to, so a second repair changes nothing.
     """
-    table = warehouse.bars(kind)
-    late_ticks = F.count_if(is_late(look_back=look_back))
-    rebuilt = bars.aggregate(ticks, kind.width, lambda bar: kind.columns(bar) | {"late_ticks": late_ticks})
+    table, late = warehouse.bars(kind), is_late(look_back=look_back)
     stored = table.read().select(*BAR_KEY, F.struct("*").alias("old"))
+
+    # When few bars are affected, their hashed keys weed out the other ticks and bars before any shuffle.
+    bar_hash = F.xxhash64("symbol", bucket_index("ts", kind.width))
+    affected = materialize(ticks.where(late).select(bar_hash.alias("affected")).distinct())
+    if affected.count() <= BROADCAST_KEYS:
+        is_affected = bar_hash == F.col("affected")
+        ticks, stored = (rows.join(F.broadcast(affected), is_affected, "left_semi") for rows in (ticks, stored))
+
+    rebuilt = bars.aggregate(ticks, kind.width, lambda bar: kind.columns(bar) | {"late_ticks": F.count_if(late)})
     changes = materialize(join_null_safe(rebuilt.where(F.col("late_ticks") > 0), stored, BAR_KEY, "left"))
     table.upsert(changes)
     return changes

@@ -8,9 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +22,9 @@ from tickloom.plans.timeline import within_horizon
 MOVE_LIMIT = 0.5
 VOLATILITY_LIMIT = 2.0
 
+# Strength of the penalty on large coefficients.
+RIDGE = 0.01
+
 
 def _trailing(history: WindowSpec, span: timedelta) -> WindowSpec:
     return history.orderBy(F.unix_seconds("ts")).rangeBetween(-(span // SECOND), 0)
@@ -41,7 +42,7 @@ def _as_features(values: list[Column]) -> Column:
 def direction_examples(ticks: DataFrame) -> DataFrame:
     """Price bars with `went_up`, and features for where the close lies in its bar and in the recent trend."""
     width = bars.price_bars.width
-    short, long = 2 * width, 8 * width
+    spans = {f"close_{count}_back": count * width for count in (1, 2, 8)}
 
     def shape(bar: bars.Measures) -> dict[str, Column]:
         return {
@@ -53,16 +54,14 @@ def direction_examples(ticks: DataFrame) -> DataFrame:
         }
 
     def context(history: WindowSpec) -> dict[str, Column]:
-        trends = [
-            clip(pct_change("close", F.first("close").over(_trailing(history, span))), -MOVE_LIMIT, MOVE_LIMIT)
-            for span in (width, short, long)
-        ]
-        moves = [F.col("move"), F.col("stretch"), *trends]
-        features = [*moves, *map(F.signum, moves), F.col("position"), F.log("ticks")]
-        return {"went_up": _next_bar("close", history, width) > F.col("close"), "inputs": _as_features(features)}
+        earlier = {name: F.first("close").over(_trailing(history, span)) for name, span in spans.items()}
+        return earlier | {"went_up": _next_bar("close", history, width) > F.col("close")}
 
-    examples = within_horizon(bars.aggregate(ticks, width, shape), context, before=long, after=width)
-    return examples.select("ts", "symbol", "went_up", "inputs")
+    trends = (clip(pct_change("close", name), -MOVE_LIMIT, MOVE_LIMIT) for name in spans)
+    moves = [F.col("move"), F.col("stretch"), *trends]
+    features = _as_features([*moves, *map(F.signum, moves), F.col("position"), F.log("ticks")])
+    examples = within_horizon(bars.aggregate(ticks, width, shape), context, before=max(spans.values()), after=width)
+    return examples.select("ts", "symbol", "went_up", features.alias("inputs"))
 
 
 def volatility_examples(ticks: DataFrame) -> DataFrame:
@@ -87,15 +86,18 @@ def volatility_examples(ticks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """How to make examples from ticks, what to learn from them, and how to read the model's output."""
+    """A ridge regression of the examples' `outcome` on their features, whose `forecast` runs from 0 to `ceiling`.
+
+    It is solved from sums of products, so training takes one pass over any amount of history. For a yes-or-no
+    outcome this is the linear probability model, which differs little from a logistic one at odds near even.
+    """
 
     examples: Callable[[DataFrame], DataFrame]
     width: timedelta
-    outcome: str
     feature_count: int
-    estimator: Callable[[], Estimator]
-    model_class: type[Model]
-    forecast: Callable[[], Column]
+    outcome: str
+    forecast: str
+    ceiling: float
 
     def train(self, examples: DataFrame, before: datetime, path: str) -> None:
         """Fit on the bars whose following bar ended by `before`, and save the model to a new folder."""
@@ -104,30 +106,30 @@ class Forecaster:
         # Add-one smoothing: a featureless 0 and 1 keep the fit defined when history is empty or one-sided.
         prior = examples.sparkSession.range(0, 2, 1, 1).select("id", F.array_repeat(F.lit(0.0), self.feature_count))
         training = labelled.union(prior).select("label", array_to_vector(F.col("inputs")).alias("features"))
-        self.estimator().fit(training).save(path)
+        LinearRegression(regParam=RIDGE, solver="normal").fit(training).save(path)
 
     def score(self, examples: DataFrame, path: str) -> DataFrame:
         """Add the saved model's forecast to examples."""
-        scored = self.model_class.load(path).transform(examples.withColumn("features", array_to_vector(F.col("inputs"))))
-        return scored.select(*examples.drop("inputs").columns, self.forecast())
+        model = LinearRegressionModel.load(path)
+        scored = model.transform(examples.withColumn("features", array_to_vector(F.col("inputs"))))
+        forecast = clip("prediction", 0.0, self.ceiling).alias(self.forecast)
+        return scored.select(*examples.drop("inputs").columns, forecast)
 
 
 DIRECTION = Forecaster(
     examples=direction_examples,
     width=bars.price_bars.width,
-    outcome="went_up",
     feature_count=12,
-    estimator=lambda: LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5),
-    model_class=LogisticRegressionModel,
-    forecast=lambda: vector_to_array(F.col("probability"))[1].alias("up_probability"),
+    outcome="went_up",
+    forecast="up_probability",
+    ceiling=1.0,
 )
 
 VOLATILITY = Forecaster(
     examples=volatility_examples,
     width=bars.risk_bars.width,
-    outcome="next_volatility_pct",
     feature_count=9,
-    estimator=lambda: LinearRegression(regParam=0.01, solver="normal"),
-    model_class=LinearRegressionModel,
-    forecast=lambda: clip("prediction", 0.0, VOLATILITY_LIMIT).alias("forecast_pct"),
+    outcome="next_volatility_pct",
+    forecast="forecast_pct",
+    ceiling=VOLATILITY_LIMIT,
 )

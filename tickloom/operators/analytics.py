@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import TOLERANCE, clearly_above, excess_over_mean, pct_change, percent, ratio
 from tickloom.operators.bars import BAR_KEY, CHART_PRICES, BarKind, momentum_bars, price_bars, risk_bars, trade_bars
-from tickloom.plans.timeline import Running, Timeline
+from tickloom.plans.timeline import Layout, Running, Timeline, layout_for
 
 # Lengths of the moving averages in bars, the current one included.
 TRADE_AVERAGE_BARS = 5
@@ -26,8 +26,6 @@ PRICE_HORIZONS = {"10sec": 1, "1min": 6, "3min": 18, "5min": 30}
 HIGH, ELEVATED, LOW, LOW_RISK = 1.5, 1.2, 0.8, 0.5
 RISING, FALLING = 1.1, 0.9
 
-Layout = Callable[[DataFrame], Timeline]
-
 
 def _trailing(history: WindowSpec, bars: int) -> WindowSpec:
     return history.rowsBetween(1 - bars, 0)
@@ -193,9 +191,9 @@ class View:
     compute: Callable[..., DataFrame]
     depth: int
 
-    def of_ticks(self, ticks: DataFrame) -> DataFrame:
+    def of_ticks(self, ticks: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Compute the view straight from ticks, without stored bars."""
-        return self.compute(self.bars(ticks))
+        return self.compute(self.bars(ticks), layout or layout_for(ticks))
 
 
 TRADE_VIEW = View("trade_analytics", trade_bars, trade_analytics, TRADE_AVERAGE_BARS)

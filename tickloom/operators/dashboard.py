@@ -12,7 +12,7 @@ from tickloom.operators import bars
 from tickloom.operators.analytics import TRADE_VIEW, VIEWS
 from tickloom.plans.frames import join_null_safe, stack, top_rows
 from tickloom.plans.scratch import materialize
-from tickloom.plans.timeline import Running, Timeline
+from tickloom.plans.timeline import Running, Timeline, layout_for
 
 ALERT_LEVELS = ("HIGH_RISK", "ELEVATED_RISK")
 
@@ -150,7 +150,8 @@ def downsample(ticks: DataFrame, pixel: timedelta = 5 * MINUTE) -> DataFrame:
 
 def market_breadth(ticks: DataFrame, width: timedelta = 15 * SECOND) -> DataFrame:
     """Rising and falling symbols per bucket with their volume, and the running advance-decline line."""
-    moves = Timeline.of_bars(bars.closes(ticks, width)).neighbours(
+    layout = layout_for(ticks)
+    moves = layout(bars.closes(ticks, width)).neighbours(
         lambda history: {"move": F.coalesce(F.col("close") - F.lag("close").over(history), F.lit(0))}, before=1
     )
     rose, fell = F.col("move") > 0, F.col("move") < 0
@@ -162,4 +163,4 @@ def market_breadth(ticks: DataFrame, width: timedelta = 15 * SECOND) -> DataFram
         sum_where(fell, "volume").alias("down_volume"),
     )
     line = Running("sum", F.col("advancers") - F.col("decliners"))
-    return Timeline.of_bars(materialize(breadth), keys=()).running(advance_decline_line=line).rows
+    return layout(breadth, keys=()).materialized().running(advance_decline_line=line).rows

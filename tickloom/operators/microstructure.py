@@ -23,7 +23,6 @@ from tickloom.functions.time import (
 )
 from tickloom.kernels.recurrences import FillNumber
 from tickloom.plans.frames import named, stack
-from tickloom.plans.scratch import materialize
 from tickloom.plans.timeline import Running, Timeline
 
 TRADE_ORDER = ("ts", "trade_seq")
@@ -51,7 +50,7 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 
 def _trade_timeline(trades: DataFrame) -> Timeline:
     usable = usable_trades(trades).select("symbol", *TRADE_ORDER, "price", "trade_size")
-    return Timeline.of_events(usable.distinct(), TRADE_ORDER, like=usable)
+    return Timeline.of_events(usable, TRADE_ORDER).distinct()
 
 
 def with_prevailing_quote(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -63,8 +62,9 @@ def with_prevailing_quote(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     events = stack([own.where(_is_placed()), offered])
     quote = F.struct(F.col("event_id").alias("quote_seq"), "bid_price", "ask_price", "ts")
-    timeline = Timeline.of_events(events.distinct(), ["ts", "is_trade", "event_id"], like=events)
-    matched = timeline.running(quote=Running("last", F.when(~F.col("is_trade"), quote))).rows.where("is_trade")
+    timeline = Timeline.of_events(events, ["ts", "is_trade", "event_id"])
+    quoted = timeline.running(quote=Running("last", F.when(~F.col("is_trade"), quote)))
+    matched = quoted.distinct().rows.where("is_trade")
 
     above_middle = 2 * F.col("price") - F.col("quote.bid_price") - F.col("quote.ask_price")
     side = F.when(above_middle > 0, "buy").when(above_middle < 0, "sell").when(above_middle == 0, "mid")
@@ -119,7 +119,8 @@ def spread_bars(quotes: DataFrame, width: timedelta = MINUTE, expiry: timedelta
     """Bid-ask spread per symbol and bucket, weighted by how long each quote stood: until the next, or `expiry`."""
     usable = usable_quotes(quotes).select("symbol", "ts", "quote_seq", "bid_price", "ask_price")
     start, bucket, step = F.unix_micros("ts"), F.col("bucket"), micros(width)
-    standing = Timeline.of_events(usable.distinct(), ["ts", "quote_seq"], like=usable).neighbours(
+    # All copies of a quote but the last stand for no time, so they need not be removed.
+    standing = Timeline.of_events(usable, ["ts", "quote_seq"]).neighbours(
         lambda history: {"end": F.unix_micros(F.least(F.lead("ts").over(history), shifted("ts", expiry)))}, after=1
     )
     buckets = F.sequence(start - offset_in_bucket("ts", width), F.col("end") - 1, F.lit(step))
@@ -140,19 +141,19 @@ def spread_bars(quotes: DataFrame, width: timedelta = MINUTE, expiry: timedelta
 
 def order_flow_bars(trades: DataFrame, width: timedelta = 15 * SECOND) -> DataFrame:
     """Volume bought and sold per bucket by the tick test: a trade takes the direction of the last price change."""
-    signed = (
-        _trade_timeline(trades)
-        .neighbours(lambda history: {"previous": F.lag("price").over(history)}, before=1)
-        .running(is_buy=Running("last", F.when(F.col("price") != F.col("previous"), F.col("price") > F.col("previous"))))
-    )
+    price, previous = F.col("price"), F.col("previous")
+    timeline = _trade_timeline(trades).neighbours(lambda history: {"previous": F.lag(price).over(history)}, before=1)
+    signed = timeline.running(is_buy=Running("last", F.when(price != previous, price > previous)))
     bars = signed.rows.groupBy(bucket_start("ts", width).alias("ts"), "symbol").agg(
         sum_where(F.col("is_buy"), "trade_size").alias("buy_volume"),
         sum_where(~F.col("is_buy"), "trade_size").alias("sell_volume"),
         sum_where(F.isnull("is_buy"), "trade_size").alias("unsigned_volume"),
     )
     delta = F.col("buy_volume") - F.col("sell_volume")
-    bars = materialize(bars).withColumn("imbalance", ratio(delta, F.col("buy_volume") + F.col("sell_volume")))
-    return Timeline.of_bars(bars).running(cumulative_delta=Running("sum", delta)).rows
+    bars = bars.withColumn("imbalance", ratio(delta, F.col("buy_volume") + F.col("sell_volume")))
+    # Where every symbol's trades fit one slice, so do its bars.
+    layout = Timeline.of_bars if timeline.has_cuts else Timeline.of_short_histories
+    return layout(bars).materialized().running(cumulative_delta=Running("sum", delta)).rows
 
 
 def volume_bars(trades: DataFrame, shares: int = 2000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import pct_change, ratio
 from tickloom.functions.time import utc_date
 from tickloom.operators.ticks import time_order
-from tickloom.plans.frames import named, stack
+from tickloom.plans.frames import evaluated_once, named, stack
 from tickloom.plans.timeline import Timeline
 from tickloom.schemas import TICK_COLUMNS
 
@@ -76,18 +76,22 @@ def first_arrivals(ticks: DataFrame) -> DataFrame:
 
 def price_spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.1) -> DataFrame:
     """Ticks further than `tolerance`, as a fraction, from the median of the `reach` ticks on either side."""
+    # Offset functions cost far less than collecting a sliding frame for every row.
+    nearby = {f"near_{offset + reach}": offset for offset in range(-reach, reach + 1) if offset}
 
     def around(history: WindowSpec) -> dict[str, Column]:
-        return {"prices": F.collect_list("price").over(history.rowsBetween(-reach, reach))}
+        return {name: F.lead("price", offset).over(history) for name, offset in nearby.items()}
 
     # Nearly all neighbourhoods are too narrow to hold a spike, and are spared the sorting.
-    is_wide = ratio(F.array_max("prices"), F.array_min("prices")) > 1 + tolerance / 2
+    is_wide = ratio(F.greatest("price", *nearby), F.least("price", *nearby)) > 1 + tolerance / 2
     count, median = F.size("prices"), F.col("median")
-    middle = [F.get(F.sort_array("prices"), F.shiftright(position, 1)) for position in (count - 1, count)]
+    middle = [F.get("prices", F.shiftright(position, 1)) for position in (count - 1, count)]
     return (
         Timeline.of_events(ticks, ["ts", "seq"])
         .neighbours(around, before=reach, after=reach)
-        .rows.where((count >= 3) & is_wide)
+        .rows.where(is_wide)
+        .withColumn("prices", evaluated_once(F.sort_array(F.array_compact(F.array("price", *nearby)))))
+        .where(count >= 3)
         .withColumn("median", (middle[0] + middle[1]) * F.lit(Decimal("0.5")))
         .where(F.abs(F.col("price") - median) > median * F.lit(Decimal(str(tolerance))))
         .withColumns({"median_price": median.cast("double"), "deviation_pct": pct_change("price", median)})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import clip, pct_change, percent, ratio
 from tickloom.functions.time import MINUTE, SECOND, micros, micros_between, trading_day
 from tickloom.operators.bars import closes, price_bars
-from tickloom.plans.timeline import Timeline, within_horizon
+from tickloom.plans.timeline import Layout, Timeline, within_horizon
 
 CLOCK_HORIZONS = {"1min": MINUTE, "3min": 3 * MINUTE, "5min": 5 * MINUTE}
 RETURN_WIDTH = 10 * SECOND
@@ -37,7 +37,9 @@ def clipped_returns(ticks: DataFrame, limit_pct: float = 1.0) -> DataFrame:
     return adjacent_returns(ticks).withColumn("return_pct", clip("return_pct", -limit_pct, limit_pct))
 
 
-def horizon_returns(bars: DataFrame, horizons: Mapping[str, timedelta] = CLOCK_HORIZONS) -> DataFrame:
+def horizon_returns(
+    bars: DataFrame, horizons: Mapping[str, timedelta] = CLOCK_HORIZONS, layout: Layout = Timeline.of_bars
+) -> DataFrame:
     """Percentage changes of price bars against the last price known a fixed time earlier, however old."""
 
     def look_back(history: WindowSpec) -> dict[str, Column]:
@@ -48,7 +50,7 @@ def horizon_returns(bars: DataFrame, horizons: Mapping[str, timedelta] = CLOCK_H
     # A horizon holds only so many bars, so the bar sought is never further back than that number.
     furthest = -(-max(horizons.values()) // price_bars.width)
     changes = (pct_change("current_price", f"ago_{name}").alias(f"pct_change_{name}") for name in horizons)
-    timeline = Timeline.of_bars(bars).neighbours(look_back, before=furthest)
+    timeline = layout(bars).neighbours(look_back, before=furthest)
     return timeline.rows.select("ts", "symbol", "current_price", "volume_10sec", *changes)
 
 

@@ -13,7 +13,7 @@ from tickloom.operators.dashboard import ALERT_LEVELS
 from tickloom.plans.frames import stack
 from tickloom.plans.median import medians
 from tickloom.plans.scratch import materialize
-from tickloom.plans.timeline import Running, Timeline
+from tickloom.plans.timeline import Layout, Running, Timeline
 
 FORWARD_HORIZONS = (1, 4, 20)
 
@@ -23,7 +23,9 @@ def _strong_signals(momentum_view: DataFrame) -> DataFrame:
     return strong.select("ts", "symbol", "current_price", "trend_strength")
 
 
-def confluence(momentum_view: DataFrame, trade_view: DataFrame, risk_view: DataFrame) -> DataFrame:
+def confluence(
+    momentum_view: DataFrame, trade_view: DataFrame, risk_view: DataFrame, layout: Layout = Timeline.of_bars
+) -> DataFrame:
     """Each strong trend signal with the trade momentum and risk level known when its bar closed.
 
     A signal is confirmed when trading is picking up and risk is not raised. Only bars that had already
@@ -41,7 +43,7 @@ def confluence(momentum_view: DataFrame, trade_view: DataFrame, risk_view: DataF
             at_close(risk_view, risk_bars, "risk_level"),
         ]
     )
-    timeline = Timeline.of_bars(materialize(events), order=["known_at", "is_signal"])
+    timeline = layout(events, order=["known_at", "is_signal"]).materialized()
     known = timeline.running(trade_momentum=Running("last", "trade_momentum"), risk_level=Running("last", "risk_level"))
     picking_up = F.col("trade_momentum").isin("ACCELERATING", "GROWING")
     calm = F.col("risk_level").isin("NORMAL_RISK", "LOW_RISK")
@@ -81,12 +83,12 @@ def forward_returns(momentum_view: DataFrame, horizons: Sequence[int] = FORWARD_
     )
 
 
-def risk_episodes(risk_view: DataFrame) -> DataFrame:
+def risk_episodes(risk_view: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
     """Fold each unbroken run of a symbol's risk alerts into one episode."""
     alerts = risk_view.where(F.col("risk_level").isin(*ALERT_LEVELS)).select(
         "symbol", "ts", (F.col("risk_level") == "HIGH_RISK").alias("is_high"), "volatility_pct_20sec", "volume_20sec"
     )
-    numbered = Timeline.of_bars(materialize(alerts)).running(alert_no=Running("sum", F.lit(1))).rows
+    numbered = layout(alerts).materialized().running(alert_no=Running("sum", F.lit(1))).rows
     # Bucket number and alert number rise in step for exactly as long as a run lasts.
     run = (bucket_index("ts", risk_bars.width) - F.col("alert_no")).alias("run")
     episodes = numbered.groupBy("symbol", run).agg(
@@ -100,10 +102,12 @@ def risk_episodes(risk_view: DataFrame) -> DataFrame:
     return episodes.drop("run")
 
 
-def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+def macd(
+    bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, layout: Layout = Timeline.of_bars
+) -> DataFrame:
     """Moving average convergence-divergence of `current_price` over each symbol's whole history."""
     prices = bars.select("ts", "symbol", "current_price", F.col("current_price").cast("double").alias("close"))
-    lines = Timeline.of_bars(prices).scan(line=Macd("close", fast, slow, signal)).rows
+    lines = layout(prices).scan(line=Macd("close", fast, slow, signal)).rows
     difference = F.col("line.fast") - F.col("line.slow")
     is_above = clearly_above(difference, F.col("line.signal"))
     was_above = clearly_above(F.col("line.previous_gap"), F.lit(0.0))
@@ -119,15 +123,15 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     )
 
 
-def backtest(momentum_view: DataFrame) -> DataFrame:
+def backtest(momentum_view: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
     """Round trips from buying on a strong bullish bar and selling on the next strong bearish one.
 
     Every bearish signal leaves the strategy flat, so those signals cut a history into independent stretches,
     and a position opens at a stretch's first bullish signal.
     """
     is_exit = F.col("trend_strength") == "STRONG_BEARISH"
-    signals = materialize(_strong_signals(momentum_view).where(F.col("current_price") > 0))
-    counted = Timeline.of_bars(signals).running(exits=Running("sum", is_exit.cast("int"))).rows
+    signals = _strong_signals(momentum_view).where(F.col("current_price") > 0)
+    counted = layout(signals).materialized().running(exits=Running("sum", is_exit.cast("int"))).rows
     stretches = counted.groupBy("symbol", (F.col("exits") - is_exit.cast("int")).alias("earlier_exits")).agg(
         F.min(F.when(~is_exit, F.col("ts"))).alias("entry_ts"),
         F.min_by("current_price", "ts").alias("entry_price"),

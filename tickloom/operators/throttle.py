@@ -29,7 +29,7 @@ def throttle(
 
 def throttle_loss(trades: DataFrame, intervals: Sequence[timedelta] = CANDIDATE_INTERVALS) -> DataFrame:
     """Per symbol and candidate interval, the trades and volume that a throttle on arrival time would keep."""
-    unique = trades.select("trade_seq", "symbol", "received_at", "trade_size").distinct().fillna({"trade_size": 0})
+    sized = trades.select("trade_seq", "symbol", "received_at", "trade_size").fillna({"trade_size": 0})
     rules = {f"kept_{span // MILLISECOND}": Throttle("received_at", micros(span)) for span in intervals}
     outcomes = [
         F.struct(
@@ -39,7 +39,7 @@ def throttle_loss(trades: DataFrame, intervals: Sequence[timedelta] = CANDIDATE_
         )
         for name, rule in rules.items()
     ]
-    flagged = Timeline.of_events(unique, ["received_at", "trade_seq"], like=trades).scan(**rules).rows
+    flagged = Timeline.of_events(sized, ["received_at", "trade_seq"]).distinct().scan(**rules).rows
     return (
         flagged.groupBy("symbol")
         .agg(F.count("*").alias("trades"), F.sum("trade_size").alias("volume"), F.array(*outcomes).alias("outcomes"))

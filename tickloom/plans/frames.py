@@ -11,12 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The most keys of eight bytes each that are broadcast, after a count has shown that there are no more.
+BROADCAST_KEYS = 1_000_000
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Give each expression its key as a name."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def evaluated_once(value: Column) -> Column:
+    """Wrap a costly expression so that a later filter on it reuses the result.
+
+    Predicate pushdown copies a plain projection into every condition that mentions it. It stops at a
+    generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

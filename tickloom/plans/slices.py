@@ -16,26 +16,29 @@ IS_CUT = "_is_cut"
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 1_000_000
 MAX_SLICES = 65_536
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
 
 def rows_per_slice(rows: DataFrame, total: int) -> int:
     """Aim at several slices per task, but never at more than `MAX_SLICES` in all."""
     spark = rows.sparkSession
-    balanced = min(max(total // (4 * settings.shuffle_partitions(spark)), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    even_share = total // (SLICES_PER_TASK * settings.shuffle_partitions(spark))
+    balanced = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(settings.positive_int(spark, settings.SLICE_ROWS, balanced), total // MAX_SLICES + 1)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """For each key larger than a slice, the sorted order values to cut it at; None when no key is.
+    """For each key larger than a slice, the sorted order values to cut it at; None when no key needs cutting.
 
     Cuts come from a sample of the full order, tie-breakers included, so a burst within one instant is
     split like anything else. They only balance the work: any cuts give the same results. There is one cut
     per slice, hence about `MAX_SLICES` at most whatever the input's size, which bounds what is collected
     here and broadcast by `assign_slices`.
     """
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
-    if not total or largest <= (target := rows_per_slice(rows, total)):
+    total = rows.count()
+    target = rows_per_slice(rows, total)
+    if total <= SLICES_PER_TASK * target:
         return None
     stride = min(SAMPLES_PER_SLICE, target)
     cuts = (
@@ -44,19 +47,25 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.
         .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
         .where(F.col("rank") % stride == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.count("*").alias("_wanted"))
         .toArrow()
     )
     return cuts if cuts.num_rows else None
 
 
+def cuts_coincide(cuts: pa.Table) -> bool:
+    """Whether several cuts fell on one value, which means that its copies alone would overfill a slice."""
+    return pc.any(pc.less(pc.list_value_length(cuts["_cuts"]), cuts["_wanted"])).as_py()
+
+
 def assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
     """Add each row's slice number, and whether its key was cut at all, without a shuffle.
 
     The slice is the number of the key's cuts that precede the row. It is found by a binary search that is
     unrolled into one projection per step, which keeps it in generated code.
     """
-    rows = join_null_safe(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), keys, "left")
+    lookup = rows.sparkSession.createDataFrame(cuts.select([*keys, "_cuts"]))
+    rows = join_null_safe(rows, F.broadcast(lookup), keys, "left")
     rows = rows.withColumns({SLICE: F.lit(0), IS_CUT: F.col("_cuts").isNotNull()})
     most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     for bit in reversed(range(most_cuts.bit_length())):

@@ -12,15 +12,16 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructField, StructType
 
 from tickloom import settings
 from tickloom.functions.numeric import as_column
-from tickloom.functions.time import bucket_index, shifted
+from tickloom.functions.time import Period, bucket_index, shifted, time_range
 from tickloom.kernels import recurrences
 from tickloom.kernels.adapters import per_cogroup, per_group
 from tickloom.plans.frames import named, stack
-from tickloom.plans.slices import IS_CUT, SLICE, assign_slices, find_cuts
+from tickloom.plans.scratch import materialize
+from tickloom.plans.slices import IS_CUT, SLICE, assign_slices, cuts_coincide, find_cuts
 
 WEEK_SECONDS = 7 * 24 * 3600
 
@@ -71,17 +72,17 @@ class Timeline:
         return cls(bars.withColumns(slices), keys, order, has_cuts=True)
 
     @classmethod
-    def of_events(
-        cls, events: DataFrame, order: Sequence[str], keys: Sequence[str] = ("symbol",), like: DataFrame | None = None
-    ) -> Self:
+    def of_events(cls, events: DataFrame, order: Sequence[str], keys: Sequence[str] = ("symbol",)) -> Self:
         """For raw events, which can pile up anywhere. Hot keys are found and cut by a look at the data.
 
-        `like` is a cheaper frame with about the same keys and times to look at instead, such as the events
-        before deduplication.
+        Events that agree in keys and order must be copies of each other. No cut can part those, so if a
+        group of them is hot, copies are collapsed by a map-side aggregation first. Use `distinct` to be sure.
         """
-        cuts = find_cuts(events if like is None else like, keys, order)
+        cuts = find_cuts(events, keys, order)
         if cuts is None:
             return cls.of_short_histories(events, keys, order)
+        if cuts_coincide(cuts):
+            events = events.dropDuplicates([*keys, *order])
         return cls(assign_slices(events, keys, order, cuts), keys, order, has_cuts=True)
 
     @classmethod
@@ -96,9 +97,21 @@ class Timeline:
         """The rows with every column added so far."""
         return self.frame.drop(SLICE, IS_CUT)
 
+    @property
+    def _groups(self) -> list[str]:
+        return [*self.keys, SLICE] if self.has_cuts else [*self.keys]
+
     @property
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self._groups).orderBy(*self.order)
+
+    def distinct(self) -> Self:
+        """Collapse copies inside their slice, on the shuffle that the next step needs anyway."""
+        return replace(self, frame=self.frame.repartition(*self._groups).distinct())
+
+    def materialized(self) -> Self:
+        """Compute costly rows once, if `running` or `scan` would otherwise compute them twice."""
+        return replace(self, frame=materialize(self.frame)) if self.has_cuts else self
 
     def neighbours(self, columns: WindowColumns, before: int = 0, after: int = 0) -> Self:
         """Add new window columns that look at most `before` rows back and `after` rows ahead.
@@ -111,23 +124,25 @@ class Timeline:
         if not self.has_cuts:
             return replace(self, frame=self.frame.withColumns(dict(columns(window))))
 
+        position = F.row_number().over(window)
+
         def near_end(head: int, tail: int) -> Column:
-            near = F.row_number().over(window) <= head
+            near = position <= head
             return F.col(IS_CUT) & (near | F.lead(SLICE, tail).over(window).isNull() if tail else near)
 
         reach = before + after
         exposed = near_end(before, after)
         inside = self.frame.withColumns({"_exposed": exposed, **columns(window)}).where(~F.col("_exposed"))
-        ends = self.frame.withColumns({"_exposed": exposed, "_end": near_end(reach, reach)}).where("_end").drop("_end")
-        across_slices = Window.partitionBy(*self.keys).orderBy(*self.order)
-        redone = ends.withColumns(dict(columns(across_slices))).where("_exposed")
-        return replace(self, frame=inside.unionByName(redone).drop("_exposed"))
+        ends = self.frame.withColumns({"_exposed": exposed, "_end": near_end(reach, reach), "_position": position})
+        across_slices = Window.partitionBy(*self.keys).orderBy(SLICE, "_position")
+        redone = ends.where("_end").withColumns(dict(columns(across_slices))).where("_exposed")
+        return replace(self, frame=inside.unionByName(redone.drop("_end", "_position")).drop("_exposed"))
 
     def running(self, **aggregates: Running) -> Self:
         """Add aggregates that run from the start of each history.
 
         Every slice is opened by a seed row that stands for all earlier slices. Seeds come from a map-side
-        aggregation of the input, so a costly input should be materialized first.
+        aggregation, which reads the input a second time.
         """
         values = self.frame.withColumns({name: as_column(each.value) for name, each in aggregates.items()})
 
@@ -137,11 +152,11 @@ class Timeline:
 
         if not self.has_cuts:
             return replace(self, frame=accumulate(values, self._within_slice, 0))
-        totals = (
-            values.where(IS_CUT)
-            .groupBy(*self.keys, SLICE)
-            .agg(*named({name: each.of_group(name, F.struct(*self.order)) for name, each in aggregates.items()}))
-        )
+        # With the other numbers riding along, both reads need the same columns and so share the input's shuffle.
+        others = values.drop(*self._groups, *self.order).schema
+        riders = {field.name: F.any_value(field.name) for field in others if isinstance(field.dataType, NumericType)}
+        summaries = {name: each.of_group(name, F.struct(*self.order)) for name, each in aggregates.items()}
+        totals = values.where(IS_CUT).groupBy(*self._groups).agg(*named(riders | summaries))
         seeds = accumulate(totals, Window.partitionBy(*self.keys).orderBy(SLICE), -1)
         # A seed has nulls in the order columns, which sorts it first and marks it for removal.
         seeded = accumulate(stack([values, seeds]), self._within_slice, 0)
@@ -153,7 +168,7 @@ class Timeline:
         Each slice is reduced to how it transforms the state, those summaries are chained per key, and
         each slice is then computed from the state that it starts in.
         """
-        groups = [*self.keys, SLICE]
+        groups = self._groups
         result = _extended(self.frame, {name: rule.result_type for name, rule in rules.items()})
         steps = recurrences.Scan(rules, groups, self.order)
         slices = self.frame.groupBy(*groups)
@@ -176,6 +191,20 @@ class Timeline:
         return replace(self, frame=with_state.applyInArrow(per_cogroup(steps.finish), result))
 
 
+Layout = Callable[..., Timeline]
+
+
+def layout_over(spark: SparkSession, period: Period | None) -> Layout:
+    """How to lay out bars of a period. If it fits one slice, the passes that join slices up are spared."""
+    is_short = period is None or period.end - period.start <= slice_span(spark)
+    return Timeline.of_short_histories if is_short else Timeline.of_bars
+
+
+def layout_for(ticks: DataFrame) -> Layout:
+    """How to lay out bars of these ticks, from one look at their times."""
+    return layout_over(ticks.sparkSession, time_range(ticks, "ts"))
+
+
 def within_horizon(
     bars: DataFrame, columns: WindowColumns, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the dashboard shows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators import dashboard, sessions
 from tickloom.operators.analytics import MOMENTUM_VIEW, PRICE_VIEW, RISK_VIEW, TRADE_VIEW
@@ -10,7 +11,8 @@ from tickloom.sources.inputs import TICKS
 
 def price_tracking(spark: SparkSession, data_dir: str, symbol: str = "ZUVRA") -> DataFrame:
     """The price line of one symbol with its recent changes, newest bar first."""
-    return dashboard.price_tracking(PRICE_VIEW.of_ticks(TICKS.read(spark, data_dir)), symbol)
+    ticks = TICKS.read(spark, data_dir).where(F.col("symbol") == symbol)
+    return dashboard.price_tracking(PRICE_VIEW.of_ticks(ticks), symbol)
 
 
 def momentum_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

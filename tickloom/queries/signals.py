@@ -5,13 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import bars, quality, returns, sessions, signals, sketches
 from tickloom.operators.analytics import MOMENTUM_VIEW, RISK_VIEW, TRADE_VIEW
 from tickloom.operators.ticks import priced
+from tickloom.plans.timeline import Layout, layout_for
 from tickloom.sources.inputs import TICKS, WATCHLISTS
 
 
+def _ticks_and_layout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layout]:
+    ticks = TICKS.read(spark, data_dir)
+    return ticks, layout_for(ticks)
+
+
 def signal_confluence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong trend signals, and whether rising activity and calm risk backed them at the time."""
-    ticks = TICKS.read(spark, data_dir)
-    return signals.confluence(MOMENTUM_VIEW.of_ticks(ticks), TRADE_VIEW.of_ticks(ticks), RISK_VIEW.of_ticks(ticks))
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    momentum, trade, risk = (view.of_ticks(ticks, layout) for view in (MOMENTUM_VIEW, TRADE_VIEW, RISK_VIEW))
+    return signals.confluence(momentum, trade, risk, layout)
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,23 +28,26 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incident per burst of back-to-back risk alerts."""
-    return signals.risk_episodes(RISK_VIEW.of_ticks(TICKS.read(spark, data_dir)))
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    return signals.risk_episodes(RISK_VIEW.of_ticks(ticks, layout), layout)
 
 
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12/26/9 MACD of every symbol's 15-second closes, and where it crosses its signal line."""
-    return signals.macd(bars.momentum_bars(priced(TICKS.read(spark, data_dir))))
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    return signals.macd(bars.momentum_bars(priced(ticks)), layout=layout)
 
 
 def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions, and their returns, of a strategy that trades on every strong trend signal."""
-    return signals.backtest(MOMENTUM_VIEW.of_ticks(TICKS.read(spark, data_dir)))
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    return signals.backtest(MOMENTUM_VIEW.of_ticks(ticks, layout), layout)
 
 
 def true_horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes over one, three and five minutes of clock time, from clean and repeat-free ticks."""
-    ticks = quality.deduplicate(quality.passing(TICKS.read(spark, data_dir)))
-    return returns.horizon_returns(bars.price_bars(ticks))
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    return returns.horizon_returns(bars.price_bars(quality.deduplicate(quality.passing(ticks))), layout=layout)
 
 
 def daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,34 +3,33 @@
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.time import MICROSECOND, utc_date
-from tickloom.plans.frames import cached, empty, join_null_safe
+from tickloom.functions.time import MICROSECOND, MINUTE, Period, bucket_index, during, utc_date
+from tickloom.plans.frames import BROADCAST_KEYS, cached, empty, join_null_safe
 from tickloom.sources import files
 
-# A batch with at most this many rows has its timestamps, eight bytes each, broadcast.
-BROADCAST_ROWS = 1_000_000
+# Rows this close in time go to the same files.
+WRITE_SPAN = 15 * MINUTE
 
 
-def by_date(rows: DataFrame, time: str, date: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer partitioned by the UTC date of `time`.
+def by_date(rows: DataFrame, time: str, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer partitioned by the UTC date of `time`, which becomes `column`.
 
-    Rebalancing splits a busy day over many tasks and gives a quiet one a single file, in whatever order the
-    rows come. Sorting lets later scans that filter on the same columns skip most of each file.
+    Rebalancing splits a busy span over many tasks and joins quiet ones into one, in whatever order the rows
+    come. Sorting lets later scans that filter on the same columns skip most of each file.
     """
-    dated = rows.withColumn(date, utc_date(time)).hint("rebalance", date)
-    return dated.sortWithinPartitions(date, *sort_by).write.partitionBy(date)
+    balanced = rows.withColumn("_span", bucket_index(time, WRITE_SPAN)).hint("rebalance", "_span").drop("_span")
+    return balanced.withColumn(column, utc_date(time)).sortWithinPartitions(column, *sort_by).write.partitionBy(column)
 
 
-def in_range(time: str, date: str, start: datetime, end: datetime) -> Column:
-    """Rows from `start` up to but not including `end`, stated so that other dates' partitions are pruned."""
-    first, last = (moment.astimezone(UTC).date() for moment in (start, end - MICROSECOND))
-    return F.col(date).between(first, last) & (F.col(time) >= start) & (F.col(time) < end)
+def date_range(period: Period) -> tuple[date, date]:
+    """The first and last UTC date that a period touches."""
+    return period.start.astimezone(UTC).date(), (period.end - MICROSECOND).astimezone(UTC).date()
 
 
 @dataclass(frozen=True)
@@ -67,18 +66,24 @@ class DatedTable:
 
     def scan(self, start: datetime, end: datetime, symbols: Sequence[str] | None = None) -> DataFrame:
         """Rows of a time range that excludes its end, optionally of some symbols only."""
-        rows = self.read().where(in_range(self.time, self.date, start, end))
+        period = Period(start, end)
+        rows = self.read().where(F.col(self.date).between(*date_range(period)) & during(self.time, period))
         return rows if symbols is None else rows.where(F.col("symbol").isin(*symbols))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if needed. Columns that the table lacks are left out."""
         writer = by_date(rows.select(*StructType.fromDDL(self.schema).names), self.time, self.date, self.sort_by)
         # With a number of its own, this job's commit cannot adopt task files left by one that was killed.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31)).mode("append").parquet(self.path)
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").parquet(self.path)
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose identity is not stored yet. They need no other column of the table."""
+        return join_null_safe(rows, self.read().select(*self.identity), self.identity, "left_anti")
 
     def merge(self, rows: DataFrame) -> None:
         """Add the rows that are not stored yet, so that loading the same input twice changes nothing."""
-        self.append(join_null_safe(rows, self.read().select(*self.identity), self.identity, "left_anti"))
+        self.append(self.missing(rows))
 
     def merge_batch(self, rows: DataFrame) -> None:
         """Like `merge`, for a batch that is small next to the table.
@@ -92,7 +97,7 @@ class DatedTable:
         with cached(rows):
             per_date = dict(rows.groupBy(utc_date(self.time)).count().collect())
             stored = self.read().where(F.col(self.date).isin(*per_date))
-            if sum(per_date.values()) <= BROADCAST_ROWS:
+            if sum(per_date.values()) <= BROADCAST_KEYS:
                 stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
             self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))
 

@@ -3,6 +3,7 @@
 Like Spark's own streaming checkpoints, they rely on renames being atomic.
 """
 
+from typing import Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -37,19 +38,34 @@ def children(spark: SparkSession, path: str) -> list[str]:
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Rename a finished folder to a path that must still be free."""
     system, target = _locate(spark, path)
-    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
+    _, source = _locate(spark, draft)
+    # If another writer takes the path at the last moment, a rename succeeds by moving the folder inside it.
+    if system.exists(target) or not system.rename(source, target) or exists(spark, f"{path}/{source.getName()}"):
         raise OSError(f"cannot move {draft} to {path}")
 
 
 class WrittenFolder:
-    """A Parquet folder that appears whole or not at all. Only whoever wrote it holds the means to discard it."""
+    """A Parquet folder that stays hidden until it is published, and then appears whole.
 
-    def __init__(self, spark: SparkSession, writer: DataFrameWriter, parent: str, name: str):
-        draft = f"{parent}/_draft-{uuid4().hex}"
-        writer.parquet(draft)
-        move_into_place(spark, draft, f"{parent}/{name}")
-        self._system, self._location = _locate(spark, f"{parent}/{name}")
+    Only whoever wrote a folder holds the means to discard it.
+    """
+
+    def __init__(self, spark: SparkSession, writer: DataFrameWriter, parent: str):
+        self._spark, self._parent = spark, parent
+        self._path = f"{parent}/_draft-{uuid4().hex}"
+        writer.parquet(self._path)
+
+    def add_subfolder(self, name: str) -> None:
+        """Make sure that the folder has a subfolder of this name, even an empty one."""
+        make_folder(self._spark, f"{self._path}/{name}")
+
+    def publish(self, name: str) -> Self:
+        """Show the folder under a name that must still be free."""
+        move_into_place(self._spark, self._path, f"{self._parent}/{name}")
+        self._path = f"{self._parent}/{name}"
+        return self
 
     def discard(self) -> None:
         """Remove the folder that this object wrote."""
-        self._system.delete(self._location, True)
+        system, location = _locate(self._spark, self._path)
+        system.delete(location, True)

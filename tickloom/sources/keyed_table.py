@@ -1,104 +1,155 @@
 """Upserts on plain Parquet, which has no MERGE.
 
-A table is a date-partitioned snapshot plus the change sets written since, each in a numbered folder. An upsert
-costs only its own rows, and as no file is ever rewritten, readers are safe while a stream is writing.
+Every write adds one numbered, date-partitioned folder:
+
+- `snapshot=N` holds the whole table;
+- `changes=N` holds the rows of one upsert, which readers lay over the older ones;
+- `compacted=N` holds, whole, the dates that the changes up to N touched.
+
+So an upsert costs only its own rows and a compaction only the dates that changed. No file is ever rewritten,
+which keeps readers safe while a stream is writing.
 """
 
+from collections import deque
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.time import Period, during
 from tickloom.plans.frames import empty, join_null_safe, stack, top_rows
 from tickloom.sources import files
-from tickloom.sources.dated_table import by_date, in_range
+from tickloom.sources.dated_table import by_date, date_range
+
+SNAPSHOT, COMPACTED, CHANGES = "snapshot", "compacted", "changes"
+DATE = "date"
+
+# Every upsert with a multiple of this number is followed by a compaction, which bounds the work of a read.
+COMPACT_EVERY = 64
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
-DATE = "bar_date"
+# Readers that are under way have this many further compactions to finish with a superseded folder.
+KEPT_COMPACTIONS = 3
 
 
-def _folder_name(kind: str, revision: int) -> str:
-    return f"{kind}-{revision:010d}"
+@dataclass
+class _Partition:
+    """The folders that make up one date: the newest that holds it whole, if any, and the changes since."""
+
+    base: str | None = None
+    changes: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
-    """A table with one row per key and one writer at a time. `time`, if any, is a key column to partition by."""
+    """A table with one row per key. `time`, if any, is a key column to partition by.
+
+    Writers may overlap, as a repair does with a running stream; whichever finishes later wins.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str | None = None):
         self.spark, self.path, self.schema, self.keys, self.time = spark, path, schema, keys, time
         self.columns = StructType.fromDDL(schema).names
-        self._last_revision: int | None = None
+        self._written: dict[str, files.WrittenFolder] = {}
+        self._retired: deque[list[files.WrittenFolder]] = deque()
 
-    def read(self, period: tuple[datetime, datetime] | None = None) -> DataFrame:
-        """The current rows, optionally only those of a period that excludes its end."""
-        return self._assemble(*self._current(), period)
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The current rows, optionally only those of a period. Dates without changes are plain scans."""
+        partitions = self._partitions(self._folders())
+        if period:
+            first, last = (day.isoformat() for day in date_range(period))
+            partitions = {day: own for day, own in partitions.items() if first <= day <= last}
+        settled = self._scan({day: own for day, own in partitions.items() if not own.changes})
+        rows = settled.unionByName(self._merged({day: own for day, own in partitions.items() if own.changes}))
+        return rows.where(during(self.time, period)) if period else rows
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole content."""
-        self._write(SNAPSHOT, self._next_revision(), rows.select(*self.columns))
+        self._write(SNAPSHOT, rows.select(*self.columns))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update rows by key, all at once. Keys of `replacing` that get no new row are deleted."""
-        revision, rows = self._next_revision(), rows.select(*self.columns)
-        if revision == 1:
-            self._write(SNAPSHOT, revision, rows)
+        rows = rows.select(*self.columns)
+        if not self._written and not self._folders():
+            self._write(SNAPSHOT, rows, number=1)
             return
         parts = [rows.withColumn("deleted", F.lit(False))]
         if replacing is not None:
             parts.append(replacing.select(*self.keys, F.lit(True).alias("deleted")))
-        self._write(CHANGES, revision, stack(parts).withColumn("revision", F.lit(revision).cast("long")))
+        if self._write(CHANGES, stack(parts)) % COMPACT_EVERY == 0:
+            self.compact()
 
     def compact(self) -> None:
-        """Fold the change sets into a new snapshot, so that reads are plain scans again. Writers may carry on."""
-        snapshot, changes = self._current()
-        if changes:
-            self._write(SNAPSHOT, changes[-1], self._assemble(snapshot, changes, None))
+        """Fold the changes into their dates, and discard the long superseded folders that this object wrote."""
+        folders = self._folders()
+        changed = {day: own for day, own in self._partitions(folders).items() if own.changes}
+        if not changed:
+            return
+        self._write(COMPACTED, self._merged(changed), number=_number(folders[0]), dates=list(changed))
+        self._retired.append([self._written.pop(path) for path in self.superseded() if path in self._written])
+        if len(self._retired) > KEPT_COMPACTIONS:
+            for folder in self._retired.popleft():
+                folder.discard()
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer need. Removing them is left to the owner's retention policy."""
-        snapshot, _ = self._current()
-        outdated = [(kind, n) for kind, n in self._folders() if n <= snapshot and (kind, n) != (SNAPSHOT, snapshot)]
-        return [self._location(*folder) for folder in outdated]
-
-    def _assemble(self, snapshot: int, changes: Sequence[int], period: tuple[datetime, datetime] | None) -> DataFrame:
-        if not snapshot:
-            return empty(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, {DATE} date").parquet(self._location(SNAPSHOT, snapshot))
-        if period:
-            rows = rows.where(in_range(self.time, DATE, *period))
-        if changes:
-            log = self.spark.read.schema(f"{self.schema}, deleted boolean, revision bigint").parquet(
-                *(self._location(CHANGES, revision) for revision in changes)
-            )
-            if period:
-                log = log.where((F.col(self.time) >= period[0]) & (F.col(self.time) < period[1]))
-            newest = top_rows(log, self.keys, [F.desc("revision"), F.asc("deleted")]).where(~F.col("deleted"))
-            rows = stack([join_null_safe(rows, log.select(*self.keys), self.keys, "left_anti"), newest])
-        return rows.select(*self.columns)
-
-    def _write(self, kind: str, revision: int, rows: DataFrame) -> None:
-        time_last = sorted(self.keys, key=lambda name: name == self.time)
-        writer = by_date(rows, self.time, DATE, time_last) if self.time and kind == SNAPSHOT else rows.write
-        files.WrittenFolder(self.spark, writer, self.path, _folder_name(kind, revision))
-        self._last_revision = revision
-
-    def _next_revision(self) -> int:
-        revision = (self._last_revision or max((n for _, n in self._folders()), default=0)) + 1
-        while any(files.exists(self.spark, self._location(kind, revision)) for kind in (SNAPSHOT, CHANGES)):
-            revision += 1
-        return revision
-
-    def _current(self) -> tuple[int, list[int]]:
-        """The newest snapshot, 0 if there is none, and the change sets after it."""
+        """Folders that new readers no longer need. Those of earlier runs are left to the owner's retention policy."""
         folders = self._folders()
-        snapshot = max((n for kind, n in folders if kind == SNAPSHOT), default=0)
-        return snapshot, [n for kind, n in folders if kind == CHANGES and n > snapshot]
-
-    def _folders(self) -> list[tuple[str, int]]:
-        parts = (name.partition("-") for name in files.children(self.spark, self.path))
-        return [(kind, int(number)) for kind, _, number in parts if kind in (SNAPSHOT, CHANGES) and number.isdigit()]
-
-    def _location(self, kind: str, revision: int) -> str:
-        return f"{self.path}/{_folder_name(kind, revision)}"
+        needed = {folder for own in self._partitions(folders).values() for folder in (own.base, *own.changes)}
+        # The newest folder carries the numbering on, and the newest snapshot hides all that came before it.
+        needed.update(folders[:1], [folder for folder in folders if folder.startswith(SNAPSHOT)][:1])
+        return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
+
+    def _folders(self) -> list[str]:
+        """Names of the table's folders, newest first. A compaction is newer than the changes of its number."""
+        kinds = tuple(f"{kind}=" for kind in (SNAPSHOT, COMPACTED, CHANGES))
+        names = (name for name in files.children(self.spark, self.path) if name.startswith(kinds))
+        return sorted(names, key=lambda name: (-_number(name), name.startswith(CHANGES)))
+
+    def _partitions(self, folders: Sequence[str]) -> dict[str, _Partition]:
+        partitions: dict[str, _Partition] = {}
+        is_folded = False
+        for folder in folders:
+            if is_folded and folder.startswith(CHANGES):
+                continue
+            for name in files.children(self.spark, f"{self.path}/{folder}"):
+                own = partitions.setdefault(name.removeprefix(f"{DATE}="), _Partition())
+                if folder.startswith(CHANGES):
+                    own.changes.append(folder)
+                else:
+                    own.base = own.base or folder
+            if folder.startswith(SNAPSHOT):
+                break
+            is_folded |= folder.startswith(COMPACTED)
+        return partitions
+
+    def _scan(self, partitions: dict[str, _Partition]) -> DataFrame:
+        paths = [f"{self.path}/{own.base}/{DATE}={day}" for day, own in partitions.items() if own.base]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
+
+    def _merged(self, partitions: dict[str, _Partition]) -> DataFrame:
+        paths = [f"{self.path}/{folder}/{DATE}={day}" for day, own in partitions.items() for folder in own.changes]
+        if not paths:
+            return empty(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, {CHANGES} bigint, {DATE} string")
+        log = reader.option("basePath", self.path).parquet(*paths)
+        newest = top_rows(log, self.keys, [F.desc(CHANGES), F.asc("deleted")]).where(~F.col("deleted"))
+        unchanged = join_null_safe(self._scan(partitions), log.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(newest.select(*self.columns))
+
+    def _write(self, kind: str, rows: DataFrame, number: int | None = None, dates: Sequence[str] = ()) -> int:
+        """Add a folder and return its number, by default the next one free once its rows are written."""
+        if self.time:
+            writer = by_date(rows, self.time, DATE, sorted(self.keys, key=lambda name: name == self.time))
+        else:
+            writer = rows.withColumn(DATE, F.lit("all")).write.partitionBy(DATE)
+        folder = files.WrittenFolder(self.spark, writer, self.path)
+        # A date that lost all its rows must still hide its older versions.
+        for day in dates:
+            folder.add_subfolder(f"{DATE}={day}")
+        number = number or max(map(_number, self._folders()), default=0) + 1
+        self._written[f"{self.path}/{kind}={number}"] = folder.publish(f"{kind}={number}")
+        return number
+
+
+def _number(folder: str) -> int:
+    return int(folder.partition("=")[2])

@@ -40,4 +40,4 @@ def start_publisher(
             counts.update(received=batch.count(), published=passed.count())
         log.info("Received %d messages, published %d", counts["received"], counts["published"])
 
-    return runner.start(feed.messages(frames), handle, checkpoint)
+    return runner.start(feed.with_keys(feed.messages(frames)), handle, checkpoint)

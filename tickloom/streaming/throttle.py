@@ -46,8 +46,7 @@ def start_trade_throttle(
     append = sink.appender()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Copies of one trade cannot be cut into slices, so they are collapsed first.
-        with gate.passing(batch.distinct(), batch_id) as passed:
+        with gate.passing(batch, batch_id) as passed:
             append(passed)
 
     return runner.start(trades, handle, checkpoint)
