@@ -81,12 +81,12 @@ def test_smoothing_equals_summing_over_every_path(length):
         weight = likelihoods[np.arange(length), path].prod() * transitions[path[:-1], path[1:]].prod()
         visits[np.arange(length), path] += weight
         np.add.at(moves, (path[:-1], path[1:]), weight)
-    probabilities, expected_moves = markov.smooth(likelihoods, transitions)
-    np.testing.assert_allclose(probabilities, visits / visits[0].sum())
+    probabilities, expected_moves = markov.smooth(likelihoods.T, transitions)
+    np.testing.assert_allclose(probabilities.T, visits / visits[0].sum())
     np.testing.assert_allclose(expected_moves, moves / visits[0].sum())
 
 
 @pytest.mark.parametrize("series", [[1.0], [np.nan], [2.0] * 50, [np.nan, 1.0, np.nan, 900.0]])
 def test_degenerate_series_still_get_probabilities(series):
     probabilities, _ = markov.fit(np.array(series))
-    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
+    np.testing.assert_allclose(probabilities.sum(axis=0), np.ones(len(series)))

@@ -56,7 +56,8 @@ def text_or(value: Column, default: str) -> Column:
 
 def is_blank(value: Column) -> Column:
     """Whether a value is absent, null, false, the number zero, or an empty text, array or object."""
-    return value.isNull() | F.to_json(value).isin("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+    spelled_blank = F.to_json(value).isin("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+    return F.when(convert(value, "double") != 0, False).otherwise(value.isNull() | spelled_blank)
 
 
 def is_number(value: Column, text_pattern: str) -> Column:

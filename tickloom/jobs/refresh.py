@@ -9,7 +9,7 @@ from tickloom.functions.time import MICROSECOND, Period, bucket_index, during, r
 from tickloom.operators import bars
 from tickloom.operators.bars import BAR_KEY, BarKind
 from tickloom.operators.ticks import LOOK_BACK, is_late
-from tickloom.plans.frames import BROADCAST_KEYS, join_null_safe
+from tickloom.plans.frames import join_null_safe, weed_out
 from tickloom.plans.scratch import materialize
 from tickloom.sources.warehouse import Warehouse
 
@@ -34,15 +34,10 @@ def repair_late_bars(
     before, if any. Bars are rebuilt from ticks rather than added to, so a second repair changes nothing.
     """
     table, late = warehouse.bars(kind), is_late(look_back=look_back)
-    stored = table.read().select(*BAR_KEY, F.struct("*").alias("old"))
-
-    # When few bars are affected, their hashed keys weed out the other ticks and bars before any shuffle.
     bar_hash = F.xxhash64("symbol", bucket_index("ts", kind.width))
     affected = materialize(ticks.where(late).select(bar_hash.alias("affected")).distinct())
-    if affected.count() <= BROADCAST_KEYS:
-        is_affected = bar_hash == F.col("affected")
-        ticks, stored = (rows.join(F.broadcast(affected), is_affected, "left_semi") for rows in (ticks, stored))
-
+    stored = table.read().select(*BAR_KEY, F.struct("*").alias("old"))
+    ticks, stored = (weed_out(rows, affected, bar_hash == F.col("affected")) for rows in (ticks, stored))
     rebuilt = bars.aggregate(ticks, kind.width, lambda bar: kind.columns(bar) | {"late_ticks": F.count_if(late)})
     changes = materialize(join_null_safe(rebuilt.where(F.col("late_ticks") > 0), stored, BAR_KEY, "left"))
     table.upsert(changes)

@@ -1,4 +1,7 @@
-"""A three-state Gaussian hidden Markov model for one bounded series, fitted by Baum-Welch."""
+"""A three-state Gaussian hidden Markov model for one bounded series, fitted by Baum-Welch.
+
+Time is the last axis of every array, so that NumPy's inner loops run along it.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -23,56 +26,61 @@ def _normalized(values: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:
     return values / values.sum(axis=axis, keepdims=True)
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _normalized(np.einsum("ijt,jkt->ikt", left, right, order="C"), (0, 1))
+
+
 def _running_products(matrices: np.ndarray) -> np.ndarray:
     """Products of the first 1, 2, ... matrices, each up to a factor, in logarithmically many vectorized steps."""
     products = matrices.copy()
-    if len(matrices) > 1:
-        products[1::2] = _running_products(_normalized(matrices[:-1:2] @ matrices[1::2], (1, 2)))
-        products[2::2] = _normalized(products[1:-1:2] @ matrices[2::2], (1, 2))
+    if matrices.shape[-1] > 1:
+        products[..., 1::2] = _running_products(_product(matrices[..., :-1:2], matrices[..., 1::2]))
+        products[..., 2::2] = _product(products[..., 1:-1:2], matrices[..., 2::2])
     return products
 
 
 def smooth(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's state probabilities given the whole series, and the expected number of each transition."""
-    steps = transitions * likelihoods[1:, None, :]
-    forward = np.vstack([likelihoods[:1], likelihoods[0] @ _running_products(steps)])
-    backward = np.vstack([_running_products(steps[::-1].transpose(0, 2, 1)).sum(axis=1)[::-1], np.ones(STATES)])
-    moves = _normalized(forward[:-1, :, None] * steps * backward[1:, None, :], (1, 2))
-    return _normalized(forward * backward, 1), moves.sum(axis=0)
+    steps = transitions[:, :, None] * likelihoods[:, 1:]
+    forward, backward = likelihoods.copy(), np.ones_like(likelihoods)
+    forward[:, 1:] = np.einsum("i,ijt->jt", likelihoods[:, 0], _running_products(steps))
+    backward[:, :-1] = _running_products(steps[..., ::-1].swapaxes(0, 1)).sum(axis=0)[:, ::-1]
+    moves = _normalized(forward[:, None, :-1] * steps * backward[:, 1:], (0, 1))
+    return _normalized(forward * backward, 0), moves.sum(axis=2)
 
 
 def fit(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """State probabilities per point and the states' means, in ascending order. NaN marks an unobserved point."""
+    """Each state's probability at every point, and the states' means, ascending. NaN marks an unobserved point."""
     seen = ~np.isnan(series)
     if not seen.any():
-        return np.tile(_normalized(np.exp(-(PRIOR_MEANS**2) / 2), 0), (len(series), 1)), np.full(STATES, np.nan)
+        return np.tile(_normalized(np.exp(-(PRIOR_MEANS**2) / 2), 0)[:, None], len(series)), np.full(STATES, np.nan)
     low, centre, high = np.quantile(series[seen], [0.16, 0.5, 0.84])
     scale = max((high - low) / 2, SMALLEST_SCALE)
-    points = np.clip((series[seen, None] - centre) / scale, -OUTLIER_LIMIT, OUTLIER_LIMIT)
+    points = np.clip((series[seen] - centre) / scale, -OUTLIER_LIMIT, OUTLIER_LIMIT)
 
     prior_transitions = np.where(np.eye(STATES), PRIOR_STAY, (1 - PRIOR_STAY) / (STATES - 1))
     means, variance, transitions = PRIOR_MEANS, PRIOR_VARIANCE, prior_transitions
-    likelihoods = np.ones((len(series), STATES))
+    likelihoods = np.ones((STATES, len(series)))
     for _ in range(MAX_ITERATIONS):
-        likelihoods[seen] = np.exp(np.maximum(-((points - means) ** 2) / (2 * variance), -50))
+        likelihoods[:, seen] = np.exp(np.maximum(-((points - means[:, None]) ** 2) / (2 * variance), -50))
         probabilities, moves = smooth(likelihoods, transitions)
-        weights, earlier = probabilities[seen], means
-        means = ((weights * points).sum(axis=0) + PRIOR_WEIGHT * PRIOR_MEANS) / (weights.sum(axis=0) + PRIOR_WEIGHT)
-        scatter = (weights * (points - means) ** 2).sum()
+        weights, earlier = probabilities.compress(seen, axis=1), means
+        means = ((weights * points).sum(axis=1) + PRIOR_WEIGHT * PRIOR_MEANS) / (weights.sum(axis=1) + PRIOR_WEIGHT)
+        scatter = (weights * (points - means[:, None]) ** 2).sum()
         variance = (scatter + PRIOR_WEIGHT * PRIOR_VARIANCE) / (len(points) + PRIOR_WEIGHT)
         transitions = _normalized(moves + PRIOR_WEIGHT * prior_transitions, 1)
         if np.abs(means - earlier).max() < TOLERANCE:
             break
     order = np.argsort(means)
-    return probabilities[:, order], centre + scale * means[order]
+    return probabilities[order], centre + scale * means[order]
 
 
 def label(rows: pa.Table) -> pa.Table:
     """Add each row's likeliest `state`, its `probability` and the state's `mean`, fitted to `observed` over `ts`."""
     rows = rows.sort_by("ts")
     probabilities, means = fit(rows["observed"].to_numpy())
-    states = probabilities.argmax(axis=1)
-    added = {"state": states, "probability": probabilities.max(axis=1), "mean": means[states]}
+    states = probabilities.argmax(axis=0)
+    added = {"state": states, "probability": probabilities.max(axis=0), "mean": means[states]}
     for name, values in added.items():
         rows = rows.append_column(name, pa.array(values, from_pandas=True))
     return rows

@@ -10,7 +10,7 @@ from tickloom.functions.numeric import sum_where
 from tickloom.functions.time import MINUTE, SECOND, bucket_index, bucket_start
 from tickloom.operators import bars
 from tickloom.operators.analytics import TRADE_VIEW, VIEWS
-from tickloom.plans.frames import join_null_safe, stack, top_rows
+from tickloom.plans.frames import join_null_safe, stack, top_rows, weed_out
 from tickloom.plans.scratch import materialize
 from tickloom.plans.timeline import Running, Timeline, layout_for
 
@@ -74,14 +74,23 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
     return totals.select("symbol", "newest.seq", "newest.ts", "newest.price", "tick_count", "volume")
 
 
-def newest_rows(ticks: DataFrame, fields: Mapping[str, tuple[str, ...]]) -> DataFrame:
+def _recent_ticks(ticks: DataFrame) -> DataFrame:
+    """At least the ticks of each symbol's last bars. Every minute with a tick holds a whole bar of each kind."""
+    symbol_hash, minute = F.xxhash64("symbol"), bucket_index("ts", MINUTE)
+    minutes = ticks.select("symbol", minute.alias("minute")).distinct()
+    newest = top_rows(minutes, ["symbol"], [F.desc("minute")], max(view.depth for view in VIEWS))
+    starts = materialize(newest.groupBy(symbol_hash.alias("symbol_hash")).agg(F.min("minute").alias("first_minute")))
+    return weed_out(ticks, starts, (symbol_hash == F.col("symbol_hash")) & (minute >= F.col("first_minute")))
+
+
+def newest_rows(ticks: DataFrame, recent_ticks: DataFrame, fields: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """Every symbol's newest row in each analytics view, cut to `fields` and tagged with `view_name`.
 
-    Such a row depends only on the symbol's last few bars, so one pass keeps the last cells of each symbol
-    and all four views are computed from those. Only the running trade total needs the whole history.
+    Such a row depends only on the symbol's last few bars, which `recent_ticks` must cover, so all four views
+    are computed from the last cells of each symbol. Only the running trade total needs all `ticks`.
     """
     depth = max(view.depth * (view.bars.width // CELL_WIDTH) for view in VIEWS)
-    cells = bars.aggregate(ticks, CELL_WIDTH, bars.cell_columns)
+    cells = bars.aggregate(recent_ticks, CELL_WIDTH, bars.cell_columns)
     recent = materialize(top_rows(cells, ["symbol"], [F.desc("ts")], depth)).repartition("symbol")
     trade_totals = ticks.groupBy("symbol").agg(F.sum("trade_count").alias("cumulative_trades"))
     parts = []
@@ -102,7 +111,7 @@ def signal_board(ticks: DataFrame) -> DataFrame:
         for view, fields in BOARD_FIELDS.items()
         for field in fields
     ]
-    return newest_rows(ticks, BOARD_FIELDS).groupBy("symbol").agg(*side_by_side)
+    return newest_rows(ticks, _recent_ticks(ticks), BOARD_FIELDS).groupBy("symbol").agg(*side_by_side)
 
 
 def latest_samples(ticks: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def latest_samples(ticks: DataFrame) -> DataFrame:
     ]
     symbols = ticks.groupBy("symbol").agg(F.max("ts").alias("ts")).agg(*winners).collect()[0]
     chosen = F.col("symbol").isin(*set(symbols) - {None}) | (F.isnull("symbol") & F.lit(None in tuple(symbols)))
-    newest = newest_rows(ticks.where(chosen), SAMPLE_FIELDS)
+    newest = newest_rows(ticks.where(chosen), ticks.where(chosen), SAMPLE_FIELDS)
     return top_rows(newest, ["view_name"], [F.desc("ts"), F.asc_nulls_last("symbol")])
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most keys of eight bytes each that are broadcast, after a count has shown that there are no more.
-BROADCAST_KEYS = 1_000_000
+# The most rows of a few numbers each that are broadcast, after a count has shown that there are no more.
+BROADCAST_ROWS = 1_000_000
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -46,6 +46,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def weed_out(rows: DataFrame, wanted: DataFrame, matches: Column) -> DataFrame:
+    """Drop the rows that match no `wanted` row, if that can be done without a shuffle; otherwise keep them all.
+
+    It is for steps that give the same result either way. `wanted` must be materialized and hold only numbers.
+    """
+    return rows.join(F.broadcast(wanted), matches, "left_semi") if wanted.count() <= BROADCAST_ROWS else rows
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1) -> DataFrame:
     """The first `count` rows of each key. Spark trims each group before the shuffle, so hot keys are harmless."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.time import MICROSECOND, MINUTE, Period, bucket_index, during, utc_date
-from tickloom.plans.frames import BROADCAST_KEYS, cached, empty, join_null_safe
+from tickloom.plans.frames import BROADCAST_ROWS, cached, empty, join_null_safe
 from tickloom.sources import files
 
 # Rows this close in time go to the same files.
@@ -97,7 +97,7 @@ class DatedTable:
         with cached(rows):
             per_date = dict(rows.groupBy(utc_date(self.time)).count().collect())
             stored = self.read().where(F.col(self.date).isin(*per_date))
-            if sum(per_date.values()) <= BROADCAST_KEYS:
+            if sum(per_date.values()) <= BROADCAST_ROWS:
                 stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
             self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))
 

@@ -12,6 +12,7 @@ from tickloom.operators import bars
 from tickloom.operators.analytics import RISK_AVERAGE_BARS, with_risk_labels
 from tickloom.operators.dashboard import ALERT_LEVELS
 from tickloom.plans.frames import cached, stack, top_rows
+from tickloom.plans.timeline import layout_for
 from tickloom.schemas import PRICE
 from tickloom.sources.dated_table import DatedTable
 from tickloom.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ class RiskAlerts:
                 history = top_rows(known.where(is_closed), ["symbol"], [F.desc("ts")], RISK_AVERAGE_BARS - 1)
                 self._carry.save(batch_id, stack([history.withColumn("judged", F.lit(True)), known.where(~is_closed)]))
 
-        return runner.start(ticks, handle, self._checkpoint)
+        return runner.start(ticks.select("seq", "ts", "symbol", "price", "ingested_at"), handle, self._checkpoint)
 
     def finish(self) -> None:
         """Close every bar that is still open. Call it only when the stream has ended for good."""
@@ -60,7 +61,11 @@ class RiskAlerts:
         return shifted(bucket_start("ts", WIDTH), WIDTH + self._grace)
 
     def _merge(self, carried: DataFrame, ticks: DataFrame) -> DataFrame:
-        fresh = bars.aggregate(ticks.where(F.col("ingested_at") <= self._deadline()), WIDTH, bars.cell_columns)
+        fresh = bars.aggregate(
+            ticks.where(F.col("ingested_at") <= self._deadline()),
+            WIDTH,
+            lambda bar: {"high": bar.high, "low": bar.low, "price_total": bar.price_total, "ticks": bar.ticks},
+        )
         return (
             stack([fresh.withColumn("judged", F.lit(False)), carried])
             .groupBy(*bars.BAR_KEY)
@@ -76,5 +81,5 @@ class RiskAlerts:
 
 def _alerts(closed: DataFrame) -> DataFrame:
     volatility = percent(F.col("high") - F.col("low"), ratio("price_total", "ticks"))
-    labelled = with_risk_labels(closed.withColumn("volatility_pct_20sec", volatility))
+    labelled = with_risk_labels(closed.withColumn("volatility_pct_20sec", volatility), layout_for(closed))
     return labelled.where(~F.col("judged") & F.col("risk_level").isin(*ALERT_LEVELS))

@@ -2,20 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.time import bucket_index, instant, micros
 from tickloom.operators.microstructure import QUOTE_WINDOW, priced_trades, usable_quotes, with_recent_quotes
-from tickloom.operators.ticks import is_late
+from tickloom.operators.ticks import LOOK_BACK, is_late
 from tickloom.plans.frames import cached, stack
 from tickloom.schemas import PRICE
 from tickloom.sources.dated_table import DatedTable
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
+from tickloom.streaming.lateness import ARRIVAL_DISORDER
 
+EVENT_ID = ("trade_seq", "quote_seq")
 EVENTS = (
     f"symbol string, ts timestamp, trade_seq bigint, price {PRICE}, quote_seq bigint, bid_price {PRICE}, "
     f"ask_price {PRICE}"
@@ -38,31 +40,42 @@ def _near(events: DataFrame, fresh: DataFrame, window: timedelta, steps: list[in
     return events.withColumn("block", bucket_index("ts", window)).join(blocks, ["symbol", "block"], "left_semi")
 
 
+def _overview(batch: DataFrame) -> Row:
+    """A micro-batch's `first` and `last` event time, and the arrival time that both streams have `reached`."""
+    trade_clock, quote_clock = (F.max(F.when(F.isnotnull(seq), F.col("received_at"))) for seq in EVENT_ID)
+    reached = F.when(trade_clock.isNotNull() & quote_clock.isNotNull(), F.least(trade_clock, quote_clock))
+    times = {"first": F.min("ts"), "last": F.max("ts"), "reached": reached}
+    return batch.agg(*(F.unix_micros(time).alias(name) for name, time in times.items())).collect()[0]
+
+
 def start_matching(
     trades: DataFrame, quotes: DataFrame, warehouse: Warehouse, window: timedelta = QUOTE_WINDOW
 ) -> StreamingQuery:
     """Keep the match table current, whichever of a trade and its quotes arrives first.
 
     A stream-stream join would pair every trade with each of its quotes inside the symbol's one task.
-    Instead the events are logged, and each micro-batch recomputes just the trades that it can affect.
+    Instead the events that a later arrival could still meet are logged, and each micro-batch recomputes
+    just the trades that it can affect.
     """
     matches = match_table(warehouse)
-    seen = DatedTable(warehouse.spark, f"{warehouse.root}/quote_match_events", EVENTS, ["trade_seq", "quote_seq"])
+    seen = DatedTable(warehouse.spark, f"{warehouse.root}/quote_match_events", EVENTS, EVENT_ID)
+    is_trade, is_quote = (F.isnotnull(seq) for seq in EVENT_ID)
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as fresh:
-            first, last = fresh.agg(*(F.unix_micros(end("ts")) for end in (F.min, F.max))).collect()[0]
+            first, last, reached = _overview(fresh)
             if first is None:
                 return
-            due, offered = fresh.where(F.isnotnull("trade_seq")), fresh.where(F.isnotnull("quote_seq"))
+            due, offered = (fresh.where(side).drop("received_at") for side in (is_trade, is_quote))
             if not seen.is_empty():
-                earlier = seen.scan(instant(first - 2 * micros(window)), instant(last + 2 * micros(window)))
-                old_trades = _near(earlier.where(F.isnotnull("trade_seq")), fresh, window, [0, 1])
-                old_quotes = _near(earlier.where(F.isnotnull("quote_seq")), fresh, window, [-1, 0, 1])
-                due = due.unionByName(old_trades.select(*fresh.columns)).distinct()
-                offered = offered.unionByName(old_quotes.select(*fresh.columns)).distinct()
+                earlier = seen.scan(instant(first) - 2 * window, instant(last) + 2 * window)
+                old_trades = _near(earlier.where(is_trade), fresh, window, [0, 1])
+                old_quotes = _near(earlier.where(is_quote), fresh, window, [-1, 0, 1])
+                due = due.unionByName(old_trades.select(*due.columns)).distinct()
+                offered = offered.unionByName(old_quotes.select(*offered.columns)).distinct()
             matches.upsert(with_recent_quotes(due, offered, window))
-            seen.append(fresh)
+            oldest_needed = first if reached is None else reached - micros(LOOK_BACK + ARRIVAL_DISORDER + 3 * window)
+            seen.append(fresh.where(F.unix_micros("ts") >= oldest_needed))
 
     events = stack(
         [
@@ -70,5 +83,4 @@ def start_matching(
             usable_quotes(quotes).select("symbol", "ts", "received_at", "quote_seq", "bid_price", "ask_price"),
         ]
     )
-    on_time = events.where(~is_late("received_at")).drop("received_at")
-    return runner.start(on_time, handle, warehouse.checkpoint("quote_matches"))
+    return runner.start(events.where(~is_late("received_at")), handle, warehouse.checkpoint("quote_matches"))

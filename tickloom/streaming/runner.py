@@ -25,7 +25,10 @@ def start(
     every: timedelta | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Feed a stream's micro-batches to a function, once per period or else as soon as there is data."""
+    """Feed a stream's micro-batches to a function, once per period or else as soon as there is data.
+
+    Spark cannot see which columns the function uses, so select only those beforehand.
+    """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if every:
         writer = writer.trigger(processingTime=f"{every // MILLISECOND} milliseconds")

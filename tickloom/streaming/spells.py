@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.time import SECOND, bucket_start, micros, micros_between
+from tickloom.functions.time import SECOND, bucket_start, micros, micros_between, time_range
 from tickloom.plans.frames import cached, top_rows
-from tickloom.plans.timeline import Running, Timeline, within_horizon
+from tickloom.plans.timeline import Running, layout_over
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
@@ -40,12 +40,13 @@ def extend_spells(earlier: DataFrame, ticks: DataFrame, silence: timedelta = SIL
         F.lit(1).alias("tick_count"),
         "volume",
     )
-    pieces = _joined(arrivals.unionByName(earlier).groupBy("symbol", bucket_start("last_seen_at", silence).alias("ts")))
-    pieces = within_horizon(
-        pieces, lambda history: {"gap": micros_between(F.lag("last_seen_at").over(history), "started_at")}, silence
+    bucket = bucket_start("last_seen_at", silence).alias("ts")
+    pieces = _joined(arrivals.unionByName(earlier).groupBy("symbol", bucket))
+    spaced = layout_over(ticks.sparkSession, time_range(ticks, "ingested_at"))(pieces).neighbours(
+        lambda history: {"gap": micros_between(F.lag("last_seen_at").over(history), "started_at")}, before=1
     )
     opens_spell = F.isnull("gap") | (F.col("gap") >= micros(silence))
-    assigned = Timeline.of_bars(pieces).running(spell=Running("max", F.when(opens_spell, F.col("ts")))).rows
+    assigned = spaced.running(spell=Running("max", F.when(opens_spell, F.col("ts")))).rows
     return _joined(assigned.groupBy("symbol", "spell")).drop("spell")
 
 
@@ -66,4 +67,4 @@ def start_spells(ticks: DataFrame, warehouse: Warehouse, silence: timedelta = SI
             table.upsert(spells.subtract(earlier))
             carry.save(batch_id, top_rows(spells, ["symbol"], [F.desc("started_at")]))
 
-    return runner.start(ticks, handle, checkpoint)
+    return runner.start(ticks.select("symbol", "ingested_at", "volume"), handle, checkpoint)
