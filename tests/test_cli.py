@@ -9,6 +9,8 @@ from tests.rows import START, arrow_table, at, land, numbered, record_rows, tick
 from tickloom import cli, schemas
 from tickloom.operators.bars import price_bars
 from tickloom.sources.database import database_url
+from tickloom.streaming.aggregates import price_board
+from tickloom.streaming.ingest import unique_ticks
 
 
 @pytest.fixture
@@ -30,7 +32,8 @@ def test_from_frames_to_a_dashboard_query(spark, run, warehouse, tmp_path):
     assert run("publish", "--frames", frames, "--frame-format", "json", *topic, *home, "--drain") == (0, "{}\n")
     assert run("maintain", *home, "--drain")[0] == 0
     assert run("sql", "SELECT * FROM price_analytics", *home, "--output", tmp_path / "panel")[0] == 0
-    assert values(spark.read.parquet(str(tmp_path / "panel")), "ts", "current_price", "volume_10sec") == [(START, 12.5, 3)]
+    panel = spark.read.parquet(str(tmp_path / "panel"))
+    assert values(panel, "ts", "current_price", "volume_10sec") == [(START, 12.5, 3)]
 
 
 def test_the_exit_status_shows_rejected_records(spark, run, warehouse, tmp_path):
@@ -39,6 +42,18 @@ def test_the_exit_status_shows_rejected_records(spark, run, warehouse, tmp_path)
     status, report = run("ingest", *topic, "--warehouse", warehouse.root, "--drain")
     assert (status, json.loads(report)) == (cli.BAD_DATA, {"messages": 2, "stored": 1, "errors": 1})
     assert run("load-database", *topic, "--url", database_url(spark))[0] == cli.BAD_DATA
+    database = ("--url", database_url(spark), "--warehouse", warehouse.root)
+    assert run("ingest-database", *topic, *database, "--drain") == (status, report)
+
+
+def test_watchers_pick_up_the_files_that_arrived_since_their_last_run(run, warehouse, tmp_path):
+    for number, price in enumerate([10, 11]):
+        row = tick(number, price, seq=number)
+        land(tmp_path / "stock_prices.parquet", arrow_table([row, row | {"seq": number + 2}], schemas.STORED_TICKS))
+        options = ("--data", tmp_path, "--warehouse", warehouse.root, "--drain")
+        assert run("watch", "price-board", "unique-ticks", *options)[0] == 0
+    assert values(price_board(warehouse).read(), "price", "tick_count") == [(11, 4)]
+    assert values(unique_ticks(warehouse).read(), "seq") == [0, 1]
 
 
 def test_late_ticks_fail_the_audit_until_the_bars_are_repaired(run, warehouse, tmp_path):

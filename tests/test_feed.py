@@ -2,12 +2,14 @@
 
 import json
 from datetime import timedelta
+from operator import itemgetter
 
 from tests.compare import assert_same_rows, records, stated_result, values
 from tests.rows import START, at, frame_of, frame_rows
 from tickloom import schemas
 from tickloom.operators import feed, monitoring
-from tickloom.queries.ingestion import normalize_unrecognized
+from tickloom.plans.frames import stack
+from tickloom.queries import ingestion
 from tickloom.queries.streams import publish_feed
 
 MILLIS = round(START.timestamp() * 1000)
@@ -21,6 +23,8 @@ def one_frame(spark, messages):
 def test_only_json_arrays_hold_messages(spark):
     frames = frame_of(spark, frame_rows([None, "", "[1, 2", '{"ev": "T"}', '"[1]"', "[]", " [ 1 ] "]), schemas.FRAMES)
     assert values(feed.messages(frames), "frame_id", "msg_index", order="frame_id") == [(6, 0)]
+    reasons = values(feed.unreadable(frames), "reason", order="frame_id")
+    assert reasons == ["null_payload", "bad_json", "bad_json", "not_array", "not_array"]
 
 
 def test_the_first_matching_kind_wins(spark):
@@ -55,13 +59,20 @@ def test_unrecognized_messages_take_the_first_present_key(spark):
 
 
 def test_unrecognized_messages_keep_their_whole_value(spark, hostile):
-    kept = {(row["frame_id"], row["msg_index"]): row["raw_data"] for row in records(normalize_unrecognized(spark, hostile))}
+    identity = itemgetter(*feed.MESSAGE_ID)
+    kept = {identity(row): row["raw_data"] for row in records(ingestion.normalize_unrecognized(spark, hostile))}
     everything = stated_result("feed_messages", hostile).to_pylist()
-    expected = {(row["frame_id"], row["msg_index"]): row["m"] for row in everything if row["kind"] in ("other", "unknown")}
+    expected = {identity(row): row["m"] for row in everything if row["kind"] in ("other", "unknown")}
     assert kept.keys() == expected.keys()
     assert all(json.loads(kept[key]) == json.loads(text) for key, text in expected.items())
 
 
+def test_the_wide_schema_holds_the_events_of_every_kind(spark, hostile):
+    by_kind = [stated_result(f"normalize_{kind}", hostile) for kind in ("aggregates", "trades", "quotes")]
+    parts = [*map(spark.createDataFrame, by_kind), ingestion.normalize_unrecognized(spark, hostile)]
+    assert_same_rows(ingestion.normalize_feed(spark, hostile), stack(parts))
+
+
 def test_each_kind_is_published_with_its_own_keys_and_nulls_kept(spark):
     typed = {"event_type": "A", "symbol": "A", "start_timestamp": MILLIS, "close": 2.5, "average_size": 4}
     messages = [typed, {"ev": "A", "sym": "B", "s": MILLIS, "c": 3}, {"ev": "T", "c": []}, {"ev": "Q"}, {"ev": "X"}, 7]
@@ -90,7 +101,8 @@ def test_the_publisher_passes_exactly_the_messages_that_the_throttle_allows(spar
 
 def test_silence_before_the_first_message_differs_from_a_stall(spark):
     frames = frame_of(spark, frame_rows(["junk", [1, 2], []], spacing=30), schemas.FRAMES)
-    assert values(monitoring.feed_health(frames), "interval_start", "total_messages", "health", order="interval_start") == [
+    health = monitoring.feed_health(frames)
+    assert values(health, "interval_start", "total_messages", "health", order="interval_start") == [
         (at(0), 0, "silent"),
         (at(15), 0, "silent"),
         (at(30), 2, "healthy"),

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickloom.kernels import markov
-from tickloom.kernels.recurrences import FillNumber, Macd, Throttle
+from tickloom.kernels.recurrences import ExponentialAverage, FillNumber, Macd, Throttle
 
 CUTS = st.lists(st.integers(0, 60), max_size=12)
 THOROUGH = settings(max_examples=400, deadline=None, database=None)
@@ -67,6 +67,14 @@ def test_macd(prices, cuts):
     np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-10)
 
 
+@THOROUGH
+@given(st.lists(st.floats(0, 5000), min_size=1, max_size=60), st.integers(1, 30), CUTS)
+def test_exponential_average(series, span, cuts):
+    expected = list(itertools.accumulate(series, lambda mean, value: mean + (value - mean) * 2 / (span + 1)))
+    actual = in_slices(ExponentialAverage("gain", span), np.array(series), cuts)
+    np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-10)
+
+
 def test_a_slice_summary_is_far_smaller_than_its_slice():
     times = np.sort(np.random.default_rng(0).integers(0, 600 * 10**6, 500_000)).astype("datetime64[us]")
     assert len(Throttle("ts", 10**6).summarize(times)) < 500

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tickloom import settings
+from tickloom.operators.analytics import TRADE_VIEW
+from tickloom.plans.timeline import WEEK_SECONDS, Timeline
 from tickloom.queries.catalog import all_queries
+from tickloom.sources.inputs import TICKS
 
 
 @pytest.fixture
@@ -26,7 +30,8 @@ def test_row_wise_queries_need_no_shuffle_and_no_python(plan, name):
 
 @pytest.mark.parametrize("name", ["trade_bars", "price_bars", "risk_bars", "dedup_ticks"])
 def test_aggregates_combine_in_a_hash_table_before_their_only_shuffle(plan, name):
-    assert re.findall("HashAggregate|SortAggregate|Exchange", plan(name)) == ["HashAggregate", "Exchange", "HashAggregate"]
+    steps = re.findall("HashAggregate|SortAggregate|Exchange", plan(name))
+    assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_bars_read_only_the_columns_they_use(plan):
@@ -38,11 +43,35 @@ def test_a_symbol_filter_on_a_view_reaches_every_scan(plan):
     assert text.count("EqualTo(symbol,ZUVRA)") == text.count("FileScan") > 0
 
 
+def test_a_symbol_filter_passes_through_a_sliced_view(spark, data_root, capsys):
+    view = TRADE_VIEW.of_ticks(TICKS.read(spark, str(data_root / "sf0.001")), Timeline.of_bars)
+    view.where("symbol = 'ZUVRA'").explain()
+    text = capsys.readouterr().out
+    assert text.count("EqualTo(symbol,ZUVRA)") == text.count("FileScan") > 0
+
+
+@pytest.mark.parametrize("slice_seconds", [3600, WEEK_SECONDS], ids=["long history", "short history"])
 @pytest.mark.parametrize(
-    "name", ["price_analytics", "risk_alerts", "momentum_alerts", "true_horizon_returns", "bar_anomaly_scores"]
+    "name",
+    [
+        "trade_analytics",
+        "price_analytics",
+        "risk_alerts",
+        "momentum_alerts",
+        "true_horizon_returns",
+        "bar_anomaly_scores",
+        "macd_signals",
+        "volume_profile",
+    ],
 )
-def test_branches_of_a_plan_share_one_scan_of_the_ticks(plan, name):
-    assert plan(name, executed=True).count("FileScan") == 1
+def test_branches_of_a_plan_share_one_scan_of_the_ticks(spark, plan, name, slice_seconds):
+    with settings.overridden(spark, {settings.SLICE_SECONDS: slice_seconds}):
+        assert plan(name, executed=True).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("name", ["order_flow_bars", "quote_spread_bars"])
+def test_without_hot_keys_one_shuffle_serves_copies_order_and_totals(plan, name):
+    assert plan(name).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("name", ["trades_with_quotes", "rolling_vwap", "quote_spread_bars", "true_horizon_returns"])

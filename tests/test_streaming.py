@@ -16,15 +16,14 @@ from tickloom.jobs import live
 from tickloom.operators.analytics import trade_analytics
 from tickloom.operators.bars import price_bars, trade_bars
 from tickloom.queries import streams
-from tickloom.sources.dated_table import DatedTable
+from tickloom.sources.database import DatabaseTable, database_url
 from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, TICKS, TRADES, Input
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, carry, ingest, matching, runner, spells
+from tickloom.streaming import aggregates, carry, ingest, matching, runner, spells, throttle
 from tickloom.streaming.alerts import RiskAlerts
 from tickloom.streaming.heavy_keys import HeavyKeys
 from tickloom.streaming.runner import QueryGroup
-from tickloom.streaming.throttle import start_trade_throttle
 
 
 @dataclass(frozen=True)
@@ -36,14 +35,6 @@ class Job:
     result: Callable[[Warehouse], DataFrame]
 
 
-def unique_ticks(store: Warehouse) -> DatedTable:
-    return DatedTable(store.spark, f"{store.root}/unique", schemas.STORED_TICKS, schemas.TICK_COLUMNS)
-
-
-def passed_trades(store: Warehouse) -> DatedTable:
-    return DatedTable(store.spark, f"{store.root}/passed", schemas.TRADES, ["trade_seq"], "received_at")
-
-
 def all_alerts(store: Warehouse) -> DataFrame:
     for _ in range(2):
         RiskAlerts(store).finish()
@@ -70,22 +61,22 @@ JOBS = {
     ),
     "stream_throttle_trades": Job(
         (TRADES,),
-        lambda group, store, trades: group.add(start_trade_throttle(trades, passed_trades(store), store.checkpoint("t"))),
-        lambda store: passed_trades(store).read(),
+        lambda group, store, trades: group.add(throttle.start_trade_throttle(trades, store)),
+        lambda store: throttle.throttled_trades(store).read(),
     ),
     "stream_dedup_ticks": Job(
         (TICKS,),
-        lambda group, store, ticks: group.add(
-            ingest.start_deduplication(ticks, unique_ticks(store), store.checkpoint("d"))
-        ),
-        lambda store: unique_ticks(store).read(),
+        lambda group, store, ticks: group.add(ingest.start_deduplication(ticks, store)),
+        lambda store: ingest.unique_ticks(store).read(),
     ),
     "stream_latest_prices": Job(
         (TICKS,),
         lambda group, store, ticks: group.add(aggregates.start_price_board(ticks, store)),
         lambda store: aggregates.price_board(store).read(),
     ),
-    "stream_risk_alerts": Job((TICKS,), lambda group, store, ticks: group.add(RiskAlerts(store).start(ticks)), all_alerts),
+    "stream_risk_alerts": Job(
+        (TICKS,), lambda group, store, ticks: group.add(RiskAlerts(store).start(ticks)), all_alerts
+    ),
     "stream_activity_spells": Job(
         (TICKS,),
         lambda group, store, ticks: group.add(spells.start_spells(ticks, store)),
@@ -106,7 +97,7 @@ JOBS = {
 
 def forget_last_commits(store: Warehouse) -> None:
     """Leave each checkpoint as a crash just after writing a micro-batch would, so that the batch runs again."""
-    for log in Path(store.root).glob("checkpoints/*/commits"):
+    for log in Path(store.root).glob("**/checkpoints/*/commits"):
         last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
         (log / str(last)).unlink()
         (log / f".{last}.crc").unlink(missing_ok=True)
@@ -146,13 +137,17 @@ def test_ingestion_puts_each_record_once_in_the_table_or_the_quarantine(warehous
     assert_same_rows(warehouse.quarantine.read().drop("sent_date"), stated_result("rejected_records", hostile))
 
 
-def test_heavy_keys_count_no_record_twice(spark, warehouse, hostile, tmp_path):
-    def keys():
-        return HeavyKeys(spark, warehouse.checkpoint("keys"))
+def test_a_database_gets_no_record_twice(spark, warehouse, hostile, tmp_path):
+    table = DatabaseTable(spark, database_url(spark), "ticks")
+    job = Job((RECORDS,), lambda group, store, rows: group.add(ingest.start_database_ingest(rows, table, store)), None)
+    run_with_a_crash(job, hostile, warehouse, tmp_path / "inbox")
+    assert_same_rows(table.read(), stated_result("stream_ticks_to_database", hostile))
 
-    job = Job((RECORDS,), lambda group, _, records: group.add(keys().start(records)), None)
+
+def test_heavy_keys_count_no_record_twice(spark, warehouse, hostile, tmp_path):
+    job = Job((RECORDS,), lambda group, store, records: group.add(HeavyKeys(store).start(records)), None)
     run_with_a_crash(job, hostile, warehouse, tmp_path / "inbox")
-    assert_same_rows(keys().report(), streams.approx_heavy_symbols(spark, str(hostile)))
+    assert_same_rows(HeavyKeys(warehouse).report(), streams.approx_heavy_symbols(spark, str(hostile)))
 
 
 @pytest.mark.parametrize(

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, records, values
 from tests.rows import START, at, frame_of, record_rows, tick, ticks
 from tickloom import schemas
+from tickloom.functions.time import Period
 from tickloom.jobs import loading, refresh, views
 from tickloom.operators import quality
 from tickloom.operators.analytics import VIEWS
 from tickloom.operators.bars import price_bars, trade_bars
 from tickloom.operators.ticks import is_late
+from tickloom.plans import frames
+from tickloom.sources import files, keyed_table
 from tickloom.sources.database import DatabaseTable, database_url
 from tickloom.sources.dated_table import DatedTable
 from tickloom.sources.inputs import RECORDS, TICKS
@@ -75,6 +78,62 @@ def test_upserts_deletes_and_compaction(spark, tmp_path):
     assert dict(table().read().collect()) == {"a": 3, "b": 4, "c": 1, "d": 3, None: 2}
 
 
+def daily_values(spark, folder) -> KeyedTable:
+    return KeyedTable(spark, str(folder), "ts timestamp, value int", ["ts"], time="ts")
+
+
+def on_days(spark, content: dict[int, int]):
+    rows = [{"ts": at(day * 86400), "value": value} for day, value in content.items()]
+    return frame_of(spark, rows, "ts timestamp, value int")
+
+
+def test_a_compaction_rewrites_only_the_dates_that_changed(spark, tmp_path):
+    table = daily_values(spark, tmp_path)
+    table.replace_all(on_days(spark, {0: 1, 1: 1, 2: 1}))
+    table.upsert(on_days(spark, {1: 2, 3: 2}), replacing=on_days(spark, {2: 0}))
+    table.compact()
+    assert values(table.read(), "ts", "value") == [(at(0), 1), (at(86400), 2), (at(3 * 86400), 2)]
+    assert values(table.read(Period(at(1), at(3 * 86400))), "ts") == [at(86400)]
+    assert {Path(file).parts[-3:-1] for file in table.read().inputFiles()} == {
+        ("snapshot=1", "date=2025-11-03"),
+        ("compacted=2", "date=2025-11-04"),
+        ("compacted=2", "date=2025-11-06"),
+    }
+
+    table.replace_all(on_days(spark, {}))
+    table.upsert(on_days(spark, {2: 3}))
+    assert values(table.read(), "ts", "value") == [(at(2 * 86400), 3)]
+
+
+def test_a_long_running_writer_compacts_and_discards_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(keyed_table, "KEPT_COMPACTIONS", 1)
+    daily_values(spark, tmp_path).upsert(on_days(spark, {0: 0}))
+    daily_values(spark, tmp_path).upsert(on_days(spark, {1: 0}))
+    table = daily_values(spark, tmp_path)
+    for value in range(1, 7):
+        table.upsert(on_days(spark, {1: value} | ({2: value} if value == 1 else {})))
+    assert values(table.read(), "value") == [0, 6, 1]
+    earlier_runs, needed = {"snapshot=1", "changes=2", "compacted=2"}, {"compacted=4", "compacted=8"}
+    kept_for_readers = {"compacted=6", "changes=7", "changes=8"}
+    assert {entry.name for entry in tmp_path.iterdir()} == earlier_runs | needed | kept_for_readers
+
+
+def test_an_upsert_that_overlaps_another_lands_after_it(spark, tmp_path, monkeypatch):
+    slow, fast = daily_values(spark, tmp_path), daily_values(spark, tmp_path)
+    fast.upsert(on_days(spark, {0: 1}))
+
+    def write_and_be_overtaken(*arguments):
+        monkeypatch.undo()
+        folder = files.WrittenFolder(*arguments)
+        fast.upsert(on_days(spark, {0: 2, 1: 2}))
+        return folder
+
+    monkeypatch.setattr(files, "WrittenFolder", write_and_be_overtaken)
+    slow.upsert(on_days(spark, {0: 3}))
+    assert values(fast.read(), "value") == [3, 2]
+
+
 def test_a_refresh_replaces_exactly_the_buckets_wholly_inside_its_range(spark, warehouse):
     views.rebuild_bars(ticks(spark, [tick(second, 1) for second in (0, 10, 20, 40)]), warehouse, [price_bars])
     revised = ticks(spark, [tick(second, 2) for second in (5, 10, 30, 40)])
@@ -84,7 +143,9 @@ def test_a_refresh_replaces_exactly_the_buckets_wholly_inside_its_range(spark, w
         assert stored == [(at(0), 1), (at(10), 2), (at(30), 2), (at(40), 1)]
 
 
-def test_a_repair_leaves_the_bars_of_all_ticks_however_often_it_runs(spark, warehouse, hostile):
+@pytest.mark.parametrize("limit", [frames.BROADCAST_ROWS, 0], ids=["few late bars", "too many to broadcast"])
+def test_a_repair_leaves_the_bars_of_all_ticks_however_often_it_runs(spark, warehouse, hostile, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
     everything = TICKS.read(spark, str(hostile))
     views.rebuild_bars(everything.where(~is_late()), warehouse, [price_bars])
     for _ in range(2):

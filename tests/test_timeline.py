@@ -4,7 +4,7 @@ import random
 import statistics
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -14,16 +14,20 @@ from tickloom.functions.time import MINUTE
 from tickloom.plans.components import component_roots
 from tickloom.plans.median import medians
 from tickloom.plans.slices import SLICE
-from tickloom.plans.timeline import Running, Timeline, within_horizon
+from tickloom.plans.timeline import Running, Timeline, layout_for, within_horizon
 
-PLAIN = Window.partitionBy("symbol").orderBy("ts", "seq")
+
+def whole_history() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy("ts", "seq")
 
 
 @pytest.fixture
 def events(spark, fine_slices):
     draw = random.Random(0)
     rows = [
-        tick(draw.choice([0, draw.randrange(3000)]), symbol=draw.choice(["A", "A", None]), volume=draw.choice([None, n]))
+        tick(
+            draw.choice([0, draw.randrange(3000)]), symbol=draw.choice(["A", "A", None]), volume=draw.choice([None, n])
+        )
         for n in range(300)
     ]
     return ticks(spark, [*rows, tick(5, symbol="RARE")]).select("symbol", "ts", "seq", "volume")
@@ -36,7 +40,7 @@ def test_neighbours(events, layout, before, after):
         return {"seen": F.collect_list("seq").over(history.rowsBetween(-before, after))}
 
     sliced = layout(events, order=["ts", "seq"]).neighbours(columns, before, after)
-    assert_same_rows(sliced.rows, events.withColumns(columns(PLAIN)))
+    assert_same_rows(sliced.rows, events.withColumns(columns(whole_history())))
 
 
 @pytest.mark.parametrize("layout", [Timeline.of_events, Timeline.of_bars])
@@ -44,15 +48,15 @@ def test_running_aggregates(events, layout):
     functions = ("sum", "min", "max", "first", "last")
     sliced = layout(events, order=["ts", "seq"]).running(**{name: Running(name, "volume") for name in functions})
     plain = [F.sum("volume"), F.min("volume"), F.max("volume"), F.first("volume", True), F.last("volume", True)]
-    expected = events.withColumns({name: column.over(PLAIN) for name, column in zip(functions, plain, strict=True)})
-    assert_same_rows(sliced.rows, expected)
+    expected = {name: column.over(whole_history()) for name, column in zip(functions, plain, strict=True)}
+    assert_same_rows(sliced.rows, events.withColumns(expected))
 
 
 def test_windows_within_a_time_horizon(events):
     def columns(history):
         return {"nearby": F.count("*").over(history.orderBy(F.unix_seconds("ts")).rangeBetween(-300, 60))}
 
-    assert_same_rows(within_horizon(events, columns, 5 * MINUTE, MINUTE), events.withColumns(columns(PLAIN)))
+    assert_same_rows(within_horizon(events, columns, 5 * MINUTE, MINUTE), events.withColumns(columns(whole_history())))
 
 
 def test_a_key_whose_rows_all_share_one_instant_is_still_split(spark):
@@ -62,6 +66,29 @@ def test_a_key_whose_rows_all_share_one_instant_is_still_split(spark):
     assert slices.agg(F.max("count")).first()[0] < 2000
 
 
+def test_a_hot_group_of_copies_is_collapsed_before_it_reaches_a_slice(spark):
+    rows = spark.range(60_000).selectExpr("greatest(id, 20000) AS seq", "timestamp_seconds(0) AS ts", "'A' AS symbol")
+    with settings.overridden(spark, {settings.SLICE_ROWS: 1000}):
+        slices = Timeline.of_events(rows, ["ts", "seq"]).frame.groupBy("symbol", SLICE).count()
+    largest, total = slices.agg(F.max("count"), F.sum("count")).first()
+    assert largest < 2000 and total == 40_000
+
+
+def test_copies_at_the_end_of_a_slice_keep_their_order(events):
+    def columns(history):
+        return {"following": F.lead("seq").over(history)}
+
+    tripled = events.union(events).union(events)
+    timeline = Timeline.of_events(tripled, ["ts", "seq"])
+    assert_same_rows(timeline.neighbours(columns, after=1).rows, tripled.withColumns(columns(whole_history())))
+    assert_same_rows(timeline.distinct().rows, events)
+
+
+@pytest.mark.parametrize(("days", "layout"), [(7, Timeline.of_short_histories), (8, Timeline.of_bars)])
+def test_bars_are_sliced_once_they_span_more_than_a_week(spark, days, layout):
+    assert layout_for(ticks(spark, [tick(0), tick(days * 86400)])) == layout
+
+
 def test_keys_that_fit_a_slice_are_left_whole(spark):
     assert not Timeline.of_events(ticks(spark, [tick(0), tick(1)]), ["ts", "seq"]).has_cuts
 
@@ -70,7 +97,7 @@ def test_exact_medians(spark, fine_slices):
     draw = random.Random(1)
     groups = {key: [float(draw.randrange(80)) for _ in range(size)] for key, size in enumerate([1, 2, 3, 200, 201])}
     groups[None] = [1.0, 1.0, 4.0, 4.0]
-    rows = spark.createDataFrame([(key, value) for key, group in groups.items() for value in group], "key int, x double")
+    rows = spark.createDataFrame([(key, x) for key, group in groups.items() for x in group], "key int, x double")
     result = medians(rows.groupBy("key", "x").count(), ["key"], "x")
     assert dict(result.collect()) == {key: statistics.median(group) for key, group in groups.items()}
 

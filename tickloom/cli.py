@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -11,7 +12,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.functions.time import HOUR
+from tickloom.functions.time import HOUR, Period, during
 from tickloom.jobs import live, loading, refresh, views
 from tickloom.operators import codec, quality
 from tickloom.operators.bars import BAR_KINDS
@@ -23,13 +24,16 @@ from tickloom.sources.database import DatabaseTable
 from tickloom.sources.inputs import landed_frames
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.ingest import start_ingest
+from tickloom.streaming.ingest import start_database_ingest, start_ingest
 from tickloom.streaming.publisher import start_publisher
 from tickloom.streaming.runner import QueryGroup
 
 # Exit status of a job that ran to its end but rejected records or found a table out of balance.
 BAD_DATA = 3
 
+# Database credentials come from these environment variables, which keeps them off command lines.
+DATABASE_CREDENTIALS = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
+
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     topic = KafkaTopic.from_environment(spark, args.kafka) if args.kafka else FolderTopic(spark, args.topic_folder)
@@ -37,10 +41,17 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return topic
 
 
-def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
+def _ticks(spark: SparkSession, args: Namespace, period: Period | None = None) -> DataFrame:
     if args.ticks:
-        return spark.read.schema(schemas.STORED_TICKS).parquet(args.ticks)
-    return from_topic(Warehouse(spark, args.warehouse).ticks.read())
+        ticks = spark.read.schema(schemas.STORED_TICKS).parquet(args.ticks)
+        return ticks.where(during("ts", period)) if period else ticks
+    table = Warehouse(spark, args.warehouse).ticks
+    return from_topic(table.scan(*period) if period else table.read())
+
+
+def _database(spark: SparkSession, args: Namespace) -> DatabaseTable:
+    credentials = {key: os.environ[name] for key, name in DATABASE_CREDENTIALS.items() if name in os.environ}
+    return DatabaseTable(spark, args.url, args.table, properties=credentials)
 
 
 @contextmanager
@@ -71,6 +82,14 @@ def ingest(spark: SparkSession, args: Namespace) -> Counter:
     return counts
 
 
+def ingest_database(spark: SparkSession, args: Namespace) -> Counter:
+    """Stream a topic into a table of a SQL database."""
+    records, warehouse, counts = _topic(spark, args).read_stream(), Warehouse(spark, args.warehouse), Counter()
+    with _running(args) as group:
+        group.add(start_database_ingest(records, _database(spark, args), warehouse, args.live, counts))
+    return counts
+
+
 def relay(spark: SparkSession, args: Namespace) -> Counter:
     """Run publish and ingest together; if one fails, both stop."""
     topic, frames = _topic(spark, args), landed_frames(spark, args.frames, args.frame_format, streaming=True)
@@ -90,6 +109,12 @@ def maintain(spark: SparkSession, args: Namespace) -> None:
         live.start_bar_tables(group, ticks, warehouse, paced=not args.drain)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Run live boards, alerts and monitors over a folder of growing tables."""
+    with _running(args) as group:
+        live.start_watchers(group, args.watchers, args.data, Warehouse(spark, args.warehouse))
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Read a topic from its start and store the records that are still missing."""
     loading.backfill(_topic(spark, args).read(), Warehouse(spark, args.warehouse), args.live)
@@ -102,7 +127,7 @@ def republish(spark: SparkSession, args: Namespace) -> None:
 
 def load_database(spark: SparkSession, args: Namespace) -> Counter:
     """Append a topic's ticks to a table of a SQL database."""
-    return loading.load_database(_topic(spark, args).read(), DatabaseTable(spark, args.url, args.table), args.live)
+    return loading.load_database(_topic(spark, args).read(), _database(spark, args), args.live)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +144,7 @@ def refresh_bars(spark: SparkSession, args: Namespace) -> None:
     """Recompute a time range of the bar tables, by default from two hours ago to an hour ahead."""
     warehouse, now = Warehouse(spark, args.warehouse), datetime.now(UTC)
     start, end = args.start or now - 2 * HOUR, args.end or now + HOUR
-    ticks = _ticks(spark, args) if args.ticks else from_topic(warehouse.ticks.scan(start, end))
+    ticks = _ticks(spark, args, Period(start, end))
     for kind in BAR_KINDS:
         refresh.refresh_range(ticks, warehouse, kind, start, end)
 
@@ -226,14 +251,23 @@ def _statement_options(parser: ArgumentParser) -> None:
 
 def _query_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+
+
+def _watcher_options(parser: ArgumentParser) -> None:
+    parser.add_argument("watchers", nargs="+", choices=live.WATCHERS, metavar="WATCHER", help="any of: %(choices)s")
+
+
+def _data_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder that holds stock_prices.parquet and the other tables")
 
 
 COMMANDS = {
     publish: (_feed_options, _topic_options, _warehouse_options, _stream_options),
     ingest: (_decoding_options, _warehouse_options, _stream_options),
+    ingest_database: (_decoding_options, _database_options, _warehouse_options, _stream_options),
     relay: (_feed_options, _topic_options, _warehouse_options, _stream_options),
     maintain: (_tick_options, _stream_options),
+    watch: (_watcher_options, _data_options, _warehouse_options, _stream_options),
     backfill: (_decoding_options, _warehouse_options),
     republish: (_tick_options, _topic_options),
     load_database: (_decoding_options, _database_options),
@@ -244,7 +278,7 @@ COMMANDS = {
     audit: (_tick_options,),
     compact: (_warehouse_options,),
     sql: (_statement_options, _warehouse_options, _output_options),
-    query: (_query_options, _output_options),
+    query: (_query_options, _data_options, _output_options),
 }
 
 

@@ -27,9 +27,9 @@ ZONELESS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 UTC_FORMAT = ZONELESS_FORMAT + "XXX"
 
 
-def field(document: Column, *keys: str) -> Column:
-    """The value under the first of the top-level keys that is present, even if it holds a JSON null."""
-    return F.coalesce(*(F.try_variant_get(document, f"$.{key}", "variant") for key in keys))
+def field(document: Column, key: str) -> Column:
+    """The value under a top-level key."""
+    return F.try_variant_get(document, f"$.{key}", "variant")
 
 
 def fields(document: Column, keys: Iterable[str]) -> Column:

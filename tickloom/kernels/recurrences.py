@@ -150,13 +150,35 @@ class FillNumber(_Spacing):
         return pa.array(np.cumsum(self.picks(state, values)) + (0 if state is None else state[1]))
 
 
+@dataclass(frozen=True)
+class ExponentialAverage:
+    """An average that starts at the first value and moves 2 / (`span` + 1) of the way to each later one.
+
+    The rule is linear, so a slice's summary is its result when started afresh; any other start differs from
+    that by a term that shrinks with every row.
+    """
+
+    column: str
+    span: int
+    state_type = result_type = DoubleType()
+
+    def summarize(self, values: np.ndarray) -> np.ndarray:
+        return np.array([len(values), values[0], _smooth(values, values[0], self.span)[-1]])
+
+    def advance(self, state: np.ndarray | None, summary: np.ndarray) -> np.ndarray:
+        count, first, fresh_end = summary[0], summary[1], summary[2:]
+        return fresh_end if state is None else fresh_end + (1 - 2 / (self.span + 1)) ** count * (state - first)
+
+    def apply(self, state: np.ndarray | None, values: np.ndarray) -> pa.Array:
+        return pa.array(_smooth(values, values[0] if state is None else state[0], self.span))
+
+
 @dataclass(frozen=True)
 class Macd:
     """Fast and slow exponential averages, and the exponential average of their difference.
 
-    The state is those three values. The rule is linear, so a slice's summary is its result when started
-    afresh; any other start differs from that by a term that decays through a fixed matrix. `previous_gap`
-    is how far the difference lay above its average one row earlier.
+    The state is those three values. Slices are summarized as for a single average, except that the effect of
+    the start decays through a matrix. `previous_gap` is how far the difference lay above its average one row earlier.
     """
 
     column: str

@@ -15,7 +15,8 @@ from tickloom.plans.tiles import BLOCK_SYMBOLS, SeriesMatrix
 
 def return_matrix(returns: DataFrame, block_symbols: int = BLOCK_SYMBOLS) -> SeriesMatrix:
     """One row per bucket and one column per symbol that has enough returns."""
-    entries = returns.select(bucket_index("ts", RETURN_WIDTH).alias("row"), "symbol", F.col("return_pct").alias("value"))
+    row = bucket_index("ts", RETURN_WIDTH).alias("row")
+    entries = returns.select(row, "symbol", F.col("return_pct").alias("value"))
     return SeriesMatrix.of(entries, MIN_OBSERVATIONS, block_symbols)
 
 

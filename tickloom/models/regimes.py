@@ -26,7 +26,9 @@ def volatility_regimes(ticks: DataFrame) -> DataFrame:
         prices,
         bars.risk_bars.width,
         lambda bar: {"volatility_pct": F.when(F.count("price") > 1, percent(bar.range, F.avg("price")))},
-    ).withColumns({"quarter": F.trunc(trading_day("ts"), "quarter"), "observed": F.log1p(100 * F.col("volatility_pct"))})
+    )
+    quarter = F.trunc(trading_day("ts"), "quarter")
+    ranges = ranges.withColumns({"quarter": quarter, "observed": F.log1p(100 * F.col("volatility_pct"))})
     schema = f"{ddl(dict(ranges.dtypes))}, state bigint, probability double, mean double"
     return (
         ranges.groupBy("symbol", "quarter")

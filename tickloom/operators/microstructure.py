@@ -4,6 +4,7 @@ Matching by time is done by merging both sides into one timeline rather than by
 grows with the number of events and never with the number of pairs.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,10 +54,13 @@ def _trade_timeline(trades: DataFrame) -> Timeline:
     return Timeline.of_events(usable, TRADE_ORDER).distinct()
 
 
-def with_prevailing_quote(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Every trade with its symbol's last usable quote at or before it, and the `side` that the price suggests."""
-    own = trades.select("trade_seq", "ts", "symbol", "price", F.lit(True).alias("is_trade"))
-    own = own.withColumn("event_id", F.col("trade_seq"))
+def with_prevailing_quote(trades: DataFrame, quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every trade with its symbol's last usable quote at or before it, and the `side` that the price suggests.
+
+    `keep` names further columns of the trades to return.
+    """
+    columns = ["trade_seq", "ts", "symbol", "price", *keep]
+    own = trades.select(*columns, F.lit(True).alias("is_trade"), F.col("trade_seq").alias("event_id"))
     offered = usable_quotes(quotes).select(
         "ts", "symbol", "bid_price", "ask_price", F.lit(False).alias("is_trade"), F.col("quote_seq").alias("event_id")
     )
@@ -69,10 +73,7 @@ def with_prevailing_quote(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     above_middle = 2 * F.col("price") - F.col("quote.bid_price") - F.col("quote.ask_price")
     side = F.when(above_middle > 0, "buy").when(above_middle < 0, "sell").when(above_middle == 0, "mid")
     return stack([matched, own.where(~_is_placed()).distinct()]).select(
-        "trade_seq",
-        "ts",
-        "symbol",
-        "price",
+        *columns,
         "quote.quote_seq",
         "quote.bid_price",
         "quote.ask_price",
@@ -81,6 +82,31 @@ def with_prevailing_quote(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def execution_quality(trades: DataFrame, quotes: DataFrame, expiry: timedelta = MINUTE) -> DataFrame:
+    """Per day and venue, what its trades paid against the quote that stood, if that was at most `expiry` old.
+
+    The effective spread is twice a trade's distance from the midpoint. Spreads are weighted by volume, and
+    `improved_share` is the part of the volume that traded strictly inside the quote.
+    """
+    matched = with_prevailing_quote(usable_trades(trades), quotes, keep=["exchange_id", "trade_size"])
+    price, bid, ask, size = map(F.col, ("price", "bid_price", "ask_price", "trade_size"))
+
+    def mean_bps(spread: Column) -> Column:
+        return ratio(F.sum(size * ratio(spread, bid + ask)), F.sum(size)) * 20_000
+
+    return (
+        matched.where(F.col("quote_age_seconds") <= expiry.total_seconds())
+        .groupBy(trading_day("ts").alias("trading_day"), "exchange_id")
+        .agg(
+            F.count("*").alias("trades"),
+            F.sum(size).alias("volume"),
+            mean_bps(ask - bid).alias("quoted_spread_bps"),
+            mean_bps(F.abs(2 * price - bid - ask)).alias("effective_spread_bps"),
+            ratio(sum_where((bid < price) & (price < ask), size), F.sum(size)).alias("improved_share"),
+        )
+    )
+
+
 def with_recent_quotes(trades: DataFrame, quotes: DataFrame, window: timedelta = QUOTE_WINDOW) -> DataFrame:
     """For each trade with quotes in the `window` up to it: their number, lowest bid and highest ask.
 

@@ -116,7 +116,9 @@ def _audit(
 def audit_bars(tables: Mapping[str, DataFrame], ticks: DataFrame) -> DataFrame:
     """Per bar table, the bars with impossible values and whether its totals equal the tick table's."""
     expected = ticks.agg(F.count("*").alias("tick_count"), F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"))
-    audits = [_audit(bars, *AUDITED_COLUMNS[name]).withColumn("bar_table", F.lit(name)) for name, bars in tables.items()]
+    audits = [
+        _audit(bars, *AUDITED_COLUMNS[name]).withColumn("bar_table", F.lit(name)) for name, bars in tables.items()
+    ]
     # The tick table's row has no name; a bar table is reconciled when it shares its totals with that row.
     reconciled = F.bool_or(F.isnull("bar_table")).over(Window.partitionBy("tick_count", "volume"))
     findings = ("null_symbol_bars", "negative_volume_bars", "bad_low_bars", "vwap_outside_bars")

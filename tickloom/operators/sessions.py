@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import pct_change, positive_or, ratio
 from tickloom.functions.time import MARKET_OPENS, MINUTE, exchange_clock, market_session, micros, trading_day
 from tickloom.plans.timeline import Running, Timeline
+from tickloom.schemas import PRICE
 
 DEFAULT_WATCHLIST = "default"
 
@@ -98,3 +100,25 @@ def relative_volume(ticks: DataFrame, slot: timedelta = 30 * MINUTE, days: int =
         .withColumn("usual_volume", F.avg("volume").over(earlier_days))
         .withColumn("volume_ratio", ratio("volume", "usual_volume"))
     )
+
+
+def volume_profile(ticks: DataFrame, step: Decimal = Decimal("0.10")) -> DataFrame:
+    """How each symbol's daily volume divides among price levels, each reaching from `price_level` up by `step`.
+
+    The point of control is the day's busiest level, the lowest of them if several tie.
+    """
+    level = (F.col("price") - F.col("price") % F.lit(step)).cast(PRICE)
+    levels = (
+        ticks.where(F.col("volume") > 0)
+        .groupBy("symbol", trading_day("ts").alias("trading_day"), level.alias("price_level"))
+        .agg(F.sum("volume").alias("volume"))
+    )
+    days = levels.groupBy("symbol", "trading_day").agg(
+        F.sum("volume").alias("day_volume"),
+        F.min_by("price_level", F.struct(-F.col("volume"), "price_level")).alias("busiest"),
+    )
+    return levels.join(days, ["symbol", "trading_day"]).select(
+        *levels.columns,
+        ratio("volume", "day_volume").alias("volume_share"),
+        (F.col("price_level") == F.col("busiest")).alias("point_of_control"),
+    )

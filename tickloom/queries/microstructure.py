@@ -17,6 +17,11 @@ def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return microstructure.with_prevailing_quote(TRADES.read(spark, data_dir), QUOTES.read(spark, data_dir))
 
 
+def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which venues fill trades closest to the middle of the quote, day by day."""
+    return microstructure.execution_quality(TRADES.read(spark, data_dir), QUOTES.read(spark, data_dir))
+
+
 def quote_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread that a trader faced on average in each minute."""
     return microstructure.spread_bars(QUOTES.read(spark, data_dir))

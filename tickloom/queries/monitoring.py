@@ -17,6 +17,16 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.ingest_stats(codec.decode(RECORDS.read(spark, data_dir)))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are loaded, and how many of their offsets are missing."""
+    return monitoring.partition_load(RECORDS.read(spark, data_dir))
+
+
+def volume_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each symbol's daily volume, by the vendor's own total, reached the tick table."""
+    return monitoring.volume_coverage(quality.deduplicate(quality.passing(TICKS.read(spark, data_dir))))
+
+
 def feed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the publisher, every 30 seconds."""
     return monitoring.feed_stats(FRAMES.read(spark, data_dir))

@@ -45,3 +45,8 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each half hour's volume as a multiple of what the symbol normally trades at that time of day."""
     return sessions.relative_volume(TICKS.read(spark, data_dir))
+
+
+def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which prices, in steps of ten cents, each symbol's daily volume changed hands."""
+    return sessions.volume_profile(priced(TICKS.read(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import bars, quality, returns, sessions, signals, sketches
+from tickloom.operators import bars, indicators, quality, returns, sessions, signals, sketches
 from tickloom.operators.analytics import MOMENTUM_VIEW, RISK_VIEW, TRADE_VIEW
 from tickloom.operators.ticks import priced
 from tickloom.plans.timeline import Layout, layout_for
@@ -35,7 +35,19 @@ def risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12/26/9 MACD of every symbol's 15-second closes, and where it crosses its signal line."""
     ticks, layout = _ticks_and_layout(spark, data_dir)
-    return signals.macd(bars.momentum_bars(priced(ticks)), layout=layout)
+    return indicators.macd(bars.momentum_bars(priced(ticks)), layout=layout)
+
+
+def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-bar RSI of every symbol's 15-second closes, and where it is overbought or oversold."""
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    return indicators.relative_strength(bars.momentum_bars(priced(ticks)), layout=layout)
+
+
+def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual range of every symbol's last twenty 15-second closes, and the closes that leave it."""
+    ticks, layout = _ticks_and_layout(spark, data_dir)
+    return indicators.bollinger_bands(bars.momentum_bars(priced(ticks)), layout=layout)
 
 
 def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The streaming jobs, each run over a replay of the captured data. They return what is stored at the end."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,14 @@ from tickloom.operators import analytics, bars
 from tickloom.operators.feed import MESSAGE_ID
 from tickloom.plans.frames import stack
 from tickloom.plans.scratch import new_folder
-from tickloom.sources.dated_table import DatedTable
+from tickloom.sources.database import DatabaseTable, database_url
 from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, TICKS, TRADES
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, ingest, matching, publisher, spells
+from tickloom.streaming import aggregates, ingest, matching, publisher, spells, throttle
 from tickloom.streaming.alerts import RiskAlerts
 from tickloom.streaming.heavy_keys import HeavyKeys
 from tickloom.streaming.replay import Replay, playing
-from tickloom.streaming.throttle import start_trade_throttle
 
 # The bar tables' own names for the columns that they have in common.
 SHARED_NAMES = {
@@ -54,6 +55,14 @@ def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.ticks.read().drop("sent_at")
 
 
+def stream_ticks_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer into a new table of the database at `spark.tickloom.jdbc.url`, and read it back."""
+    records, table = Replay(spark, RECORDS, data_dir), DatabaseTable(spark, database_url(spark), f"ticks_{uuid4().hex}")
+    with playing(records) as group:
+        group.add(ingest.start_database_ingest(records.stream, table, _new_warehouse(spark)))
+    return table.read()
+
+
 def feed_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer and consumer together over the frames and return the tick table."""
     frames, warehouse = Replay(spark, FRAMES, data_dir), _new_warehouse(spark)
@@ -94,22 +103,18 @@ def stream_trade_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_throttle_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttle the trade stream to one trade per second and symbol, and return those that passed."""
-    trades, folder = Replay(spark, TRADES, data_dir), new_folder(spark, "throttle")
-    stream = trades.stream.select("trade_seq", "received_at", "ts", "symbol", "price", "trade_size")
-    schema = schemas.ddl(dict(stream.dtypes))
-    sink = DatedTable(spark, f"{folder}/trades", schema, ["trade_seq"], "received_at", "received_date")
+    trades, warehouse = Replay(spark, TRADES, data_dir), _new_warehouse(spark)
     with playing(trades) as group:
-        group.add(start_trade_throttle(stream, sink, f"{folder}/checkpoint"))
-    return sink.read().drop(sink.date)
+        group.add(throttle.start_trade_throttle(trades.stream, warehouse))
+    return throttle.throttled_trades(warehouse).read().drop("received_date")
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct tick of the stream when it first arrives, and return that table."""
-    ticks, folder = Replay(spark, TICKS, data_dir), new_folder(spark, "deduplication")
-    table = DatedTable(spark, f"{folder}/ticks", schemas.STORED_TICKS, schemas.TICK_COLUMNS)
+    ticks, warehouse = Replay(spark, TICKS, data_dir), _new_warehouse(spark)
     with playing(ticks) as group:
-        group.add(ingest.start_deduplication(ticks.stream, table, f"{folder}/checkpoint"))
-    return table.read().drop(table.date)
+        group.add(ingest.start_deduplication(ticks.stream, warehouse))
+    return ingest.unique_ticks(warehouse).read().drop("tick_date")
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +160,7 @@ def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the topic's keys in fixed memory and return those with about 2% of its traffic or more."""
-    records, keys = Replay(spark, RECORDS, data_dir), HeavyKeys(spark, new_folder(spark, "heavy-keys"))
+    records, keys = Replay(spark, RECORDS, data_dir), HeavyKeys(_new_warehouse(spark))
     with playing(records) as group:
         group.add(keys.start(records.stream))
     return keys.report()

@@ -1,7 +1,7 @@
 """Append-only Parquet tables partitioned by date, such as the tick table and its quarantine."""
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.time import MICROSECOND, MINUTE, Period, bucket_index, during, utc_date
 from tickloom.plans.frames import BROADCAST_ROWS, cached, empty, join_null_safe
 from tickloom.sources import files
+from tickloom.sources.restarts import Store, merge_then_append
 
 # Rows this close in time go to the same files.
 WRITE_SPAN = 15 * MINUTE
@@ -101,18 +102,10 @@ class DatedTable:
                 stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
             self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))
 
-    def appender(self) -> Callable[[DataFrame], None]:
+    def appender(self) -> Store:
         """A function that stores the micro-batches of one run of a stream exactly once.
 
-        Spark repeats a micro-batch only as the first one after a restart, so only that one is checked
-        against the table. Unlike Spark's file sink, this leaves a plain folder that batch jobs can add to.
+        Unlike Spark's file sink, it leaves a plain folder that batch jobs can add to.
         """
-        store = self.merge_batch
-
-        def append_batch(rows: DataFrame) -> None:
-            nonlocal store
-            store(rows)
-            store = self.append
-
         self.create()
-        return append_batch
+        return merge_then_append(self.merge_batch, self.append)

@@ -23,6 +23,11 @@ class Input:
         """The whole table as a batch."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's files as a stream, then any that are added."""
+        # A file stream accepts a single file only when it is named by a pattern.
+        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}}}.parquet")
+
 
 TICKS = Input("stock_prices", schemas.STORED_TICKS, "ingested_at")
 RECORDS = Input("topic_records", schemas.RECORDS, "sent_at")

@@ -1,9 +1,10 @@
 """Finding the keys that dominate a topic, with a fixed number of counters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators import sketches
+from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
 
@@ -11,9 +12,9 @@ from tickloom.streaming.carry import Carry
 class HeavyKeys:
     """A running summary of a topic's keys that lives with its checkpoint."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, counters: int = sketches.KEY_COUNTERS):
-        self._checkpoint, self._counters = checkpoint, counters
-        self._summary = Carry(spark, checkpoint, sketches.KEY_SUMMARY)
+    def __init__(self, warehouse: Warehouse, counters: int = sketches.KEY_COUNTERS):
+        self._checkpoint, self._counters = warehouse.checkpoint("heavy_keys"), counters
+        self._summary = Carry(warehouse.spark, self._checkpoint, sketches.KEY_SUMMARY)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Count the records of a stream, in any order."""

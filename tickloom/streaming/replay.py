@@ -33,12 +33,9 @@ class Replay:
         batches = math.ceil(rows.count() / settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, default_size))
         if batches > 1:
             self._split(rows, table.arrival, batches)
-            source = f"{self._folder}/released/*"
+            self.stream = spark.readStream.schema(table.schema).parquet(f"{self._folder}/released/*")
         else:
-            # A file stream accepts a single file only when it is named by a pattern.
-            parent, _, name = table.path(data_dir).rpartition("/")
-            source = f"{parent}/{{{name}}}"
-        self.stream: DataFrame = spark.readStream.schema(table.schema).parquet(source)
+            self.stream = table.read_stream(spark, data_dir)
 
     def release(self) -> bool:
         """Let the stream see the next part, if any is waiting."""

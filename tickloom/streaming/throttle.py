@@ -11,10 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.time import shifted
 from tickloom.operators.throttle import INTERVAL, throttle
 from tickloom.plans.frames import cached
+from tickloom.schemas import PRICE, ddl
 from tickloom.sources.dated_table import DatedTable
+from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
 
+PASSED_TRADE_TYPES = {
+    "trade_seq": "bigint",
+    "received_at": "timestamp",
+    "ts": "timestamp",
+    "symbol": "string",
+    "price": PRICE,
+    "trade_size": "bigint",
+}
+
 
 class ResumableThrottle:
     """Applies the batch throttle to successive micro-batches, carrying each key's clock between them."""
@@ -38,15 +49,20 @@ class ResumableThrottle:
             self._clocks.save(batch_id, readings.groupBy("clock_key").agg(F.max("passed_at").alias("passed_at")))
 
 
-def start_trade_throttle(
-    trades: DataFrame, sink: DatedTable, checkpoint: str, interval: timedelta = INTERVAL
-) -> StreamingQuery:
-    """Pass at most one trade per interval and symbol on to the sink, by arrival time."""
-    gate = ResumableThrottle(trades.sparkSession, checkpoint, "symbol", ["received_at", "trade_seq"], interval)
-    append = sink.appender()
+def throttled_trades(warehouse: Warehouse) -> DatedTable:
+    """The trades that passed the throttle, by date of arrival."""
+    path, schema = f"{warehouse.root}/throttled_trades", ddl(PASSED_TRADE_TYPES)
+    return DatedTable(warehouse.spark, path, schema, ["trade_seq"], "received_at", "received_date")
+
+
+def start_trade_throttle(trades: DataFrame, warehouse: Warehouse, interval: timedelta = INTERVAL) -> StreamingQuery:
+    """Pass on at most one trade per interval and symbol, by arrival time."""
+    checkpoint = warehouse.checkpoint("throttled_trades")
+    gate = ResumableThrottle(warehouse.spark, checkpoint, "symbol", ["received_at", "trade_seq"], interval)
+    append = throttled_trades(warehouse).appender()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with gate.passing(batch, batch_id) as passed:
             append(passed)
 
-    return runner.start(trades, handle, checkpoint)
+    return runner.start(trades.select(*PASSED_TRADE_TYPES), handle, checkpoint)
