@@ -63,7 +63,7 @@ class Market:
                     "price": money(self.sometimes(price, 0, -price, price, price, price, price * 1.1, price * 10)),
                     "volume": self.sometimes(self.random.choice([10, 12, 15, 100]), 0, -10, 3 * 10**12),
                     **{name: money(self.sometimes(level, 0, price + 1)) for name in own_prices},
-                    "accumulated_volume": 0,
+                    "accumulated_volume": round(level * 10_000),
                     "trade_count": self.sometimes(self.random.randrange(4), 2**31 - 1),
                     "event_type": self.sometimes("aggregate", "trade", None),
                     "ingested_at": arrival,

@@ -72,8 +72,9 @@ class DatedTable:
         return rows if symbols is None else rows.where(F.col("symbol").isin(*symbols))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if needed. Columns that the table lacks are left out."""
-        writer = by_date(rows.select(*StructType.fromDDL(self.schema).names), self.time, self.date, self.sort_by)
+        """Add rows, creating the table if needed. Columns are cast to the table's types, and others left out."""
+        conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        writer = by_date(conformed, self.time, self.date, self.sort_by)
         # With a number of its own, this job's commit cannot adopt task files left by one that was killed.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.mode("append").parquet(self.path)

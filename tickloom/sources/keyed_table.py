@@ -95,8 +95,8 @@ class KeyedTable:
         """Folders that new readers no longer need. Those of earlier runs are left to the owner's retention policy."""
         folders = self._folders()
         needed = {folder for own in self._partitions(folders).values() for folder in (own.base, *own.changes)}
-        # The newest folder carries the numbering on, and the newest snapshot hides all that came before it.
-        needed.update(folders[:1], [folder for folder in folders if folder.startswith(SNAPSHOT)][:1])
+        # The newest folder carries the numbering on, and the newest snapshot hides any that came before it.
+        needed.update(folders[:1], [folder for folder in folders[:-1] if folder.startswith(SNAPSHOT)][:1])
         return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
 
     def _folders(self) -> list[str]:

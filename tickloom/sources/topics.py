@@ -79,9 +79,11 @@ class FolderTopic:
         return lambda records, batch_id: append(self._placed(records, F.lit(batch_id << 32).cast("long") + position))
 
     def _placed(self, records: DataFrame, offset: Column) -> DataFrame:
-        as_bytes = {name: F.col(name).cast("binary") for name in ("msg_key", "msg_value")}
+        """Give records a partition by their key and an offset, unless they bring both from another topic."""
+        if set(schemas.RECORD_ID) <= set(records.columns):
+            return records
         partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions))
-        return records.withColumns(as_bytes | {"partition_no": partition}).withColumn("offset_no", offset)
+        return records.withColumn("partition_no", partition).withColumn("offset_no", offset)
 
 
 @dataclass(frozen=True)
