@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import settings
@@ -20,24 +20,27 @@ SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
 
-def rows_per_slice(rows: DataFrame, total: int) -> int:
+def _rows_per_task(spark: SparkSession, total: int) -> int:
+    """The size from which a key would hold up its stage: an even share of the rows, within reason."""
+    even_share = max(total // settings.shuffle_partitions(spark), MIN_SLICE_ROWS)
+    return settings.positive_int(spark, settings.SLICE_ROWS, min(even_share, MAX_SLICE_ROWS))
+
+
+def _rows_per_slice(spark: SparkSession, total: int) -> int:
     """Aim at several slices per task, but never at more than `MAX_SLICES` in all."""
-    spark = rows.sparkSession
-    even_share = total // (SLICES_PER_TASK * settings.shuffle_partitions(spark))
-    balanced = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(settings.positive_int(spark, settings.SLICE_ROWS, balanced), total // MAX_SLICES + 1)
+    return max(_rows_per_task(spark, total // SLICES_PER_TASK), total // MAX_SLICES + 1)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """For each key larger than a slice, the sorted order values to cut it at; None when no key needs cutting.
+    """For each key larger than a slice, the sorted order values to cut it at; None when no key is hot.
 
     Cuts come from a sample of the full order, tie-breakers included, so a burst within one instant is
     split like anything else. They only balance the work: any cuts give the same results. There is one cut
     per slice, hence about `MAX_SLICES` at most whatever the input's size, which bounds what is collected
     here and broadcast by `assign_slices`.
     """
-    total = rows.count()
-    target = rows_per_slice(rows, total)
+    spark, total = rows.sparkSession, rows.count()
+    target = _rows_per_slice(spark, total)
     if total <= SLICES_PER_TASK * target:
         return None
     stride = min(SAMPLES_PER_SLICE, target)
@@ -50,7 +53,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.
         .agg(F.sort_array(F.collect_set("cut")).alias("_cuts"), F.count("*").alias("_wanted"))
         .toArrow()
     )
-    return cuts if cuts.num_rows else None
+    largest_key = target * (pc.max(cuts["_wanted"]).as_py() or 0)
+    return cuts if largest_key >= _rows_per_task(spark, total) else None
 
 
 def cuts_coincide(cuts: pa.Table) -> bool:
