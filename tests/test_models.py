@@ -115,22 +115,22 @@ def assert_best_factors(result, matrix: pd.DataFrame) -> None:
     assert (((matrix @ vectors) ** 2).sum().cumsum() >= 0.99 * best).all()
 
 
-@pytest.mark.parametrize("direct_symbols", [factors.DIRECT_SYMBOLS, 0], ids=["direct", "iterative"])
-def test_factors_explain_as_much_as_an_exact_decomposition(spark, data_root, direct_symbols):
+@pytest.mark.parametrize("broadcast_symbols", [factors.BROADCAST_SYMBOLS, 0], ids=["broadcast", "joined"])
+def test_factors_explain_as_much_as_an_exact_decomposition(spark, data_root, broadcast_symbols):
     data_dir = data_root / "sf0.01"
     exact = stated_result("adjacent_returns", data_dir).to_pandas().pivot(index="bucket", columns="symbol", values="r")
     matrix = comovement.return_matrix(clipped_returns(priced(TICKS.read(spark, str(data_dir)))), block_symbols=16)
-    result = factors.risk_factors(matrix, direct_symbols=direct_symbols)
+    result = factors.risk_factors(matrix, broadcast_symbols=broadcast_symbols)
     assert_best_factors(result, exact.dropna(axis=1, thresh=10).fillna(0))
 
 
-@pytest.mark.parametrize("direct_symbols", [factors.DIRECT_SYMBOLS, 0], ids=["direct", "iterative"])
+@pytest.mark.parametrize("broadcast_symbols", [factors.BROADCAST_SYMBOLS, 0], ids=["broadcast", "joined"])
 @pytest.mark.parametrize("weights", [[1.0, -2.0], [0.0] * 4, [1.0] * 12], ids=["two symbols", "flat", "rank one"])
-def test_factors_of_degenerate_returns_are_still_orthonormal(spark, weights, direct_symbols):
+def test_factors_of_degenerate_returns_are_still_orthonormal(spark, weights, broadcast_symbols):
     exact = pd.DataFrame(np.outer(np.sin(np.arange(12)), weights)).add_prefix("S")
     rows = [(int(row), symbol, float(value)) for (row, symbol), value in exact.stack().items()]
     matrix = SeriesMatrix.of(spark.createDataFrame(rows, "row bigint, symbol string, value double"), 10)
-    assert_best_factors(factors.risk_factors(matrix, direct_symbols=direct_symbols), exact)
+    assert_best_factors(factors.risk_factors(matrix, broadcast_symbols=broadcast_symbols), exact)
 
 
 def test_groups_do_not_depend_on_how_symbols_are_split_into_blocks(spark, data_root):

@@ -48,23 +48,13 @@ def multiply(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.record_batch({"left": [left], "right": [right], "sums": [sums.tobytes()]})
 
 
-def _total(width: int, partials: pa.Table) -> tuple[int, int, np.ndarray]:
-    sums = sum(np.frombuffer(part.as_buffer()) for part in partials["sums"]).reshape(6, width, width)
-    return partials["left"][0].as_py(), partials["right"][0].as_py(), sums
-
-
-def products(width: int, partials: pa.Table) -> pa.Table:
-    """One tile's plain sums of products, from its partial sums."""
-    left, right, sums = _total(width, partials)
-    return pa.table({"left": [left], "right": [right], "sums": [sums[PRODUCTS].tobytes()]})
-
-
 def correlated(width: int, threshold: float, min_count: int, partials: pa.Table) -> pa.Table:
     """Edges that connect one tile's series exactly as their correlations above the threshold do.
 
     Each series is tied to the smallest one it is connected with, so there are fewer edges than series.
     """
-    left, right, sums = _total(width, partials)
+    left, right = partials["left"][0].as_py(), partials["right"][0].as_py()
+    sums = sum(np.frombuffer(part.as_buffer()) for part in partials["sums"]).reshape(6, width, width)
     count = sums[COUNT]
     spreads = []
     for total, squares in ((LEFT, LEFT_SQUARES), (RIGHT, RIGHT_SQUARES)):

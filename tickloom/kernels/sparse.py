@@ -1,0 +1,21 @@
+"""Products with one task's share of a sparse matrix, whose rows list their columns in `node` beside their `value`."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+
+def there_and_back(
+    vectors: np.ndarray, names: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The matrix's transpose times the matrix times each vector, with one row per `node` and a column per name."""
+    vectors = np.ascontiguousarray(vectors.T)
+    sums = np.zeros_like(vectors)
+    for batch in batches:
+        rows = batch["node"].value_parent_indices().to_numpy()
+        nodes, values = (batch[name].flatten().to_numpy() for name in ("node", "value"))
+        for vector, total in zip(vectors, sums, strict=True):
+            scores = np.bincount(rows, values * vector[nodes])
+            total += np.bincount(nodes, values * scores[rows], minlength=len(total))
+    yield pa.record_batch([np.arange(sums.shape[1]), *sums], names=["node", *names])

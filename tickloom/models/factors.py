@@ -1,29 +1,36 @@
-"""Statistical risk factors: the leading right singular vectors of the matrix of returns."""
+"""Statistical risk factors: the leading right singular vectors of the matrix X of returns.
+
+They are found by repeatedly multiplying a few trial vectors by X and its transpose, so the work grows with the
+number of returns and never with the square of the number of symbols.
+"""
+
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.kernels import moments
-from tickloom.kernels.adapters import per_group
+from tickloom.kernels import sparse
 from tickloom.plans.frames import empty
 from tickloom.plans.scratch import materialize
-from tickloom.plans.tiles import TILE_SUMS, SeriesMatrix
+from tickloom.plans.tiles import SeriesMatrix
 
-# Up to this many symbols, their matrix of summed products (32 MB) is decomposed directly.
-DIRECT_SYMBOLS = 2048
+# Up to this many symbols the trial vectors, 16 MB at most, are broadcast. Beyond it they are joined.
+BROADCAST_SYMBOLS = 65_536
 
-# Beyond it: extra vectors that speed up the iteration, and the relative gain at which it stops.
-SPARE_VECTORS = 7
-CONVERGED = 2e-5
+# Trial vectors beyond the factors wanted, which speed up convergence.
+SPARE_BROADCAST_VECTORS, SPARE_JOINED_VECTORS = 29, 7
 
+# Where to stop, relative to the variance explained: a factor's residual, or else the gain of one pass.
+SETTLED_RESIDUAL, SETTLED_GAIN = 3e-3, 2e-5
 
-def risk_factors(matrix: SeriesMatrix, factors: int = 3, direct_symbols: int = DIRECT_SYMBOLS) -> DataFrame:
+
+def risk_factors(matrix: SeriesMatrix, factors: int = 3, broadcast_symbols: int = BROADCAST_SYMBOLS) -> DataFrame:
     """Each symbol's `loading` on the leading factors, which are orthonormal. Missing returns count as 0."""
     if not matrix.size:
         return empty(matrix.entries.sparkSession, "factor_no int, symbol string, loading double")
-    solve = _decompose if matrix.size <= direct_symbols else _iterate
+    solve = _solve_by_broadcast if matrix.size <= broadcast_symbols else _solve_by_joins
     loadings = solve(matrix, min(factors, matrix.size)).select("symbol", F.posexplode("vector"))
     return loadings.select((F.col("pos") + 1).alias("factor_no"), "symbol", F.col("col").alias("loading"))
 
@@ -32,17 +39,36 @@ def _leading_vectors(symmetric: np.ndarray, count: int) -> np.ndarray:
     return np.linalg.eigh(symmetric, UPLO="U").eigenvectors[:, ::-1][:, :count]
 
 
-def _decompose(matrix: SeriesMatrix, factors: int) -> DataFrame:
-    """One pass over the returns, whose sums of products are then small enough to collect."""
-    width = matrix.width
-    products = np.zeros((matrix.size + width, matrix.size + width))
-    for left, right, sums in matrix.tiles().applyInArrow(per_group(moments.products, width), TILE_SUMS).collect():
-        products[left * width :, right * width :][:width, :width] = np.frombuffer(sums).reshape(width, width)
-    vectors = _leading_vectors(products[: matrix.size, : matrix.size], factors)
-    vectors = vectors * np.where(vectors.sum(axis=0) < 0, -1, 1)
-    spark = matrix.entries.sparkSession
-    numbered = spark.createDataFrame(pa.table({"node": np.arange(matrix.size), "vector": vectors.tolist()}))
-    return matrix.symbols.join(numbered, "node")
+def _images(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The transpose of X times X times the vectors, from one pass over the rows of X."""
+    parts = [f"part_{number}" for number in range(vectors.shape[1])]
+    schema = ", ".join(["node bigint", *(f"{part} double" for part in parts)])
+    partial_sums = rows.mapInArrow(partial(sparse.there_and_back, vectors, parts), schema)
+    sums = partial_sums.groupBy("node").sum(*parts).toArrow().sort_by("node")
+    return np.column_stack(sums.columns[1:])
+
+
+def _solve_by_broadcast(matrix: SeriesMatrix, factors: int) -> DataFrame:
+    """A restarted block Krylov method: each pass extends the best vectors so far by their residuals."""
+    numbered = matrix.entries.join(matrix.symbols, "symbol")
+    packed = numbered.groupBy("row").agg(F.collect_list(F.struct("node", "value")).alias("entries"))
+    rows = materialize(packed.select("entries.node", "entries.value"))
+
+    width = min(factors + SPARE_BROADCAST_VECTORS, matrix.size)
+    basis = images = np.empty((matrix.size, 0))
+    residuals = np.random.default_rng(0).normal(size=(matrix.size, width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, residuals[:, :width]])).Q[:, basis.shape[1] :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, _images(rows, fresh)])
+        best = _leading_vectors(basis.T @ images, 2 * width)
+        basis, images = basis @ best, images @ best
+        explained = (basis * images).sum(axis=0)
+        residuals = images - basis * explained
+        if np.linalg.norm(residuals[:, :factors], axis=0).max() <= SETTLED_RESIDUAL * explained[0]:
+            break
+    vectors = (basis * np.where(basis.sum(axis=0) < 0, -1, 1))[:, :factors]
+    loadings = pa.table({"node": np.arange(matrix.size), "vector": vectors.tolist()})
+    return matrix.symbols.join(rows.sparkSession.createDataFrame(loadings), "node")
 
 
 def _inner_products(rows: DataFrame, size: int, *pairs: tuple[str, str]) -> np.ndarray:
@@ -66,9 +92,9 @@ def _orthonormal(vector: Column, inner_products: np.ndarray) -> Column:
     return _times(vector, np.linalg.inv(np.linalg.cholesky(inner_products)).T).alias("vector")
 
 
-def _iterate(matrix: SeriesMatrix, factors: int) -> DataFrame:
+def _solve_by_joins(matrix: SeriesMatrix, factors: int) -> DataFrame:
     """Subspace iteration as joins and sums. The vectors stay distributed; only their inner products are collected."""
-    size = min(factors + SPARE_VECTORS, matrix.size)
+    size = min(factors + SPARE_JOINED_VECTORS, matrix.size)
     entries = matrix.entries.join(matrix.symbols, "symbol", "left_semi")
     weighted_sum = F.array(*(F.sum(F.col("value") * F.col("vector")[i]) for i in range(size)))
 
@@ -82,7 +108,7 @@ def _iterate(matrix: SeriesMatrix, factors: int) -> DataFrame:
         step = materialize(basis.join(images, "symbol"))
         projected, squared = _inner_products(step, size, ("vector", "image"), ("image", "image"))
         earlier, explained = explained, np.cumsum(np.linalg.eigvalsh(projected)[::-1][:factors])
-        if np.all(explained - earlier <= CONVERGED * explained):
+        if np.all(explained - earlier <= SETTLED_GAIN * explained):
             return step.select("symbol", _times(F.col("vector"), _leading_vectors(projected, factors)).alias("vector"))
         # A little of the old basis keeps the new one independent even when the returns have low rank.
         shift = 1e-3 * float(np.sqrt(np.trace(squared)))
