@@ -3,11 +3,13 @@
 import json
 import logging
 import os
+import signal
 from argparse import ArgumentParser, Namespace
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,7 @@ from tickloom.sources.database import DatabaseTable
 from tickloom.sources.inputs import landed_frames
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.ingest import start_database_ingest, start_ingest
+from tickloom.streaming.ingest import start_database_ingest
 from tickloom.streaming.publisher import start_publisher
 from tickloom.streaming.runner import QueryGroup
 
@@ -56,12 +58,16 @@ def _database(spark: SparkSession, args: Namespace) -> DatabaseTable:
 
 @contextmanager
 def _running(args: Namespace) -> Iterator[QueryGroup]:
+    """Run the block's queries until they are drained or a signal asks them to stop, so the job can still report."""
     with QueryGroup() as group:
         yield group
         if args.drain:
             group.drain()
-        else:
-            group.wait()
+            return
+        stop = Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+        group.wait(until=stop.is_set)
 
 
 def publish(spark: SparkSession, args: Namespace) -> Counter:
@@ -75,10 +81,11 @@ def publish(spark: SparkSession, args: Namespace) -> Counter:
 
 
 def ingest(spark: SparkSession, args: Namespace) -> Counter:
-    """Stream a topic into the tick table and the quarantine."""
-    records, counts = _topic(spark, args).read_stream(), Counter()
+    """Stream a topic into the tick table and the quarantine, and optionally straight into the bar tables."""
+    records, warehouse = _topic(spark, args).read_stream(), Warehouse(spark, args.warehouse)
+    kinds = BAR_KINDS if args.bars else ()
     with _running(args) as group:
-        group.add(start_ingest(records, Warehouse(spark, args.warehouse), args.live, counts))
+        counts = live.start_topic_to_bars(group, records, warehouse, kinds, args.live, paced=not args.drain)
     return counts
 
 
@@ -230,6 +237,10 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--drain", action="store_true", help="stop once the available input is processed")
 
 
+def _bar_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--bars", action="store_true", help="also keep the bar tables current, in place of `maintain`")
+
+
 def _database_options(parser: ArgumentParser) -> None:
     parser.add_argument("--url", required=True, help="JDBC address of the database")
     parser.add_argument("--table", default="stock_prices")
@@ -263,7 +274,7 @@ def _data_options(parser: ArgumentParser) -> None:
 
 COMMANDS = {
     publish: (_feed_options, _topic_options, _warehouse_options, _stream_options),
-    ingest: (_decoding_options, _warehouse_options, _stream_options),
+    ingest: (_decoding_options, _bar_options, _warehouse_options, _stream_options),
     ingest_database: (_decoding_options, _database_options, _warehouse_options, _stream_options),
     relay: (_feed_options, _topic_options, _warehouse_options, _stream_options),
     maintain: (_tick_options, _stream_options),

@@ -2,7 +2,8 @@
 WITH bars AS (
     SELECT time_bucket(INTERVAL 10 SECOND, t.ts) AS ts, symbol,
            last(price ORDER BY t.ts, seq) AS current_price, first(price ORDER BY t.ts, seq) AS open_price,
-           max(price) AS high_price, min(price) AS low_price, sum(volume)::BIGINT AS volume_10sec, count(*) AS tick_count
+           max(price) AS high_price, min(price) AS low_price, sum(volume)::BIGINT AS volume_10sec,
+           count(*) AS tick_count
     FROM priced_ticks t
     GROUP BY 1, 2
 ), gaps AS (

@@ -15,5 +15,6 @@ SELECT partition_no, offset_no, coalesce(epoch_time, ts) AS ts, symbol,
        coalesce(short[1], open_price) AS open_price, coalesce(short[2], high_price) AS high_price,
        coalesce(short[3], low_price) AS low_price, coalesce(short[4], close_price) AS close_price,
        vwap, accumulated_volume, trade_count, event_type,
-       CASE WHEN text_time IS NOT NULL THEN 'text' WHEN epoch_time IS NOT NULL THEN 'epoch' ELSE 'fallback' END AS time_source
+       CASE WHEN text_time IS NOT NULL THEN 'text' WHEN epoch_time IS NOT NULL THEN 'epoch' ELSE 'fallback' END
+           AS time_source
 FROM live

@@ -9,5 +9,6 @@ UNION ALL BY NAME
 (SELECT 'risk_analytics' AS view_name, ts, symbol, current_price, volatility_pct_20sec, risk_level, volatility_trend
  FROM risk_analytics ORDER BY ts DESC, symbol NULLS LAST LIMIT 1)
 UNION ALL BY NAME
-(SELECT 'momentum_analytics' AS view_name, ts, symbol, current_price, momentum_pct, trend_strength, volume_classification
+(SELECT 'momentum_analytics' AS view_name, ts, symbol, current_price, momentum_pct, trend_strength,
+        volume_classification
  FROM momentum_analytics ORDER BY ts DESC, symbol NULLS LAST LIMIT 1)

@@ -1,6 +1,7 @@
 -- uses: quarter_minute_closes
 WITH RECURSIVE bars AS MATERIALIZED (
-    SELECT ts, symbol, current_price, current_price::DOUBLE AS c, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n
+    SELECT ts, symbol, current_price, current_price::DOUBLE AS c,
+           row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n
     FROM quarter_minute_closes
 ), lines AS (
     SELECT symbol, n, c AS fast, c AS slow, 0::DOUBLE AS signal FROM bars WHERE n = 1

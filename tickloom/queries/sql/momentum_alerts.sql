@@ -1,2 +1,3 @@
 -- uses: trade_analytics
-SELECT symbol, trade_momentum, trade_growth_pct, activity_level FROM trade_analytics WHERE trade_momentum = 'ACCELERATING'
+SELECT symbol, trade_momentum, trade_growth_pct, activity_level FROM trade_analytics
+WHERE trade_momentum = 'ACCELERATING'

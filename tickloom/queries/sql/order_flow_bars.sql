@@ -1,6 +1,7 @@
 -- uses: sized_trades
 WITH moves AS (
-    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY ts, trade_seq)), 0) AS move FROM sized_trades
+    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY ts, trade_seq)), 0) AS move
+    FROM sized_trades
 ), bars AS (
     SELECT time_bucket(INTERVAL 15 SECOND, ts) AS ts, symbol, sum(if(side = 1, trade_size, 0))::BIGINT AS buy_volume,
            sum(if(side = -1, trade_size, 0))::BIGINT AS sell_volume,

@@ -1,4 +1,5 @@
-SELECT bucket AS ts, symbol, last(price ORDER BY t.ts, seq) AS current_price, first(price ORDER BY t.ts, seq) AS open_price,
+SELECT bucket AS ts, symbol, last(price ORDER BY t.ts, seq) AS current_price,
+       first(price ORDER BY t.ts, seq) AS open_price,
        max(price) AS high_price, min(price) AS low_price, sum(volume)::BIGINT AS volume_10sec, count(*) AS tick_count,
        refreshed
 FROM (

@@ -1,6 +1,7 @@
 -- uses: momentum_analytics
 WITH bars AS (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n, (ts AT TIME ZONE 'America/New_York')::DATE AS day
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n,
+           (ts AT TIME ZONE 'America/New_York')::DATE AS day
     FROM momentum_analytics
 ), pairs AS (
     SELECT a.trend_strength, a.volume_classification, horizon_bars,

@@ -1,8 +1,11 @@
-WITH marked AS (
-    SELECT *, ingested_at >= lag(ingested_at) OVER (PARTITION BY symbol ORDER BY ingested_at, seq) + INTERVAL 15 SECOND AS opens
+WITH spaced AS (
+    SELECT *, epoch_us(ingested_at) - epoch_us(lag(ingested_at) OVER arrivals) AS gap
     FROM stock_prices
+    WINDOW arrivals AS (PARTITION BY symbol ORDER BY ingested_at, seq)
+), numbered AS (
+    SELECT *, sum(if(gap >= 15000000, 1, 0)) OVER (PARTITION BY symbol ORDER BY ingested_at, seq) AS spell FROM spaced
 )
 SELECT symbol, min(ingested_at) AS started_at, max(ingested_at) AS last_seen_at, count(*) AS tick_count,
        sum(volume)::BIGINT AS volume
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY ingested_at, seq) AS spell FROM marked)
+FROM numbered
 GROUP BY symbol, spell

@@ -1,6 +1,7 @@
 -- uses: sized_trades
 WITH RECURSIVE numbered AS MATERIALIZED (
-    SELECT symbol, ts, price, trade_size, row_number() OVER (PARTITION BY symbol ORDER BY ts, trade_seq) AS n FROM sized_trades
+    SELECT symbol, ts, price, trade_size, row_number() OVER (PARTITION BY symbol ORDER BY ts, trade_seq) AS n
+    FROM sized_trades
 ), filled AS (
     SELECT symbol, n, 1::BIGINT AS bar_no, trade_size AS held FROM numbered WHERE n = 1
     UNION ALL

@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression would slow down each micro-batch's planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED = {
     # Unlike the default INT96, this encoding has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,11 +25,9 @@ RECOMMENDED = {
 def build_session(name: str = "tickloom") -> SparkSession:
     """Get a session with the recommended settings, leaving alone any that `spark-submit` gave.
 
-    The library also works in any other session, whatever its time zone or ANSI mode.
+    The library also works in any other session, whatever its time zone.
     """
-    # Recording the Python call site of every column expression would slow down each micro-batch's planning.
-    fixed = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=fixed).getOrCreate()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=AT_START).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
         if not submitted.contains(key):

@@ -1,9 +1,9 @@
 """Append-only Parquet tables partitioned by date, such as the tick table and its quarantine."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +17,41 @@ from tickloom.sources.restarts import Store, merge_then_append
 # Rows this close in time go to the same files.
 WRITE_SPAN = 15 * MINUTE
 
+# Files with fewer rows than this on average are worth a shuffle to avoid.
+MIN_FILE_ROWS = 100_000
+
+
+def rebalanced(rows: DataFrame, time: str) -> DataFrame:
+    """Bring rows together by time, in whatever order they come: a busy span over many tasks, quiet ones in one."""
+    return rows.withColumn("_span", bucket_index(time, WRITE_SPAN)).hint("rebalance", "_span").drop("_span")
+
+
+def is_scattered(rows: DataFrame, time: str) -> bool:
+    """Whether writing rows by date just as they lie would make small files. It reads only their times."""
+    would_be_files = rows.groupBy(F.spark_partition_id(), utc_date(time)).count()
+    return (would_be_files.agg(F.avg("count")).collect()[0][0] or 0) < MIN_FILE_ROWS
+
 
 def by_date(rows: DataFrame, time: str, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer partitioned by the UTC date of `time`, which becomes `column`.
 
-    Rebalancing splits a busy span over many tasks and joins quiet ones into one, in whatever order the rows
-    come. Sorting lets later scans that filter on the same columns skip most of each file.
+    Sorting lets later scans that filter on the same columns skip most of each file.
     """
-    balanced = rows.withColumn("_span", bucket_index(time, WRITE_SPAN)).hint("rebalance", "_span").drop("_span")
-    return balanced.withColumn(column, utc_date(time)).sortWithinPartitions(column, *sort_by).write.partitionBy(column)
+    return rows.withColumn(column, utc_date(time)).sortWithinPartitions(column, *sort_by).write.partitionBy(column)
 
 
-def date_range(period: Period) -> tuple[date, date]:
-    """The first and last UTC date that a period touches."""
-    return period.start.astimezone(UTC).date(), (period.end - MICROSECOND).astimezone(UTC).date()
+def touched_by(period: Period) -> Callable[[str], bool]:
+    """A test of whether a period touches a UTC date, given in ISO spelling."""
+    first, last = (moment.astimezone(UTC).date().isoformat() for moment in (period.start, period.end - MICROSECOND))
+    return lambda day: first <= day <= last
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one writer at a time, whose rows are told apart by the `identity` columns."""
+    """A table with one writer at a time, whose rows are told apart by the `identity` columns.
+
+    Switch `rebalance` off for a source that is not `is_scattered`, to write it without a shuffle.
+    """
 
     spark: SparkSession
     path: str
@@ -44,6 +60,11 @@ class DatedTable:
     time: str = "ts"
     date: str = "tick_date"
     sort_by: Sequence[str] = ()
+    rebalance: bool = True
+
+    @property
+    def _dated_schema(self) -> str:
+        return f"{self.schema}, {self.date} date"
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -55,26 +76,35 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All rows, with their date."""
-        schema = f"{self.schema}, {self.date} date"
-        return empty(self.spark, schema) if self.is_empty() else self.spark.read.schema(schema).parquet(self.path)
+        if self.is_empty():
+            return empty(self.spark, self._dated_schema)
+        return self.spark.read.schema(self._dated_schema).parquet(self.path)
+
+    def read_dates(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the dates, in ISO spelling, that pass a test. Other dates' files are not even listed."""
+        names = files.children(self.spark, self.path)
+        folders = [f"{self.path}/{name}" for name in names if is_wanted(name.removeprefix(f"{self.date}="))]
+        if not folders:
+            return empty(self.spark, self._dated_schema)
+        return self.spark.read.schema(self._dated_schema).option("basePath", self.path).parquet(*folders)
 
     def read_stream(self) -> DataFrame:
         """All rows, then whatever is appended."""
         self.create()
         # A writer's files can surface long after they were made, which would otherwise get them ignored.
-        reader = self.spark.readStream.schema(f"{self.schema}, {self.date} date").option("maxFileAge", "30d")
-        return reader.parquet(self.path)
+        return self.spark.readStream.schema(self._dated_schema).option("maxFileAge", "30d").parquet(self.path)
 
     def scan(self, start: datetime, end: datetime, symbols: Sequence[str] | None = None) -> DataFrame:
         """Rows of a time range that excludes its end, optionally of some symbols only."""
         period = Period(start, end)
-        rows = self.read().where(F.col(self.date).between(*date_range(period)) & during(self.time, period))
+        rows = self.read_dates(touched_by(period)).where(during(self.time, period))
         return rows if symbols is None else rows.where(F.col("symbol").isin(*symbols))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if needed. Columns are cast to the table's types, and others left out."""
         conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        writer = by_date(conformed, self.time, self.date, self.sort_by)
+        placed = rebalanced(conformed, self.time) if self.rebalance else conformed
+        writer = by_date(placed, self.time, self.date, self.sort_by)
         # With a number of its own, this job's commit cannot adopt task files left by one that was killed.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.mode("append").parquet(self.path)
@@ -97,8 +127,8 @@ class DatedTable:
             self.append(rows)
             return
         with cached(rows):
-            per_date = dict(rows.groupBy(utc_date(self.time)).count().collect())
-            stored = self.read().where(F.col(self.date).isin(*per_date))
+            per_date = dict(rows.groupBy(utc_date(self.time).cast("string")).count().collect())
+            stored = self.read_dates(lambda day: day in per_date)
             if sum(per_date.values()) <= BROADCAST_ROWS:
                 stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
             self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))

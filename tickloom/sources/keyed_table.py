@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.time import Period, during
 from tickloom.plans.frames import empty, join_null_safe, stack, top_rows
 from tickloom.sources import files
-from tickloom.sources.dated_table import by_date, date_range
+from tickloom.sources.dated_table import by_date, rebalanced, touched_by
 
 SNAPSHOT, COMPACTED, CHANGES = "snapshot", "compacted", "changes"
 DATE = "date"
@@ -57,8 +57,7 @@ class KeyedTable:
         """The current rows, optionally only those of a period. Dates without changes are plain scans."""
         partitions = self._partitions(self._folders())
         if period:
-            first, last = (day.isoformat() for day in date_range(period))
-            partitions = {day: own for day, own in partitions.items() if first <= day <= last}
+            partitions = {day: partitions[day] for day in filter(touched_by(period), partitions)}
         settled = self._scan({day: own for day, own in partitions.items() if not own.changes})
         rows = settled.unionByName(self._merged({day: own for day, own in partitions.items() if own.changes}))
         return rows.where(during(self.time, period)) if period else rows
@@ -139,7 +138,8 @@ class KeyedTable:
     def _write(self, kind: str, rows: DataFrame, number: int | None = None, dates: Sequence[str] = ()) -> int:
         """Add a folder and return its number, by default the next one free once its rows are written."""
         if self.time:
-            writer = by_date(rows, self.time, DATE, sorted(self.keys, key=lambda name: name == self.time))
+            time_last = sorted(self.keys, key=lambda name: name == self.time)
+            writer = by_date(rebalanced(rows, self.time), self.time, DATE, time_last)
         else:
             writer = rows.withColumn(DATE, F.lit("all")).write.partitionBy(DATE)
         folder = files.WrittenFolder(self.spark, writer, self.path)

@@ -3,14 +3,14 @@
 import json
 import os
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.sources.dated_table import DatedTable
+from tickloom.sources.dated_table import DatedTable, is_scattered
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -70,7 +70,8 @@ class FolderTopic:
         return self._table.read_stream()
 
     def publish(self, records: DataFrame, sequence: str) -> None:
-        self._table.merge(self._placed(records, F.col(sequence)))
+        table = replace(self._table, rebalance=is_scattered(records, "sent_at"))
+        table.merge(self._placed(records, F.col(sequence)))
 
     def publisher(self, order: Sequence[str]) -> BatchWriter:
         append = self._table.appender()

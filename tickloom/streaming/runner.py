@@ -58,7 +58,8 @@ class QueryGroup:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self, poll_seconds: float = 1.0) -> None:
-        """Return when any query stops, or raise its error if it failed."""
-        while not any(query.awaitTermination(poll_seconds / len(self.queries)) for query in self.queries):
+    def wait(self, until: Callable[[], bool] = lambda: False, poll_seconds: float = 1.0) -> None:
+        """Return when any query stops or `until` holds. If a query failed, raise its error."""
+        pause = poll_seconds / len(self.queries)
+        while not until() and not any(query.awaitTermination(pause) for query in self.queries):
             continue
