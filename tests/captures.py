@@ -11,8 +11,12 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from tests.rows import arrow_table, land, money
+from tickloom import settings
 from tickloom.sources.inputs import FRAMES, INPUTS, QUOTES, RECORDS, TICKS, TRADES, WATCHLISTS
 
+# Sizes at which small inputs are cut into many slices, as large ones are by default.
+FINE_SLICES = {settings.SLICE_ROWS: 12, settings.SLICE_SECONDS: 120}
+
 HOT = "ZUVRA"
 SYMBOLS = [HOT] * 9 + ["KELQO", "JOXEL", "TWIN"] * 4 + [None, None, "", " unknown ", "zuvra", "É", "É", "L" * 300]
 SPELLS = [

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.captures import write_empty_capture, write_hostile_capture
+from tests.captures import FINE_SLICES, write_empty_capture, write_hostile_capture
 from tickloom import settings
 from tickloom.sources.warehouse import Warehouse
 
@@ -60,6 +60,5 @@ def empty_capture(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 @pytest.fixture
 def fine_slices(spark: SparkSession) -> Iterator[None]:
-    """Sizes at which small inputs are cut into many slices, as large ones are by default."""
-    with settings.overridden(spark, {settings.SLICE_ROWS: 12, settings.SLICE_SECONDS: 120}):
+    with settings.overridden(spark, FINE_SLICES):
         yield

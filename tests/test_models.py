@@ -20,9 +20,9 @@ from tickloom.sources.inputs import TICKS
 SPLIT = models.HELD_OUT_FROM
 
 
-@pytest.fixture(params=["hostile", "recorded"])
+@pytest.fixture(params=["hostile", "sf0.01", "sf0.1"])
 def data_dir(request, hostile, data_root):
-    return hostile if request.param == "hostile" else data_root / "sf0.1"
+    return hostile if request.param == "hostile" else data_root / request.param
 
 
 def as_pandas(result) -> pd.DataFrame:
@@ -51,9 +51,12 @@ def test_direction_forecasts_beat_chance_on_the_held_out_day(spark, data_dir):
     known, training = result.dropna(), bars[bars.ts < SPLIT].dropna()
     rose = known.following > known.value
     assert (known.went_up == rose).all()
+    base_rate = (training.following > training.value).mean()
+    relative_error = ((known.up_probability - rose) ** 2).mean() / ((base_rate - rose) ** 2).mean()
+    if len(known) >= 500:
+        assert relative_error <= 1.03
     if len(known) >= 5000:
-        base_rate = (training.following > training.value).mean()
-        assert ((known.up_probability - rose) ** 2).mean() < ((base_rate - rose) ** 2).mean()
+        assert relative_error < 1
         area_under_curve = (known.up_probability.rank()[rose].mean() - (rose.sum() + 1) / 2) / (~rose).sum()
         assert area_under_curve >= 0.55
 

@@ -61,6 +61,7 @@ def test_a_symbol_filter_passes_through_a_sliced_view(spark, data_root, capsys):
         "true_horizon_returns",
         "bar_anomaly_scores",
         "macd_signals",
+        "market_breadth",
         "volume_profile",
     ],
 )

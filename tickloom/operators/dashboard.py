@@ -159,8 +159,7 @@ def downsample(ticks: DataFrame, pixel: timedelta = 5 * MINUTE) -> DataFrame:
 
 def market_breadth(ticks: DataFrame, width: timedelta = 15 * SECOND) -> DataFrame:
     """Rising and falling symbols per bucket with their volume, and the running advance-decline line."""
-    layout = layout_for(ticks)
-    moves = layout(bars.closes(ticks, width)).neighbours(
+    moves = layout_for(ticks)(bars.closes(ticks, width)).neighbours(
         lambda history: {"move": F.coalesce(F.col("close") - F.lag("close").over(history), F.lit(0))}, before=1
     )
     rose, fell = F.col("move") > 0, F.col("move") < 0
@@ -172,4 +171,4 @@ def market_breadth(ticks: DataFrame, width: timedelta = 15 * SECOND) -> DataFram
         sum_where(fell, "volume").alias("down_volume"),
     )
     line = Running("sum", F.col("advancers") - F.col("decliners"))
-    return layout(breadth, keys=()).materialized().running(advance_decline_line=line).rows
+    return Timeline.of_bars(breadth, keys=()).running(advance_decline_line=line).rows

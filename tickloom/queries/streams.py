@@ -12,13 +12,13 @@ from tickloom.operators.feed import MESSAGE_ID
 from tickloom.plans.frames import stack
 from tickloom.plans.scratch import new_folder
 from tickloom.sources.database import DatabaseTable, database_url
-from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, TICKS, TRADES
+from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, SLIM_TICKS, TICKS, TRADES
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import aggregates, ingest, matching, publisher, spells, throttle
 from tickloom.streaming.alerts import RiskAlerts
 from tickloom.streaming.heavy_keys import HeavyKeys
-from tickloom.streaming.replay import Replay, playing
+from tickloom.streaming.replay import Replay, in_any_order, playing
 
 # The bar tables' own names for the columns that they have in common.
 SHARED_NAMES = {
@@ -49,17 +49,17 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic and return the tick table."""
-    records, warehouse = Replay(spark, RECORDS, data_dir), _new_warehouse(spark)
-    with playing(records) as group:
-        group.add(ingest.start_ingest(records.stream, warehouse))
+    warehouse = _new_warehouse(spark)
+    with playing() as group:
+        group.add(ingest.start_ingest(in_any_order(spark, RECORDS, data_dir), warehouse))
     return warehouse.ticks.read().drop("sent_at")
 
 
 def stream_ticks_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer into a new table of the database at `spark.tickloom.jdbc.url`, and read it back."""
-    records, table = Replay(spark, RECORDS, data_dir), DatabaseTable(spark, database_url(spark), f"ticks_{uuid4().hex}")
-    with playing(records) as group:
-        group.add(ingest.start_database_ingest(records.stream, table, _new_warehouse(spark)))
+    table = DatabaseTable(spark, database_url(spark), f"ticks_{uuid4().hex}")
+    with playing() as group:
+        group.add(ingest.start_database_ingest(in_any_order(spark, RECORDS, data_dir), table, _new_warehouse(spark)))
     return table.read()
 
 
@@ -73,7 +73,7 @@ def feed_to_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintain_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the four bar tables current from the tick stream and return their main columns together."""
-    ticks, warehouse = Replay(spark, TICKS, data_dir), _new_warehouse(spark)
+    ticks, warehouse = Replay(spark, SLIM_TICKS, data_dir), _new_warehouse(spark)
     with playing(ticks) as group:
         live.start_bar_tables(group, ticks.stream, warehouse, paced=False)
     tables = stack(
@@ -94,7 +94,7 @@ def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trade bars current and return their analytics, which are computed on read and so follow late ticks."""
-    ticks, warehouse = Replay(spark, TICKS, data_dir), _new_warehouse(spark)
+    ticks, warehouse = Replay(spark, SLIM_TICKS, data_dir), _new_warehouse(spark)
     with playing(ticks) as group:
         live.start_bar_tables(group, ticks.stream, warehouse, [bars.trade_bars], paced=False)
     view = analytics.trade_analytics(warehouse.bars(bars.trade_bars).read())
@@ -119,15 +119,15 @@ def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the price board current from the tick stream and return it."""
-    ticks, warehouse = Replay(spark, TICKS, data_dir), _new_warehouse(spark)
-    with playing(ticks) as group:
-        group.add(aggregates.start_price_board(ticks.stream, warehouse))
+    warehouse = _new_warehouse(spark)
+    with playing() as group:
+        group.add(aggregates.start_price_board(in_any_order(spark, TICKS, data_dir), warehouse))
     return aggregates.price_board(warehouse).read()
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise risk alerts as bars close and return all that were raised."""
-    ticks, alerts = Replay(spark, TICKS, data_dir), RiskAlerts(_new_warehouse(spark))
+    ticks, alerts = Replay(spark, SLIM_TICKS, data_dir), RiskAlerts(_new_warehouse(spark))
     with playing(ticks) as group:
         group.add(alerts.start(ticks.stream))
     alerts.finish()
@@ -136,7 +136,7 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each symbol's spells of uninterrupted delivery and return them."""
-    ticks, warehouse = Replay(spark, TICKS, data_dir), _new_warehouse(spark)
+    ticks, warehouse = Replay(spark, SLIM_TICKS, data_dir), _new_warehouse(spark)
     with playing(ticks) as group:
         group.add(spells.start_spells(ticks.stream, warehouse))
     return spells.spell_table(warehouse).read()
@@ -160,7 +160,7 @@ def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the topic's keys in fixed memory and return those with about 2% of its traffic or more."""
-    records, keys = Replay(spark, RECORDS, data_dir), HeavyKeys(_new_warehouse(spark))
-    with playing(records) as group:
-        group.add(keys.start(records.stream))
+    keys = HeavyKeys(_new_warehouse(spark))
+    with playing() as group:
+        group.add(keys.start(in_any_order(spark, RECORDS, data_dir)))
     return keys.report()

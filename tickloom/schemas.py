@@ -31,6 +31,9 @@ def ddl(types: Mapping[str, str]) -> str:
 
 
 STORED_TICKS = f"seq bigint, {ddl(TICK_TYPES)}, ingested_at timestamp"
+SLIM_TICKS = (
+    f"seq bigint, ts timestamp, symbol string, price {PRICE}, volume bigint, trade_count int, ingested_at timestamp"
+)
 TOPIC_TICKS = f"partition_no int, offset_no bigint, sent_at timestamp, {ddl(TICK_TYPES)}"
 RECORDS = "partition_no int, offset_no bigint, sent_at timestamp, msg_key binary, msg_value binary"
 REJECTED_RECORDS = f"{RECORDS}, reason string"

@@ -23,10 +23,10 @@ class Input:
         """The whole table as a batch."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's files as a stream, then any that are added."""
+    def read_stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+        """The table's files as a stream, then any that are added. `options` go to Spark's file source."""
         # A file stream accepts a single file only when it is named by a pattern.
-        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return spark.readStream.schema(self.schema).options(**options).parquet(f"{data_dir}/{{{self.name}}}.parquet")
 
 
 TICKS = Input("stock_prices", schemas.STORED_TICKS, "ingested_at")
@@ -37,6 +37,9 @@ QUOTES = Input("market_quotes", schemas.QUOTES, "received_at")
 WATCHLISTS = Input("watchlists", schemas.WATCHLISTS)
 INPUTS = (TICKS, RECORDS, FRAMES, TRADES, QUOTES, WATCHLISTS)
 
+# The tick table with only the columns that bars are made from, which halves the cost of a replay.
+SLIM_TICKS = Input(TICKS.name, schemas.SLIM_TICKS, TICKS.arrival)
+
 
 def landed_frames(spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False) -> DataFrame:
     """Frames that a feed client lands in a folder as Parquet or JSON lines, as a batch or a stream."""

@@ -15,6 +15,13 @@ from tickloom.sources.inputs import Input
 from tickloom.streaming.runner import QueryGroup
 
 BATCH_ROWS_PER_TASK = 2_000_000
+BATCH_BYTES_PER_TASK = 128 * 2**20
+
+
+def in_any_order(spark: SparkSession, table: Input, data_dir: str) -> DataFrame:
+    """A recorded table streamed where it lies, some files at a time, for jobs that do not depend on arrival order."""
+    size = BATCH_BYTES_PER_TASK * settings.shuffle_partitions(spark)
+    return table.read_stream(spark, data_dir, maxBytesPerTrigger=size)
 
 
 class Replay:
