@@ -15,7 +15,7 @@ IS_CUT = "_is_cut"
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 1_000_000
-MAX_SLICES = 65_536
+MAX_SLICES = 500_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SLICE_ROWS = "spark.tickloom.slice.rows"
 SLICE_SECONDS = "spark.tickloom.slice.seconds"
 REPLAY_BATCH_ROWS = "spark.tickloom.replay.batchRows"
@@ -22,7 +23,7 @@ def positive_int(spark: SparkSession, key: str, default: int) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the cluster's operator chose for shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

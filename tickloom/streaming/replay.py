@@ -2,8 +2,8 @@
 
 import math
 from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tickloom.streaming.runner import QueryGroup
 
 BATCH_ROWS_PER_TASK = 2_000_000
 BATCH_BYTES_PER_TASK = 128 * 2**20
+MIN_ROWS_PER_TASK = 100_000
 
 
 def in_any_order(spark: SparkSession, table: Input, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ class Replay:
         self._waiting: deque[int] = deque()
         rows = table.read(spark, data_dir)
         default_size = BATCH_ROWS_PER_TASK * settings.shuffle_partitions(spark)
-        batches = math.ceil(rows.count() / settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, default_size))
+        self.size = rows.count()
+        batches = math.ceil(self.size / settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, default_size))
         if batches > 1:
             self._split(rows, table.arrival, batches)
             self.stream = spark.readStream.schema(table.schema).parquet(f"{self._folder}/released/*")
@@ -63,11 +65,19 @@ class Replay:
         files.make_folder(self._spark, f"{self._folder}/released")
 
 
+def _sized_for(replays: Sequence[Replay]) -> AbstractContextManager:
+    """Spark does not merge a stream's small state partitions, so small inputs get no more than there are cores."""
+    spark = replays[0].stream.sparkSession
+    wanted = max(sum(replay.size for replay in replays) // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return settings.overridden(spark, {settings.SHUFFLE_PARTITIONS: min(wanted, settings.shuffle_partitions(spark))})
+
+
 @contextmanager
 def playing(*replays: Replay) -> Iterator[QueryGroup]:
     """Start queries inside the block; on leaving it, the replays pass through them in full and they stop."""
     with QueryGroup() as group:
-        yield group
+        with _sized_for(replays) if replays else nullcontext():
+            yield group
         group.drain()
         while any([replay.release() for replay in replays]):
             group.drain()
