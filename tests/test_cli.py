@@ -5,8 +5,9 @@ import json
 import pytest
 
 from tests.compare import values
-from tests.rows import START, arrow_table, at, land, numbered, record_rows, tick
+from tests.rows import START, arrow_table, at, frame_of, land, numbered, record_rows, tick
 from tickloom import cli, schemas
+from tickloom.jobs.views import rebuild_bars
 from tickloom.operators.bars import price_bars
 from tickloom.sources.database import database_url
 from tickloom.streaming.aggregates import price_board
@@ -69,6 +70,15 @@ def test_late_ticks_fail_the_audit_until_the_bars_are_repaired(run, warehouse, t
     assert values(warehouse.bars(price_bars).read(), "tick_count") == [2, 1]
 
 
+def test_sql_can_continue_stored_bars_with_newer_ticks(spark, run, warehouse, tmp_path):
+    rows = numbered([tick(0, 10), tick(61, 11)])
+    rebuild_bars(frame_of(spark, rows[:1], schemas.STORED_TICKS), warehouse, [price_bars])
+    land(tmp_path / "ticks", arrow_table(rows, schemas.STORED_TICKS))
+    options = ("--ticks", tmp_path / "ticks", "--warehouse", warehouse.root, "--output", tmp_path / "panel")
+    run("sql", "SELECT * FROM price_analytics", "--live-from", at(65).isoformat(), *options)
+    assert values(spark.read.parquet(str(tmp_path / "panel")), "price_change_10sec") == [None, 1]
+
+
 def test_history_can_be_passed_from_warehouse_to_warehouse(spark, run, tmp_path):
     land(tmp_path / "ticks", arrow_table(numbered([tick(0, 1), tick(1, 0, symbol="BBB")]), schemas.STORED_TICKS))
     first, second = (("--warehouse", tmp_path / name) for name in ("first", "second"))

@@ -15,6 +15,7 @@ from tickloom.plans.components import component_roots
 from tickloom.plans.median import medians
 from tickloom.plans.slices import SLICE
 from tickloom.plans.timeline import Running, Timeline, layout_for, within_horizon
+from tickloom.plans.trailing import trailing_sums
 
 
 def whole_history() -> WindowSpec:
@@ -59,6 +60,13 @@ def test_windows_within_a_time_horizon(events):
     assert_same_rows(within_horizon(events, columns, 5 * MINUTE, MINUTE), events.withColumns(columns(whole_history())))
 
 
+def test_trailing_sums_in_small_and_hot_blocks(events):
+    volume = F.coalesce("volume", F.lit(0))
+    last_minute = Window.partitionBy("symbol").orderBy(F.unix_seconds("ts")).rangeBetween(-59, 0)
+    expected = events.withColumn("total", F.sum(volume).over(last_minute))
+    assert_same_rows(trailing_sums(events, MINUTE, total=volume), expected)
+
+
 def test_a_key_whose_rows_all_share_one_instant_is_still_split(spark):
     rows = spark.range(60_000).selectExpr("id AS seq", "timestamp_seconds(0) AS ts", "if(id < 20000, 0, id) AS symbol")
     with settings.overridden(spark, {settings.SLICE_ROWS: 1000}):

@@ -14,7 +14,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.functions.time import HOUR, Period, during
+from tickloom.functions.time import HOUR, MINUTE, Period, during, round_down
 from tickloom.jobs import live, loading, refresh, views
 from tickloom.operators import codec, quality
 from tickloom.operators.bars import BAR_KINDS
@@ -182,7 +182,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the bar tables and analytics views."""
-    views.register_views(Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.live_from:
+        since = Period(round_down(args.live_from, MINUTE), datetime.max.replace(tzinfo=UTC))
+        views.register_realtime_views(_ticks(spark, args, since), warehouse, since.start)
+    else:
+        views.register_views(warehouse)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -258,6 +263,7 @@ def _output_options(parser: ArgumentParser) -> None:
 
 def _statement_options(parser: ArgumentParser) -> None:
     parser.add_argument("statement")
+    parser.add_argument("--live-from", type=_moment, help="ISO time from which bars are computed from ticks on read")
 
 
 def _query_options(parser: ArgumentParser) -> None:
@@ -288,7 +294,7 @@ COMMANDS = {
     repair: (_tick_options,),
     audit: (_tick_options,),
     compact: (_warehouse_options,),
-    sql: (_statement_options, _warehouse_options, _output_options),
+    sql: (_statement_options, _tick_options, _output_options),
     query: (_query_options, _data_options, _output_options),
 }
 

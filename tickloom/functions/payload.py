@@ -72,6 +72,11 @@ def epoch_time(value: Column, earliest: int = EARLIEST_MILLIS) -> Column:
     return F.timestamp_millis(F.when(millis.between(earliest, LATEST_MILLIS), millis))
 
 
+def in_calendar(ts: Column) -> Column:
+    """A timestamp if it lies in the years 1 to 9999, which is all that databases and Python can hold; else null."""
+    return F.when(F.unix_millis(ts).between(EARLIEST_MILLIS, LATEST_MILLIS), ts)
+
+
 def iso_time(spelled: Column, default_zone: str = "UTC") -> Column:
     """ISO-8601 text as a timestamp, null for anything else.
 

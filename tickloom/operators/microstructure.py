@@ -23,8 +23,9 @@ from tickloom.functions.time import (
     trading_day,
 )
 from tickloom.kernels.recurrences import FillNumber
-from tickloom.plans.frames import named, stack
+from tickloom.plans.frames import stack
 from tickloom.plans.timeline import Running, Timeline
+from tickloom.plans.trailing import trailing_sums
 
 TRADE_ORDER = ("ts", "trade_seq")
 QUOTE_WINDOW = 10 * SECOND
@@ -200,33 +201,12 @@ def volume_bars(trades: DataFrame, shares: int = 2000) -> DataFrame:
 
 
 def rolling_vwap(ticks: DataFrame, window: timedelta = 5 * MINUTE) -> DataFrame:
-    """At every tick, the volume-weighted price over the trailing `window`, ticks of the same instant included.
-
-    A sliding frame would add up the whole window again for every row. Instead each tick adds its volume to
-    a running total, takes it out again one window later, and reads the total once its instant is settled.
-    """
-
-    def event(at: Column, shares: Column) -> Column:
-        return F.struct(*named({"at": at, "is_reading": shares.isNull(), "shares": shares}))
-
-    volume = F.col("volume")
-    events = F.array(
-        event(F.col("ts"), volume), event(shifted("ts", window), -volume), event(F.col("ts"), F.lit(None).cast("long"))
-    )
-    ledger = ticks.select("*", F.inline(events)).where(F.col("is_reading") | (volume > 0))
-    totals = Timeline.of_events(ledger, ["at", "is_reading", "seq"]).running(
-        window_volume=Running("sum", "shares"), turnover=Running("sum", F.col("shares") * F.col("price"))
-    )
-    vwap = ratio("turnover", "window_volume")
-    return totals.rows.where("is_reading").select(
-        "seq",
-        F.col("at").alias("ts"),
-        "symbol",
-        "price",
-        F.coalesce("window_volume", F.lit(0)).alias("window_volume"),
-        vwap.alias("vwap_5min"),
-        pct_change("price", vwap).alias("price_vs_vwap_pct"),
-    )
+    """At every tick, the volume-weighted price over the trailing `window`, ticks of the same instant included."""
+    shares = F.greatest("volume", F.lit(0))
+    needed = ticks.select("seq", "ts", "symbol", "price", "volume")
+    totals = trailing_sums(needed, window, window_volume=shares, turnover=shares * F.col("price"))
+    weighted = totals.withColumn("vwap_5min", ratio("turnover", "window_volume")).drop("volume", "turnover")
+    return weighted.withColumn("price_vs_vwap_pct", pct_change("price", "vwap_5min"))
 
 
 def sliding_vwap(trades: DataFrame, length: timedelta = 5 * MINUTE, slide: timedelta = MINUTE) -> DataFrame:

@@ -105,6 +105,13 @@ class Timeline:
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._groups).orderBy(*self.order)
 
+    def split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the histories that fit one slice, and those of the others if there are any."""
+        if not self.has_cuts:
+            return self.rows, None
+        whole, cut = (self.frame.where(F.col(IS_CUT) == is_cut).drop(SLICE, IS_CUT) for is_cut in (False, True))
+        return whole, cut
+
     def distinct(self) -> Self:
         """Collapse copies inside their slice, on the shuffle that the next step needs anyway."""
         return replace(self, frame=self.frame.repartition(*self._groups).distinct())
