@@ -25,10 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # The tests run thousands of tiny jobs, whose time would otherwise go into compiling and loading classes.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     if not session.conf.get(settings.CHECKPOINT_DIR, None):

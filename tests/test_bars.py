@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pytest import approx
 
-from tests.compare import records, values
+from tests.compare import assert_same_rows, records, values
 from tests.rows import at, money, tick, ticks
 from tickloom.functions.time import HOUR, MINUTE
 from tickloom.operators import analytics, bars, dashboard
@@ -121,3 +121,11 @@ def test_the_null_symbol_can_hold_the_newest_row(spark):
         "price_analytics": None,
         "momentum_analytics": None,
     }
+
+
+def test_the_signal_board_is_the_same_from_only_the_recent_ticks(spark, monkeypatch):
+    sparse = [tick(61 * number, 100 + number % 7, number % 5, symbol) for number in range(50) for symbol in ("A", None)]
+    everything = ticks(spark, [*sparse, *(tick(number, 50 + number % 3, symbol="DENSE") for number in range(2400))])
+    from_all = dashboard.signal_board(everything)
+    monkeypatch.setattr(dashboard, "FEW_TICKS", 0)
+    assert_same_rows(dashboard.signal_board(everything), from_all)

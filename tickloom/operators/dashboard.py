@@ -19,6 +19,9 @@ ALERT_LEVELS = ("HIGH_RISK", "ELEVATED_RISK")
 # The widest bucket that divides the width of every bar table.
 CELL_WIDTH = 5 * SECOND
 
+# Up to this many ticks, making bars of them all costs less than finding the recent ones first.
+FEW_TICKS = 2_000_000
+
 # The key fields of each view, as shown in its sample row and on the signal board.
 SAMPLE_FIELDS = {
     "trade_analytics": ("trades_30sec", "cumulative_trades", "trade_growth_pct", "trade_momentum", "activity_level"),
@@ -76,6 +79,8 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
 
 def _recent_ticks(ticks: DataFrame) -> DataFrame:
     """At least the ticks of each symbol's last bars. Every minute with a tick holds a whole bar of each kind."""
+    if ticks.count() <= FEW_TICKS:
+        return ticks
     symbol_hash, minute = F.xxhash64("symbol"), bucket_index("ts", MINUTE)
     minutes = ticks.select("symbol", minute.alias("minute")).distinct()
     newest = top_rows(minutes, ["symbol"], [F.desc("minute")], max(view.depth for view in VIEWS))
