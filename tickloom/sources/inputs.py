@@ -37,7 +37,7 @@ QUOTES = Input("market_quotes", schemas.QUOTES, "received_at")
 WATCHLISTS = Input("watchlists", schemas.WATCHLISTS)
 INPUTS = (TICKS, RECORDS, FRAMES, TRADES, QUOTES, WATCHLISTS)
 
-# The tick table with only the columns that bars are made from, which halves the cost of a replay.
+# The tick table with only the columns that bars are made from, so that a replay copies no others.
 SLIM_TICKS = Input(TICKS.name, schemas.SLIM_TICKS, TICKS.arrival)
 
 

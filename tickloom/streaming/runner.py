@@ -15,6 +15,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     # No job here emits anything on a watermark alone, and the next batch with data clears old state anyway.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # The JVM never compiles a longer method, and encoding every kind of feed message would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
