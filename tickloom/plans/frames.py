@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.settings import shuffle_partitions
+
 # The most rows of a few numbers each that are broadcast, after a count has shown that there are no more.
 BROADCAST_ROWS = 1_000_000
 
@@ -54,6 +56,26 @@ def weed_out(rows: DataFrame, wanted: DataFrame, matches: Column) -> DataFrame:
     return rows.join(F.broadcast(wanted), matches, "left_semi") if wanted.count() <= BROADCAST_ROWS else rows
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark materialized, narrow rows for a broadcast join if a count allows it. Otherwise the join shuffles."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
+) -> DataFrame:
+    """Add each group's totals to its rows, as a window would, without bringing a group into one task.
+
+    A total is a function that can be applied to its own results (sum, min, max) and its argument. Groups are salted by
+    the column `spread_by`, and only one partial total per salt meets the others. Rows with a null key are dropped.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
+    parts = salted.groupBy(*keys, "_salt").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    whole = parts.withColumns({name: fold(F.col(name)).over(group) for name, (fold, _) in totals.items()})
+    return salted.join(whole, [*keys, "_salt"]).drop("_salt")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1) -> DataFrame:
     """The first `count` rows of each key. Spark trims each group before the shuffle, so hot keys are harmless."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

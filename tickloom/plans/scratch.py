@@ -1,11 +1,16 @@
 """Working storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.settings import CHECKPOINT_DIR
+from tickloom.sources.files import WrittenFolder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function that writes rows as a table in the shared folder and reads them back.
+
+    Unlike a checkpoint, such a table is compressed and can be read by column. The tables are removed when the block
+    ends, so materialize whatever must outlive it.
+    """
+    parent = f"{shared_root(spark)}/tickloom"
+    with ExitStack() as cleanup:
+
+        def store(rows: DataFrame) -> DataFrame:
+            name = f"{label}-{uuid4().hex}"
+            table = WrittenFolder(spark, rows.write.option("compression", "zstd"), parent).publish(name)
+            cleanup.callback(table.discard)
+            return spark.read.schema(rows.schema).parquet(f"{parent}/{name}")
+
+        yield store
