@@ -48,6 +48,14 @@ def test_unconvertible_fields_become_null(spark):
     assert {name for name, value in row.items() if value is not None} == {"frame_id", "msg_index", "event_type"}
 
 
+def test_booleans_and_absurd_exponents_do_not_become_prices(spark):
+    given = [True, "1e-2000000000", "1e-9999999", "1e2147483647"]
+    trades = [{"ev": "T", "t": True, "p": price, "s": False, "c": [True, 3]} for price in given]
+    events = feed.normalize(one_frame(spark, trades), "trade")
+    found = values(events, "price", "ts", "trade_size", "conditions", order="msg_index")
+    assert found == [(price, None, None, [None, 3]) for price in (None, 0, 0, None)]
+
+
 def test_unrecognized_messages_take_the_first_present_key(spark):
     messages = [{"ev": "X", "s": MILLIS}, {"ev": None, "sym": None, "symbol": "B", "t": None, "s": MILLIS}, None]
     events = feed.normalize(one_frame(spark, messages), "other", "unknown")

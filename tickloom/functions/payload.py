@@ -9,6 +9,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.schemas import PRICE
+
 # Epoch milliseconds of the first moment of year 1 and the last of year 9999.
 EARLIEST_MILLIS = -62_135_596_800_000
 LATEST_MILLIS = 253_402_300_799_999
@@ -42,6 +44,20 @@ def convert(value: Column, kind: str) -> Column:
     return F.try_variant_get(value, "$", kind)
 
 
+def price(value: Column) -> Column:
+    """The value as a price, null when it is no number or too large.
+
+    Its size is tested as a double first, because Spark's decimal cast stalls or throws on text with a huge exponent.
+    """
+    size = F.abs(convert(value, "double"))
+    return F.when(size.between(1e-7, 1e13), convert(value, PRICE)).when(size < 1e-7, F.lit(0).cast(PRICE))
+
+
+def unless_boolean(value: Column) -> Column:
+    """The value, or null for true and false, which would otherwise convert to 1 and 0."""
+    return F.when(F.schema_of_variant(value) != "BOOLEAN", value)
+
+
 def text(value: Column) -> Column:
     """A scalar as text; null for arrays and objects."""
     spelled = convert(value, "string")
