@@ -96,5 +96,7 @@ def test_smoothing_equals_summing_over_every_path(length):
 
 @pytest.mark.parametrize("series", [[1.0], [np.nan], [2.0] * 50, [np.nan, 1.0, np.nan, 900.0]])
 def test_degenerate_series_still_get_probabilities(series):
-    probabilities, _ = markov.fit(np.array(series))
+    model, converged = markov.fit(np.array(series))
+    probabilities, _ = model.posterior(np.array(series), markov.UNINFORMED, markov.UNINFORMED)
+    assert converged
     np.testing.assert_allclose(probabilities.sum(axis=0), np.ones(len(series)))

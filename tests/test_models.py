@@ -1,6 +1,6 @@
 """Models against exact linear algebra, planted structure and held-out data."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated_result, values
-from tests.rows import tick, ticks
+from tests.rows import START, tick, ticks
+from tickloom import settings
 from tickloom.models import comovement, factors, forecasts, peers, regimes
 from tickloom.operators.bars import risk_bars
 from tickloom.operators.returns import clipped_returns
@@ -114,26 +115,31 @@ def assert_best_factors(result, matrix: pd.DataFrame) -> None:
     vectors = as_pandas(result).pivot(index="symbol", columns="factor_no", values="loading")
     assert sorted(vectors.index) == sorted(matrix.columns)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(min(3, len(vectors))), atol=1e-6)
+    assert (vectors.sum() >= -1e-9).all()
     best = np.cumsum(np.linalg.svd(matrix, compute_uv=False)[:3] ** 2)
     assert (((matrix @ vectors) ** 2).sum().cumsum() >= 0.99 * best).all()
 
 
-@pytest.mark.parametrize("broadcast_symbols", [factors.BROADCAST_SYMBOLS, 0], ids=["broadcast", "joined"])
-def test_factors_explain_as_much_as_an_exact_decomposition(spark, data_root, broadcast_symbols):
+def test_factors_explain_as_much_as_an_exact_decomposition(spark, data_root):
     data_dir = data_root / "sf0.01"
     exact = stated_result("adjacent_returns", data_dir).to_pandas().pivot(index="bucket", columns="symbol", values="r")
     matrix = comovement.return_matrix(clipped_returns(priced(TICKS.read(spark, str(data_dir)))), block_symbols=16)
-    result = factors.risk_factors(matrix, broadcast_symbols=broadcast_symbols)
+    result = factors.risk_factors(matrix)
     assert_best_factors(result, exact.dropna(axis=1, thresh=10).fillna(0))
 
 
-@pytest.mark.parametrize("broadcast_symbols", [factors.BROADCAST_SYMBOLS, 0], ids=["broadcast", "joined"])
 @pytest.mark.parametrize("weights", [[1.0, -2.0], [0.0] * 4, [1.0] * 12], ids=["two symbols", "flat", "rank one"])
-def test_factors_of_degenerate_returns_are_still_orthonormal(spark, weights, broadcast_symbols):
+def test_factors_of_degenerate_returns_are_still_orthonormal(spark, weights):
     exact = pd.DataFrame(np.outer(np.sin(np.arange(12)), weights)).add_prefix("S")
     rows = [(int(row), symbol, float(value)) for (row, symbol), value in exact.stack().items()]
     matrix = SeriesMatrix.of(spark.createDataFrame(rows, "row bigint, symbol string, value double"), 10)
-    assert_best_factors(factors.risk_factors(matrix, broadcast_symbols=broadcast_symbols), exact)
+    assert_best_factors(factors.risk_factors(matrix), exact)
+
+
+def test_factors_that_have_not_settled_are_an_error(spark):
+    entries = spark.range(40).selectExpr("id DIV 2 AS row", "string(id % 2) AS symbol", "sin(id) AS value")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        factors.risk_factors(SeriesMatrix.of(entries, 10), max_passes=1)
 
 
 def test_groups_do_not_depend_on_how_symbols_are_split_into_blocks(spark, data_root):
@@ -173,6 +179,16 @@ def test_regimes_recover_planted_phases_at_each_symbols_own_level(spark):
         assert own.groupby("regime").regime_volatility_pct.first()[list(regimes.REGIMES)].is_monotonic_increasing
 
 
+def test_regimes_depend_neither_on_the_calendar_nor_on_where_a_history_is_cut(spark):
+    spreads = np.repeat([0.05, 1.0], 150) * np.random.default_rng(1).lognormal(0, 0.2, 300)
+    first = (datetime(2026, 1, 1, 5, tzinfo=UTC) - START).total_seconds() - 20 * 150
+    rows = [tick(first + 20 * bar + side, 100 + side * spread) for bar, spread in enumerate(spreads) for side in (0, 1)]
+    whole = regimes.volatility_regimes(ticks(spark, rows))
+    assert values(whole, "regime", "converged") == [("calm", True)] * 150 + [("turbulent", True)] * 150
+    with settings.overridden(spark, {settings.SLICE_ROWS: 40}):
+        assert_same_rows(regimes.volatility_regimes(ticks(spark, rows)), whole)
+
+
 def test_every_risk_bar_gets_a_regime(spark, hostile):
     result = models.volatility_regimes(spark, str(hostile))
     labelled = result.where(F.col("regime").isin(*regimes.REGIMES) & F.col("regime_probability").between(1 / 3, 1))

@@ -1,13 +1,19 @@
-"""A three-state Gaussian hidden Markov model for one bounded series, fitted by Baum-Welch.
+"""A three-state Gaussian hidden Markov model for one series, fitted by Baum-Welch.
+
+A long series comes in slices. Each reports its expected counts for every state that it might be entered from and left in,
+and those are weighted and added up along the series, which gives exactly the counts of the whole.
 
 Time is the last axis of every array, so that NumPy's inner loops run along it.
 """
 
+from itertools import product
+from typing import NamedTuple, Self
+
 import numpy as np
 import pyarrow as pa
 
 STATES = 3
-MAX_ITERATIONS = 50
+MAX_PASSES = 200
 TOLERANCE = 5e-3
 
 # Priors on a standardized series, which keep the fit sensible when it has only a handful of points:
@@ -19,7 +25,9 @@ PRIOR_WEIGHT = 10.0
 
 # Standardized values are held within this range, so that a few bad prints cannot claim a state.
 OUTLIER_LIMIT = 2.5
-SMALLEST_SCALE = 0.05
+
+PRIOR_TRANSITIONS = np.where(np.eye(STATES), PRIOR_STAY, (1 - PRIOR_STAY) / (STATES - 1))
+UNINFORMED = np.ones(STATES)
 
 
 def _normalized(values: np.ndarray, axis: int | tuple[int, ...]) -> np.ndarray:
@@ -49,38 +57,116 @@ def smooth(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray
     return _normalized(forward * backward, 0), moves.sum(axis=2)
 
 
-def fit(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each state's probability at every point, and the states' means, ascending. NaN marks an unobserved point."""
-    seen = ~np.isnan(series)
-    if not seen.any():
-        return np.tile(_normalized(np.exp(-(PRIOR_MEANS**2) / 2), 0)[:, None], len(series)), np.full(STATES, np.nan)
-    low, centre, high = np.quantile(series[seen], [0.16, 0.5, 0.84])
-    scale = max((high - low) / 2, SMALLEST_SCALE)
-    points = np.clip((series[seen] - centre) / scale, -OUTLIER_LIMIT, OUTLIER_LIMIT)
-
-    prior_transitions = np.where(np.eye(STATES), PRIOR_STAY, (1 - PRIOR_STAY) / (STATES - 1))
-    means, variance, transitions = PRIOR_MEANS, PRIOR_VARIANCE, prior_transitions
-    likelihoods = np.ones((STATES, len(series)))
-    for _ in range(MAX_ITERATIONS):
-        likelihoods[:, seen] = np.exp(np.maximum(-((points - means[:, None]) ** 2) / (2 * variance), -50))
-        probabilities, moves = smooth(likelihoods, transitions)
-        weights, earlier = probabilities.compress(seen, axis=1), means
-        means = ((weights * points).sum(axis=1) + PRIOR_WEIGHT * PRIOR_MEANS) / (weights.sum(axis=1) + PRIOR_WEIGHT)
-        scatter = (weights * (points - means[:, None]) ** 2).sum()
-        variance = (scatter + PRIOR_WEIGHT * PRIOR_VARIANCE) / (len(points) + PRIOR_WEIGHT)
-        transitions = _normalized(moves + PRIOR_WEIGHT * prior_transitions, 1)
-        if np.abs(means - earlier).max() < TOLERANCE:
+class Model(NamedTuple):
+    """Points are standardized, and NaN marks an unobserved one.
+
+    `before` weighs the states just before the points, and `after` those of the last point by all that follows it.
+    """
+
+    means: np.ndarray = PRIOR_MEANS
+    variance: float = PRIOR_VARIANCE
+    transitions: np.ndarray = PRIOR_TRANSITIONS
+
+    @classmethod
+    def unpack(cls, numbers: list[float]) -> Self:
+        return cls(np.array(numbers[:STATES]), numbers[STATES], np.reshape(numbers[STATES + 1 :], (STATES, STATES)))
+
+    def pack(self) -> list[float]:
+        return np.concatenate([np.ravel(part) for part in self]).tolist()
+
+    def likelihoods(self, points: np.ndarray) -> np.ndarray:
+        exponents = np.maximum(-((points - self.means[:, None]) ** 2) / (2 * self.variance), -50)
+        return np.exp(np.nan_to_num(exponents))
+
+    def posterior(self, points: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's state probabilities, and the expected number of each transition."""
+        likelihoods = np.column_stack([before, self.likelihoods(points)])
+        likelihoods[:, -1] *= after
+        probabilities, moves = smooth(likelihoods, self.transitions)
+        return probabilities[:, 1:], moves
+
+    def counts(self, points: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """A row per state: its expected number of points, their sum and sum of squares, then its transitions."""
+        probabilities, moves = self.posterior(points, before, after)
+        seen = ~np.isnan(points)
+        return np.hstack([probabilities[:, seen] @ np.vander(points[seen], 3, increasing=True), moves])
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray) -> Self:
+        """The likeliest model, given expected counts and the priors."""
+        number, total, squares = counts.T[:3]
+        means = (total + PRIOR_WEIGHT * PRIOR_MEANS) / (number + PRIOR_WEIGHT)
+        scatter = (squares - 2 * means * total + means**2 * number).sum()
+        variance = (scatter + PRIOR_WEIGHT * PRIOR_VARIANCE) / (number.sum() + PRIOR_WEIGHT)
+        return cls(means, variance, _normalized(counts[:, 3:] + PRIOR_WEIGHT * PRIOR_TRANSITIONS, 1))
+
+    def improved(self, counts: np.ndarray) -> tuple[Self, bool]:
+        """The next model, or this one if that would hardly differ, and whether the fit has so converged."""
+        following = self.from_counts(counts)
+        converged = bool(np.abs(following.means - self.means).max() < TOLERANCE)
+        return self if converged else following, converged
+
+
+def fit(points: np.ndarray) -> tuple[Model, bool]:
+    """The model of a series that is all in one slice, and whether it converged."""
+    model = Model()
+    for _ in range(MAX_PASSES):
+        model, converged = model.improved(model.counts(points, UNINFORMED, UNINFORMED))
+        if converged:
             break
-    order = np.argsort(means)
-    return probabilities[order], centre + scale * means[order]
-
-
-def label(rows: pa.Table) -> pa.Table:
-    """Add each row's likeliest `state`, its `probability` and the state's `mean`, fitted to `observed` over `ts`."""
-    rows = rows.sort_by("ts")
-    probabilities, means = fit(rows["observed"].to_numpy())
-    states = probabilities.argmax(axis=0)
-    added = {"state": states, "probability": probabilities.max(axis=0), "mean": means[states]}
+    return model, converged
+
+
+def _points(rows: pa.Table, plan: dict) -> np.ndarray:
+    return np.clip((rows["observed"].to_numpy() - plan["centre"]) / plan["scale"], -OUTLIER_LIMIT, OUTLIER_LIMIT)
+
+
+def _updated(plans: pa.Table, **columns: list) -> pa.Table:
+    return pa.table(plans.to_pydict() | columns, schema=plans.schema)
+
+
+def summarize(rows: pa.Table, plans: pa.Table) -> pa.Table:
+    """Fill in a slice's plan, if it has one: the `passage` weights and `counts` of each way to enter and leave it."""
+    if not plans:
+        return plans
+    (plan,) = plans.to_pylist()
+    model, points = Model.unpack(plan["model"]), _points(rows.sort_by("ts"), plan)
+    passage = _running_products(model.transitions[:, :, None] * model.likelihoods(points))[..., -1]
+    counts = [model.counts(points, before, after) for before, after in product(np.eye(STATES), repeat=2)]
+    return _updated(plans, passage=[passage.ravel()], counts=[np.ravel(counts)])
+
+
+def combine(order: str, plans: pa.Table) -> pa.Table:
+    """One pass for a series from its summarized slices: the next model, and what comes before and after each slice."""
+    plans = plans.sort_by(order)
+    passages = np.reshape(plans["passage"].to_pylist(), (-1, STATES, STATES))
+    before, after = [UNINFORMED], [UNINFORMED]
+    for forwards, backwards in zip(passages[:-1], passages[:0:-1], strict=True):
+        before.append(_normalized(before[-1] @ forwards, 0))
+        after.append(_normalized(backwards @ after[-1], 0))
+    after.reverse()
+    weights = _normalized(np.einsum("si,sij,sj->sij", before, passages, after), (1, 2))
+    counts = np.tensordot(weights.ravel(), np.reshape(plans["counts"].to_pylist(), (weights.size, STATES, -1)), 1)
+    model, converged = Model.unpack(plans["model"][0].as_py()).improved(counts)
+    slices = len(plans)
+    return _updated(plans, model=[model.pack()] * slices, converged=[converged] * slices, before=before, after=after)
+
+
+def label(rows: pa.Table, plans: pa.Table) -> pa.Table:
+    """Add each row's likeliest `state`, by ascending mean, its `probability` and `mean`, and if the fit `converged`."""
+    rows, (plan,) = rows.sort_by("ts"), plans.to_pylist()
+    points = _points(rows, plan)
+    model, converged = fit(points) if plan["alone"] else (Model.unpack(plan["model"]), plan["converged"])
+    order = np.argsort(model.means)
+    probabilities = model.posterior(points, plan["before"], plan["after"])[0][order]
+    # Where nothing speaks for either end, the middle state wins.
+    states = (probabilities + 1e-9 * (PRIOR_MEANS == 0)[:, None]).argmax(axis=0)
+    added = {
+        "state": states,
+        "probability": np.maximum(probabilities.max(axis=0), 1 / STATES),
+        "mean": plan["centre"] + plan["scale"] * model.means[order][states],
+        "converged": np.full(len(rows), converged),
+    }
     for name, values in added.items():
         rows = rows.append_column(name, pa.array(values, from_pandas=True))
     return rows

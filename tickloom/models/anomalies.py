@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.time import bucket_index
 from tickloom.operators import bars
+from tickloom.plans.timeline import slice_span
 
 MIN_BARS = 20
 
@@ -24,7 +26,10 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
             "log_volume": F.log1p(F.greatest(bar.volume, F.lit(0))),
         },
     )
+    # A profile is handed to each slice of its symbol's history, so no task gets that whole history.
+    points = points.withColumn("slice", bucket_index("ts", slice_span(ticks.sparkSession)))
     profiles = points.groupBy("symbol").agg(
+        F.collect_set("slice").alias("slice"),
         F.count("*").alias("bars"),
         F.avg("log_range").alias("mean_range"),
         F.avg("log_volume").alias("mean_volume"),
@@ -36,7 +41,7 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
     xx, yy, xy = map(F.col, ("range_variance", "volume_variance", "covariance"))
     score = (yy * x * x - 2 * xy * x * y + xx * y * y) / (xx * yy - xy * xy)
     return (
-        points.join(profiles.where(F.col("bars") >= MIN_BARS), "symbol")
+        points.join(profiles.where(F.col("bars") >= MIN_BARS).withColumn("slice", F.explode("slice")), ["symbol", "slice"])
         .select("ts", "symbol", "log_range", "log_volume", score.alias("score"))
         .withColumn("anomalous", F.col("score") > THRESHOLD)
     )

@@ -4,34 +4,34 @@ They are found by repeatedly multiplying a few trial vectors by X and its transp
 number of returns and never with the square of the number of symbols.
 """
 
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.kernels import sparse
 from tickloom.plans.frames import empty
 from tickloom.plans.scratch import materialize
 from tickloom.plans.tiles import SeriesMatrix
 
-# Up to this many symbols the trial vectors, 16 MB at most, are broadcast. Beyond it they are joined.
-BROADCAST_SYMBOLS = 65_536
-
 # Trial vectors beyond the factors wanted, which speed up convergence.
-SPARE_BROADCAST_VECTORS, SPARE_JOINED_VECTORS = 29, 7
+SPARE_VECTORS = 7
+
+# The passes stop once one adds less than this share to the variance explained.
+SETTLED_GAIN = 2e-5
+MAX_PASSES = 200
 
-# Where to stop, relative to the variance explained: a factor's residual, or else the gain of one pass.
-SETTLED_RESIDUAL, SETTLED_GAIN = 3e-3, 2e-5
 
+def risk_factors(matrix: SeriesMatrix, factors: int = 3, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Each symbol's `loading` on the leading factors, which are orthonormal. Missing returns count as 0.
 
-def risk_factors(matrix: SeriesMatrix, factors: int = 3, broadcast_symbols: int = BROADCAST_SYMBOLS) -> DataFrame:
-    """Each symbol's `loading` on the leading factors, which are orthonormal. Missing returns count as 0."""
+    Signs are chosen so that no factor's loadings add up to less than 0. Raises if `max_passes` are not enough.
+    """
     if not matrix.size:
         return empty(matrix.entries.sparkSession, "factor_no int, symbol string, loading double")
-    solve = _solve_by_broadcast if matrix.size <= broadcast_symbols else _solve_by_joins
-    loadings = solve(matrix, min(factors, matrix.size)).select("symbol", F.posexplode("vector"))
+    count = min(factors, matrix.size)
+    vectors = _solve(matrix, count, max_passes)
+    totals = vectors.agg(*(F.sum(F.col("vector")[number]) for number in range(count))).first()
+    signs = np.diag(np.where(np.less(totals, 0), -1.0, 1.0))
+    loadings = vectors.select("symbol", F.posexplode(_times(F.col("vector"), signs)))
     return loadings.select((F.col("pos") + 1).alias("factor_no"), "symbol", F.col("col").alias("loading"))
 
 
@@ -39,38 +39,6 @@ def _leading_vectors(symmetric: np.ndarray, count: int) -> np.ndarray:
     return np.linalg.eigh(symmetric, UPLO="U").eigenvectors[:, ::-1][:, :count]
 
 
-def _images(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """The transpose of X times X times the vectors, from one pass over the rows of X."""
-    parts = [f"part_{number}" for number in range(vectors.shape[1])]
-    schema = ", ".join(["node bigint", *(f"{part} double" for part in parts)])
-    partial_sums = rows.mapInArrow(partial(sparse.there_and_back, vectors, parts), schema)
-    sums = partial_sums.groupBy("node").sum(*parts).toArrow().sort_by("node")
-    return np.column_stack(sums.columns[1:])
-
-
-def _solve_by_broadcast(matrix: SeriesMatrix, factors: int) -> DataFrame:
-    """A restarted block Krylov method: each pass extends the best vectors so far by their residuals."""
-    numbered = matrix.entries.join(matrix.symbols, "symbol")
-    packed = numbered.groupBy("row").agg(F.collect_list(F.struct("node", "value")).alias("entries"))
-    rows = materialize(packed.select("entries.node", "entries.value"))
-
-    width = min(factors + SPARE_BROADCAST_VECTORS, matrix.size)
-    basis = images = np.empty((matrix.size, 0))
-    residuals = np.random.default_rng(0).normal(size=(matrix.size, width))
-    while True:
-        fresh = np.linalg.qr(np.hstack([basis, residuals[:, :width]])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, _images(rows, fresh)])
-        best = _leading_vectors(basis.T @ images, 2 * width)
-        basis, images = basis @ best, images @ best
-        explained = (basis * images).sum(axis=0)
-        residuals = images - basis * explained
-        if np.linalg.norm(residuals[:, :factors], axis=0).max() <= SETTLED_RESIDUAL * explained[0]:
-            break
-    vectors = (basis * np.where(basis.sum(axis=0) < 0, -1, 1))[:, :factors]
-    loadings = pa.table({"node": np.arange(matrix.size), "vector": vectors.tolist()})
-    return matrix.symbols.join(rows.sparkSession.createDataFrame(loadings), "node")
-
-
 def _inner_products(rows: DataFrame, size: int, *pairs: tuple[str, str]) -> np.ndarray:
     """For pairs of array columns, each read as a tall matrix: the first transposed times the second."""
     sums = [
@@ -92,9 +60,9 @@ def _orthonormal(vector: Column, inner_products: np.ndarray) -> Column:
     return _times(vector, np.linalg.inv(np.linalg.cholesky(inner_products)).T).alias("vector")
 
 
-def _solve_by_joins(matrix: SeriesMatrix, factors: int) -> DataFrame:
+def _solve(matrix: SeriesMatrix, factors: int, max_passes: int) -> DataFrame:
     """Subspace iteration as joins and sums. The vectors stay distributed; only their inner products are collected."""
-    size = min(factors + SPARE_JOINED_VECTORS, matrix.size)
+    size = min(factors + SPARE_VECTORS, matrix.size)
     entries = matrix.entries.join(matrix.symbols, "symbol", "left_semi")
     weighted_sum = F.array(*(F.sum(F.col("value") * F.col("vector")[i]) for i in range(size)))
 
@@ -102,7 +70,7 @@ def _solve_by_joins(matrix: SeriesMatrix, factors: int) -> DataFrame:
     basis = matrix.symbols.select("symbol", scattered.alias("vector"))
     basis = basis.select("symbol", _orthonormal(F.col("vector"), *_inner_products(basis, size, ("vector", "vector"))))
     explained = np.zeros(factors)
-    while True:
+    for _ in range(max_passes):
         scores = entries.join(basis, "symbol").groupBy("row").agg(weighted_sum.alias("vector"))
         images = entries.join(scores, "row").groupBy("symbol").agg(weighted_sum.alias("image"))
         step = materialize(basis.join(images, "symbol"))
@@ -114,3 +82,4 @@ def _solve_by_joins(matrix: SeriesMatrix, factors: int) -> DataFrame:
         shift = 1e-3 * float(np.sqrt(np.trace(squared)))
         blend = F.array(*(F.col("image")[i] + shift * F.col("vector")[i] for i in range(size)))
         basis = step.select("symbol", _orthonormal(blend, squared + 2 * shift * projected + shift**2 * np.eye(size)))
+    raise RuntimeError(f"the risk factors did not settle in {max_passes} passes")

@@ -4,22 +4,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import percent
-from tickloom.functions.time import trading_day
 from tickloom.kernels import markov
-from tickloom.kernels.adapters import per_group
+from tickloom.kernels.adapters import per_cogroup, per_group
 from tickloom.operators import bars
+from tickloom.plans.frames import stack
+from tickloom.plans.scratch import materialize
+from tickloom.plans.slices import IS_CUT, SLICE
+from tickloom.plans.timeline import Timeline
 from tickloom.schemas import ddl
 
 REGIMES = ("calm", "normal", "turbulent")
+SMALLEST_SCALE = 0.05
+
+_SLICE_KEY = ("symbol", SLICE)
+
+
+def _plans(ranges: DataFrame) -> DataFrame:
+    """For each slice: its symbol's `centre` and `scale`, whether it is `alone`, and the model that the fit starts from."""
+    # Rounding bounds the number of values that an exact percentile has to count.
+    quantiles = F.percentile(F.round("observed", 3), [0.16, 0.5, 0.84])
+    symbols = ranges.groupBy("symbol").agg(quantiles.alias("quantiles"), F.collect_set(SLICE).alias("slices"))
+    low, centre, high = (F.col("quantiles")[place] for place in range(3))
+    return symbols.select(
+        F.col("symbol").alias("symbol"),
+        F.explode("slices").alias(SLICE),
+        (F.size("slices") == 1).alias("alone"),
+        F.coalesce(centre, F.lit(float("nan"))).alias("centre"),
+        F.greatest((high - low) / 2, F.lit(SMALLEST_SCALE)).alias("scale"),
+        F.lit(markov.Model().pack()).alias("model"),
+        F.lit(False).alias("converged"),
+        *(F.lit(markov.UNINFORMED.tolist()).alias(name) for name in ("before", "after", "passage", "counts")),
+    )
+
+
+def _fitted(ranges: DataFrame, plans: DataFrame) -> DataFrame:
+    """Fit the symbols that have several slices, one pass over their bars at a time. A lone slice fits itself."""
+    schema, slices = ddl(dict(plans.dtypes)), ranges.where(IS_CUT).groupBy(*_SLICE_KEY)
+    shared = plans.where("NOT alone")
+    for _ in range(markov.MAX_PASSES):
+        pending = shared.where("NOT converged")
+        if pending.isEmpty():
+            break
+        summaries = slices.cogroup(pending.groupBy(*_SLICE_KEY)).applyInArrow(per_cogroup(markov.summarize), schema)
+        improved = summaries.groupBy("symbol").applyInArrow(per_group(markov.combine, SLICE), schema)
+        shared = materialize(stack([improved, shared.where("converged")]))
+    return stack([plans.where("alone"), shared])
 
 
 def volatility_regimes(ticks: DataFrame) -> DataFrame:
     """Label every risk bar `calm`, `normal` or `turbulent` with a hidden Markov model of its log range.
 
-    A model is fitted per symbol and calendar quarter, so it follows lasting changes and a fit never holds more
-    than 400,000 bars. Labels use the whole quarter, which suits review rather than live alerts. Only positive
-    prices count towards `volatility_pct`; a bar with fewer than two has none and takes its regime from its
-    neighbours. `regime_volatility_pct` is the typical range of the symbol's bars in that regime.
+    One model is fitted to each symbol's whole history, and `converged` tells whether that fit settled. Labels also use
+    later bars, which suits review rather than live alerts. Only positive prices count towards `volatility_pct`; a bar
+    with fewer than two has none and takes its regime from its neighbours. `regime_volatility_pct` is the typical range
+    of the symbol's bars in that regime.
     """
     prices = ticks.withColumn("price", F.when(F.col("price") > 0, F.col("price")))
     ranges = bars.aggregate(
@@ -27,12 +65,13 @@ def volatility_regimes(ticks: DataFrame) -> DataFrame:
         bars.risk_bars.width,
         lambda bar: {"volatility_pct": F.when(F.count("price") > 1, percent(bar.range, F.avg("price")))},
     )
-    quarter = F.trunc(trading_day("ts"), "quarter")
-    ranges = ranges.withColumns({"quarter": quarter, "observed": F.log1p(100 * F.col("volatility_pct"))})
-    schema = f"{ddl(dict(ranges.dtypes))}, state bigint, probability double, mean double"
+    observed = materialize(ranges.withColumn("observed", F.log1p(100 * F.col("volatility_pct"))))
+    ranges = Timeline.of_events(observed, ["ts"]).frame
+    schema = f"{ddl(dict(ranges.dtypes))}, state bigint, probability double, mean double, converged boolean"
     return (
-        ranges.groupBy("symbol", "quarter")
-        .applyInArrow(per_group(markov.label), schema)
+        ranges.groupBy(*_SLICE_KEY)
+        .cogroup(_fitted(ranges, materialize(_plans(ranges))).groupBy(*_SLICE_KEY))
+        .applyInArrow(per_cogroup(markov.label), schema)
         .select(
             "ts",
             "symbol",
@@ -40,5 +79,6 @@ def volatility_regimes(ticks: DataFrame) -> DataFrame:
             F.lit(list(REGIMES))[F.col("state")].alias("regime"),
             F.col("probability").alias("regime_probability"),
             (F.expm1("mean") / 100).alias("regime_volatility_pct"),
+            "converged",
         )
     )

@@ -47,19 +47,23 @@ class SeriesMatrix:
         return cls(entries, symbols.select("symbol", (F.col("rank") - 1).alias("node")), size, min(size, block_symbols))
 
     def tiles(self) -> GroupedData:
-        """Partial sums of `kernels.moments`, grouped by tile. Only tiles on and above the diagonal are made."""
+        """Partial sums of `kernels.moments`, grouped by tile. Only tiles on and above the diagonal are made.
+
+        A block's values in a stretch go only to the blocks that also have values in it.
+        """
         blocks = math.ceil(self.size / self.width)
         tasks = settings.shuffle_partitions(self.entries.sparkSession)
         tasks_per_tile = min(math.ceil(4 * tasks / (blocks * (blocks + 1))), MAX_TASKS_PER_TILE)
         cell = (F.pmod("row", F.lit(STRETCH_ROWS)) * self.width + F.col("node") % self.width).cast("int")
         block, stretch = F.floor(F.col("node") / self.width), F.floor(F.col("row") / STRETCH_ROWS)
-        panels = (
-            self.entries.join(self.symbols, "symbol")
-            .groupBy(block.alias("block"), stretch.alias("stretch"))
-            .agg(F.collect_list(F.struct(cell.alias("cells"), F.col("value").alias("values"))).alias("panel"))
-        )
+        placed = self.entries.join(self.symbols, "symbol").withColumns({"block": block, "stretch": stretch})
+        panel = F.collect_list(F.struct(cell.alias("cells"), F.col("value").alias("values")))
+        active = placed.groupBy("stretch").agg(F.collect_set("block").alias("partners"))
         return (
-            panels.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            placed.groupBy("block", "stretch")
+            .agg(panel.alias("panel"))
+            .join(active, "stretch")
+            .withColumn("partner", F.explode("partners"))
             .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
             .select("left", "right", "stretch", "block", "panel.cells", "panel.values")
             .repartition("left", "right", F.pmod("stretch", F.lit(tasks_per_tile)))
