@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import clearly_above, percent, ratio
 from tickloom.kernels.recurrences import ExponentialAverage, Macd
+from tickloom.plans.frames import stack
 from tickloom.plans.timeline import Layout, Timeline
 
 # Levels of the relative strength index beyond which a move counts as stretched.
@@ -35,18 +36,24 @@ def macd(
 def relative_strength(bars: DataFrame, length: int = 14, layout: Layout = Timeline.of_bars) -> DataFrame:
     """Wilder's relative strength index: smoothed gains as a percentage of all smoothed moves.
 
-    It is null until a symbol's price first moves.
+    It is null for a symbol's first `length` bars, and while its price has never moved. The smoothing starts from the
+    plain means of the first `length` moves.
     """
-    price = F.col("current_price")
+    price, change = F.col("current_price"), F.col("change")
+    sizes = {"gain": F.greatest(change, F.lit(0.0)), "move": F.abs(change)}
 
-    def moves(history: WindowSpec) -> dict[str, Column]:
-        move = F.coalesce(price - F.lag(price).over(history), F.lit(0)).cast("double")
-        return {"gain": F.greatest(move, F.lit(0.0)), "move": F.abs(move)}
+    def seeded(history: WindowSpec) -> dict[str, Column]:
+        is_warm, is_past_seed = (F.lag("ts", back).over(history).isNotNull() for back in (length, length + 1))
+        means = {name: F.avg(size).over(history.rowsBetween(1 - length, 0)) for name, size in sizes.items()}
+        return {"is_warm": is_warm} | {name: F.when(is_past_seed, sizes[name]).otherwise(means[name]) for name in sizes}
 
+    changes = layout(bars.select("ts", "symbol", price)).neighbours(
+        lambda history: {"change": (price - F.lag(price).over(history)).cast("double")}, before=1
+    )
+    moves = changes.neighbours(seeded, before=length + 1).materialized().rows
     # Wilder's weight of 1/length is that of an exponential average with this span.
-    span = 2 * length - 1
-    timeline = layout(bars.select("ts", "symbol", price)).neighbours(moves, before=1).materialized()
-    means = timeline.scan(mean_gain=ExponentialAverage("gain", span), mean_move=ExponentialAverage("move", span)).rows
+    averages = {f"mean_{name}": ExponentialAverage(name, 2 * length - 1) for name in sizes}
+    means = stack([layout(moves.where("is_warm")).scan(**averages).rows, moves.where("NOT is_warm")])
     rsi = F.col("rsi")
     overbought, oversold = clearly_above(rsi, F.lit(OVERBOUGHT)), clearly_above(F.lit(OVERSOLD), rsi)
     indexed = means.select("ts", "symbol", price, percent("mean_gain", "mean_move").alias("rsi"))
