@@ -126,6 +126,6 @@ def test_the_null_symbol_can_hold_the_newest_row(spark):
 def test_the_signal_board_is_the_same_from_only_the_recent_ticks(spark, monkeypatch):
     sparse = [tick(61 * number, 100 + number % 7, number % 5, symbol) for number in range(50) for symbol in ("A", None)]
     everything = ticks(spark, [*sparse, *(tick(number, 50 + number % 3, symbol="DENSE") for number in range(2400))])
-    from_all = dashboard.signal_board(everything)
-    monkeypatch.setattr(dashboard, "FEW_TICKS", 0)
-    assert_same_rows(dashboard.signal_board(everything), from_all)
+    from_recent = dashboard.signal_board(everything)
+    monkeypatch.setattr(dashboard, "_recent_ticks", lambda rows: rows)
+    assert_same_rows(from_recent, dashboard.signal_board(everything))

@@ -28,12 +28,16 @@ def test_row_wise_queries_need_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
 
 
-@pytest.mark.parametrize("name", ["trade_bars", "price_bars", "risk_bars", "dedup_ticks"])
+@pytest.mark.parametrize("name", ["trade_bars", "price_bars", "risk_bars", "dedup_ticks", "latest_prices", "session_change"])
 def test_aggregates_combine_in_a_hash_table_before_their_only_shuffle(plan, name):
     steps = re.findall("HashAggregate|SortAggregate|Exchange", plan(name))
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_distinct_prices_cost_no_second_shuffle(plan):
+    assert plan("momentum_bars").count("Exchange") == 1
+
+
 def test_bars_read_only_the_columns_they_use(plan):
     assert "ReadSchema: struct<ts:timestamp,symbol:string,volume:bigint,trade_count:int>" in plan("trade_bars")
 

@@ -74,10 +74,11 @@ def test_a_key_whose_rows_all_share_one_instant_is_still_split(spark):
     assert slices.agg(F.max("count")).first()[0] < 2000
 
 
-def test_a_hot_group_of_copies_is_collapsed_before_it_reaches_a_slice(spark):
+def test_a_hot_group_of_copies_is_collapsed_only_where_copies_do_not_count(spark):
     rows = spark.range(60_000).selectExpr("greatest(id, 20000) AS seq", "timestamp_seconds(0) AS ts", "'A' AS symbol")
     with settings.overridden(spark, {settings.SLICE_ROWS: 1000}):
-        slices = Timeline.of_events(rows, ["ts", "seq"]).frame.groupBy("symbol", SLICE).count()
+        assert Timeline.of_events(rows, ["ts", "seq"]).rows.count() == 60_000
+        slices = Timeline.of_events(rows, ["ts", "seq"], copies_count=False).frame.groupBy("symbol", SLICE).count()
     largest, total = slices.agg(F.max("count"), F.sum("count")).first()
     assert largest < 2000 and total == 40_000
 

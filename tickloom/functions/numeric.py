@@ -1,8 +1,5 @@
 """Guarded arithmetic. Sums and differences stay exact; only the final division is floating point."""
 
-from collections.abc import Callable
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,13 +47,3 @@ def sum_where(condition: Column, value: Column | str) -> Column:
 def clearly_above(left: Column, right: Column) -> Column:
     """Whether one double exceeds another by more than rounding noise."""
     return left - right > TOLERANCE
-
-
-def excess_over_mean(value: Column, total: str, count: str) -> Callable[[float], Column]:
-    """For any multiple, a number whose sign tells whether an integer exceeds that multiple of `total / count`.
-
-    Counts often sit right on a threshold, where doubles would decide by their rounding error, so both
-    sides are multiplied out exactly in decimal instead.
-    """
-    scaled = value.cast("decimal(20,0)") * F.col(count).cast("decimal(10,0)")
-    return lambda multiple: scaled - F.col(total) * F.lit(Decimal(str(multiple)))

@@ -1,16 +1,20 @@
 """The four analytics views: growth, change and labels for every bar, from its symbol's preceding bars.
 
 Look-backs count bars rather than time: "one minute ago" is six price bars back, however far apart they lie.
-`bars.fill_gaps` and `returns.horizon_returns` serve those who want clock time.
+`bars.fill_gaps` and `returns.horizon_returns` serve those who want clock time. The formulas are SQL expressions,
+so the same definitions serve DataFrames and named SQL views.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import TOLERANCE, clearly_above, excess_over_mean, pct_change, percent, ratio
+from tickloom.functions.formulas import aliased, bucket_start, label, pct_change, percent, ratio, unchanged
+from tickloom.functions.numeric import TOLERANCE
 from tickloom.operators.bars import BAR_KEY, CHART_PRICES, BarKind, momentum_bars, price_bars, risk_bars, trade_bars
 from tickloom.plans.timeline import Layout, Running, Timeline, layout_for
 
@@ -27,52 +31,215 @@ HIGH, ELEVATED, LOW, LOW_RISK = 1.5, 1.2, 0.8, 0.5
 RISING, FALLING = 1.1, 0.9
 
 
-def _trailing(history: WindowSpec, bars: int) -> WindowSpec:
-    return history.rowsBetween(1 - bars, 0)
+class LookBack(NamedTuple):
+    """A window function that sees `reach` bars before the current one. An aggregate is `framed` to just those."""
 
+    function: str
+    reach: int
+    framed: bool
 
-def _level(noun: str, excess: Callable[[float], Column], low: float = LOW, margin: float = 0) -> Column:
+    def over(self, history: WindowSpec) -> Column:
+        return F.expr(self.function).over(history.rowsBetween(-self.reach, 0) if self.framed else history)
+
+    def sql(self, keys: str) -> str:
+        frame = f" ROWS {self.reach} PRECEDING" if self.framed else ""
+        return f"{self.function} OVER (PARTITION BY {keys} ORDER BY ts{frame})"
+
+
+def _ago(column: str, bars: int = 1) -> LookBack:
+    return LookBack(f"lag({column}, {bars})", bars, framed=False)
+
+
+def _recent(aggregate: str, bars: int) -> LookBack:
+    return LookBack(aggregate, bars - 1, framed=True)
+
+
+@dataclass(frozen=True, eq=False)
+class View:
+    """Formulas for `columns` over some `bars`, their `look_backs`, and `totals` that sum a column from the first bar."""
+
+    name: str
+    bars: BarKind
+    look_backs: Mapping[str, LookBack]
+    columns: Mapping[str, str]
+    totals: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def depth(self) -> int:
+        """How many bars of a symbol decide one row, apart from its totals."""
+        return 1 + max(each.reach for each in self.look_backs.values())
+
+    def compute(self, bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
+        """The view's row for each bar."""
+        timeline = layout(bars)
+        if self.totals:
+            timeline = timeline.running(**{name: Running("sum", column) for name, column in self.totals.items()})
+        timeline = timeline.neighbours(
+            lambda history: {name: each.over(history) for name, each in self.look_backs.items()}, before=self.depth - 1
+        )
+        return timeline.rows.selectExpr(*BAR_KEY, *aliased(self.columns))
+
+    def of_ticks(self, ticks: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Compute the view straight from ticks, without stored bars."""
+        return self.compute(self.bars(ticks), layout or layout_for(ticks))
+
+    def sql(self, span: timedelta) -> str:
+        """A statement of the view over the relation that is named like its bars.
+
+        As on a `Timeline`, histories are cut into slices of this `span`, and only their ends meet in one task.
+        """
+        reach, in_slice = self.depth - 1, "OVER (PARTITION BY symbol, slice ORDER BY ts)"
+        sliced = f"SELECT *, {bucket_start('ts', span)} AS slice FROM {self.bars.name}"
+        for name, column in self.totals.items():
+            sliced = f"""
+                SELECT *, earlier + sum({column}) {in_slice} AS {name}
+                FROM ({sliced}) JOIN (
+                    SELECT symbol AS owner, slice AS part,
+                        sum(sum({column})) OVER (PARTITION BY symbol ORDER BY slice) - sum({column}) AS earlier
+                    FROM ({sliced}) GROUP BY symbol, slice
+                ) ON symbol <=> owner AND slice = part
+            """
+        inside, across = (
+            ", ".join(aliased({name: each.sql(keys) for name, each in self.look_backs.items()}))
+            for keys in ("symbol, slice", "symbol")
+        )
+        return f"""
+            WITH marked AS (
+                SELECT *, row_number() {in_slice} <= {reach} AS opens, lead(ts, {reach}) {in_slice} IS NULL AS closes
+                FROM ({sliced})
+            )
+            SELECT {", ".join([*BAR_KEY, *aliased(self.columns)])} FROM (
+                SELECT * FROM (SELECT *, {inside} FROM marked) WHERE NOT opens
+                UNION ALL
+                SELECT * FROM (SELECT *, {across} FROM marked WHERE opens OR closes) WHERE opens
+            )
+        """
+
+
+def _level(noun: str, excess: Callable[[float], str], low: float = LOW, margin: float = 0) -> str:
     """Label a value, given how far it lies above any multiple of its moving average."""
-    return (
-        F.when(excess(HIGH) > margin, f"HIGH_{noun}")
-        .when(excess(ELEVATED) > margin, f"ELEVATED_{noun}")
-        .when(excess(low) < -margin, f"LOW_{noun}")
-        .otherwise(f"NORMAL_{noun}")
-    )
+    levels = {
+        f"HIGH_{noun}": f"{excess(HIGH)} > {margin}",
+        f"ELEVATED_{noun}": f"{excess(ELEVATED)} > {margin}",
+        f"LOW_{noun}": f"{excess(low)} < -{margin}",
+    }
+    return label(levels, f"NORMAL_{noun}")
+
+
+def _excess_over_mean(count: str, total: str) -> Callable[[float], str]:
+    """For any multiple, a number whose sign tells whether a count exceeds that multiple of `total / recent_bars`.
+
+    Counts often sit right on a threshold, where doubles would decide by their rounding error, so both
+    sides are multiplied out exactly in decimal instead.
+    """
+    scaled = f"CAST({count} AS DECIMAL(20, 0)) * CAST(recent_bars AS DECIMAL(10, 0))"
+    return lambda multiple: f"{scaled} - {total} * {multiple}BD"
+
+
+TRADE_VIEW = View(
+    "trade_analytics",
+    trade_bars,
+    look_backs={
+        "previous": _ago("trades_30sec"),
+        "before_previous": _ago("trades_30sec", 2),
+        "recent_trades": _recent("sum(trades_30sec)", TRADE_AVERAGE_BARS),
+        "recent_bars": _recent("count(*)", TRADE_AVERAGE_BARS),
+    },
+    totals={"cumulative_trades": "trades_30sec"},
+    columns={
+        **unchanged("trades_30sec", "cumulative_trades", "avg_trades_per_tick", "volume_30sec"),
+        "avg_trades_150sec": ratio("recent_trades", "recent_bars"),
+        "trade_growth_30sec": "coalesce(trades_30sec - previous, 0)",
+        "trade_growth_pct": pct_change("trades_30sec", "previous"),
+        "trade_momentum": label(
+            {
+                "ACCELERATING": "trades_30sec > previous AND previous > before_previous",
+                "GROWING": "trades_30sec > previous",
+                "DECLINING": "trades_30sec < previous",
+            },
+            "STABLE",
+        ),
+        "activity_level": _level("ACTIVITY", _excess_over_mean("trades_30sec", "recent_trades")),
+    },
+)
+
+_BASES = {"period": "open_price"} | {suffix: f"ago_{suffix}" for suffix in PRICE_HORIZONS}
+PRICE_VIEW = View(
+    "price_analytics",
+    price_bars,
+    look_backs={f"ago_{suffix}": _ago("current_price", count) for suffix, count in PRICE_HORIZONS.items()},
+    columns={
+        **unchanged(*CHART_PRICES, "volume_10sec", "trades_10sec", "price_range_10sec", "vwap_10sec"),
+        "volatility_pct_period": percent("price_range_10sec", "open_price"),
+        **{f"price_change_{suffix}": f"current_price - {base}" for suffix, base in _BASES.items()},
+        **{f"pct_change_{suffix}": pct_change("current_price", base) for suffix, base in _BASES.items()},
+        "price_vs_vwap_pct": pct_change("current_price", "vwap_10sec"),
+    },
+)
+
+RISK_VIEW = View(
+    "risk_analytics",
+    risk_bars,
+    look_backs={
+        "previous": _ago("volatility_pct_20sec"),
+        "average": _recent("avg(volatility_pct_20sec)", RISK_AVERAGE_BARS),
+    },
+    columns={
+        **unchanged("current_price", "volatility_pct_20sec", "price_stddev_20sec", "vwap_20sec"),
+        **unchanged("price_updates_20sec", "volume_20sec"),
+        "avg_volatility_100sec": "average",
+        "volatility_change": "volatility_pct_20sec - coalesce(previous, 0)",
+        "price_vs_vwap_pct": pct_change("current_price", "vwap_20sec"),
+        "risk_level": _level("RISK", lambda times: f"volatility_pct_20sec - average * {times}D", LOW_RISK, TOLERANCE),
+        "volatility_trend": label(
+            {
+                "INCREASING_VOLATILITY": f"volatility_pct_20sec - previous * {RISING}D > {TOLERANCE}",
+                "DECREASING_VOLATILITY": f"previous * {FALLING}D - volatility_pct_20sec > {TOLERANCE}",
+            },
+            "STABLE_VOLATILITY",
+        ),
+    },
+)
+
+_VOLUME_EXCESS = _excess_over_mean("volume_15sec", "recent_volume")
+MOMENTUM_VIEW = View(
+    "momentum_analytics",
+    momentum_bars,
+    look_backs={
+        "previous_price": _ago("current_price"),
+        "previous_volume": _ago("volume_15sec"),
+        "recent_prices": _recent("sum(current_price)", MOMENTUM_AVERAGE_BARS),
+        "recent_volume": _recent("sum(volume_15sec)", MOMENTUM_AVERAGE_BARS),
+        "recent_bars": _recent("count(*)", MOMENTUM_AVERAGE_BARS),
+    },
+    columns={
+        **unchanged("current_price", "high_15sec", "low_15sec", "volume_15sec", "trades_15sec", "price_spread"),
+        **unchanged("tick_count_15sec", "avg_volume_per_trade"),
+        "price_momentum": "current_price - period_open",
+        "momentum_pct": pct_change("current_price", "period_open"),
+        "volume_momentum": "volume_15sec - coalesce(previous_volume, 0)",
+        "volume_vs_avg_ratio": ratio("volume_15sec", ratio("recent_volume", "recent_bars")),
+        "price_vs_avg_pct": pct_change("current_price * int(recent_bars)", "recent_prices"),
+        "price_position_pct": f"coalesce({percent('current_price - low_15sec', 'price_spread')}, 50)",
+        "trend_strength": label(
+            {
+                "STRONG_BULLISH": f"current_price > previous_price AND {_VOLUME_EXCESS(ELEVATED)} > 0",
+                "BULLISH": "current_price > previous_price",
+                "STRONG_BEARISH": f"current_price < previous_price AND {_VOLUME_EXCESS(ELEVATED)} > 0",
+                "BEARISH": "current_price < previous_price",
+            },
+            "NEUTRAL",
+        ),
+        "volume_classification": _level("VOLUME", _VOLUME_EXCESS),
+    },
+)
+
+VIEWS = (TRADE_VIEW, PRICE_VIEW, RISK_VIEW, MOMENTUM_VIEW)
 
 
 def trade_analytics(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
     """Trade growth, momentum and activity level of trade bars."""
-    trades, previous = F.col("trades_30sec"), F.col("previous")
-
-    def look_back(history: WindowSpec) -> dict[str, Column]:
-        recent = _trailing(history, TRADE_AVERAGE_BARS)
-        return {
-            "previous": F.lag(trades).over(history),
-            "before_previous": F.lag(trades, 2).over(history),
-            "recent_trades": F.sum(trades).over(recent),
-            "recent_bars": F.count("*").over(recent),
-        }
-
-    momentum = (
-        F.when((trades > previous) & (previous > F.col("before_previous")), "ACCELERATING")
-        .when(trades > previous, "GROWING")
-        .when(trades < previous, "DECLINING")
-        .otherwise("STABLE")
-    )
-    timeline = layout(bars).running(cumulative_trades=Running("sum", trades))
-    return timeline.neighbours(look_back, before=TRADE_AVERAGE_BARS - 1).rows.select(
-        *BAR_KEY,
-        "trades_30sec",
-        "cumulative_trades",
-        "avg_trades_per_tick",
-        "volume_30sec",
-        ratio("recent_trades", "recent_bars").alias("avg_trades_150sec"),
-        F.coalesce(trades - previous, F.lit(0)).alias("trade_growth_30sec"),
-        pct_change(trades, previous, 0.0).alias("trade_growth_pct"),
-        momentum.alias("trade_momentum"),
-        _level("ACTIVITY", excess_over_mean(trades, "recent_trades", "recent_bars")).alias("activity_level"),
-    )
+    return TRADE_VIEW.compute(bars, layout)
 
 
 def price_analytics(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
@@ -80,124 +247,21 @@ def price_analytics(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataF
 
     Without enough history an absolute change is null and a percentage change is 0.
     """
-    price = F.col("current_price")
-
-    def look_back(history: WindowSpec) -> dict[str, Column]:
-        return {f"ago_{suffix}": F.lag(price, count).over(history) for suffix, count in PRICE_HORIZONS.items()}
-
-    bases = {"period": F.col("open_price")} | {suffix: F.col(f"ago_{suffix}") for suffix in PRICE_HORIZONS}
-    timeline = layout(bars).neighbours(look_back, before=max(PRICE_HORIZONS.values()))
-    return timeline.rows.select(
-        *BAR_KEY,
-        *CHART_PRICES,
-        "volume_10sec",
-        "trades_10sec",
-        "price_range_10sec",
-        "vwap_10sec",
-        percent("price_range_10sec", "open_price").alias("volatility_pct_period"),
-        *((price - base).alias(f"price_change_{suffix}") for suffix, base in bases.items()),
-        *(pct_change(price, base, 0.0).alias(f"pct_change_{suffix}") for suffix, base in bases.items()),
-        pct_change(price, "vwap_10sec", 0.0).alias("price_vs_vwap_pct"),
-    )
-
-
-def with_risk_labels(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
-    """Add the average, change, level and trend of `volatility_pct_20sec` to any bars that have that column."""
-    volatility, previous, average = map(F.col, ("volatility_pct_20sec", "previous", "avg_volatility_100sec"))
-
-    def look_back(history: WindowSpec) -> dict[str, Column]:
-        return {
-            "previous": F.lag(volatility).over(history),
-            "avg_volatility_100sec": F.avg(volatility).over(_trailing(history, RISK_AVERAGE_BARS)),
-        }
-
-    labels = {
-        "volatility_change": volatility - F.coalesce(previous, F.lit(0.0)),
-        "risk_level": _level("RISK", lambda multiple: volatility - average * multiple, LOW_RISK, TOLERANCE),
-        "volatility_trend": F.when(clearly_above(volatility, previous * RISING), "INCREASING_VOLATILITY")
-        .when(clearly_above(previous * FALLING, volatility), "DECREASING_VOLATILITY")
-        .otherwise("STABLE_VOLATILITY"),
-    }
-    return layout(bars).neighbours(look_back, before=RISK_AVERAGE_BARS - 1).rows.withColumns(labels).drop("previous")
+    return PRICE_VIEW.compute(bars, layout)
 
 
 def risk_analytics(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
     """Volatility level and trend of risk bars."""
-    return with_risk_labels(bars, layout).select(
-        *BAR_KEY,
-        "current_price",
-        "volatility_pct_20sec",
-        "price_stddev_20sec",
-        "vwap_20sec",
-        "price_updates_20sec",
-        "volume_20sec",
-        "avg_volatility_100sec",
-        "volatility_change",
-        pct_change("current_price", "vwap_20sec", 0.0).alias("price_vs_vwap_pct"),
-        "risk_level",
-        "volatility_trend",
-    )
+    return RISK_VIEW.compute(bars, layout)
 
 
-def momentum_analytics(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
-    """Price and volume momentum of momentum bars. A move on elevated volume is a strong trend."""
-    price, volume = F.col("current_price"), F.col("volume_15sec")
-
-    def look_back(history: WindowSpec) -> dict[str, Column]:
-        recent = _trailing(history, MOMENTUM_AVERAGE_BARS)
-        return {
-            "previous_price": F.lag(price).over(history),
-            "previous_volume": F.lag(volume, 1, 0).over(history),
-            "recent_prices": F.sum(price).over(recent),
-            "recent_volume": F.sum(volume).over(recent),
-            "recent_bars": F.count("*").over(recent).cast("int"),
-        }
-
-    volume_excess = excess_over_mean(volume, "recent_volume", "recent_bars")
-    heavy = volume_excess(ELEVATED) > 0
-    trend = (
-        F.when(price > F.col("previous_price"), F.when(heavy, "STRONG_BULLISH").otherwise("BULLISH"))
-        .when(price < F.col("previous_price"), F.when(heavy, "STRONG_BEARISH").otherwise("BEARISH"))
-        .otherwise("NEUTRAL")
-    )
-    timeline = layout(bars).neighbours(look_back, before=MOMENTUM_AVERAGE_BARS - 1)
-    return timeline.rows.select(
-        *BAR_KEY,
-        "current_price",
-        "high_15sec",
-        "low_15sec",
-        "volume_15sec",
-        "trades_15sec",
-        "price_spread",
-        "tick_count_15sec",
-        "avg_volume_per_trade",
-        (price - F.col("period_open")).alias("price_momentum"),
-        pct_change(price, "period_open", 0.0).alias("momentum_pct"),
-        (volume - F.col("previous_volume")).alias("volume_momentum"),
-        ratio(volume, ratio("recent_volume", "recent_bars")).alias("volume_vs_avg_ratio"),
-        pct_change(price * F.col("recent_bars"), "recent_prices", 0.0).alias("price_vs_avg_pct"),
-        F.coalesce(percent(price - F.col("low_15sec"), "price_spread"), F.lit(50.0)).alias("price_position_pct"),
-        trend.alias("trend_strength"),
-        _level("VOLUME", volume_excess).alias("volume_classification"),
-    )
-
-
-@dataclass(frozen=True)
-class View:
-    """An analytics view, the bars it reads, and how many bars of a symbol decide one row's labels."""
-
-    name: str
-    bars: BarKind
-    compute: Callable[..., DataFrame]
-    depth: int
-
-    def of_ticks(self, ticks: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Compute the view straight from ticks, without stored bars."""
-        return self.compute(self.bars(ticks), layout or layout_for(ticks))
+def with_risk_labels(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
+    """Add the average, change, level and trend of `volatility_pct_20sec` to any bars that have that column."""
+    labels = ("avg_volatility_100sec", "volatility_change", "risk_level", "volatility_trend")
+    columns = unchanged(*bars.drop(*BAR_KEY).columns) | {name: RISK_VIEW.columns[name] for name in labels}
+    return replace(RISK_VIEW, columns=columns).compute(bars, layout)
 
 
-TRADE_VIEW = View("trade_analytics", trade_bars, trade_analytics, TRADE_AVERAGE_BARS)
-PRICE_VIEW = View("price_analytics", price_bars, price_analytics, max(PRICE_HORIZONS.values()) + 1)
-RISK_VIEW = View("risk_analytics", risk_bars, risk_analytics, RISK_AVERAGE_BARS)
-MOMENTUM_VIEW = View("momentum_analytics", momentum_bars, momentum_analytics, MOMENTUM_AVERAGE_BARS)
-VIEWS = (TRADE_VIEW, PRICE_VIEW, RISK_VIEW, MOMENTUM_VIEW)
+def momentum_analytics(bars: DataFrame, layout: Layout = Timeline.of_bars) -> DataFrame:
+    """Price and volume momentum of momentum bars. A move on elevated volume is a strong trend."""
+    return MOMENTUM_VIEW.compute(bars, layout)

@@ -2,19 +2,18 @@
 
 Bars take every tick they are given, and all their prices come from the `price` column. They are plain
 aggregations, so each task combines its own ticks before the shuffle and a hot symbol costs nothing extra.
-The same definitions serve batches and streams.
+The measures are SQL expressions, so the same definitions serve DataFrames and named SQL views.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import percent, ratio
-from tickloom.functions.time import DAY, HOUR, MINUTE, SECOND, bucket_start, micros, micros_between, offset_in_bucket
+from tickloom.functions import formulas
+from tickloom.functions.time import DAY, HOUR, MINUTE, SECOND, micros, micros_between
 from tickloom.plans.frames import named
 from tickloom.plans.timeline import within_horizon
 
@@ -22,78 +21,78 @@ CANDLE_WIDTHS = (MINUTE, 5 * MINUTE, HOUR, DAY)
 BAR_KEY = ("ts", "symbol")
 
 # Of a decimal's 38 digits, 29 go to `seq` and nine to the microseconds since the bucket's start.
-_SEQ_RANGE = Decimal(10**29)
+_SEQ_RANGE = 10**29
 _WIDEST_PACKED = 1000 * SECOND
 
 
-def order_in_bucket(width: timedelta) -> Column:
+def _order_in_bucket(width: timedelta) -> str:
     """A value that sorts a bucket's ticks by `ts`, then `seq`.
 
     One number keeps `min_by` and `max_by` in a hash aggregation, where a struct makes Spark sort the ticks.
     """
     if width > _WIDEST_PACKED:
-        return F.struct("ts", "seq")
-    return offset_in_bucket("ts", width).cast("decimal(9,0)") * F.lit(_SEQ_RANGE) + F.col("seq")
+        return "struct(ts, seq)"
+    return f"CAST({formulas.offset_in_bucket('ts', width)} AS DECIMAL(9, 0)) * {_SEQ_RANGE} + seq"
 
 
-@dataclass(frozen=True)
 class Measures:
-    """The aggregate expressions that bars are made of."""
+    """The aggregates that bars are made of: as text in `sql`, and as columns under the same names."""
+
+    def __init__(self, **basic: str):
+        spread = f"{basic['high']} - {basic['low']}"
+        mean_price = formulas.ratio(basic["price_total"], basic["ticks"])
+        self.sql = basic | {
+            "range": spread,
+            "mean_price": mean_price,
+            "mean_trades": formulas.ratio(basic["trades"], basic["ticks"]),
+            "mean_volume": formulas.ratio(basic["volume"], basic["ticks"]),
+            "vwap": formulas.ratio(basic["turnover"], basic["volume"]),
+            "volatility_pct": formulas.percent(spread, mean_price),
+        }
+
+    def __getattr__(self, name: str) -> Column:
+        if name not in self.sql:
+            raise AttributeError(f"bars have no measure {name}")
+        return F.expr(self.sql[name])
+
+
+_OF_TICKS = Measures(
+    open="min_by(price, _order)",
+    close="max_by(price, _order)",
+    high="max(price)",
+    low="min(price)",
+    ticks="count(*)",
+    volume="sum(volume)",
+    trades="sum(trade_count)",
+    price_total="sum(price)",
+    turnover="sum(price * volume)",
+    price_stddev="stddev_samp(price)",
+    unique_prices="bigint(size(collect_set(price)))",
+)
+_OF_CELLS = Measures(
+    open="min_by(open, ts)",
+    close="max_by(close, ts)",
+    high="max(high)",
+    low="min(low)",
+    ticks="sum(ticks)",
+    volume="sum(volume)",
+    trades="sum(trades)",
+    price_total="sum(price_total)",
+    turnover="sum(turnover)",
+    price_stddev="double(NULL)",
+    unique_prices="bigint(NULL)",
+)
 
-    open: Column
-    close: Column
-    high: Column
-    low: Column
-    ticks: Column
-    volume: Column
-    trades: Column
-    price_total: Column
-    turnover: Column
-    price_stddev: Column
-    unique_prices: Column
-
-    @property
-    def range(self) -> Column:
-        return self.high - self.low
-
-    @property
-    def mean_price(self) -> Column:
-        return ratio(self.price_total, self.ticks)
-
-    @property
-    def vwap(self) -> Column:
-        return ratio(self.turnover, self.volume)
-
-    @property
-    def volatility_pct(self) -> Column:
-        return percent(self.range, self.mean_price)
+BarColumns = Callable[[Measures], dict[str, Column]]
 
 
-BarColumns = Callable[[Measures], dict[str, Column]]
+def _bucketed(rows: DataFrame, width: timedelta, columns: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(F.expr(formulas.bucket_start("ts", width)).alias("ts"), "symbol").agg(*named(columns))
 
 
 def aggregate(ticks: DataFrame, width: timedelta, columns: BarColumns) -> DataFrame:
     """Bars of any width with the chosen columns; `ts` becomes the bucket's start."""
-    measures = Measures(
-        open=F.min_by("price", "_order"),
-        close=F.max_by("price", "_order"),
-        high=F.max("price"),
-        low=F.min("price"),
-        ticks=F.count("*"),
-        volume=F.sum("volume"),
-        trades=F.sum("trade_count"),
-        price_total=F.sum("price"),
-        turnover=F.sum(F.col("price") * F.col("volume")),
-        price_stddev=F.stddev_samp("price"),
-        unique_prices=F.size(F.collect_set("price")).cast("long") if ticks.isStreaming else F.count_distinct("price"),
-    )
-    outputs = columns(measures)
-    ordered = ticks.withColumn("_order", order_in_bucket(width))
-    if not ticks.isStreaming:
-        return ordered.groupBy(bucket_start("ts", width).alias("ts"), "symbol").agg(*named(outputs))
-    # Only a window column carries the watermark that lets a stream forget finished bars.
-    bars = ordered.groupBy(F.window("ts", f"{micros(width)} microseconds"), "symbol").agg(*named(outputs))
-    return bars.select(F.col("window.start").alias("ts"), "symbol", *outputs)
+    return _bucketed(ticks.withColumn("_order", F.expr(_order_in_bucket(width))), width, columns(_OF_TICKS))
 
 
 def cell_columns(bar: Measures) -> dict[str, Column]:
@@ -102,99 +101,86 @@ def cell_columns(bar: Measures) -> dict[str, Column]:
     return {name: getattr(bar, name) for name in names}
 
 
-def _cell_measures() -> Measures:
-    return Measures(
-        open=F.min_by("open", "ts"),
-        close=F.max_by("close", "ts"),
-        high=F.max("high"),
-        low=F.min("low"),
-        ticks=F.sum("ticks"),
-        volume=F.sum("volume"),
-        trades=F.sum("trades"),
-        price_total=F.sum("price_total"),
-        turnover=F.sum("turnover"),
-        price_stddev=F.lit(None).cast("double"),
-        unique_prices=F.lit(None).cast("long"),
-    )
-
-
 def roll_up(cells: DataFrame, width: timedelta, columns: BarColumns) -> DataFrame:
     """Bars from cells whose width divides `width`. Deviations and distinct counts come out null."""
-    return cells.groupBy(bucket_start("ts", width).alias("ts"), "symbol").agg(*named(columns(_cell_measures())))
+    return _bucketed(cells, width, columns(_OF_CELLS))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BarKind:
-    """One of the standard bar tables, with the period at which a stream refreshes it."""
+    """One of the standard bar tables: the period at which a stream refreshes it, and each column's measure."""
 
     name: str
     width: timedelta
     refresh_every: timedelta
-    columns: BarColumns
+    measures: Mapping[str, str]
+
+    def columns(self, bar: Measures) -> dict[str, Column]:
+        """The table's columns besides its key."""
+        return {name: getattr(bar, measure) for name, measure in self.measures.items()}
 
     def __call__(self, ticks: DataFrame) -> DataFrame:
-        """Build these bars from a batch or a stream of ticks."""
+        """Build these bars from ticks."""
         return aggregate(ticks, self.width, self.columns)
 
-
-def _trade_columns(bar: Measures) -> dict[str, Column]:
-    return {
-        "trades_30sec": bar.trades,
-        "ticks_30sec": bar.ticks,
-        "avg_trades_per_tick": ratio(bar.trades, bar.ticks),
-        "volume_30sec": bar.volume,
-    }
-
-
-def _price_columns(bar: Measures) -> dict[str, Column]:
-    return {
-        "current_price": bar.close,
-        "open_price": bar.open,
-        "high_price": bar.high,
-        "low_price": bar.low,
-        "volume_10sec": bar.volume,
-        "trades_10sec": bar.trades,
-        "tick_count": bar.ticks,
-        "price_range_10sec": bar.range,
-        "avg_price_10sec": bar.mean_price,
-        "vwap_10sec": bar.vwap,
-    }
-
-
-def _risk_columns(bar: Measures) -> dict[str, Column]:
-    return {
-        "current_price": bar.close,
-        "avg_price_20sec": bar.mean_price,
-        "price_stddev_20sec": bar.price_stddev,
-        "high_20sec": bar.high,
-        "low_20sec": bar.low,
-        "price_updates_20sec": bar.ticks,
-        "volume_20sec": bar.volume,
-        "volatility_pct_20sec": bar.volatility_pct,
-        "vwap_20sec": bar.vwap,
-    }
-
-
-def _momentum_columns(bar: Measures) -> dict[str, Column]:
-    return {
-        "current_price": bar.close,
-        "period_open": bar.open,
-        "high_15sec": bar.high,
-        "low_15sec": bar.low,
-        "volume_15sec": bar.volume,
-        "trades_15sec": bar.trades,
-        "tick_count_15sec": bar.ticks,
-        # Dashboards know the mean volume per tick under this name.
-        "avg_volume_per_trade": ratio(bar.volume, bar.ticks),
-        "unique_prices": bar.unique_prices,
-        "price_spread": bar.range,
-    }
-
-
-trade_bars = BarKind("trade_bars", 30 * SECOND, 10 * SECOND, _trade_columns)
-price_bars = BarKind("price_bars", 10 * SECOND, 5 * SECOND, _price_columns)
-risk_bars = BarKind("risk_bars", 20 * SECOND, 10 * SECOND, _risk_columns)
-momentum_bars = BarKind("momentum_bars", 15 * SECOND, 8 * SECOND, _momentum_columns)
+    def sql(self, ticks: str) -> str:
+        """A statement that builds these bars from the ticks of another."""
+        start = formulas.bucket_start("tick.ts", self.width)
+        columns = formulas.aliased({name: _OF_TICKS.sql[measure] for name, measure in self.measures.items()})
+        return f"""
+            SELECT {start} AS ts, symbol, {", ".join(columns)}
+            FROM (SELECT *, {_order_in_bucket(self.width)} AS _order FROM ({ticks})) AS tick
+            GROUP BY {start}, symbol
+        """
+
+
+_TRADE_COLUMNS = {
+    "trades_30sec": "trades",
+    "ticks_30sec": "ticks",
+    "avg_trades_per_tick": "mean_trades",
+    "volume_30sec": "volume",
+}
+_PRICE_COLUMNS = {
+    "current_price": "close",
+    "open_price": "open",
+    "high_price": "high",
+    "low_price": "low",
+    "volume_10sec": "volume",
+    "trades_10sec": "trades",
+    "tick_count": "ticks",
+    "price_range_10sec": "range",
+    "avg_price_10sec": "mean_price",
+    "vwap_10sec": "vwap",
+}
+_RISK_COLUMNS = {
+    "current_price": "close",
+    "avg_price_20sec": "mean_price",
+    "price_stddev_20sec": "price_stddev",
+    "high_20sec": "high",
+    "low_20sec": "low",
+    "price_updates_20sec": "ticks",
+    "volume_20sec": "volume",
+    "volatility_pct_20sec": "volatility_pct",
+    "vwap_20sec": "vwap",
+}
+_MOMENTUM_COLUMNS = {
+    "current_price": "close",
+    "period_open": "open",
+    "high_15sec": "high",
+    "low_15sec": "low",
+    "volume_15sec": "volume",
+    "trades_15sec": "trades",
+    "tick_count_15sec": "ticks",
+    # Dashboards know the mean volume per tick under this name.
+    "avg_volume_per_trade": "mean_volume",
+    "unique_prices": "unique_prices",
+    "price_spread": "range",
+}
+
+trade_bars = BarKind("trade_bars", 30 * SECOND, 10 * SECOND, _TRADE_COLUMNS)
+price_bars = BarKind("price_bars", 10 * SECOND, 5 * SECOND, _PRICE_COLUMNS)
+risk_bars = BarKind("risk_bars", 20 * SECOND, 10 * SECOND, _RISK_COLUMNS)
+momentum_bars = BarKind("momentum_bars", 15 * SECOND, 8 * SECOND, _MOMENTUM_COLUMNS)
 BAR_KINDS = (trade_bars, price_bars, risk_bars, momentum_bars)
 
 # The columns of a price bar that a candlestick chart draws.
@@ -218,7 +204,7 @@ def candles(ticks: DataFrame, widths: Sequence[timedelta] = CANDLE_WIDTHS) -> Da
     narrowest = min(widths)
     if narrowest % SECOND or any(width % narrowest for width in widths):
         raise ValueError("candle widths must be whole seconds and multiples of the narrowest")
-    bar = _cell_measures()
+    bar = _OF_CELLS
     start = F.unix_seconds("ts") - F.pmod(F.unix_seconds("ts"), "width_seconds")
     return (
         aggregate(ticks, narrowest, cell_columns)

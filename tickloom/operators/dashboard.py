@@ -10,6 +10,7 @@ from tickloom.functions.numeric import sum_where
 from tickloom.functions.time import MINUTE, SECOND, bucket_index, bucket_start
 from tickloom.operators import bars
 from tickloom.operators.analytics import TRADE_VIEW, VIEWS
+from tickloom.operators.ticks import tick_order
 from tickloom.plans.frames import join_null_safe, stack, top_rows, weed_out
 from tickloom.plans.scratch import materialize
 from tickloom.plans.timeline import Running, Timeline, layout_for
@@ -19,9 +20,6 @@ ALERT_LEVELS = ("HIGH_RISK", "ELEVATED_RISK")
 # The widest bucket that divides the width of every bar table.
 CELL_WIDTH = 5 * SECOND
 
-# Up to this many ticks, making bars of them all costs less than finding the recent ones first.
-FEW_TICKS = 2_000_000
-
 # The key fields of each view, as shown in its sample row and on the signal board.
 SAMPLE_FIELDS = {
     "trade_analytics": ("trades_30sec", "cumulative_trades", "trade_growth_pct", "trade_momentum", "activity_level"),
@@ -36,6 +34,16 @@ BOARD_FIELDS = {
     "momentum_analytics": ("trend_strength", "volume_classification"),
 }
 
+# The columns by which the rows of all bar tables and views are shown together.
+HEADLINE_FIELDS = ("current_price", "cumulative_trades", "trade_momentum", "pct_change_5min", "risk_level", "trend_strength")
+
+
+def headlines(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """The rows of all eight bar tables and views, each with its table's name, its `volume` and the headline fields."""
+    volumes = {f"volume_{kind.width // SECOND}sec": "volume" for kind in bars.BAR_KINDS}
+    rows = stack(table.withColumnsRenamed(volumes).withColumn(name_column, F.lit(name)) for name, table in tables.items())
+    return rows.select(name_column, *bars.BAR_KEY, "volume", *HEADLINE_FIELDS)
+
 
 def price_tracking(price_view: DataFrame, symbol: str) -> DataFrame:
     """One symbol's price with its one- and five-minute changes, newest first."""
@@ -69,18 +77,13 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
 
     Works on a stream too, where a late tick adds to the totals but never replaces a newer price.
     """
-    totals = ticks.groupBy("symbol").agg(
-        F.max(F.struct("ts", "seq", "price")).alias("newest"),
-        F.count("*").alias("tick_count"),
-        F.sum("volume").alias("volume"),
-    )
-    return totals.select("symbol", "newest.seq", "newest.ts", "newest.price", "tick_count", "volume")
+    newest = (F.max_by(name, "_order").alias(name) for name in ("seq", "ts", "price"))
+    symbols = ticks.withColumn("_order", tick_order(ticks)).groupBy("symbol")
+    return symbols.agg(*newest, F.count("*").alias("tick_count"), F.sum("volume").alias("volume"))
 
 
 def _recent_ticks(ticks: DataFrame) -> DataFrame:
     """At least the ticks of each symbol's last bars. Every minute with a tick holds a whole bar of each kind."""
-    if ticks.count() <= FEW_TICKS:
-        return ticks
     symbol_hash, minute = F.xxhash64("symbol"), bucket_index("ts", MINUTE)
     minutes = ticks.select("symbol", minute.alias("minute")).distinct()
     newest = top_rows(minutes, ["symbol"], [F.desc("minute")], max(view.depth for view in VIEWS))

@@ -23,12 +23,14 @@ from tickloom.functions.time import (
     trading_day,
 )
 from tickloom.kernels.recurrences import FillNumber
+from tickloom.operators.ticks import time_order
 from tickloom.plans.frames import stack
 from tickloom.plans.timeline import Running, Timeline
 from tickloom.plans.trailing import trailing_sums
 
 TRADE_ORDER = ("ts", "trade_seq")
 QUOTE_WINDOW = 10 * SECOND
+VWAP_WINDOW, VWAP_SLIDE = 5 * MINUTE, MINUTE
 
 
 def _is_placed() -> Column:
@@ -52,7 +54,7 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 
 def _trade_timeline(trades: DataFrame) -> Timeline:
     usable = usable_trades(trades).select("symbol", *TRADE_ORDER, "price", "trade_size")
-    return Timeline.of_events(usable, TRADE_ORDER).distinct()
+    return Timeline.of_events(usable, TRADE_ORDER, copies_count=False).distinct()
 
 
 def with_prevailing_quote(trades: DataFrame, quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +69,7 @@ def with_prevailing_quote(trades: DataFrame, quotes: DataFrame, keep: Sequence[s
     )
     events = stack([own.where(_is_placed()), offered])
     quote = F.struct(F.col("event_id").alias("quote_seq"), "bid_price", "ask_price", "ts")
-    timeline = Timeline.of_events(events, ["ts", "is_trade", "event_id"])
+    timeline = Timeline.of_events(events, ["ts", "is_trade", "event_id"], copies_count=False)
     quoted = timeline.running(quote=Running("last", F.when(~F.col("is_trade"), quote)))
     matched = quoted.distinct().rows.where("is_trade")
 
@@ -147,7 +149,7 @@ def spread_bars(quotes: DataFrame, width: timedelta = MINUTE, expiry: timedelta
     usable = usable_quotes(quotes).select("symbol", "ts", "quote_seq", "bid_price", "ask_price")
     start, bucket, step = F.unix_micros("ts"), F.col("bucket"), micros(width)
     # All copies of a quote but the last stand for no time, so they need not be removed.
-    standing = Timeline.of_events(usable, ["ts", "quote_seq"]).neighbours(
+    standing = Timeline.of_events(usable, ["ts", "quote_seq"], copies_count=False).neighbours(
         lambda history: {"end": F.unix_micros(F.least(F.lead("ts").over(history), shifted("ts", expiry)))}, after=1
     )
     buckets = F.sequence(start - offset_in_bucket("ts", width), F.col("end") - 1, F.lit(step))
@@ -185,7 +187,7 @@ def order_flow_bars(trades: DataFrame, width: timedelta = 15 * SECOND) -> DataFr
 
 def volume_bars(trades: DataFrame, shares: int = 2000) -> DataFrame:
     """Bars that close once their trades reach `shares`. Trades are not split and excess is not carried over."""
-    order = F.struct(*TRADE_ORDER)
+    order = time_order(*TRADE_ORDER)
     numbered = _trade_timeline(trades).scan(bar_no=FillNumber("trade_size", shares)).rows
     return numbered.groupBy("symbol", "bar_no").agg(
         F.min("ts").alias("started_at"),
@@ -209,8 +211,8 @@ def rolling_vwap(ticks: DataFrame, window: timedelta = 5 * MINUTE) -> DataFrame:
     return weighted.withColumn("price_vs_vwap_pct", pct_change("price", "vwap_5min"))
 
 
-def sliding_vwap(trades: DataFrame, length: timedelta = 5 * MINUTE, slide: timedelta = MINUTE) -> DataFrame:
-    """Volume-weighted price per symbol in overlapping windows, from a batch or stream of usable, unique trades."""
+def sliding_vwap(trades: DataFrame, length: timedelta = VWAP_WINDOW, slide: timedelta = VWAP_SLIDE) -> DataFrame:
+    """Volume-weighted price per symbol in overlapping windows, from usable, unique trades."""
     window = F.window("ts", f"{micros(length)} microseconds", f"{micros(slide)} microseconds")
     totals = trades.groupBy(window, "symbol").agg(
         F.count("*").alias("trades"),

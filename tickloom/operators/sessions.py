@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import pct_change, positive_or, ratio
 from tickloom.functions.time import MARKET_OPENS, MINUTE, exchange_clock, market_session, micros, trading_day
+from tickloom.operators.ticks import tick_order
 from tickloom.plans.timeline import Running, Timeline
 from tickloom.schemas import PRICE
 
@@ -45,7 +46,7 @@ def _opening_price() -> Column:
 
 def day_changes(ticks: DataFrame) -> DataFrame:
     """Each symbol's opening and last price per trading day, and the change between them."""
-    order = F.struct("ts", "seq")
+    order = tick_order(ticks)
     days = ticks.groupBy("symbol", trading_day("ts").alias("trading_day")).agg(
         F.min_by(_opening_price(), order).alias("session_open"), F.max_by("price", order).alias("last_price")
     )

@@ -23,8 +23,8 @@ def throttle(
     rows: DataFrame, order: Sequence[str] = ("ts", "seq"), key: str = "symbol", interval: timedelta = INTERVAL
 ) -> DataFrame:
     """The rows that pass. The first column of `order` is the clock and the others break its ties."""
-    timeline = Timeline.of_events(rows, order, keys=[key]).scan(_passed=Throttle(order[0], micros(interval)))
-    return timeline.rows.where("_passed").drop("_passed")
+    timeline = Timeline.of_events(rows, order, keys=[key], copies_count=False)
+    return timeline.scan(_passed=Throttle(order[0], micros(interval))).rows.where("_passed").drop("_passed")
 
 
 def throttle_loss(trades: DataFrame, intervals: Sequence[timedelta] = CANDIDATE_INTERVALS) -> DataFrame:
@@ -39,7 +39,7 @@ def throttle_loss(trades: DataFrame, intervals: Sequence[timedelta] = CANDIDATE_
         )
         for name, rule in rules.items()
     ]
-    flagged = Timeline.of_events(sized, ["received_at", "trade_seq"]).distinct().scan(**rules).rows
+    flagged = Timeline.of_events(sized, ["received_at", "trade_seq"], copies_count=False).distinct().scan(**rules).rows
     return (
         flagged.groupBy("symbol")
         .agg(F.count("*").alias("trades"), F.sum("trade_size").alias("volume"), F.array(*outcomes).alias("outcomes"))

@@ -11,6 +11,9 @@ from tickloom.functions.time import HOUR, micros, micros_between
 # How long after its own time a tick may arrive and still update the live bars.
 LOOK_BACK = HOUR
 
+# SQL for a `seq` that sorts like a topic record's pair of partition and offset.
+TOPIC_SEQ = f"CAST(partition_no * {2**64} + offset_no AS DECIMAL(29, 0))"
+
 
 def priced(ticks: DataFrame) -> DataFrame:
     """Ticks that say something about a symbol's price. Probes and quotes are stored at price zero."""
@@ -30,10 +33,11 @@ def time_order(time: str = "ts", sequence: str = "seq") -> Column:
     return F.unix_micros(time) * F.lit(Decimal(2**64)) + F.col(sequence).cast("long")
 
 
-def from_topic(decoded: DataFrame) -> DataFrame:
-    """Give decoded topic records the `seq` and `ingested_at` that the operators expect of ticks.
+def tick_order(ticks: DataFrame) -> Column:
+    """A value that sorts ticks by `ts`, then `seq`: their `time_order`, unless their ids are too wide for it."""
+    return time_order() if dict(ticks.dtypes)["seq"] == "bigint" else F.struct("ts", "seq")
 
-    `seq` sorts like the pair of partition and offset.
-    """
-    position = F.col("partition_no") * F.lit(Decimal(2**64)) + F.col("offset_no")
-    return decoded.withColumns({"seq": position.cast("decimal(29,0)"), "ingested_at": F.col("sent_at")})
+
+def from_topic(decoded: DataFrame) -> DataFrame:
+    """Give decoded topic records the `seq` and `ingested_at` that the operators expect of ticks."""
+    return decoded.withColumns({"seq": F.expr(TOPIC_SEQ), "ingested_at": F.col("sent_at")})

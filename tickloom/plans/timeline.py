@@ -72,16 +72,18 @@ class Timeline:
         return cls(bars.withColumns(slices), keys, order, has_cuts=True)
 
     @classmethod
-    def of_events(cls, events: DataFrame, order: Sequence[str], keys: Sequence[str] = ("symbol",)) -> Self:
+    def of_events(
+        cls, events: DataFrame, order: Sequence[str], keys: Sequence[str] = ("symbol",), copies_count: bool = True
+    ) -> Self:
         """For raw events, which can pile up anywhere. Hot keys are found and cut by a look at the data.
 
-        Events that agree in keys and order must be copies of each other. No cut can part those, so if a
-        group of them is hot, copies are collapsed by a map-side aggregation first. Use `distinct` to be sure.
+        No cut can part copies, which agree in keys and order. A caller whose result is the same without them can
+        say that they do not count, so that a hot group of them is collapsed by a map-side aggregation first.
         """
         cuts = find_cuts(events, keys, order)
         if cuts is None:
             return cls.of_short_histories(events, keys, order)
-        if cuts_coincide(cuts):
+        if not copies_count and cuts_coincide(cuts):
             events = events.dropDuplicates([*keys, *order])
         return cls(assign_slices(events, keys, order, cuts), keys, order, has_cuts=True)
 
