@@ -7,12 +7,12 @@ busy spells across a New York midnight and a change of the clocks.
 
 import json
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from tests.rows import arrow_table, land, money
 from tickloom import settings
-from tickloom.sources.inputs import FRAMES, INPUTS, QUOTES, RECORDS, TICKS, TRADES, WATCHLISTS
+from tickloom.sources.inputs import ACTIONS, FRAMES, HISTORY, INPUTS, QUOTES, RECORDS, TICKS, TRADES, WATCHLISTS
 
 # Sizes at which small inputs are cut into many slices, as large ones are by default.
 FINE_SLICES = {settings.SLICE_ROWS: 12, settings.SLICE_SECONDS: 120}
@@ -77,6 +77,23 @@ class Market:
         rows = self.with_copies(rows) + replayed
         return [row | {"seq": seq} for row, seq in zip(rows, self.ids(len(rows)), strict=True)]
 
+    def history(self, count: int) -> list[dict]:
+        """Two stretches of ticks from the weeks before."""
+        moved = [(row, timedelta(days=days)) for days in (12, 30) for row in self.ticks(count // 2)]
+        return [row | {name: row[name] - back for name in ("ts", "ingested_at")} for row, back in moved]
+
+    def actions(self, count: int) -> list[dict]:
+        rows = [
+            {
+                "symbol": self.random.choice(SYMBOLS),
+                "effective_date": date(2025, 10, self.random.choice([1, 3, 4, 20, 21, 22, 29, 30])),
+                "split_ratio": self.random.choice([None, *map(money, (2, 0.1, 1, 0, -2))]),
+                "dividend": self.random.choice([None, *map(money, (0.5, 0, -1, 5000))]),
+            }
+            for _ in range(count)
+        ]
+        return self.landed("action_id", rows)
+
     def landed(self, id_column: str, rows: list[dict]) -> list[dict]:
         holed = [{k: v if k == "received_at" else self.sometimes(v, v, None) for k, v in row.items()} for row in rows]
         return self.with_copies([row | {id_column: n} for row, n in zip(holed, self.ids(len(rows)), strict=True)])
@@ -166,6 +183,8 @@ def write_hostile_capture(folder: Path, seed: int = 1) -> Path:
         RECORDS: market.records(600),
         FRAMES: market.frames(250),
         WATCHLISTS: [{"list_name": name, "symbol": symbol} for name, symbol in [*lists, ("open", HOT)]],
+        HISTORY: Market(seed + 1).history(1000),
+        ACTIONS: Market(seed + 2).actions(40),
     }
     for table, rows in tables.items():
         market.random.shuffle(rows)

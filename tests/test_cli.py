@@ -32,6 +32,7 @@ def test_from_frames_to_a_dashboard_query(spark, run, warehouse, tmp_path):
     assert (status, json.loads(report)) == (0, {"received": 3, "published": 1, "messages": 1, "stored": 1, "errors": 0})
     assert run("publish", "--frames", frames, "--frame-format", "json", *topic, *home, "--drain") == (0, "{}\n")
     assert run("maintain", *home, "--drain")[0] == 0
+    assert "12.5" in run("period", "price_analytics", *home, "--end", at(10).isoformat())[1]
     assert run("sql", "SELECT * FROM price_analytics", *home, "--output", tmp_path / "panel")[0] == 0
     panel = spark.read.parquet(str(tmp_path / "panel"))
     assert values(panel, "ts", "current_price", "volume_10sec") == [(START, 12.5, 3)]
@@ -75,7 +76,7 @@ def test_sql_can_continue_stored_bars_with_newer_ticks(spark, run, warehouse, tm
     rebuild_bars(frame_of(spark, rows[:1], schemas.STORED_TICKS), warehouse, [price_bars])
     land(tmp_path / "ticks", arrow_table(rows, schemas.STORED_TICKS))
     options = ("--ticks", tmp_path / "ticks", "--warehouse", warehouse.root, "--output", tmp_path / "panel")
-    run("sql", "SELECT * FROM price_analytics", "--live-from", at(65).isoformat(), *options)
+    run("sql", "SELECT * FROM price_analytics", *options)
     assert values(spark.read.parquet(str(tmp_path / "panel")), "price_change_10sec") == [None, 1]
 
 

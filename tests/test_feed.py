@@ -5,12 +5,12 @@ from datetime import timedelta
 from operator import itemgetter
 
 from tests.compare import assert_same_rows, records, stated_result, values
-from tests.rows import START, at, frame_of, frame_rows
-from tickloom import schemas
+from tests.rows import START, arrow_table, at, frame_of, frame_rows, land
+from tickloom import schemas, settings
 from tickloom.operators import feed, monitoring
 from tickloom.plans.frames import stack
 from tickloom.queries import ingestion
-from tickloom.queries.streams import publish_feed
+from tickloom.queries.streams import publish_feed, publish_subscribed_feed
 
 MILLIS = round(START.timestamp() * 1000)
 
@@ -104,7 +104,8 @@ def test_each_kind_is_published_with_its_own_keys_and_nulls_kept(spark):
 
 def test_the_publisher_passes_exactly_the_messages_that_the_throttle_allows(spark, hostile, fine_slices):
     expected = stated_result("published_messages", hostile)
-    assert_same_rows(publish_feed(spark, str(hostile)).select(*expected.column_names), expected)
+    with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: 130}):
+        assert_same_rows(publish_feed(spark, str(hostile)).select(*expected.column_names), expected)
 
 
 def test_silence_before_the_first_message_differs_from_a_stall(spark):
@@ -117,3 +118,23 @@ def test_silence_before_the_first_message_differs_from_a_stall(spark):
         (at(45), 2, "stalled"),
         (at(60), 2, "stalled"),
     ]
+
+
+def test_a_subscription_is_applied_before_the_throttle_and_totals_are_reported(spark, tmp_path):
+    """The first two frames come just before and at the close; only AAA is listed after hours."""
+    both = [{"ev": "T", "sym": "AAA"}, {"ev": "A", "sym": "AAA"}, {"event_type": "A", "symbol": "BBB"}, {"ev": "A"}]
+    frames = frame_rows([both, both, both[:1], "[", both])
+    for frame, second in zip(frames, (-0.5, 0, 39.5, 39.7, 40), strict=True):
+        frame["received_at"] = at(6 * 3600 + second)
+    land(tmp_path / "feed_frames.parquet", arrow_table(frames, schemas.FRAMES))
+    listed = [("open", "AAA"), ("open", "BBB"), ("after_hours", "AAA"), ("after_hours", "AAA")]
+    watchlists = spark.createDataFrame(listed, schemas.WATCHLISTS)
+    watchlists.write.parquet(str(tmp_path / "watchlists.parquet"))
+
+    with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: 3, settings.CHECKPOINT_DIR: tmp_path}):
+        published = publish_subscribed_feed(spark, str(tmp_path))
+    found = sorted(values(published, "frame_id", "msg_index", "market_session", "msg_key", order="sent_at"))
+    assert found == [(0, 1, "open", "AAA"), (0, 2, "open", "BBB"), (4, 1, "after_hours", "AAA")]
+    (reports,) = tmp_path.glob("**/publisher_status/reports")
+    totals = values(spark.read.parquet(str(reports)), "received", "published", "active_symbols", order="report_at")
+    assert totals == [(4, 2, 2), (8, 2, 2), (13, 3, 2)]

@@ -1,7 +1,9 @@
 """Streaming jobs give the same result whatever the micro-batches, and across crashes."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,25 +12,27 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows, stated_result, values
-from tests.rows import arrow_table, at, land, numbered, tick
+from tests.rows import arrow_table, at, frame_of, land, numbered, tick
 from tickloom import schemas, settings
 from tickloom.jobs import live
 from tickloom.operators.analytics import trade_analytics
-from tickloom.operators.bars import price_bars, trade_bars
+from tickloom.operators.bars import BAR_KINDS, price_bars, trade_bars
 from tickloom.queries import streams
 from tickloom.sources.database import DatabaseTable, database_url
+from tickloom.sources.growing import GrowingTable
 from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, TICKS, TRADES, Input
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, carry, ingest, matching, runner, spells, throttle
+from tickloom.streaming import aggregates, carry, ingest, matching, runner, spells, status, throttle
 from tickloom.streaming.alerts import RiskAlerts
 from tickloom.streaming.heavy_keys import HeavyKeys
+from tickloom.streaming.replay import Replay, playing
 from tickloom.streaming.runner import QueryGroup
 
 
 @dataclass(frozen=True)
 class Job:
-    """`start` takes a query group, a warehouse and one stream per input."""
+    """`start` takes a query group, a warehouse and one growing table per input."""
 
     inputs: tuple[Input, ...]
     start: Callable[..., object]
@@ -41,17 +45,32 @@ def all_alerts(store: Warehouse) -> DataFrame:
     return RiskAlerts(store).table.read()
 
 
+def all_reports(log: status.StatusLog, **renamed: str) -> DataFrame:
+    for _ in range(2):
+        log.finish()
+    return log.table.read().withColumnsRenamed(renamed)
+
+
 JOBS = {
+    "stream_feed_health": Job(
+        (FRAMES,),
+        lambda group, store, frames: group.add(
+            status.start_feed_monitor(frames.stream, status.feed_health_log(store), store.checkpoint("monitor"))
+        ),
+        lambda store: all_reports(
+            status.feed_health_log(store), report_at="checked_at", messages="total_messages", active_at="last_message_at"
+        ),
+    ),
     "feed_to_tick_table": Job(
         (FRAMES,),
         lambda group, store, frames: live.start_feed_to_ticks(
-            group, frames, FolderTopic(store.spark, f"{store.root}/topic"), store
+            group, frames.stream, FolderTopic(store.spark, f"{store.root}/topic"), store
         ),
         lambda store: store.ticks.read(),
     ),
     "stream_price_bars": Job(
         (RECORDS,),
-        lambda group, store, records: live.start_topic_to_bars(group, records, store, [price_bars], paced=False),
+        lambda group, store, records: live.start_topic_to_bars(group, records.stream, store, [price_bars], paced=False),
         lambda store: store.bars(price_bars).read(),
     ),
     "stream_trade_analytics": Job(
@@ -61,25 +80,25 @@ JOBS = {
     ),
     "stream_throttle_trades": Job(
         (TRADES,),
-        lambda group, store, trades: group.add(throttle.start_trade_throttle(trades, store)),
+        lambda group, store, trades: group.add(throttle.start_trade_throttle(trades.stream, store)),
         lambda store: throttle.throttled_trades(store).read(),
     ),
     "stream_dedup_ticks": Job(
         (TICKS,),
-        lambda group, store, ticks: group.add(ingest.start_deduplication(ticks, store)),
+        lambda group, store, ticks: group.add(ingest.start_deduplication(ticks.stream, store)),
         lambda store: ingest.unique_ticks(store).read(),
     ),
     "stream_latest_prices": Job(
         (TICKS,),
-        lambda group, store, ticks: group.add(aggregates.start_price_board(ticks, store)),
+        lambda group, store, ticks: group.add(aggregates.start_price_board(ticks.stream, store)),
         lambda store: aggregates.price_board(store).read(),
     ),
     "stream_risk_alerts": Job(
-        (TICKS,), lambda group, store, ticks: group.add(RiskAlerts(store).start(ticks)), all_alerts
+        (TICKS,), lambda group, store, ticks: group.add(RiskAlerts(store).start(ticks.stream)), all_alerts
     ),
     "stream_activity_spells": Job(
         (TICKS,),
-        lambda group, store, ticks: group.add(spells.start_spells(ticks, store)),
+        lambda group, store, ticks: group.add(spells.start_spells(ticks.stream, store)),
         lambda store: spells.spell_table(store).read(),
     ),
     "stream_sliding_vwap": Job(
@@ -103,23 +122,23 @@ def forget_last_commits(store: Warehouse) -> None:
         (log / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_with_a_crash(job: Job, capture: Path, store: Warehouse, inbox: Path) -> None:
-    """Feed the inputs in four parts, in order of arrival, with a crash and restart after the second."""
+def run_with_a_crash(job: Job, capture: Path, store: Warehouse, inbox: Path, runs=((0, 1), (2, 3))) -> None:
+    """Feed the inputs in four parts, by default in order of arrival, with a crash and restart after the second."""
     parts, sources = {}, []
     for table in job.inputs:
         rows = pq.read_table(table.path(str(capture)))
         rows = rows.sort_by([(table.arrival, "ascending"), (rows.column_names[0], "ascending")])
         borders = [round(share * rows.num_rows) for share in (0, 0.1, 0.55, 0.65, 1)]
         parts[table.name] = [rows[start:end] for start, end in zip(borders, borders[1:], strict=False)]
-        (inbox / table.name).mkdir(parents=True)
-        sources.append(store.spark.readStream.schema(table.schema).parquet(str(inbox / table.name)))
-    for run in ((0, 1), (2, 3)):
+        Path(table.path(str(inbox))).mkdir(parents=True)
+        sources.append(table.follow(store.spark, str(inbox)))
+    for run in runs:
         forget_last_commits(store)
         with QueryGroup() as group:
             job.start(group, store, *sources)
             for part in run:
                 for name, own in parts.items():
-                    land(inbox / name, own[part])
+                    land(inbox / f"{name}.parquet", own[part])
                     group.drain()
 
 
@@ -130,8 +149,17 @@ def test_a_job_survives_a_crash(warehouse, hostile, tmp_path, name):
     assert_same_rows(JOBS[name].result(warehouse).select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_price_bars", "stream_sliding_vwap", "stream_trade_quote_match", "stream_activity_spells"]
+)
+def test_parts_that_are_read_days_out_of_step_give_the_same_result(warehouse, hostile, tmp_path, name):
+    run_with_a_crash(JOBS[name], hostile, warehouse, tmp_path / "inbox", runs=((3, 1), (0, 2)))
+    expected = stated_result(name, hostile)
+    assert_same_rows(JOBS[name].result(warehouse).select(*expected.column_names), expected)
+
+
 def test_ingestion_puts_each_record_once_in_the_table_or_the_quarantine(warehouse, hostile, tmp_path):
-    job = Job((RECORDS,), lambda group, store, records: group.add(ingest.start_ingest(records, store)), None)
+    job = Job((RECORDS,), lambda group, store, records: group.add(ingest.start_ingest(records.stream, store)), None)
     run_with_a_crash(job, hostile, warehouse, tmp_path / "inbox")
     assert_same_rows(warehouse.ticks.read().drop("sent_at"), stated_result("ingest_topic", hostile))
     assert_same_rows(warehouse.quarantine.read().drop("sent_date"), stated_result("rejected_records", hostile))
@@ -139,23 +167,31 @@ def test_ingestion_puts_each_record_once_in_the_table_or_the_quarantine(warehous
 
 def test_a_database_gets_no_record_twice(spark, warehouse, hostile, tmp_path):
     table = DatabaseTable(spark, database_url(spark), "ticks")
-    job = Job((RECORDS,), lambda group, store, rows: group.add(ingest.start_database_ingest(rows, table, store)), None)
-    run_with_a_crash(job, hostile, warehouse, tmp_path / "inbox")
+
+    def start(group, store, records):
+        group.add(ingest.start_database_ingest(records.stream, table, store))
+
+    run_with_a_crash(Job((RECORDS,), start, None), hostile, warehouse, tmp_path / "inbox")
     assert_same_rows(table.read(), stated_result("stream_ticks_to_database", hostile))
 
 
 def test_heavy_keys_count_no_record_twice(spark, warehouse, hostile, tmp_path):
-    job = Job((RECORDS,), lambda group, store, records: group.add(HeavyKeys(store).start(records)), None)
+    job = Job((RECORDS,), lambda group, store, records: group.add(HeavyKeys(store).start(records.stream)), None)
     run_with_a_crash(job, hostile, warehouse, tmp_path / "inbox")
     assert_same_rows(HeavyKeys(warehouse).report(), streams.approx_heavy_symbols(spark, str(hostile)))
 
 
-@pytest.mark.parametrize(
-    ("query", "batch_rows"), [(streams.maintain_bar_tables, 800), (streams.stream_throttle_trades, 250)]
-)
-def test_a_large_table_is_replayed_in_order_of_arrival(spark, hostile, query, batch_rows):
-    with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: batch_rows}):
-        assert_same_rows(query(spark, str(hostile)), stated_result(query.__name__, hostile))
+def test_a_replay_delivers_bounded_batches_in_order_of_arrival(spark, hostile, tmp_path):
+    def in_order(rows):
+        return [row.seq for row in rows.orderBy("ingested_at", "seq").collect()]
+
+    batches = []
+    with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: 800}):
+        replay = Replay(spark, TICKS, str(hostile))
+    with playing(replay) as group:
+        group.add(runner.start(replay.stream, lambda batch, _: batches.append(in_order(batch)), str(tmp_path)))
+    assert len(batches) == 3 and max(map(len, batches)) < 1000
+    assert sum(batches, []) == in_order(TICKS.read(spark, str(hostile)))
 
 
 class TickFeed:
@@ -164,6 +200,7 @@ class TickFeed:
     def __init__(self, spark, folder: Path):
         folder.mkdir()
         self.stream = spark.readStream.schema(schemas.STORED_TICKS).parquet(str(folder))
+        self.table = GrowingTable.of(self.stream, lambda: spark.read.parquet(str(folder)))
         self._folder, self._sent = folder, 0
 
     def send(self, group: QueryGroup, *rows: dict) -> None:
@@ -177,22 +214,18 @@ def feed(spark, tmp_path):
     return TickFeed(spark, tmp_path / "inbox")
 
 
-def test_a_future_stamp_drops_no_good_ticks_and_old_state_is_released(warehouse, feed):
+def test_only_a_ticks_own_delay_decides_whether_it_counts_and_no_state_is_kept(warehouse, feed):
     with QueryGroup() as group:
-        group.add(aggregates.start_bars(feed.stream, price_bars, warehouse, paced=False))
+        group.add(aggregates.start_bars(feed.table, [price_bars], warehouse))
         feed.send(group, tick(0), tick(86400, delay=-86400))
-        feed.send(group, tick(3600))
-        feed.send(group, tick(3600))
-        feed.send(group, tick(0, delay=3600), tick(0, delay=3600.000001))
-        feed.send(group, tick(20_000))
-        feed.send(group, tick(20_001))
-        with_data = [progress for progress in group.queries[0].recentProgress if progress.numInputRows]
+        feed.send(group, tick(3600), tick(20_000))
+        feed.send(group, tick(3600), tick(20_001), tick(0, delay=3600), tick(0, delay=3600.000001))
+        assert not any(progress.stateOperators for progress in group.queries[0].recentProgress)
     stored = values(warehouse.bars(price_bars).read(), "ts", "tick_count")
     assert stored == [(at(0), 2), (at(3600), 2), (at(20_000), 2), (at(86400), 1)]
-    assert with_data[-1].stateOperators[0].numRowsTotal == 2
 
 
-def test_an_alert_appears_when_its_bar_closes_and_is_never_taken_back(warehouse, feed):
+def test_an_alert_appears_when_its_bar_closes_and_is_never_taken_back(warehouse, feed, caplog):
     alerts = RiskAlerts(warehouse)
     with QueryGroup() as group:
         group.add(alerts.start(feed.stream))
@@ -200,7 +233,8 @@ def test_an_alert_appears_when_its_bar_closes_and_is_never_taken_back(warehouse,
         assert alerts.table.read().count() == 0
         feed.send(group, tick(50.000001, symbol="OTHER"))
         assert values(alerts.table.read(), "ts", "risk_level") == [(at(20), "HIGH_RISK")]
-        feed.send(group, tick(1, 500, delay=60))
+        feed.send(group, tick(1, 500, delay=60), tick(2, 900))
+    assert "1 rows came out of order" in caplog.text
     alerts.finish()
     assert values(alerts.table.read(), "ts", "risk_level") == [(at(20), "HIGH_RISK")]
 
@@ -214,6 +248,57 @@ def test_a_spell_grows_across_batches_until_a_full_silence(warehouse, feed):
     assert stored == [(at(0), 2), (at(29.999999), 1)]
 
 
+def test_a_tick_from_before_a_spell_extends_it_backwards(warehouse, feed):
+    with QueryGroup() as group:
+        group.add(spells.start_spells(feed.stream, warehouse))
+        feed.send(group, tick(10), tick(12))
+        feed.send(group, tick(9))
+    stored = values(spells.spell_table(warehouse).read(), "started_at", "last_seen_at", "tick_count", order="started_at")
+    assert stored == [(at(9), at(12), 3)]
+
+
+def test_each_bar_table_is_refreshed_at_its_own_period(warehouse, feed, monkeypatch):
+    periods = {}
+
+    def start_and_note(ticks, kinds, store, every, **options):
+        periods.update({kind.name: every.total_seconds() for kind in kinds})
+        return aggregates.start_bars(ticks, kinds, store, every, **options)
+
+    monkeypatch.setattr(live, "start_bars", start_and_note)
+    with QueryGroup() as group:
+        live.start_bar_tables(group, feed.table, warehouse)
+        triggers = sorted(query._jsq.streamingQuery().trigger().intervalMs() for query in group.queries)
+        feed.send(group, tick(0))
+    assert periods == {"trade_bars": 10, "price_bars": 5, "risk_bars": 10, "momentum_bars": 8}
+    assert triggers == [5000, 8000, 10_000]
+    assert [warehouse.bars(kind).read().count() for kind in BAR_KINDS] == [1] * 4
+
+
+def test_a_stall_is_reported_while_the_feed_is_still_silent(spark, warehouse, tmp_path):
+    checks, inbox = status.feed_health_log(warehouse), tmp_path / "feed_frames.parquet"
+    last_frame = {"frame_id": 1, "received_at": datetime.now(UTC) - timedelta(seconds=45), "payload": "[1, 2]"}
+    land(inbox, arrow_table([last_frame], schemas.FRAMES))
+    with QueryGroup() as group:
+        query = status.start_feed_monitor(FRAMES.read_stream(spark, str(tmp_path)), checks, warehouse.checkpoint("monitor"))
+        group.add(query, when_idle=checks.tick)
+        deadline = time.monotonic() + 120
+        group.wait(until=lambda: not checks.table.is_empty() or time.monotonic() > deadline)
+    found = values(checks.table.read(), "new_messages", "messages", "health", order="report_at")
+    assert found[:3] == [(2, 2, "healthy"), (0, 2, "stalled"), (0, 2, "stalled")]
+
+
+def test_what_turns_up_after_its_report_is_counted_in_the_next(spark, warehouse):
+    reports = status.consumer_log(warehouse)
+    reports.tick(at(30))
+    reports.tick(at(60))
+    resumed = status.consumer_log(warehouse)
+    events = [{"arrived_at": at(second), "active_at": at(second), "messages": 1} for second in (59, 119.5)]
+    resumed.record(0, frame_of(spark, events, "arrived_at timestamp, active_at timestamp, messages bigint"))
+    resumed.tick(at(120))
+    found = values(resumed.table.read(), "report_at", "messages", "waiting", order="report_at")
+    assert found == [(at(60), 0, True), (at(120), 2, False)]
+
+
 def test_one_failing_query_stops_its_whole_group(warehouse, feed, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("the sink is gone")

@@ -1,5 +1,6 @@
 """Stored tables, topics and the batch jobs that maintain them."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -45,6 +46,13 @@ def test_merging_adds_only_missing_rows(spark, tick_table, merge):
     assert values(tick_table.read(), "seq", order="seq") == [0, 1, 2]
 
 
+def test_a_batch_is_checked_only_against_its_own_times(spark, tick_table, monkeypatch, capsys):
+    tick_table.append(ticks(spark, [tick(0), tick(3600)]))
+    monkeypatch.setattr(DatedTable, "append", lambda table, rows: rows.explain("formatted"))
+    tick_table.merge_batch(ticks(spark, [tick(3600)]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", capsys.readouterr().out)
+
+
 def test_an_append_does_not_adopt_files_left_by_a_killed_writer(spark, tick_table):
     tick_table.append(ticks(spark, [tick(0)]))
     day = "tick_date=2025-11-03"
@@ -153,7 +161,7 @@ def test_a_repair_leaves_the_bars_of_all_ticks_however_often_it_runs(spark, ware
         assert_same_rows(warehouse.bars(price_bars).read(), price_bars(everything))
 
 
-def test_the_setup_can_be_repeated_and_its_views_hold_the_analytics(spark, warehouse, hostile):
+def test_the_setup_can_be_repeated_and_its_views_hold_the_analytics(spark, warehouse, hostile, fine_slices):
     everything = TICKS.read(spark, str(hostile))
     views.set_up_dashboard(ticks(spark, [tick(0, symbol="GONE")]), warehouse)
     views.set_up_dashboard(everything, warehouse)

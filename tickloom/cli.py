@@ -4,30 +4,35 @@ import json
 import logging
 import os
 import signal
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.functions.time import HOUR, MINUTE, Period, during, round_down
-from tickloom.jobs import live, loading, refresh, views
+from tickloom.functions.time import HOUR, Period, during
+from tickloom.jobs import compaction, live, loading, mirror, refresh, views
+from tickloom.jobs.periods import PeriodReader
 from tickloom.operators import codec, quality
+from tickloom.operators.analytics import VIEWS
 from tickloom.operators.bars import BAR_KINDS
 from tickloom.operators.throttle import INTERVAL
 from tickloom.operators.ticks import from_topic
 from tickloom.queries.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.database import DatabaseTable
+from tickloom.sources.files import stream_reader
+from tickloom.sources.growing import GrowingTable
 from tickloom.sources.inputs import landed_frames
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import start_database_ingest
-from tickloom.streaming.publisher import start_publisher
+from tickloom.streaming.publisher import EVERYTHING, Subscription
 from tickloom.streaming.runner import QueryGroup
 
 # Exit status of a job that ran to its end but rejected records or found a table out of balance.
@@ -51,9 +56,15 @@ def _ticks(spark: SparkSession, args: Namespace, period: Period | None = None) -
     return from_topic(table.scan(*period) if period else table.read())
 
 
-def _database(spark: SparkSession, args: Namespace) -> DatabaseTable:
+def _followed_ticks(spark: SparkSession, args: Namespace) -> GrowingTable:
+    if args.ticks:
+        return GrowingTable.of(stream_reader(spark, schemas.STORED_TICKS).parquet(args.ticks), partial(_ticks, spark, args))
+    return Warehouse(spark, args.warehouse).ticks.follow().transform(from_topic)
+
+
+def _database(spark: SparkSession, args: Namespace, name: str | None = None) -> DatabaseTable:
     credentials = {key: os.environ[name] for key, name in DATABASE_CREDENTIALS.items() if name in os.environ}
-    return DatabaseTable(spark, args.url, args.table, properties=credentials)
+    return DatabaseTable(spark, args.url, name or args.table, properties=credentials)
 
 
 @contextmanager
@@ -70,22 +81,26 @@ def _running(args: Namespace) -> Iterator[QueryGroup]:
         group.wait(until=stop.is_set)
 
 
-def publish(spark: SparkSession, args: Namespace) -> Counter:
-    """Stream landed feed frames to a topic as throttled JSON records."""
-    topic, counts = _topic(spark, args), Counter()
-    frames = landed_frames(spark, args.frames, args.frame_format, streaming=True)
-    checkpoint = Warehouse(spark, args.warehouse).checkpoint("publish")
+def _run_feed_job(start: Callable[..., Counter], spark: SparkSession, args: Namespace) -> Counter:
+    topic, frames = _topic(spark, args), landed_frames(spark, args.frames, args.frame_format, streaming=True)
+    watchlists = spark.read.schema(schemas.WATCHLISTS).parquet(args.watchlists) if args.watchlists else None
+    wanted, warehouse = Subscription(args.kinds, watchlists), Warehouse(spark, args.warehouse)
     with _running(args) as group:
-        group.add(start_publisher(frames, topic, checkpoint, args.interval, counts))
+        counts = start(group, frames, topic, warehouse, args.interval, wanted, args.reports)
     return counts
 
 
+def publish(spark: SparkSession, args: Namespace) -> Counter:
+    """Stream landed feed frames to a topic as throttled JSON records."""
+    return _run_feed_job(live.start_producer, spark, args)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> Counter:
     """Stream a topic into the tick table and the quarantine, and optionally straight into the bar tables."""
     records, warehouse = _topic(spark, args).read_stream(), Warehouse(spark, args.warehouse)
     kinds = BAR_KINDS if args.bars else ()
     with _running(args) as group:
-        counts = live.start_topic_to_bars(group, records, warehouse, kinds, args.live, paced=not args.drain)
+        counts = live.start_topic_to_bars(group, records, warehouse, kinds, args.live, not args.drain, args.reports)
     return counts
 
 
@@ -99,21 +114,20 @@ def ingest_database(spark: SparkSession, args: Namespace) -> Counter:
 
 def relay(spark: SparkSession, args: Namespace) -> Counter:
     """Run publish and ingest together; if one fails, both stop."""
-    topic, frames = _topic(spark, args), landed_frames(spark, args.frames, args.frame_format, streaming=True)
-    with _running(args) as group:
-        counts = live.start_feed_to_ticks(group, frames, topic, Warehouse(spark, args.warehouse), args.interval)
-    return counts
+    return _run_feed_job(live.start_feed_to_ticks, spark, args)
 
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep the four bar tables current as ticks are stored."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.ticks:
-        ticks = spark.readStream.schema(schemas.STORED_TICKS).parquet(args.ticks)
-    else:
-        ticks = from_topic(warehouse.ticks.read_stream())
     with _running(args) as group:
-        live.start_bar_tables(group, ticks, warehouse, paced=not args.drain)
+        live.start_bar_tables(group, _followed_ticks(spark, args), Warehouse(spark, args.warehouse), paced=not args.drain)
+
+
+def sync_database(spark: SparkSession, args: Namespace) -> None:
+    """Keep the four bar tables and their analytics current in a SQL database as ticks are stored."""
+    ticks, warehouse = _followed_ticks(spark, args), Warehouse(spark, args.warehouse)
+    with _running(args) as group:
+        mirror.start_mirror(group, ticks, warehouse, partial(_database, spark, args), paced=not args.drain)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -173,24 +187,30 @@ def audit(spark: SparkSession, args: Namespace) -> Counter:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the bar tables' changes into new snapshots and list the folders that are no longer needed."""
-    for table in map(Warehouse(spark, args.warehouse).bars, BAR_KINDS):
+    """Compact the past days' ticks and the bar tables, close those days, and list the folders no longer needed."""
+    warehouse, now = Warehouse(spark, args.warehouse), datetime.now(UTC)
+    unneeded = compaction.compact_dates(warehouse.ticks, before=now.date())
+    for view in VIEWS:
+        table = warehouse.bars(view.bars)
         table.compact()
-        for folder in table.superseded():
-            print(folder)
+        PeriodReader(warehouse, view).close_days(before=now)
+        unneeded += table.superseded()
+    for folder in unneeded:
+        print(folder)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the bar tables and analytics views."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.live_from:
-        since = Period(round_down(args.live_from, MINUTE), datetime.max.replace(tzinfo=UTC))
-        views.register_realtime_views(_ticks(spark, args, since), warehouse, since.start)
-    else:
-        views.register_views(warehouse)
+    views.attach(Warehouse(spark, args.warehouse), tick_folder=args.ticks)
     _deliver(spark.sql(args.statement), args)
 
 
+def period(spark: SparkSession, args: Namespace) -> None:
+    """Read a time range of an analytics view from the stored bars, by default the last hour."""
+    view, end = next(view for view in VIEWS if view.name == args.view), args.end or datetime.now(UTC)
+    _deliver(PeriodReader(Warehouse(spark, args.warehouse), view).read(Period(args.start or end - HOUR, end)), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of captured tables."""
     _deliver(all_queries()[args.name](spark, args.data), args)
@@ -236,6 +256,13 @@ def _feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--frames", required=True, help="folder in which feed frames land")
     parser.add_argument("--frame-format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--interval", type=_seconds, default=INTERVAL, help="seconds between records of one symbol")
+    parser.add_argument("--kinds", nargs="+", choices=EVERYTHING.kinds, default=EVERYTHING.kinds, help="what to publish")
+    parser.add_argument("--watchlists", help="Parquet table of the symbols to publish in each market session")
+
+
+def _report_options(parser: ArgumentParser) -> None:
+    purpose = "keep status logs, also while nothing arrives"
+    parser.add_argument("--reports", action=BooleanOptionalAction, default=True, help=purpose)
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -248,6 +275,10 @@ def _bar_options(parser: ArgumentParser) -> None:
 
 def _database_options(parser: ArgumentParser) -> None:
     parser.add_argument("--url", required=True, help="JDBC address of the database")
+
+
+def _table_options(parser: ArgumentParser) -> None:
+    _database_options(parser)
     parser.add_argument("--table", default="stock_prices")
 
 
@@ -263,7 +294,10 @@ def _output_options(parser: ArgumentParser) -> None:
 
 def _statement_options(parser: ArgumentParser) -> None:
     parser.add_argument("statement")
-    parser.add_argument("--live-from", type=_moment, help="ISO time from which bars are computed from ticks on read")
+
+
+def _view_options(parser: ArgumentParser) -> None:
+    parser.add_argument("view", choices=[view.name for view in VIEWS])
 
 
 def _query_options(parser: ArgumentParser) -> None:
@@ -279,15 +313,16 @@ def _data_options(parser: ArgumentParser) -> None:
 
 
 COMMANDS = {
-    publish: (_feed_options, _topic_options, _warehouse_options, _stream_options),
-    ingest: (_decoding_options, _bar_options, _warehouse_options, _stream_options),
-    ingest_database: (_decoding_options, _database_options, _warehouse_options, _stream_options),
-    relay: (_feed_options, _topic_options, _warehouse_options, _stream_options),
+    publish: (_feed_options, _report_options, _topic_options, _warehouse_options, _stream_options),
+    ingest: (_decoding_options, _bar_options, _report_options, _warehouse_options, _stream_options),
+    ingest_database: (_decoding_options, _table_options, _warehouse_options, _stream_options),
+    relay: (_feed_options, _report_options, _topic_options, _warehouse_options, _stream_options),
     maintain: (_tick_options, _stream_options),
+    sync_database: (_tick_options, _database_options, _stream_options),
     watch: (_watcher_options, _data_options, _warehouse_options, _stream_options),
     backfill: (_decoding_options, _warehouse_options),
     republish: (_tick_options, _topic_options),
-    load_database: (_decoding_options, _database_options),
+    load_database: (_decoding_options, _table_options),
     clean: (_tick_options,),
     setup: (_tick_options,),
     refresh_bars: (_tick_options, _range_options),
@@ -295,6 +330,7 @@ COMMANDS = {
     audit: (_tick_options,),
     compact: (_warehouse_options,),
     sql: (_statement_options, _tick_options, _output_options),
+    period: (_view_options, _warehouse_options, _range_options, _output_options),
     query: (_query_options, _data_options, _output_options),
 }
 

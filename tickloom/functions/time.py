@@ -3,13 +3,17 @@
 Everything is computed on epoch microseconds, so the session's time zone never changes a result.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+EARLIEST, LATEST = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -62,6 +66,29 @@ def during(ts: str, period: Period) -> Column:
     return (F.col(ts) >= period.start) & (F.col(ts) < period.end)
 
 
+def during_any(ts: str, periods: Iterable[Period]) -> Column:
+    """Whether a timestamp column lies in any of some periods, in a form that reaches a Parquet scan."""
+    return reduce(lambda found, period: found | during(ts, period), periods, F.lit(False))
+
+
+def widened(period: Period, before: timedelta, after: timedelta) -> Period:
+    """A period extended at both ends, but not beyond the calendar."""
+    return Period(period.start - min(before, period.start - EARLIEST), period.end + min(after, LATEST - period.end))
+
+
+def covering_periods(rows: DataFrame, column: str, width: timedelta, limit: int = 16) -> list[Period]:
+    """At most `limit` periods of whole buckets that hold all values of a column, leaving out the longest gaps.
+
+    One stray stamp then adds a few buckets to a scan, not all the time up to it. One row per date is collected.
+    """
+    start = F.unix_micros(bucket_start(column, width))
+    days = sorted(row[1:] for row in rows.groupBy(bucket_index(column, DAY)).agg(F.min(start), F.max(start)).collect())
+    gaps = sorted(range(1, len(days)), key=lambda day: days[day - 1][1] - days[day][0])
+    cuts = [0, *sorted(gaps[: limit - 1]), len(days)] if days else []
+    spans = (Period(instant(days[first][0]), instant(days[stop - 1][1])) for first, stop in pairwise(cuts))
+    return [widened(span, timedelta(0), width) for span in spans]
+
+
 def offset_in_bucket(ts: Column | str, width: timedelta) -> Column:
     """Microseconds since the start of the epoch-aligned bucket that holds `ts`."""
     return F.pmod(F.unix_micros(ts), F.lit(micros(width)))

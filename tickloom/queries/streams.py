@@ -1,24 +1,26 @@
 """The streaming jobs, each run over a replay of the captured data. They return what is stored at the end."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.jobs import live
-from tickloom.operators import analytics, bars
-from tickloom.operators.feed import MESSAGE_ID
+from tickloom.functions.time import market_session
+from tickloom.jobs import live, mirror, views
+from tickloom.operators import analytics, bars, dashboard
+from tickloom.operators.feed import AGGREGATE_KINDS, MESSAGE_ID
 from tickloom.plans.frames import stack
 from tickloom.plans.scratch import new_folder
 from tickloom.sources.database import DatabaseTable, database_url
-from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, SLIM_TICKS, TICKS, TRADES
+from tickloom.sources.inputs import FRAMES, QUOTES, RECORDS, SLIM_TICKS, TICKS, TRADES, WATCHLISTS
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, ingest, matching, publisher, spells, throttle
+from tickloom.streaming import aggregates, ingest, matching, publisher, spells, status, throttle
 from tickloom.streaming.alerts import RiskAlerts
 from tickloom.streaming.heavy_keys import HeavyKeys
-from tickloom.streaming.replay import Replay, in_any_order, playing
+from tickloom.streaming.replay import Replay, playing
 
 # The bar tables' own names for the columns that they have in common.
 SHARED_NAMES = {
@@ -47,11 +49,46 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select(*MESSAGE_ID, "sent_at", key, "event_type", value)
 
 
+def publish_subscribed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the producer for the aggregates of each market session's watchlist, and return the records on its topic."""
+    frames, warehouse = Replay(spark, FRAMES, data_dir), _new_warehouse(spark)
+    topic, totals = FolderTopic(spark, f"{warehouse.root}/topic", publisher.TRACE_HEADERS), status.publisher_log(warehouse)
+    wanted = publisher.Subscription(AGGREGATE_KINDS, WATCHLISTS.read(spark, data_dir))
+    with playing(frames) as group:
+        checkpoint = warehouse.checkpoint("publish")
+        group.add(publisher.start_publisher(frames.stream, topic, checkpoint, subscription=wanted, status=totals))
+    totals.finish()
+    key, value = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))
+    return topic.read().select(*MESSAGE_ID, "sent_at", market_session("sent_at").alias("market_session"), key, value)
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the feed every 15 seconds for silence, and return the log of those checks."""
+    frames, warehouse = Replay(spark, FRAMES, data_dir), _new_warehouse(spark)
+    checks = status.feed_health_log(warehouse)
+    with playing(frames) as group:
+        group.add(status.start_feed_monitor(frames.stream, checks, warehouse.checkpoint("feed_health")))
+    checks.finish()
+    return checks.table.read().selectExpr(
+        "report_at AS checked_at", "new_messages", "messages AS total_messages", "active_at AS last_message_at", "health"
+    )
+
+
+def stream_consumer_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer over the topic and return its report of every minute: records read, stored and refused."""
+    records, warehouse = Replay(spark, RECORDS, data_dir), _new_warehouse(spark)
+    reports = status.consumer_log(warehouse)
+    with playing(records) as group:
+        group.add(ingest.start_ingest(records.stream, warehouse, status=reports))
+    reports.finish()
+    return reports.table.read().select("report_at", "messages", "stored", "errors", "waiting")
+
+
 def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic and return the tick table."""
     warehouse = _new_warehouse(spark)
     with playing() as group:
-        group.add(ingest.start_ingest(in_any_order(spark, RECORDS, data_dir), warehouse))
+        group.add(ingest.start_ingest(RECORDS.read_stream(spark, data_dir), warehouse))
     return warehouse.ticks.read().drop("sent_at")
 
 
@@ -59,7 +96,7 @@ def stream_ticks_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer into a new table of the database at `spark.tickloom.jdbc.url`, and read it back."""
     table = DatabaseTable(spark, database_url(spark), f"ticks_{uuid4().hex}")
     with playing() as group:
-        group.add(ingest.start_database_ingest(in_any_order(spark, RECORDS, data_dir), table, _new_warehouse(spark)))
+        group.add(ingest.start_database_ingest(RECORDS.read_stream(spark, data_dir), table, _new_warehouse(spark)))
     return table.read()
 
 
@@ -75,7 +112,7 @@ def maintain_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the four bar tables current from the tick stream and return their main columns together."""
     ticks, warehouse = Replay(spark, SLIM_TICKS, data_dir), _new_warehouse(spark)
     with playing(ticks) as group:
-        live.start_bar_tables(group, ticks.stream, warehouse, paced=False)
+        live.start_bar_tables(group, ticks.table, warehouse, paced=False)
     tables = stack(
         warehouse.bars(kind).read().withColumnsRenamed(SHARED_NAMES).withColumn("bar_table", F.lit(kind.name))
         for kind in bars.BAR_KINDS
@@ -84,6 +121,15 @@ def maintain_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.select("bar_table", *bars.BAR_KEY, *measures)
 
 
+def sync_dashboard_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all bars and analytics current in the database at `spark.tickloom.jdbc.url`, and read their headlines back."""
+    ticks, table_named = Replay(spark, SLIM_TICKS, data_dir), partial(DatabaseTable, spark, database_url(spark))
+    with playing(ticks) as group:
+        mirror.start_mirror(group, ticks.table, _new_warehouse(spark), table_named, paced=False)
+    names = [name for view in analytics.VIEWS for name in (view.bars.name, view.name)]
+    return dashboard.headlines({name: table_named(name).read() for name in names}, "table_name")
+
+
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's ticks, keep price bars current from the timely ones, and return the bars."""
     records, warehouse = Replay(spark, RECORDS, data_dir), _new_warehouse(spark)
@@ -93,12 +139,12 @@ def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trade_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep trade bars current and return their analytics, which are computed on read and so follow late ticks."""
+    """Keep trade bars current behind the SQL view of their analytics, and return what that view shows at the end."""
     ticks, warehouse = Replay(spark, SLIM_TICKS, data_dir), _new_warehouse(spark)
+    views.attach(warehouse, [analytics.TRADE_VIEW])
     with playing(ticks) as group:
-        live.start_bar_tables(group, ticks.stream, warehouse, [bars.trade_bars], paced=False)
-    view = analytics.trade_analytics(warehouse.bars(bars.trade_bars).read())
-    return view.drop("avg_trades_per_tick", "volume_30sec", "trade_growth_30sec")
+        live.start_bar_tables(group, ticks.table, warehouse, [bars.trade_bars], paced=False)
+    return spark.table(analytics.TRADE_VIEW.name).drop("avg_trades_per_tick", "volume_30sec", "trade_growth_30sec")
 
 
 def stream_throttle_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +167,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the price board current from the tick stream and return it."""
     warehouse = _new_warehouse(spark)
     with playing() as group:
-        group.add(aggregates.start_price_board(in_any_order(spark, TICKS, data_dir), warehouse))
+        group.add(aggregates.start_price_board(TICKS.read_stream(spark, data_dir), warehouse))
     return aggregates.price_board(warehouse).read()
 
 
@@ -146,7 +192,7 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep five-minute weighted trade prices, one window per minute, and return the windows."""
     trades, warehouse = Replay(spark, TRADES, data_dir), _new_warehouse(spark)
     with playing(trades) as group:
-        group.add(aggregates.start_sliding_vwap(trades.stream, warehouse))
+        group.add(aggregates.start_sliding_vwap(trades.table, warehouse))
     return aggregates.vwap_windows(warehouse).read()
 
 
@@ -154,7 +200,7 @@ def stream_trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each streamed trade against the last ten seconds of quotes and return the findings."""
     trades, quotes, warehouse = Replay(spark, TRADES, data_dir), Replay(spark, QUOTES, data_dir), _new_warehouse(spark)
     with playing(trades, quotes) as group:
-        group.add(matching.start_matching(trades.stream, quotes.stream, warehouse))
+        group.add(matching.start_matching(trades.table, quotes.table, warehouse))
     return matching.match_table(warehouse).read()
 
 
@@ -162,5 +208,5 @@ def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the topic's keys in fixed memory and return those with about 2% of its traffic or more."""
     keys = HeavyKeys(_new_warehouse(spark))
     with playing() as group:
-        group.add(keys.start(in_any_order(spark, RECORDS, data_dir)))
+        group.add(keys.start(RECORDS.read_stream(spark, data_dir)))
     return keys.report()

@@ -46,4 +46,5 @@ QUOTES = (
     f"quote_seq bigint, ts timestamp, symbol string, bid_price {PRICE}, bid_size bigint, ask_price {PRICE}, "
     "ask_size bigint, bid_exchange bigint, ask_exchange bigint, received_at timestamp"
 )
+CORPORATE_ACTIONS = f"action_id bigint, symbol string, effective_date date, split_ratio {PRICE}, dividend {PRICE}"
 WATCHLISTS = "list_name string, symbol string"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.time import MICROSECOND, MINUTE, Period, bucket_index, during, utc_date
+from tickloom.functions.time import MICROSECOND, MINUTE, Period, bucket_index, covering_periods, during_any, utc_date
 from tickloom.plans.frames import BROADCAST_ROWS, cached, empty, join_null_safe
 from tickloom.sources import files
+from tickloom.sources.growing import GrowingTable
 from tickloom.sources.restarts import Store, merge_then_append
 
 # Rows this close in time go to the same files.
@@ -63,7 +64,8 @@ class DatedTable:
     rebalance: bool = True
 
     @property
-    def _dated_schema(self) -> str:
+    def dated_schema(self) -> str:
+        """The columns of a read: the stored ones and the date."""
         return f"{self.schema}, {self.date} date"
 
     def create(self) -> None:
@@ -77,27 +79,34 @@ class DatedTable:
     def read(self) -> DataFrame:
         """All rows, with their date."""
         if self.is_empty():
-            return empty(self.spark, self._dated_schema)
-        return self.spark.read.schema(self._dated_schema).parquet(self.path)
+            return empty(self.spark, self.dated_schema)
+        return self.spark.read.schema(self.dated_schema).parquet(self.path)
 
     def read_dates(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the dates, in ISO spelling, that pass a test. Other dates' files are not even listed."""
         names = files.children(self.spark, self.path)
         folders = [f"{self.path}/{name}" for name in names if is_wanted(name.removeprefix(f"{self.date}="))]
         if not folders:
-            return empty(self.spark, self._dated_schema)
-        return self.spark.read.schema(self._dated_schema).option("basePath", self.path).parquet(*folders)
+            return empty(self.spark, self.dated_schema)
+        return self.spark.read.schema(self.dated_schema).option("basePath", self.path).parquet(*folders)
 
     def read_stream(self) -> DataFrame:
         """All rows, then whatever is appended."""
         self.create()
-        # A writer's files can surface long after they were made, which would otherwise get them ignored.
-        return self.spark.readStream.schema(self._dated_schema).option("maxFileAge", "30d").parquet(self.path)
+        return files.stream_reader(self.spark, self.dated_schema).parquet(self.path)
+
+    def read_periods(self, periods: Sequence[Period]) -> DataFrame:
+        """The rows of some periods, from just the dates that they touch."""
+        tests = [touched_by(period) for period in periods]
+        return self.read_dates(lambda day: any(test(day) for test in tests)).where(during_any(self.time, periods))
+
+    def follow(self) -> GrowingTable:
+        """The table as a stream that can be looked back into."""
+        return GrowingTable(self.read_stream(), self.read_periods)
 
     def scan(self, start: datetime, end: datetime, symbols: Sequence[str] | None = None) -> DataFrame:
         """Rows of a time range that excludes its end, optionally of some symbols only."""
-        period = Period(start, end)
-        rows = self.read_dates(touched_by(period)).where(during(self.time, period))
+        rows = self.read_periods([Period(start, end)])
         return rows if symbols is None else rows.where(F.col("symbol").isin(*symbols))
 
     def append(self, rows: DataFrame) -> None:
@@ -120,16 +129,15 @@ class DatedTable:
     def merge_batch(self, rows: DataFrame) -> None:
         """Like `merge`, for a batch that is small next to the table.
 
-        Only the batch's dates are scanned. If a count shows that it is small enough to broadcast, stored
+        Only the batch's periods are scanned. If a count shows that it is small enough to broadcast, stored
         rows at other times are also discarded before the shuffle.
         """
         if self.is_empty():
             self.append(rows)
             return
         with cached(rows):
-            per_date = dict(rows.groupBy(utc_date(self.time).cast("string")).count().collect())
-            stored = self.read_dates(lambda day: day in per_date)
-            if sum(per_date.values()) <= BROADCAST_ROWS:
+            stored = self.read_periods(covering_periods(rows, self.time, MICROSECOND))
+            if rows.count() <= BROADCAST_ROWS:
                 stored = stored.join(F.broadcast(rows.select(self.time).distinct()), self.time, "left_semi")
             self.append(join_null_safe(rows, stored.select(*self.identity), self.identity, "left_anti"))
 

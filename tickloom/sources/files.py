@@ -3,11 +3,19 @@
 Like Spark's own streaming checkpoints, they rely on renames being atomic.
 """
 
+from collections import deque
+from collections.abc import Iterable
+from contextlib import closing
 from typing import Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from tickloom.settings import shuffle_partitions
+
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -44,6 +52,71 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"cannot move {draft} to {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file at a path that must still be free."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move_children(spark: SparkSession, source: str, target: str, names: Iterable[str] | None = None) -> None:
+    """Move some or all files of one folder into another, which is created if it is absent."""
+    make_folder(spark, target)
+    for name in children(spark, source) if names is None else names:
+        move_into_place(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+class Mark:
+    """A stored number that only rises, such as how far a job has come. It has one writer at a time."""
+
+    KEPT_VALUES = 64
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._written: deque[str] = deque()
+
+    def read(self) -> int | None:
+        """The number, or None if it was never set."""
+        return max(map(int, children(self._spark, self._path)), default=None)
+
+    def advance(self, value: int) -> None:
+        """Raise the number to at least this value, and discard the long outdated ones that this object wrote."""
+        if (current := self.read()) is not None and current >= value:
+            return
+        draft, path = f"{self._path}/_draft-{uuid4().hex}", f"{self._path}/{value}"
+        write_text(self._spark, draft, str(value))
+        move_into_place(self._spark, draft, path)
+        self._written.append(path)
+        if len(self._written) > self.KEPT_VALUES:
+            system, location = _locate(self._spark, self._written.popleft())
+            system.delete(location, False)
+
+    def sql(self) -> str:
+        """A scalar subquery that gives the number as it is when a statement runs."""
+        make_folder(self._spark, self._path)
+        return f"(SELECT max(bigint(value)) FROM {relation('text', self._path, ignoreMissingFiles='true')})"
+
+
+def relation(file_format: str, path: str, **options: str) -> str:
+    """SQL for the files of a folder. Spark lists them anew for every statement, also through a view."""
+    settings = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+    return f"{file_format}.`{path.replace('`', '``')}`" + (f" WITH ({settings})" if options else "")
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of files as they arrive, in micro-batches that give each task a bounded share."""
+    # A writer's files can surface long after they were made, which would otherwise get them ignored.
+    options = {"maxBytesPerTrigger": BATCH_BYTES_PER_TASK * shuffle_partitions(spark), "maxFileAge": "30d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 class WrittenFolder:
     """A Parquet folder that stays hidden until it is published, and then appears whole.
 
@@ -55,6 +128,11 @@ class WrittenFolder:
         self._path = f"{parent}/_draft-{uuid4().hex}"
         writer.parquet(self._path)
 
+    @property
+    def path(self) -> str:
+        """Where the folder lies now."""
+        return self._path
+
     def add_subfolder(self, name: str) -> None:
         """Make sure that the folder has a subfolder of this name, even an empty one."""
         make_folder(self._spark, f"{self._path}/{name}")

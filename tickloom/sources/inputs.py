@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.sources.files import stream_reader
+from tickloom.sources.growing import GrowingTable
 
 
 @dataclass(frozen=True)
@@ -23,10 +25,14 @@ class Input:
         """The whole table as a batch."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-        """The table's files as a stream, then any that are added. `options` go to Spark's file source."""
+    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table's files as a stream, some at a time, then any that are added."""
         # A file stream accepts a single file only when it is named by a pattern.
-        return spark.readStream.schema(self.schema).options(**options).parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return stream_reader(spark, self.schema).parquet(f"{data_dir}/{{{self.name}}}.parquet")
+
+    def follow(self, spark: SparkSession, data_dir: str) -> GrowingTable:
+        """The table as a stream that can be looked back into."""
+        return GrowingTable.of(self.read_stream(spark, data_dir), lambda: self.read(spark, data_dir))
 
 
 TICKS = Input("stock_prices", schemas.STORED_TICKS, "ingested_at")
@@ -35,7 +41,9 @@ FRAMES = Input("feed_frames", schemas.FRAMES, "received_at")
 TRADES = Input("market_trades", schemas.TRADES, "received_at")
 QUOTES = Input("market_quotes", schemas.QUOTES, "received_at")
 WATCHLISTS = Input("watchlists", schemas.WATCHLISTS)
-INPUTS = (TICKS, RECORDS, FRAMES, TRADES, QUOTES, WATCHLISTS)
+HISTORY = Input("tick_history", schemas.STORED_TICKS, "ingested_at")
+ACTIONS = Input("corporate_actions", schemas.CORPORATE_ACTIONS)
+INPUTS = (TICKS, RECORDS, FRAMES, TRADES, QUOTES, WATCHLISTS, HISTORY, ACTIONS)
 
 # The tick table with only the columns that bars are made from, so that a replay copies no others.
 SLIM_TICKS = Input(TICKS.name, schemas.SLIM_TICKS, TICKS.arrival)
@@ -43,5 +51,5 @@ SLIM_TICKS = Input(TICKS.name, schemas.SLIM_TICKS, TICKS.arrival)
 
 def landed_frames(spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False) -> DataFrame:
     """Frames that a feed client lands in a folder as Parquet or JSON lines, as a batch or a stream."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(schemas.FRAMES).format(file_format).load(path).dropna(subset=["frame_id", "received_at"])
+    reader = stream_reader(spark, schemas.FRAMES) if streaming else spark.read.schema(schemas.FRAMES)
+    return reader.format(file_format).load(path).dropna(subset=["frame_id", "received_at"])

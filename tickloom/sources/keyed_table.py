@@ -7,11 +7,12 @@ Every write adds one numbered, date-partitioned folder:
 - `compacted=N` holds, whole, the dates that the changes up to N touched.
 
 So an upsert costs only its own rows and a compaction only the dates that changed. No file is ever rewritten,
-which keeps readers safe while a stream is writing.
+which keeps readers safe while a stream is writing. A deleted key stays as a row marked `deleted`, so a key's row with the
+highest number is always its current one, whichever older folders remain.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from tickloom.sources.dated_table import by_date, rebalanced, touched_by
 SNAPSHOT, COMPACTED, CHANGES = "snapshot", "compacted", "changes"
 DATE = "date"
 
+# A folder without rows, from which SQL learns the columns of a table that is still empty.
+BLANK = "blank"
+
 # Every upsert with a multiple of this number is followed by a compaction, which bounds the work of a read.
 COMPACT_EVERY = 64
 
@@ -50,6 +54,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str | None = None):
         self.spark, self.path, self.schema, self.keys, self.time = spark, path, schema, keys, time
         self.columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, deleted boolean"
         self._written: dict[str, files.WrittenFolder] = {}
         self._retired: deque[list[files.WrittenFolder]] = deque()
 
@@ -58,23 +63,43 @@ class KeyedTable:
         partitions = self._partitions(self._folders())
         if period:
             partitions = {day: partitions[day] for day in filter(touched_by(period), partitions)}
-        settled = self._scan({day: own for day, own in partitions.items() if not own.changes})
-        rows = settled.unionByName(self._merged({day: own for day, own in partitions.items() if own.changes}))
+        rows = self._current(partitions)
         return rows.where(during(self.time, period)) if period else rows
 
+    def read_dates(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The current rows of the dates, in ISO spelling, that pass a test."""
+        return self._current({day: own for day, own in self._partitions(self._folders()).items() if is_wanted(day)})
+
+    def versions(self) -> dict[str, int]:
+        """For each date, the number of the last write that touched it."""
+        partitions = self._partitions(self._folders())
+        return {day: _number([*own.changes, own.base][0]) for day, own in partitions.items()}
+
+    def sql(self) -> str:
+        """A statement of the rows that are current when it runs. Unlike `read`, it also scans superseded folders."""
+        if not files.exists(self.spark, f"{self.path}/{BLANK}"):
+            files.WrittenFolder(self.spark, empty(self.spark, self._stored_schema).write, self.path).publish(BLANK)
+        stored = files.relation("parquet", self.path, recursiveFileLookup="true", ignoreMissingFiles="true")
+        number = "bigint(substring_index(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1), '=', -1))"
+        place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {number} DESC, deleted)"
+        columns = ", ".join(self.columns)
+        return f"SELECT {columns} FROM (SELECT *, {place} AS _place FROM {stored}) WHERE _place = 1 AND NOT deleted"
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole content."""
-        self._write(SNAPSHOT, rows.select(*self.columns))
+        parts = [self._present(rows)]
+        if partitions := self._partitions(self._folders()):
+            gone = join_null_safe(self._stored(partitions), rows.select(*self.keys), self.keys, "left_anti")
+            parts.append(self._deleted(gone))
+        self._write(SNAPSHOT, stack(parts))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update rows by key, all at once. Keys of `replacing` that get no new row are deleted."""
-        rows = rows.select(*self.columns)
+        rows = self._present(rows)
         if not self._written and not self._folders():
             self._write(SNAPSHOT, rows, number=1)
             return
-        parts = [rows.withColumn("deleted", F.lit(False))]
-        if replacing is not None:
-            parts.append(replacing.select(*self.keys, F.lit(True).alias("deleted")))
+        parts = [rows] if replacing is None else [rows, self._deleted(replacing)]
         if self._write(CHANGES, stack(parts)) % COMPACT_EVERY == 0:
             self.compact()
 
@@ -98,6 +123,20 @@ class KeyedTable:
         needed.update(folders[:1], [folder for folder in folders[:-1] if folder.startswith(SNAPSHOT)][:1])
         return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.lit(False).alias("deleted"))
+
+    def _deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys, F.lit(True).alias("deleted"))
+
+    def _stored(self, partitions: dict[str, _Partition]) -> DataFrame:
+        settled = self._scan({day: own for day, own in partitions.items() if not own.changes})
+        changed = {day: own for day, own in partitions.items() if own.changes}
+        return settled.unionByName(self._merged(changed)) if changed else settled
+
+    def _current(self, partitions: dict[str, _Partition]) -> DataFrame:
+        return self._stored(partitions).where("deleted IS NOT TRUE").drop("deleted")
+
     def _folders(self) -> list[str]:
         """Names of the table's folders, newest first. A compaction is newer than the changes of its number."""
         kinds = tuple(f"{kind}=" for kind in (SNAPSHOT, COMPACTED, CHANGES))
@@ -123,17 +162,16 @@ class KeyedTable:
 
     def _scan(self, partitions: dict[str, _Partition]) -> DataFrame:
         paths = [f"{self.path}/{own.base}/{DATE}={day}" for day, own in partitions.items() if own.base]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
+        schema = self._stored_schema
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
 
     def _merged(self, partitions: dict[str, _Partition]) -> DataFrame:
         paths = [f"{self.path}/{folder}/{DATE}={day}" for day, own in partitions.items() for folder in own.changes]
-        if not paths:
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, {CHANGES} bigint, {DATE} string")
+        reader = self.spark.read.schema(f"{self._stored_schema}, {CHANGES} bigint, {DATE} string")
         log = reader.option("basePath", self.path).parquet(*paths)
-        newest = top_rows(log, self.keys, [F.desc(CHANGES), F.asc("deleted")]).where(~F.col("deleted"))
+        newest = top_rows(log, self.keys, [F.desc(CHANGES), F.asc("deleted")])
         unchanged = join_null_safe(self._scan(partitions), log.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(newest.select(*self.columns))
+        return unchanged.unionByName(newest.select(*self.columns, "deleted"))
 
     def _write(self, kind: str, rows: DataFrame, number: int | None = None, dates: Sequence[str] = ()) -> int:
         """Add a folder and return its number, by default the next one free once its rows are written."""

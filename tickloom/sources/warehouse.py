@@ -1,6 +1,7 @@
 """The standard layout of stored tables under one root folder."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -8,9 +9,15 @@ from tickloom import schemas
 from tickloom.operators.bars import BAR_KEY, BarKind
 from tickloom.plans.frames import empty
 from tickloom.sources.dated_table import DatedTable
+from tickloom.sources.files import Mark
 from tickloom.sources.keyed_table import KeyedTable
 
 
+@lru_cache(maxsize=16)
+def _bar_schema(spark: SparkSession, kind: BarKind) -> str:
+    return schemas.ddl(dict(kind(empty(spark, schemas.STORED_TICKS)).dtypes))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tick table, its quarantine, the bar tables and the checkpoints of the jobs that fill them."""
@@ -31,8 +38,15 @@ class Warehouse:
 
     def bars(self, kind: BarKind) -> KeyedTable:
         """The stored bars of one kind."""
-        schema = schemas.ddl(dict(kind(empty(self.spark, schemas.STORED_TICKS)).dtypes))
-        return KeyedTable(self.spark, f"{self.root}/{kind.name}", schema, BAR_KEY, time="ts")
+        return KeyedTable(self.spark, f"{self.root}/{kind.name}", _bar_schema(self.spark, kind), BAR_KEY, time="ts")
+
+    def rebuilt_at(self, kind: BarKind) -> Mark:
+        """The arrival time, in microseconds, through which a kind's bars hold every tick, however late."""
+        return Mark(self.spark, f"{self.root}/marks/{kind.name}/rebuilt_at")
+
+    def refreshed_at(self, kind: BarKind) -> Mark:
+        """The arrival time, in microseconds, up to which a kind's bars have been kept current."""
+        return Mark(self.spark, f"{self.root}/marks/{kind.name}/refreshed_at")
 
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its progress."""

@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 Each `start_...` function takes a stream, a sink and a checkpoint folder, and resumes from that checkpoint
-without losing or repeating anything. Lateness is judged from each row's own arrival time, so results do not
-depend on where micro-batches begin and end, provided that the batches come in order of arrival.
+without losing or repeating anything. Lateness is judged from each row's own arrival time, never by a watermark, so
+results do not depend on where micro-batches begin and end. Jobs whose output cannot be taken back (throttles and
+alerts) also need their batches in order of arrival, and warn when they are not.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numeric import percent, ratio
-from tickloom.functions.time import SECOND, bucket_start, latest_time, shifted
+from tickloom.functions.time import SECOND, bucket_start, shifted
 from tickloom.operators import bars
 from tickloom.operators.analytics import RISK_AVERAGE_BARS, with_risk_labels
 from tickloom.operators.dashboard import ALERT_LEVELS
@@ -18,6 +18,7 @@ from tickloom.sources.dated_table import DatedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
+from tickloom.streaming.clock import ArrivalClock
 
 WIDTH = bars.risk_bars.width
 ALERTS = "ts timestamp, symbol string, risk_level string, volatility_pct_20sec double"
@@ -41,10 +42,10 @@ class RiskAlerts:
 
     def start(self, ticks: DataFrame) -> StreamingQuery:
         """Append alerts to `table` as their bars close."""
-        append = self.table.appender()
+        append, clock = self.table.appender(), ArrivalClock("Risk alerts", "ingested_at")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            now = latest_time(batch, "ingested_at")
+            now = clock.advance(batch)
             is_closed = F.col("judged") | (self._deadline() < now if now else F.lit(False))
             with cached(self._merge(self._carry.before(batch_id), batch)) as known:
                 append(_alerts(known.where(is_closed)))
@@ -66,8 +67,11 @@ class RiskAlerts:
             WIDTH,
             lambda bar: {"high": bar.high, "low": bar.low, "price_total": bar.price_total, "ticks": bar.ticks},
         )
+        # A tick that comes out of order must not bring back a bar that was judged and then forgotten.
+        closed = carried.where("judged").groupBy(F.col("symbol").alias("owner")).agg(F.max("ts").alias("last_judged"))
+        is_past = F.col("symbol").eqNullSafe(F.col("owner")) & (F.col("ts") <= F.col("last_judged"))
         return (
-            stack([fresh.withColumn("judged", F.lit(False)), carried])
+            stack([fresh.join(closed, is_past, "left_anti").withColumn("judged", F.lit(False)), carried])
             .groupBy(*bars.BAR_KEY)
             .agg(
                 F.max("high").alias("high"),

@@ -2,26 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.time import bucket_index, instant, micros
+from tickloom.functions.time import covering_periods, widened
 from tickloom.operators.microstructure import QUOTE_WINDOW, priced_trades, usable_quotes, with_recent_quotes
-from tickloom.operators.ticks import LOOK_BACK, is_late
+from tickloom.operators.ticks import is_late
 from tickloom.plans.frames import cached, stack
 from tickloom.schemas import PRICE
-from tickloom.sources.dated_table import DatedTable
+from tickloom.sources.growing import GrowingTable
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
-from tickloom.streaming.lateness import ARRIVAL_DISORDER
+from tickloom.streaming.aggregates import near
 
-EVENT_ID = ("trade_seq", "quote_seq")
-EVENTS = (
-    f"symbol string, ts timestamp, trade_seq bigint, price {PRICE}, quote_seq bigint, bid_price {PRICE}, "
-    f"ask_price {PRICE}"
-)
 MATCHES = (
     f"trade_seq bigint, ts timestamp, symbol string, price {PRICE}, quote_count bigint, lowest_bid {PRICE}, "
     f"highest_ask {PRICE}, outside_quotes boolean"
@@ -33,54 +27,29 @@ def match_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, f"{warehouse.root}/quote_matches", MATCHES, ["trade_seq", "ts"], time="ts")
 
 
-def _near(events: DataFrame, fresh: DataFrame, window: timedelta, steps: list[int]) -> DataFrame:
-    """Events that lie the given numbers of window-long blocks after a fresh event of their symbol."""
-    touched = fresh.select("symbol", bucket_index("ts", window).alias("block")).distinct()
-    blocks = touched.select("symbol", F.explode(F.array(*(F.col("block") + step for step in steps))).alias("block"))
-    return events.withColumn("block", bucket_index("ts", window)).join(blocks, ["symbol", "block"], "left_semi")
-
-
-def _overview(batch: DataFrame) -> Row:
-    """A micro-batch's `first` and `last` event time, and the arrival time that both streams have `reached`."""
-    trade_clock, quote_clock = (F.max(F.when(F.isnotnull(seq), F.col("received_at"))) for seq in EVENT_ID)
-    reached = F.when(trade_clock.isNotNull() & quote_clock.isNotNull(), F.least(trade_clock, quote_clock))
-    times = {"first": F.min("ts"), "last": F.max("ts"), "reached": reached}
-    return batch.agg(*(F.unix_micros(time).alias(name) for name, time in times.items())).collect()[0]
+def _on_time(events: DataFrame, *columns: str) -> DataFrame:
+    return events.where(~is_late("received_at")).select("symbol", "ts", *columns)
 
 
 def start_matching(
-    trades: DataFrame, quotes: DataFrame, warehouse: Warehouse, window: timedelta = QUOTE_WINDOW
+    trades: GrowingTable, quotes: GrowingTable, warehouse: Warehouse, window: timedelta = QUOTE_WINDOW
 ) -> StreamingQuery:
     """Keep the match table current, whichever of a trade and its quotes arrives first.
 
-    A stream-stream join would pair every trade with each of its quotes inside the symbol's one task.
-    Instead the events that a later arrival could still meet are logged, and each micro-batch recomputes
-    just the trades that it can affect.
+    A stream-stream join would pair every trade with each of its quotes inside the symbol's one task. Instead each
+    micro-batch recomputes just the trades that it can affect, from the two tables themselves, so nothing is logged.
     """
     matches = match_table(warehouse)
-    seen = DatedTable(warehouse.spark, f"{warehouse.root}/quote_match_events", EVENTS, EVENT_ID)
-    is_trade, is_quote = (F.isnotnull(seq) for seq in EVENT_ID)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as fresh:
-            first, last, reached = _overview(fresh)
-            if first is None:
-                return
-            due, offered = (fresh.where(side).drop("received_at") for side in (is_trade, is_quote))
-            if not seen.is_empty():
-                earlier = seen.scan(instant(first) - 2 * window, instant(last) + 2 * window)
-                old_trades = _near(earlier.where(is_trade), fresh, window, [0, 1])
-                old_quotes = _near(earlier.where(is_quote), fresh, window, [-1, 0, 1])
-                due = due.unionByName(old_trades.select(*due.columns)).distinct()
-                offered = offered.unionByName(old_quotes.select(*offered.columns)).distinct()
-            matches.upsert(with_recent_quotes(due, offered, window))
-            oldest_needed = first if reached is None else reached - micros(LOOK_BACK + ARRIVAL_DISORDER + 3 * window)
-            seen.append(fresh.where(F.unix_micros("ts") >= oldest_needed))
-
-    events = stack(
-        [
-            priced_trades(trades).select("symbol", "ts", "received_at", "trade_seq", "price"),
-            usable_quotes(quotes).select("symbol", "ts", "received_at", "quote_seq", "bid_price", "ask_price"),
-        ]
-    )
-    return runner.start(events.where(~is_late("received_at")), handle, warehouse.checkpoint("quote_matches"))
+    trades = trades.transform(lambda rows: _on_time(priced_trades(rows), "trade_seq", "price"))
+    quotes = quotes.transform(lambda rows: _on_time(usable_quotes(rows), "quote_seq", "bid_price", "ask_price"))
+
+    def handle(fresh: DataFrame, _: int) -> None:
+        if periods := [widened(period, window, window) for period in covering_periods(fresh, "ts", window)]:
+            with (
+                cached(near(trades.read(periods), fresh, window, [0, 1]).distinct()) as due,
+                cached(near(quotes.read(periods), fresh, window, [-1, 0, 1]).distinct()) as offered,
+            ):
+                matches.upsert(with_recent_quotes(due, offered, window))
+
+    arrivals = stack(side.stream.select("symbol", "ts") for side in (trades, quotes))
+    return runner.start(arrivals, handle, warehouse.checkpoint("quote_matches"))

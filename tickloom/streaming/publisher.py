@@ -2,16 +2,21 @@
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.time import market_session
 from tickloom.operators import feed
 from tickloom.operators.throttle import INTERVAL
-from tickloom.plans.frames import cached
+from tickloom.plans.frames import cached, stack
 from tickloom.sources.topics import Topic
 from tickloom.streaming import runner
+from tickloom.streaming.status import StatusLog
 from tickloom.streaming.throttle import ResumableThrottle
 
 log = logging.getLogger(__name__)
@@ -20,12 +25,47 @@ log = logging.getLogger(__name__)
 TRACE_HEADERS = "frame_id bigint, msg_index int, event_type string"
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """What to publish: some `kinds` of message and, if there are `watchlists`, only each market session's symbols."""
+
+    kinds: Sequence[str] = tuple(feed.VENDOR_KEYS)
+    watchlists: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.kinds) - set(feed.VENDOR_KEYS):
+            raise ValueError(f"there are no messages of the kinds {sorted(unknown)}")
+
+    def select(self, messages: DataFrame) -> DataFrame:
+        """The subscribed ones of some messages with keys."""
+        chosen = messages.where(F.col("kind").isin(*self.kinds))
+        if self.watchlists is None:
+            return chosen
+        listed = (market_session("received_at") == F.col("list_name")) & (F.col("msg_key") == F.col("symbol"))
+        return chosen.join(self.watchlists.select("list_name", "symbol"), listed, "left_semi")
+
+
+EVERYTHING = Subscription()
+
+
+def _counted(messages: DataFrame, counter: str) -> DataFrame:
+    time = F.col("received_at")
+    return messages.select(time.alias("arrived_at"), time.alias("active_at"), F.lit(1).alias(counter))
+
+
 def start_publisher(
-    frames: DataFrame, topic: Topic, checkpoint: str, interval: timedelta = INTERVAL, counts: Counter | None = None
+    frames: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    interval: timedelta = INTERVAL,
+    counts: Counter | None = None,
+    subscription: Subscription = EVERYTHING,
+    status: StatusLog | None = None,
 ) -> StreamingQuery:
-    """Drop status messages, throttle the rest per symbol and publish them. Unreadable frames are skipped.
+    """Throttle the subscribed messages per symbol and publish them. Status messages and unreadable frames are skipped.
 
-    This run's `received` and `published` totals are logged after every micro-batch and kept in `counts`.
+    This run's `received` and `published` totals are logged after every micro-batch and kept in `counts`. The totals of
+    all runs go to `status`, a `publisher_log`.
     """
     if not frames.isStreaming or not {"frame_id", "received_at", "payload"} <= set(frames.columns):
         raise ValueError("the source must be a stream with the columns frame_id, received_at and payload")
@@ -35,9 +75,12 @@ def start_publisher(
     publish = topic.publisher(["sent_at", *feed.MESSAGE_ID])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), gate.passing(feed.publishable(batch), batch_id) as passed:
+        with cached(batch), gate.passing(subscription.select(batch), batch_id) as passed:
             publish(feed.to_records(passed), batch_id)
             counts.update(received=batch.count(), published=passed.count())
+            if status:
+                events = {"received": batch, "published": passed, "active_symbols": gate.first_sightings(passed, batch_id)}
+                status.record(batch_id, stack(_counted(rows, counter) for counter, rows in events.items()))
         log.info("Received %d messages, published %d", counts["received"], counts["published"])
 
     return runner.start(feed.with_keys(feed.messages(frames)), handle, checkpoint)

@@ -2,49 +2,46 @@
 
 import math
 from collections import deque
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import settings
 from tickloom.plans.scratch import new_folder
 from tickloom.sources import files
+from tickloom.sources.growing import GrowingTable
 from tickloom.sources.inputs import Input
 from tickloom.streaming.runner import QueryGroup
 
 BATCH_ROWS_PER_TASK = 2_000_000
-BATCH_BYTES_PER_TASK = 128 * 2**20
-MIN_ROWS_PER_TASK = 100_000
-
-
-def in_any_order(spark: SparkSession, table: Input, data_dir: str) -> DataFrame:
-    """A recorded table streamed where it lies, some files at a time, for jobs that do not depend on arrival order."""
-    size = BATCH_BYTES_PER_TASK * settings.shuffle_partitions(spark)
-    return table.read_stream(spark, data_dir, maxBytesPerTrigger=size)
 
 
 class Replay:
     """A recorded table as a `stream` of micro-batches of bounded size, each later in arrival than the last.
 
-    A table that fits one micro-batch is streamed where it lies. A larger one is first split by arrival
-    time, because its files come in no useful order, and its parts are handed to the stream one by one.
+    The table's files come in no useful order, so it is first cut into parts by arrival time and id. The parts are
+    handed to the stream one by one, and `table` can look back into those released so far.
     """
 
     def __init__(self, spark: SparkSession, table: Input, data_dir: str):
-        self._spark = spark
-        self._folder = new_folder(spark, f"replay-{table.name}")
-        self._waiting: deque[int] = deque()
-        rows = table.read(spark, data_dir)
-        default_size = BATCH_ROWS_PER_TASK * settings.shuffle_partitions(spark)
-        self.size = rows.count()
-        batches = math.ceil(self.size / settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, default_size))
-        if batches > 1:
-            self._split(rows, table.arrival, batches)
-            self.stream = spark.readStream.schema(table.schema).parquet(f"{self._folder}/released/*")
-        else:
-            self.stream = table.read_stream(spark, data_dir)
+        self._spark, self._folder = spark, new_folder(spark, f"replay-{table.name}")
+        rows, tasks = table.read(spark, data_dir), settings.shuffle_partitions(spark)
+        part_rows = settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, BATCH_ROWS_PER_TASK * tasks)
+        parts = max(1, math.ceil(rows.count() / part_rows))
+        ordered = rows.repartitionByRange(parts * tasks, table.arrival, rows.columns[0])
+        numbered = ordered.withColumn("part", F.floor(F.spark_partition_id() / tasks))
+        numbered.write.partitionBy("part").parquet(f"{self._folder}/waiting")
+        names = files.children(spark, f"{self._folder}/waiting")
+        self._waiting = deque(sorted(int(name.removeprefix("part=")) for name in names))
+
+        released = f"{self._folder}/released"
+        files.make_folder(spark, released)
+        self.stream = spark.readStream.schema(table.schema).parquet(f"{released}/*")
+        self.table = GrowingTable.of(
+            self.stream, lambda: spark.read.schema(table.schema).parquet(released, recursiveFileLookup=True)
+        )
 
     def release(self) -> bool:
         """Let the stream see the next part, if any is waiting."""
@@ -54,30 +51,12 @@ class Replay:
         files.move_into_place(self._spark, f"{self._folder}/waiting/part={part}", f"{self._folder}/released/{part}")
         return True
 
-    def _split(self, rows: DataFrame, arrival: str, batches: int) -> None:
-        time = F.unix_micros(arrival)
-        shares = [number / batches for number in range(1, batches)]
-        borders = rows.agg(F.percentile_approx(time, shares, 100 * batches)).collect()[0][0]
-        part = F.size(F.filter(F.lit(borders), lambda border: border < time))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(f"{self._folder}/waiting")
-        names = files.children(self._spark, f"{self._folder}/waiting")
-        self._waiting.extend(sorted(int(name.removeprefix("part=")) for name in names))
-        files.make_folder(self._spark, f"{self._folder}/released")
-
-
-def _sized_for(replays: Sequence[Replay]) -> AbstractContextManager:
-    """Spark does not merge a stream's small state partitions, so small inputs get no more than there are cores."""
-    spark = replays[0].stream.sparkSession
-    wanted = max(sum(replay.size for replay in replays) // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return settings.overridden(spark, {settings.SHUFFLE_PARTITIONS: min(wanted, settings.shuffle_partitions(spark))})
-
 
 @contextmanager
 def playing(*replays: Replay) -> Iterator[QueryGroup]:
     """Start queries inside the block; on leaving it, the replays pass through them in full and they stop."""
     with QueryGroup() as group:
-        with _sized_for(replays) if replays else nullcontext():
-            yield group
+        yield group
         group.drain()
         while any([replay.release() for replay in replays]):
             group.drain()

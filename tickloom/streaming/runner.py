@@ -1,7 +1,7 @@
 """Starting, watching and stopping streaming queries."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,6 @@ from tickloom import settings
 from tickloom.functions.time import MILLISECOND
 
 STREAM_SETTINGS = {
-    # `lateness.on_time` depends on the slowest watermark being the one that counts.
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # No job here emits anything on a watermark alone, and the next batch with data clears old state anyway.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # The JVM never compiles a longer method, and encoding every kind of feed message would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -43,6 +39,7 @@ class QueryGroup:
 
     def __init__(self) -> None:
         self.queries: list[StreamingQuery] = []
+        self._idle_calls: list[tuple[StreamingQuery, Callable[[datetime], None]]] = []
 
     def __enter__(self) -> Self:
         return self
@@ -51,9 +48,14 @@ class QueryGroup:
         for query in self.queries:
             query.stop()
 
-    def add(self, query: StreamingQuery) -> None:
-        """Take charge of a query. Add a producer before its consumers."""
+    def add(self, query: StreamingQuery, when_idle: Callable[[datetime], None] | None = None) -> None:
+        """Take charge of a query. Add a producer before its consumers.
+
+        A query runs nothing while it has no input, so `wait` keeps telling `when_idle` the time instead.
+        """
         self.queries.append(query)
+        if when_idle:
+            self._idle_calls.append((query, when_idle))
 
     def drain(self) -> None:
         """Return once everything that is available now has passed through every query."""
@@ -64,4 +66,6 @@ class QueryGroup:
         """Return when any query stops or `until` holds. If a query failed, raise its error."""
         pause = poll_seconds / len(self.queries)
         while not until() and not any(query.awaitTermination(pause) for query in self.queries):
-            continue
+            for query, call in self._idle_calls:
+                if query.status["message"] == "Waiting for data to arrive":
+                    call(datetime.now(UTC))

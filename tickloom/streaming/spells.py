@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.time import SECOND, bucket_start, micros, micros_between, time_range
-from tickloom.plans.frames import cached, top_rows
+from tickloom.functions.time import SECOND, bucket_start, micros, micros_between, time_range, widened
 from tickloom.plans.timeline import Running, layout_over
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.warehouse import Warehouse
@@ -28,7 +27,7 @@ def _joined(groups: GroupedData) -> DataFrame:
 
 
 def extend_spells(earlier: DataFrame, ticks: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
-    """The spells that result when ticks arrive after the `earlier` ones. A gap of `silence` starts a new spell.
+    """The spells that result when ticks join the `earlier` ones. A gap of `silence` starts a new spell.
 
     Spark's session window sends all of a symbol's ticks to one task and shows a spell only once it is over.
     Here ticks are first summed per bucket as long as the silence, inside which no spell can break.
@@ -40,10 +39,10 @@ def extend_spells(earlier: DataFrame, ticks: DataFrame, silence: timedelta = SIL
         F.lit(1).alias("tick_count"),
         "volume",
     )
-    bucket = bucket_start("last_seen_at", silence).alias("ts")
-    pieces = _joined(arrivals.unionByName(earlier).groupBy("symbol", bucket))
-    spaced = layout_over(ticks.sparkSession, time_range(ticks, "ingested_at"))(pieces).neighbours(
-        lambda history: {"gap": micros_between(F.lag("last_seen_at").over(history), "started_at")}, before=1
+    pieces = _joined(arrivals.unionByName(earlier).groupBy("symbol", bucket_start("started_at", silence).alias("ts")))
+    timeline = layout_over(ticks.sparkSession, time_range(ticks, "ingested_at"))(pieces)
+    spaced = timeline.running(seen_until=Running("max", "last_seen_at")).neighbours(
+        lambda history: {"gap": micros_between(F.lag("seen_until").over(history), "started_at")}, before=1
     )
     opens_spell = F.isnull("gap") | (F.col("gap") >= micros(silence))
     assigned = spaced.running(spell=Running("max", F.when(opens_spell, F.col("ts")))).rows
@@ -57,14 +56,17 @@ def spell_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def start_spells(ticks: DataFrame, warehouse: Warehouse, silence: timedelta = SILENCE) -> StreamingQuery:
-    """Keep the spell table current. Each symbol's last spell is carried on, as the next tick may extend it."""
+    """Keep the spell table current from ticks in any order. A tick may extend a spell at either end, or join two."""
     table, checkpoint = spell_table(warehouse), warehouse.checkpoint("activity_spells")
     carry = Carry(warehouse.spark, checkpoint, SPELLS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = carry.before(batch_id)
-        with cached(extend_spells(earlier, batch, silence)) as spells:
-            table.upsert(spells.subtract(earlier))
-            carry.save(batch_id, top_rows(spells, ["symbol"], [F.desc("started_at")]))
+        if arrivals := time_range(batch, "ingested_at"):
+            reach = widened(arrivals, silence, silence)
+            in_reach = (F.col("last_seen_at") > reach.start) & (F.col("started_at") < reach.end)
+            # A repeated micro-batch must find the spells as they were before its first attempt.
+            carry.save(batch_id, table.read().where(in_reach))
+            earlier = carry.before(batch_id + 1)
+            table.upsert(extend_spells(earlier, batch, silence), replacing=earlier)
 
     return runner.start(ticks.select("symbol", "ingested_at", "volume"), handle, checkpoint)

@@ -16,6 +16,7 @@ from tickloom.sources.dated_table import DatedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import runner
 from tickloom.streaming.carry import Carry
+from tickloom.streaming.clock import ArrivalClock
 
 PASSED_TRADE_TYPES = {
     "trade_seq": "bigint",
@@ -35,11 +36,18 @@ class ResumableThrottle:
             raise ValueError("the throttle interval must be positive")
         self._clocks = Carry(spark, checkpoint, "clock_key string, passed_at timestamp")
         self._key, self._order, self._interval = key, order, interval
+        self._arrivals = ArrivalClock("Throttle", order[0])
+
+    def first_sightings(self, passed: DataFrame, batch_id: int) -> DataFrame:
+        """The time of the first passed row of each key that no earlier micro-batch had."""
+        new = passed.join(self._clocks.before(batch_id), F.col(self._key).eqNullSafe(F.col("clock_key")), "left_anti")
+        return new.groupBy(self._key).agg(F.min(self._order[0]).alias(self._order[0]))
 
     @contextmanager
     def passing(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The rows of one micro-batch that pass. The clocks are saved once the block has stored them."""
         key, time = F.col(self._key), F.col(self._order[0])
+        self._arrivals.advance(rows)
         clocks = self._clocks.before(batch_id)
         too_soon = key.eqNullSafe(F.col("clock_key")) & (time < shifted("passed_at", self._interval))
         due = rows.join(clocks, too_soon, "left_anti")
