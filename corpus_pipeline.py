@@ -17,8 +17,8 @@ from tickloom.plans.scratch import new_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labels rejects.
 
-    A null text is judged as empty, repeated rows share their verdict, and a score at the threshold stays. If no document
-    has a label, all stay.
+    A null text is judged as empty, repeated rows share their verdict, and a score at the threshold stays. If no
+    document has a label, all stay.
     """
     return quality.keep_good(docs, corpus.quality_model(docs, sf_dir))
 
@@ -52,7 +52,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     encoding = bpe.load_encoding()
     rows = bpe.decode(bpe.encode(docs, encoding), encoding)
     round_trip = F.col("decoded") == text_bytes(F.col("text"))
-    return rows.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("text", "decoded")
+    checked = rows.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
+    return checked.drop("text", "decoded")
 
 
 STAGES = [

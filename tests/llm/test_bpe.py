@@ -20,7 +20,7 @@ def encoding():
 def test_safe_cuts_change_no_id(encoding, text, length):
     segments = list(bpe.safe_segments(text, length))
     assert "".join(segments) == text
-    assert [token for segment in segments for token in encoding.encode_ordinary(segment)] == encoding.encode_ordinary(text)
+    assert sum(map(encoding.encode_ordinary, segments), []) == encoding.encode_ordinary(text)
 
 
 def test_texts_round_trip_with_the_ids_of_the_library(spark, encoding):
@@ -38,7 +38,9 @@ def test_huge_runs_without_a_boundary_round_trip(spark, encoding):
 
 def test_decoding_gives_raw_bytes_or_null(spark, encoding):
     half = encoding.encode_single_token(b"\xe6")
-    rows = spark.createDataFrame(enumerate([[half], [], None, [1, None], [-1], [60_000]]), "id int, token_ids array<int>")
+    rows = spark.createDataFrame(
+        enumerate([[half], [], None, [1, None], [-1], [60_000]]), "id int, token_ids array<int>"
+    )
     assert by_id(bpe.decode(rows, encoding), "decoded") == dict(enumerate([b"\xe6", b"", None, None, None, None]))
 
 

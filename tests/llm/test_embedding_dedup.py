@@ -17,7 +17,8 @@ def planted():
     def near(centres, distance):
         return centres + distance * unit_rows(chance.standard_normal(centres.shape))
 
-    parts = base, 3 * near(base[:600], 0.32), near(base[[700] * 300], 0.1), near(base[[700] * 60], 0.3), base[[800] * 300]
+    crowd = near(base[[700] * 300], 0.1), near(base[[700] * 60], 0.3)
+    parts = base, 3 * near(base[:600], 0.32), *crowd, base[[800] * 300]
     vectors = chance.permutation(np.vstack(parts)).astype(np.float32).astype(float)
     pairs = np.argwhere(np.triu(unit_rows(vectors) @ unit_rows(vectors).T >= 0.95, 1)).tolist()
     return list(enumerate(vectors.tolist())), classes_of(range(len(vectors)), pairs)
@@ -39,7 +40,9 @@ def test_tuned_probes_miss_few_links_and_invent_none(spark, planted):
 
 
 def test_odd_vectors_stand_alone(spark):
-    odd = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]]
+    odd = [
+        None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]
+    ]
     good = [(2, [1.0, 1.0]), (2, [1.0, 1.0]), (1, [3e38, 3e38]), (3, [1.0, -1.0]), (None, [1.0, 1.0])]
     rows = with_clashes(embeddings(spark, [*good, *enumerate(odd, 10)]), "id node kept n_links component_id vector")
     alone = {own: (0, own, True) for own in [3, *range(10, 19)]}

@@ -20,7 +20,8 @@ NOISE = prose("noise")
 LAYOUTS = [
     f"<header><h1>Site</h1>{MENU}</header><main>BODY</main><aside><p>{NOISE}</aside><footer><p>{NOISE}</footer>",
     f'<article>BODY<section id="comments"><h3>Replies</h3><article><p>{NOISE}</p></article></section></article>',
-    f'<div class="cookie-notice">{NOISE}</div><div class="menu">{MENU}</div><div class="post-body has-sidebar">BODY</div>',
+    f'<div class="cookie-notice">{NOISE}</div><div class="menu">{MENU}</div>'
+    '<div class="post-body has-sidebar">BODY</div>',
     f"<form><div>{NOISE}</div><article>BODY<form><label>Mail</label><p>{NOISE}</form></article></form>",
     f"<div>{MENU}</div><div>BODY</div><div>{MENU}</div><div>© Site</div>",
 ]
@@ -67,7 +68,9 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html.encode())] == texts
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </div> <svg> <![ ]> <! < > & a <br/> <hr> </body>".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </div> <svg> <![ ]> <! < > & a <br/> <hr> </body>".split()))
+)
 def test_any_markup_can_be_read(parts):
     assert all(block.text for block in leaf_blocks("".join(parts).encode()))
 
@@ -84,7 +87,9 @@ def test_labels_teach_a_layout_that_markup_does_not_explain(spark):
         lines = [prose((seed, line)) for line in range(random.Random(seed).randint(1, 6))]
         return seed, f"<p>Log in<p>Help<p>{'<p>'.join(lines)}<p>Back to top<p>Contact", "\n".join(lines)
 
-    rows = spark.createDataFrame([*map(page, range(60)), (-1, None, "a")], "page_id long, html string, main_text string")
+    rows = spark.createDataFrame(
+        [*map(page, range(60)), (-1, None, "a")], "page_id long, html string, main_text string"
+    )
     unseen = extraction.extract(rows.where("page_id >= 40"), extraction.train(rows.where("page_id < 40"), max_pages=30))
     assert unseen.where("text = main_text").count() == 20
 

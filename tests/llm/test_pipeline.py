@@ -59,7 +59,8 @@ def test_the_mix_repeats_light_sources_and_is_encoded_row_by_row(stages):
 
 
 def test_extra_columns_come_through_every_stage(stages):
-    assert {(row.score, row.size, row.id, row.copies, row.names) for rows in stages.values() for row in rows} == {("mine",) * 5}
+    extras = {(row.score, row.size, row.id, row.copies, row.names) for rows in stages.values() for row in rows}
+    assert extras == {("mine",) * 5}
 
 
 def test_an_empty_corpus_runs_to_an_empty_result(spark, tmp_path):

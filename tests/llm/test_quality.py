@@ -12,7 +12,8 @@ from tickloom.llm.kernels.semantic import NeighbourVote, term_counts
 
 def junk(seed, count=60):
     """Corrupted text, made up for the test."""
-    return [" ".join(words(seed, 1) * count), "!! ".join(words(seed, count)).upper(), " | ".join(words(seed, count))][seed % 3]
+    own = words(seed, count)
+    return [" ".join(own[:1] * count), "!! ".join(own).upper(), " | ".join(own)][seed % 3]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,9 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_the_report_is_accurate_on_held_out_documents_of_both_kinds(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.quality_scores(spark, folder).where("held_out").join(corpus.read_table(spark, folder, "labels"), "doc_id")
+    judged = queries.quality_scores(spark, folder).where("held_out").join(
+        corpus.read_table(spark, folder, "labels"), "doc_id"
+    )
     accepted = by_id(judged.groupBy("quality").agg(F.avg("predicted").alias("share")), "share")
     assert accepted[1] >= 0.98
     assert accepted[0] <= 0.05

@@ -60,8 +60,8 @@ def encode(
     """Add `token_ids`, the ids of each whole text under an encoding from `load_encoding`.
 
     Null and empty texts have no ids. Long texts are encoded in segments, which changes no id. Names of special tokens
-    are ordinary text, and bytes that are not UTF-8 count as U+FFFD. Every row is kept, repeats too, with all its columns
-    but an earlier `token_ids`.
+    are ordinary text, and bytes that are not UTF-8 count as U+FFFD. Every row is kept, repeats too, with all its
+    columns but an earlier `token_ids`.
     """
     if segment_chars < 1:
         raise ValueError("segment_chars must be at least 1")

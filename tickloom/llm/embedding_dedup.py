@@ -1,11 +1,11 @@
 """Near-duplicate embeddings, found with inverted lists and product quantisation.
 
 Equal vectors are folded into one node. Every node is filed in the list of its nearest coarse centre, with a short code
-of its residual, and visits the lists whose border lies within a margin that is tuned for the wanted recall. Visitors are
-compared with members by table lookups, and those that may be near enough by exact cosine.
+of its residual, and visits the lists whose border lies within a margin that is tuned for the wanted recall. Visitors
+are compared with members by table lookups, and those that may be near enough by exact cosine.
 
-Long lists and crowds of visitors are cut into panels, so a task compares a bounded tile, and it reports one row per node
-instead of its pairs. A tight group around a centre is a clique and needs no comparisons within itself.
+Long lists and crowds of visitors are cut into panels, so a task compares a bounded tile, and it reports one row per
+node instead of its pairs. A tight group around a centre is a clique and needs no comparisons within itself.
 """
 
 import math

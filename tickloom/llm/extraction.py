@@ -1,9 +1,9 @@
 """Extracting the main text of web pages with a conditional random field over their DOM leaf blocks.
 
 The field is trained on a bounded sample of pages whose main text is known. Lacking such labels, `label_by_markup` takes
-them from the pages that mark up their own article. Every training page is shown three ways: as it is; without its markup,
-so that the field can read pages that have none; and jumbled, so that clear markup outweighs a block's wording and
-neighbours, as it must for a long reader comment or an advert in mid-article. Extraction needs no shuffle.
+them from the pages that mark up their own article. Every training page is shown three ways: as it is; without its
+markup, so that the field can read pages that have none; and jumbled, so that clear markup outweighs a block's wording
+and neighbours, as it must for a long reader comment or an advert in mid-article. Extraction needs no shuffle.
 """
 
 import random
@@ -84,10 +84,10 @@ def train(
 ) -> ChainField:
     """Fit the field on pages with their main text, one block to a line. Pages where either is null are ignored.
 
-    At most `max_pages` distinct pages are used, chosen by a hash. Executors cut them into runs of blocks, and the features
-    of at most eight times as many runs are collected. Without any page, the result is `UNTRAINED`.
+    At most `max_pages` distinct pages are used, chosen by a hash. Executors cut them into runs of blocks, and the
+    features of at most eight times as many runs are collected. Without any page, the result is `UNTRAINED`.
     """
-    pages = labelled.select(labelled[html_col].cast("binary"), labelled[label_col].cast("binary")).toDF("html", "main_text")
+    pages = labelled.select([labelled[name].cast("binary") for name in (html_col, label_col)]).toDF("html", "main_text")
     sample = bounded_sample(pages.dropna(), F.struct("html", "main_text"), max_pages)
     runs = sample.mapInArrow(_training_runs, "features array<array<string>>, labels array<boolean>")
     chosen = runs.orderBy(F.xxhash64("features", "labels")).limit(RUNS_PER_PAGE * max_pages).toArrow()

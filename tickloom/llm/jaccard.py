@@ -73,7 +73,9 @@ def _panels(postings: DataFrame, texts: DataFrame, matrix: Incidence, panel_rows
     nodes = postings.groupBy("node", "copies", "size").agg(F.min("first_holder").alias("family"))
     families = store(_slotted(nodes, ["family"], panel_rows))
     cores = _cores(families, texts, matrix).withColumn("core", F.lit(True))
-    placed = _slotted(store(families.join(cores, "node", "left").fillna({"core": False})), ["family", "core"], panel_rows)
+    placed = _slotted(
+        store(families.join(cores, "node", "left").fillna({"core": False})), ["family", "core"], panel_rows
+    )
     panel, clique = F.xxhash64("family", "core", "slot"), F.when(F.col("core"), F.col("family"))
     return placed.select("node", "copies", panel.alias("panel"), clique.alias("clique"))
 
@@ -108,9 +110,10 @@ def jaccard_join(
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of at least `percent` in 100.
 
-    Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer than `width` words is one shingle.
-    Returns one row per integer id: `n_shingles`, `component_id` (the smallest id reachable by links), `n_links` (other
-    documents linked directly) and `n_rows` (input rows with that id). `panel_rows` sizes tasks and changes no result.
+    Words are runs between ASCII white space, with A to Z lower-cased. A text of fewer than `width` words is one
+    shingle. Returns one row per integer id: `n_shingles`, `component_id` (the smallest id reachable by links),
+    `n_links` (other documents linked directly) and `n_rows` (input rows with that id). `panel_rows` sizes tasks and
+    changes no result.
 
     Null and blank texts link with nothing, long texts count in full, and a pair exactly at the threshold links. Rows
     that repeat an id are one document with the greatest of their texts. Rows without an id are left out, other columns

@@ -39,7 +39,9 @@ class ChainField:
     weights: Mapping[str, float]
     moves: Sequence[Sequence[float]] = ((0.0, 0.0), (0.0, 0.0))
 
-    def fitted(self, chains: Sequence[Chain], labels: Sequence[Sequence[bool]], stiffness: Callable[[str], float]) -> Self:
+    def fitted(
+        self, chains: Sequence[Chain], labels: Sequence[Sequence[bool]], stiffness: Callable[[str], float]
+    ) -> Self:
         """The field of greatest mean conditional likelihood, found by AdaGrad.
 
         Each weight is drawn towards its value in this field, the harder the greater its feature's `stiffness`.

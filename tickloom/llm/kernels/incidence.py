@@ -48,7 +48,8 @@ def _slabs(rows: np.ndarray, columns: np.ndarray, width: int):
 def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The incidence matrix of some sets times the transpose of that of others, accumulated slab by slab.
 
-    Only columns that both sides use take part. They are ordered by a row that uses them, so that a slab touches few rows.
+    Only columns that both sides use take part. They are ordered by a row that uses them, so that a slab touches few
+    rows.
     """
     left_rows, right_rows = (np.repeat(np.arange(len(side)), list(map(len, side))) for side in (left, right))
     grams, columns = np.unique(np.concatenate(left + right), return_inverse=True)

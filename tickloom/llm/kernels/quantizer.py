@@ -48,7 +48,7 @@ def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Quantizer:
-    """Coarse `centres`, one codebook per subspace, and the `margin` within which a vector probes a neighbouring list."""
+    """Coarse `centres`, one codebook per subspace, and the `margin` within which a vector probes another list."""
 
     threshold: float
     centres: np.ndarray

@@ -23,7 +23,8 @@ def _layout(text: bytes, words: list[bytes]) -> np.ndarray:
     """Length, variety of words, variety of lines and word length, each as soft membership of some levels."""
     lines = [line for line in text.split(b"\n") if line]
     count = max(len(words), 1)
-    figures = math.log2(count) / 12, len(set(words)) / count, len(set(lines)) / max(len(lines), 1), len(text) / count / 16
+    varieties = len(set(words)) / count, len(set(lines)) / max(len(lines), 1)
+    figures = math.log2(count) / 12, *varieties, len(text) / count / 16
     return np.exp(-(((np.minimum(figures, 1)[:, None] - _LEVELS) * len(_LEVELS)) ** 2)).ravel()
 
 

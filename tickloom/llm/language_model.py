@@ -5,8 +5,8 @@ scores weight every way to spell a token, and the forward recursion sums them. N
 probability of a document is the product of those of its tokens. Training leaves the vocabulary as it is: it counts the
 corpus's tokens and shifts the pieces' weights towards their expected use.
 
-The most frequent tokens are broadcast and scored in place. Only the others are joined with the counts, which leaves that
-join without hot keys and brings equal words together, so that their lattice is built once.
+The most frequent tokens are broadcast and scored in place. Only the others are joined with the counts, which leaves
+that join without hot keys and brings equal words together, so that their lattice is built once.
 """
 
 from collections.abc import Iterator
@@ -127,11 +127,11 @@ def score(
 ) -> DataFrame:
     """Replace each whole text by `n_tokens`, `n_known` (those seen in training) and two log10 probabilities.
 
-    `score` is the lattice's marginal probability of the text. `word_score` is a baseline: whole tokens, with half a count
-    added to each and to one unknown token. `frequent_tokens` bounds the broadcast and changes no result.
+    `score` is the lattice's marginal probability of the text. `word_score` is a baseline: whole tokens, with half a
+    count added to each and to one unknown token. `frequent_tokens` bounds the broadcast and changes no result.
 
-    A null or blank text is its end token alone. Every row is scored, repeats too, and keeps its other columns unless they
-    have these names. A model trained on nothing scores by the vocabulary's own weights.
+    A null or blank text is its end token alone. Every row is scored, repeats too, and keeps its other columns unless
+    they have these names. A model trained on nothing scores by the vocabulary's own weights.
     """
     carried = Carried(docs, without=text_col, text=text_bytes(docs[text_col]))
     with scratch_tables(docs.sparkSession, "language-model") as store:

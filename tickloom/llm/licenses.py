@@ -74,7 +74,9 @@ def _agreed(votes: Column, rules: Column) -> Column:
     """Once each, the votes that were cast as often as their template needs."""
 
     def opens_long_run(vote: Column, place: Column) -> Column:
-        return ~vote.eqNullSafe(F.get(votes, place - 1)) & (vote == F.get(votes, place + rules[vote.template].needed - 1))
+        return ~vote.eqNullSafe(F.get(votes, place - 1)) & (
+            vote == F.get(votes, place + rules[vote.template].needed - 1)
+        )
 
     return F.filter(votes, opens_long_run)
 

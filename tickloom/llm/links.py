@@ -1,8 +1,8 @@
 """Turning similarity links into classes without ever holding a table of pairs.
 
 Rows with equal content are folded into one *node*, named by their smallest id and weighing its number of `copies`.
-Whoever finds links among some nodes reports them as *summaries*: for each node a `root` that it is connected to, and the
-number of rows it is directly linked with. Each pair of nodes must be reported by at most one finder.
+Whoever finds links among some nodes reports them as *summaries*: for each node a `root` that it is connected to, and
+the number of rows it is directly linked with. Each pair of nodes must be reported by at most one finder.
 """
 
 from pyspark.sql import DataFrame

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by capped water-filling.
 
-The budget is poured over the sources in proportion to their weights. A source that reaches its greatest number of epochs
-is clamped there and the excess goes to the others, until none overflows. Each document is then repeated for its source's
-whole epochs, and the fraction that is left is filled with documents in a seeded order.
+The budget is poured over the sources in proportion to their weights. A source that reaches its greatest number of
+epochs is clamped there and the excess goes to the others, until none overflows. Each document is then repeated for its
+source's whole epochs, and the fraction that is left is filled with documents in a seeded order.
 """
 
 from collections.abc import Sequence
@@ -101,13 +101,13 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epoch
     """Add each row's `size` in words, its source's `source_size` and `target`, and the `copies` that the mix takes.
 
     `weights` has the source column and `weight`. The targets add up to `budget` times all words, or as near as
-    `max_epochs` allows. A source's copies miss its target by at most half a document, and no document is taken more often
-    than `max_epochs`, rounded up. The options are `seed`, `id_col`, `text_col` and `source_col`; equal seeds give equal
-    mixes, however the input is partitioned.
+    `max_epochs` allows. A source's copies miss its target by at most half a document, and no document is taken more
+    often than `max_epochs`, rounded up. The options are `seed`, `id_col`, `text_col` and `source_col`; equal seeds give
+    equal mixes, however the input is partitioned.
 
     Null is a source like any other. Null and blank texts have size 0, and a source without words or without a positive
-    weight gets nothing. Of repeated weights the greatest counts. Every row is a document of its own, also if it repeats or
-    lacks an id, and keeps all columns but those named above. An empty table gives an empty result.
+    weight gets nothing. Of repeated weights the greatest counts. Every row is a document of its own, also if it repeats
+    or lacks an id, and keeps all columns but those named above. An empty table gives an empty result.
     """
     carried, rows = _planned(docs, weights, budget, max_epochs, **options)
     return carried.restore(rows, **{name: F.col(name) for name in ("size", "source_size", "target", "copies")})

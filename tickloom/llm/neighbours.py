@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by collision-counting hashing.
 
-The vectors are dealt out by id to shards of bounded size, so dense regions and copies spread evenly, and the queries are
-cut into blocks. A task indexes one shard as sorted arrays of single random projections. For each query of its block it
-widens a window around the query on every array, verifies the vectors that fall into enough windows, and stops when the
-search radius holds k verified ones. The shards' answers are merged by a top-k that is trimmed before its shuffle.
+The vectors are dealt out by id to shards of bounded size, so dense regions and copies spread evenly, and the queries
+are cut into blocks. A task indexes one shard as sorted arrays of single random projections. For each query of its block
+it widens a window around the query on every array, verifies the vectors that fall into enough windows, and stops when
+the search radius holds k verified ones. The shards' answers are merged by a top-k that is trimmed before its shuffle.
 """
 
 import math
@@ -55,7 +55,9 @@ def nearest_neighbours(
     blocks = _tiled(usable_vectors(queries, id_col, vector_col), "block", "shard", counts)
 
     search = CollisionSearch(k, projections, collision_threshold(projections, miss_rate), seed)
-    found = shards.cogroup(blocks).applyInArrow(per_cogroup(search.search_shard), "query_id long, id long, distance double")
+    found = shards.cogroup(blocks).applyInArrow(
+        per_cogroup(search.search_shard), "query_id long, id long, distance double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "distance")
     return ranked.where(F.col("rank") <= k)

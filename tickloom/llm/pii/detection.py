@@ -22,7 +22,8 @@ FORMATS = {
     IPV6: rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}",
     CARD: r"(?<!\d\.)\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     SSN: r"\d{3}-\d{2}-\d{4}",
-    PHONE: r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+    PHONE: r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
     IBAN: r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?",
     SECRET: rf"{_ISSUER}[\w-]{{16,}}+",
 }
@@ -36,7 +37,8 @@ _FORMATTED = rf"(?<![A-Za-z0-9]){_UNUSUAL_WORD}(?:{'|'.join(FORMATS.values())}|{
 
 _GIVEN_NAMES = [name for script in SCRIPTS.values() for names in script.given.values() for name in names]
 _NAME_WORD = r"(?:O'|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?+(?![\p{L}\p{N}])"
-_AFTER_TITLE = rf"(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? )(?!(?:{'|'.join(TITLES)})[. ]){_NAME_WORD}(?: {_NAME_WORD})?"
+_TITLE = f"(?:{'|'.join(TITLES)})"
+_AFTER_TITLE = rf"(?<=(?<!\p{{L}}){_TITLE}\.? )(?!{_TITLE}[. ]){_NAME_WORD}(?: {_NAME_WORD})?"
 _FULL_NAME = rf"(?={_NAME_WORD} \p{{Lu}})(?:({'|'.join(_GIVEN_NAMES)}) (?!\1(?!\p{{L}}))){{1,2}}{_NAME_WORD}"
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?:{_FULL_NAME}|{_AFTER_TITLE})"
 
@@ -68,7 +70,7 @@ def name_words(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these `name_words`, each of which also counts where it stands alone."""
+    """The pattern of all mentions in a text with these `name_words`, which also count where they stand alone."""
     with_names = F.concat(F.lit(_FORMATTED + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), names, F.lit(r")(?![\p{L}\p{N}])"))
     return F.when(names == "", _FORMATTED).otherwise(with_names)
 

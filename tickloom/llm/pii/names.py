@@ -19,10 +19,15 @@ class Script(NamedTuple):
 SCRIPTS = {
     "Latin": Script(
         {
-            FEMALE: "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer "
-            "Jessica Julia Karen Laura Linda Lisa Lucia Maria Marie Mary Monika Olivia Patricia Sarah Sophie Susan".split(),
-            MALE: "Andreas Antonio Bob Carlos Charles Daniel David George Hans Jacques James Javier John Joseph Juan Klaus "
-            "Louis Luis Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang".split(),
+            FEMALE: (
+                "Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Isabel Jane Jennifer "
+                "Jessica Julia Karen Laura Linda Lisa Lucia Maria Marie Mary Monika Olivia Patricia Sarah Sophie Susan"
+            ).split(),
+            MALE: (
+                "Andreas Antonio Bob Carlos Charles Daniel David George Hans Jacques James Javier John Joseph Juan "
+                "Klaus Louis Luis Matthew Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William "
+                "Wolfgang"
+            ).split(),
         },
         "bal bar cor dal del fen gar hal kel lan lin mar mor nor pel ran ros sel tal van ver wal win zel".split(),
         {FEMALE: "ton", MALE: "ton"},

@@ -1,7 +1,7 @@
 """Rewriting a corpus so that every entity has one surrogate, and every surrogate one entity.
 
-Mentions are reduced to distinct entities before any surrogate is drawn. In each attempt the entities that still lack one
-make a proposal. It is refused if the corpus holds that value, if it is already given away, or if a smaller entity
+Mentions are reduced to distinct entities before any surrogate is drawn. In each attempt the entities that still lack
+one make a proposal. It is refused if the corpus holds that value, if it is already given away, or if a smaller entity
 proposes it too. The surrogates then go back to the mentions, and those to their documents.
 """
 
@@ -46,7 +46,7 @@ def _assign(entities: DataFrame, key: str, store: Store) -> DataFrame:
 
 
 def _replacements(mentions: DataFrame, key: str, store: Store) -> DataFrame:
-    """Each document's `surrogates`, in order. An entity is handed out once per salt, as one may be in most documents."""
+    """Each document's `surrogates`, in order. An entity is handed out once per salt, as one may be everywhere."""
     salted = mentions.withColumn("salt", F.pmod(F.xxhash64("document"), shuffle_partitions(mentions.sparkSession)))
     wanted = store(salted.select("kind", "value", "salt").distinct())
     offers = wanted.join(_assign(wanted.drop("salt").distinct(), key, store), ["kind", "value"])
@@ -61,15 +61,15 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets.
 
-    A surrogate has the kind, script and layout of its original, and a name's gender. An entity gets the same surrogate in
-    every document, however it is punctuated, and a person's name is also replaced where a part of it stands alone in the
-    same document. Different entities get different surrogates, none of which is a value found in the corpus; only given
-    names are exchanged among themselves. Equal keys and inputs give equal results. Whoever knows `key`, which also shows
-    in query plans, can test guesses of the originals.
+    A surrogate has the kind, script and layout of its original, and a name's gender. An entity gets the same surrogate
+    in every document, however it is punctuated, and a person's name is also replaced where a part of it stands alone in
+    the same document. Different entities get different surrogates, none of which is a value found in the corpus; only
+    given names are exchanged among themselves. Equal keys and inputs give equal results. Whoever knows `key`, which
+    also shows in query plans, can test guesses of the originals.
 
     `report_col` names a column to add, with the `kind` and `text` of each surrogate. Null texts stay null, and texts
-    without mentions are unchanged, whatever their length. Every row is kept, also if it repeats or lacks an id, with all
-    its other columns. An empty table gives an empty result.
+    without mentions are unchanged, whatever their length. Every row is kept, also if it repeats or lacks an id, with
+    all its other columns. An empty table gives an empty result.
     """
     if not key:
         raise ValueError("the key must not be empty")

@@ -42,10 +42,13 @@ def _scrambled(value: Column, seed: Column) -> Column:
     def replaced(character: Column, place: Column) -> Column:
         cases = [(character.rlike(r"\p{N}"), F.lit(string.digits))]
         for script, (first, last) in _LETTERS.items():
-            cases.append((character.rlike(rf"\p{{Is{script}}}"), F.lit("".join(map(chr, range(ord(first), ord(last) + 1))))))
+            letters = "".join(map(chr, range(ord(first), ord(last) + 1)))
+            cases.append((character.rlike(rf"\p{{Is{script}}}"), F.lit(letters)))
         alphabet = first_of(cases, latin)
         drawn = F.substring(alphabet, _draw(seed, place, F.length(alphabet)) + 1, 1)
-        return first_of([(character.rlike(r"\p{Lu}"), F.upper(drawn)), (character.rlike(r"[\p{L}\p{N}]"), drawn)], character)
+        return first_of(
+            [(character.rlike(r"\p{Lu}"), F.upper(drawn)), (character.rlike(r"[\p{L}\p{N}]"), drawn)], character
+        )
 
     return F.array_join(F.transform(characters(value), replaced), "")
 
@@ -75,7 +78,7 @@ def _address(value: Column, seed: Column, widened: Column) -> Column:
 
 
 def _given_name(value: Column, key: str) -> Column:
-    """The next name of the same script and gender in a keyed cycle, so no two names share one and none keeps its own."""
+    """The next name of the same script and gender in a keyed cycle, so none is shared and none stays itself."""
     successors = {}
     for pool in (names for script in SCRIPTS.values() for names in script.given.values()):
         cycle = sorted(pool, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))

@@ -47,7 +47,9 @@ def train(
     examples = chosen.groupBy("draw", "label").agg(counts).toArrow().sort_by("draw")
     if not len(examples):
         return None
-    return NeighbourVote.fit(matrix(examples["counts"], np.float32), examples["label"].to_numpy(), dimensions, neighbours)
+    return NeighbourVote.fit(
+        matrix(examples["counts"], np.float32), examples["label"].to_numpy(), dimensions, neighbours
+    )
 
 
 def _scored(docs: DataFrame, model: NeighbourVote | None, text_col: str) -> tuple[Carried, DataFrame]:

@@ -1,7 +1,7 @@
 """Ready-made reports over a corpus folder, each a function of `(spark, data_dir)` that reads its tables in full.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages`, each as `NAME.parquet`. Where SQL can state a result or
-some of its columns, `sql/` holds that statement for DuckDB.
+The folder holds `documents`, `labels`, `embeddings` and `pages`, each as `NAME.parquet`. Where SQL can state a result
+or some of its columns, `sql/` holds that statement for DuckDB.
 """
 
 from importlib import resources
@@ -81,7 +81,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a lattice model and a word baseline, trained on four fifths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", (fold_of(F.col("doc_id")) == 1).alias("held_out"), "text")
+    held_out = (fold_of(F.col("doc_id")) == 1).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
     model = language_model.train(docs.where(~F.col("held_out")), Subwords.load())
     return language_model.score(docs, model).select(
         "doc_id",
@@ -98,7 +99,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a reweighted corpus of the same size takes from each document."""
     docs = read_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

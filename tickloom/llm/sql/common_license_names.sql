@@ -9,7 +9,8 @@ WITH worded AS (
 ), named AS (
     SELECT doc_id, place, CASE
         WHEN word IN ('mit', 'apache') AND lead(word, 1) OVER onward = 'license' THEN word
-        WHEN word = 'general' AND lead(word, 1) OVER onward = 'public' AND lead(word, 2) OVER onward = 'license' THEN 'gpl'
+        WHEN word = 'general' AND lead(word, 1) OVER onward = 'public' AND lead(word, 2) OVER onward = 'license'
+            THEN 'gpl'
     END AS label
     FROM placed
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place)

@@ -30,8 +30,8 @@ class Subwords:
     def load(cls, model_file: str | None = None) -> Self:
         """Read the pieces and scores of a SentencePiece model.
 
-        A unigram model's scores are log probabilities. A BPE model's are whole numbers, minus the merge ranks, and become
-        probabilities by Zipf's law. The end token, and every byte that is no piece, are added with the lowest
+        A unigram model's scores are log probabilities. A BPE model's are whole numbers, minus the merge ranks, and
+        become probabilities by Zipf's law. The end token, and every byte that is no piece, are added with the lowest
         probability, so any text can be spelled.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=model_file or tokenizer_file("piece_bpe_32k.model"))
@@ -55,7 +55,9 @@ class Subwords:
     def _lattices(self, tokens: pa.Array) -> Iterator[tuple[slice, Lattice]]:
         for start in range(0, len(tokens), _WORDS_AT_ONCE):
             part = slice(start, start + _WORDS_AT_ONCE)
-            yield part, Lattice(self.trie, [END if token == END else b" " + token for token in tokens[part].to_pylist()])
+            yield part, Lattice(
+                self.trie, [END if token == END else b" " + token for token in tokens[part].to_pylist()]
+            )
 
     def log10_probabilities(self, tokens: pa.Array) -> pa.Array:
         """Each token's log10 probability, summed over all its segmentations."""
