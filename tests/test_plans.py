@@ -28,7 +28,9 @@ def test_row_wise_queries_need_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
 
 
-@pytest.mark.parametrize("name", ["trade_bars", "price_bars", "risk_bars", "dedup_ticks", "latest_prices", "session_change"])
+@pytest.mark.parametrize(
+    "name", ["trade_bars", "price_bars", "risk_bars", "dedup_ticks", "latest_prices", "session_change"]
+)
 def test_aggregates_combine_in_a_hash_table_before_their_only_shuffle(plan, name):
     steps = re.findall("HashAggregate|SortAggregate|Exchange", plan(name))
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]

@@ -36,7 +36,9 @@ def as_capture(sql: str, source: Path, folder: Path) -> Path:
 
 def stated_headlines(spark, capture: Path, name_column: str):
     names = [name for view in VIEWS for name in (view.bars.name, view.name)]
-    return dashboard.headlines({name: spark.createDataFrame(stated_result(name, capture)) for name in names}, name_column)
+    return dashboard.headlines(
+        {name: spark.createDataFrame(stated_result(name, capture)) for name in names}, name_column
+    )
 
 
 def deliver(folder: Path, first_seq: int, *rows: dict) -> None:
@@ -81,7 +83,9 @@ def test_a_new_session_reads_setup_maintenance_and_newer_ticks(spark, hostile, t
 
 
 def test_the_database_ends_up_with_all_bars_and_analytics(spark, hostile, tmp_path):
-    expected = stated_headlines(spark, as_capture(f"FROM stock_prices WHERE {ON_TIME}", hostile, tmp_path), "table_name")
+    expected = stated_headlines(
+        spark, as_capture(f"FROM stock_prices WHERE {ON_TIME}", hostile, tmp_path), "table_name"
+    )
     assert_same_rows(streams.sync_dashboard_database(spark, str(hostile)), expected)
 
 
@@ -90,7 +94,9 @@ def test_a_late_tick_revises_later_rows_in_the_database_after_a_restart(spark, w
     for first_seq, rows in (0, [tick(-DAY), tick(0), tick(60), tick(60, symbol="AAA ")]), (4, [tick(1, delay=100)]):
         deliver(tmp_path, first_seq, *rows)
         with QueryGroup() as group:
-            mirror.start_mirror(group, TICKS.follow(spark, str(tmp_path)), warehouse, table_named, [TRADE_VIEW], paced=False)
+            mirror.start_mirror(
+                group, TICKS.follow(spark, str(tmp_path)), warehouse, table_named, [TRADE_VIEW], paced=False
+            )
             group.drain()
     stored = values(table_named("trade_analytics").read(), "symbol", "cumulative_trades")
     assert sorted(stored) == [("AAA", 1), ("AAA", 3), ("AAA", 4), ("AAA ", 1)]
@@ -102,7 +108,9 @@ def test_a_period_equals_the_full_views_cut_to_it(spark, hostile, tmp_path):
     history = as_capture("FROM tick_history", hostile, tmp_path)
     for name, fields in dashboard.SAMPLE_FIELDS.items():
         expected = spark.createDataFrame(stated_result(name, history)).where(during("ts", period))
-        assert_same_rows(*(rows.select("ts", "symbol", *fields) for rows in (found.where(F.col("view_name") == name), expected)))
+        assert_same_rows(
+            *(rows.select("ts", "symbol", *fields) for rows in (found.where(F.col("view_name") == name), expected))
+        )
 
 
 def test_a_period_opens_no_closed_day_unless_its_bars_have_changed(spark, warehouse):
@@ -151,8 +159,8 @@ def test_an_interrupted_compaction_loses_and_repeats_nothing(spark, tmp_path, mo
 def test_the_compaction_report_accounts_for_every_tick(spark, hostile):
     report = storage.compact_tick_table(spark, str(hostile)).toArrow()
     per_date = """
-        SELECT (ts AT TIME ZONE 'UTC')::DATE AS tick_date, count(*) AS tick_count, count(DISTINCT symbol) AS symbol_count,
-               sum(volume)::BIGINT AS volume
+        SELECT (ts AT TIME ZONE 'UTC')::DATE AS tick_date, count(*) AS tick_count,
+               count(DISTINCT symbol) AS symbol_count, sum(volume)::BIGINT AS volume
         FROM stock_prices GROUP BY 1
     """
     expected = run_sql(per_date, hostile)

@@ -58,7 +58,10 @@ JOBS = {
             status.start_feed_monitor(frames.stream, status.feed_health_log(store), store.checkpoint("monitor"))
         ),
         lambda store: all_reports(
-            status.feed_health_log(store), report_at="checked_at", messages="total_messages", active_at="last_message_at"
+            status.feed_health_log(store),
+            report_at="checked_at",
+            messages="total_messages",
+            active_at="last_message_at",
         ),
     ),
     "feed_to_tick_table": Job(
@@ -253,7 +256,9 @@ def test_a_tick_from_before_a_spell_extends_it_backwards(warehouse, feed):
         group.add(spells.start_spells(feed.stream, warehouse))
         feed.send(group, tick(10), tick(12))
         feed.send(group, tick(9))
-    stored = values(spells.spell_table(warehouse).read(), "started_at", "last_seen_at", "tick_count", order="started_at")
+    stored = values(
+        spells.spell_table(warehouse).read(), "started_at", "last_seen_at", "tick_count", order="started_at"
+    )
     assert stored == [(at(9), at(12), 3)]
 
 
@@ -279,7 +284,9 @@ def test_a_stall_is_reported_while_the_feed_is_still_silent(spark, warehouse, tm
     last_frame = {"frame_id": 1, "received_at": datetime.now(UTC) - timedelta(seconds=45), "payload": "[1, 2]"}
     land(inbox, arrow_table([last_frame], schemas.FRAMES))
     with QueryGroup() as group:
-        query = status.start_feed_monitor(FRAMES.read_stream(spark, str(tmp_path)), checks, warehouse.checkpoint("monitor"))
+        query = status.start_feed_monitor(
+            FRAMES.read_stream(spark, str(tmp_path)), checks, warehouse.checkpoint("monitor")
+        )
         group.add(query, when_idle=checks.tick)
         deadline = time.monotonic() + 120
         group.wait(until=lambda: not checks.table.is_empty() or time.monotonic() > deadline)

@@ -19,14 +19,19 @@ MONDAY = date(2025, 11, 3)
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Run a query on the given rows of some tables. Returns the sorted values of some columns, rounded to six places."""
+    """Run a query on the given rows of some tables. Returns some columns, sorted and rounded to six places."""
 
     def result(query: str, columns: str, **tables: list[dict]) -> list[tuple]:
         folder = str(tmp_path / uuid4().hex)
         for table in (table for table in INPUTS if table.name in tables):
-            land(Path(table.path(folder)), arrow_table(numbered(tables[table.name], table.schema.split()[0]), table.schema))
+            land(
+                Path(table.path(folder)),
+                arrow_table(numbered(tables[table.name], table.schema.split()[0]), table.schema),
+            )
         rows = records(all_queries()[query](spark, folder).select(*columns.split()).orderBy(*columns.split()))
-        return [tuple(round(float(x), 6) if isinstance(x, float | Decimal) else x for x in row.values()) for row in rows]
+        return [
+            tuple(round(float(x), 6) if isinstance(x, float | Decimal) else x for x in row.values()) for row in rows
+        ]
 
     return result
 
@@ -83,7 +88,9 @@ def test_a_day_opens_at_its_first_ticks_own_open_and_resets(run):
 
 
 def test_the_repeated_hour_shares_its_slot(run):
-    rows = [tick_on(f"2025-11-0{when}", volume=volume) for when, volume in [("2 05:10", 4), ("2 06:10", 6), ("3 06:10", 25)]]
+    rows = [
+        tick_on(f"2025-11-0{when}", volume=volume) for when, volume in [("2 05:10", 4), ("2 06:10", 6), ("3 06:10", 25)]
+    ]
     assert run("relative_volume", "volume slot volume_ratio", stock_prices=rows) == [(10, 2, None), (25, 2, 2.5)]
 
 
@@ -95,7 +102,9 @@ def test_top_movers_break_ties_by_symbol(run):
 
 
 def test_a_chart_keeps_the_ends_and_the_earliest_extremes(run):
-    assert run("chart_downsample", "seq", stock_prices=series([5, 9, 1, 9, 1, 4, 7], 50)) == [(0,), (1,), (2,), (5,), (6,)]
+    assert run("chart_downsample", "seq", stock_prices=series([5, 9, 1, 9, 1, 4, 7], 50)) == [
+        (0,), (1,), (2,), (5,), (6,)
+    ]
 
 
 def test_breadth_compares_across_gaps(run):
@@ -126,7 +135,10 @@ def test_a_days_volatility_and_drawdown(run):
 def test_beta_and_correlation_of_a_mirror_image_and_a_flat_line(run):
     """Every move is clipped to 1%, so MIRROR's returns are exactly minus those of AAA."""
     rows = series([10, 20] * 6, 10) + series([30, 10] * 6, 10, "MIRROR") + series([5] * 12, 10, "FLAT")
-    tables = {"stock_prices": rows + series([1, 2] * 5, 10, "SHORT"), "watchlists": [{"list_name": "default", "symbol": "AAA"}]}
+    tables = {
+        "stock_prices": rows + series([1, 2] * 5, 10, "SHORT"),
+        "watchlists": [{"list_name": "default", "symbol": "AAA"}],
+    }
     fits = run("market_beta", "symbol observations alpha beta r_squared", **tables)
     assert fits == [("AAA", 11, 0, 1, 1), ("FLAT", 11, 0, 0, None), ("MIRROR", 11, 0, -1, 1)]
     assert run("watchlist_correlations", "other_symbol correlation", **tables) == [("FLAT", None), ("MIRROR", -1)]
@@ -137,7 +149,9 @@ def test_trades_meet_the_last_usable_quote(run):
     trades = [trade(9, 100), trade(10, 101, 1), trade(12, 99.5, 2), trade(13, 100, 1), trade(500, 90)]
     tables = {"market_trades": trades, "market_quotes": quotes}
     matched = run("trades_with_quotes", "trade_seq quote_seq quote_age_seconds side", **tables)
-    assert matched == [(0, None, None, None), (1, 1, 0, "buy"), (2, 1, 2, "sell"), (3, 1, 3, "mid"), (4, 1, 490, "sell")]
+    assert matched == [
+        (0, None, None, None), (1, 1, 0, "buy"), (2, 1, 2, "sell"), (3, 1, 3, "mid"), (4, 1, 490, "sell")
+    ]
     costs = run("execution_quality", "volume quoted_spread_bps effective_spread_bps improved_share", **tables)
     assert costs == [(4, 200, 100, 0.75)]
 
@@ -150,13 +164,17 @@ def test_spreads_are_weighted_by_the_time_that_they_stood(run):
 
 def test_an_equal_price_keeps_the_side_of_the_trade_before(run):
     trades = [trade(0, 10, 1), trade(1, 10, 2), trade(2, 11, 4), trade(100, 11, 8), trade(101, 9, 24)]
-    flow = run("order_flow_bars", "buy_volume sell_volume unsigned_volume imbalance cumulative_delta", market_trades=trades)
+    flow = run(
+        "order_flow_bars", "buy_volume sell_volume unsigned_volume imbalance cumulative_delta", market_trades=trades
+    )
     assert flow == [(4, 0, 3, 1, 4), (8, 24, 0, -0.5, -12)]
 
 
 def test_bands_lie_two_deviations_around_the_mean(run):
     """Eighteen closes of 10 and two of 20 have the mean 11 and the deviation 3."""
-    bands = run("bollinger_bands", "lower_band middle_band upper_band breakout", stock_prices=series([10] * 18 + [20] * 2, 15))
+    bands = run(
+        "bollinger_bands", "lower_band middle_band upper_band breakout", stock_prices=series([10] * 18 + [20] * 2, 15)
+    )
     assert bands == [(5, 11, 17, "up")]
 
 
@@ -180,13 +198,19 @@ def test_partition_load_and_missing_offsets(run):
 
 
 def test_strong_signals_their_confirmation_and_what_followed(run):
-    """The fourth bar rises and the fifth falls, both on heavy volume. Trades grow from the first half minute to the next."""
+    """The fourth bar rises and the fifth falls, both on heavy volume. Trades grow in the second half minute."""
     rows = [*series([100, 100, 100], 15), tick(45, 125, 100, trade_count=5), tick(60, 100, 1000)]
     signals = run("signal_confluence", "ts trend_strength trade_momentum risk_level confirmed", stock_prices=rows)
-    assert signals == [(at(when), f"STRONG_{side}", "GROWING", "NORMAL_RISK", True) for when, side in [(45, "BULLISH"), (60, "BEARISH")]]
+    assert signals == [
+        (at(when), f"STRONG_{side}", "GROWING", "NORMAL_RISK", True) for when, side in [
+            (45, "BULLISH"), (60, "BEARISH")
+        ]
+    ]
     assert run("trend_backtest", "entry_price exit_price return_pct", stock_prices=rows) == [(125, 100, -20)]
     columns = "trend_strength horizon_bars signals mean_return_pct median_return_pct up_share"
-    expected = [("NEUTRAL", 1, 3, 8.333333, 0, 0.333333), ("NEUTRAL", 4, 1, 0, 0, 0), ("STRONG_BULLISH", 1, 1, -20, -20, 0)]
+    expected = [
+        ("NEUTRAL", 1, 3, 8.333333, 0, 0.333333), ("NEUTRAL", 4, 1, 0, 0, 0), ("STRONG_BULLISH", 1, 1, -20, -20, 0)
+    ]
     assert run("signal_forward_returns", columns, stock_prices=rows) == expected
 
 

@@ -58,7 +58,9 @@ def _ticks(spark: SparkSession, args: Namespace, period: Period | None = None) -
 
 def _followed_ticks(spark: SparkSession, args: Namespace) -> GrowingTable:
     if args.ticks:
-        return GrowingTable.of(stream_reader(spark, schemas.STORED_TICKS).parquet(args.ticks), partial(_ticks, spark, args))
+        return GrowingTable.of(
+            stream_reader(spark, schemas.STORED_TICKS).parquet(args.ticks), partial(_ticks, spark, args)
+        )
     return Warehouse(spark, args.warehouse).ticks.follow().transform(from_topic)
 
 
@@ -120,7 +122,9 @@ def relay(spark: SparkSession, args: Namespace) -> Counter:
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep the four bar tables current as ticks are stored."""
     with _running(args) as group:
-        live.start_bar_tables(group, _followed_ticks(spark, args), Warehouse(spark, args.warehouse), paced=not args.drain)
+        live.start_bar_tables(
+            group, _followed_ticks(spark, args), Warehouse(spark, args.warehouse), paced=not args.drain
+        )
 
 
 def sync_database(spark: SparkSession, args: Namespace) -> None:
@@ -256,7 +260,9 @@ def _feed_options(parser: ArgumentParser) -> None:
     parser.add_argument("--frames", required=True, help="folder in which feed frames land")
     parser.add_argument("--frame-format", choices=["parquet", "json"], default="parquet")
     parser.add_argument("--interval", type=_seconds, default=INTERVAL, help="seconds between records of one symbol")
-    parser.add_argument("--kinds", nargs="+", choices=EVERYTHING.kinds, default=EVERYTHING.kinds, help="what to publish")
+    parser.add_argument(
+        "--kinds", nargs="+", choices=EVERYTHING.kinds, default=EVERYTHING.kinds, help="what to publish"
+    )
     parser.add_argument("--watchlists", help="Parquet table of the symbols to publish in each market session")
 
 

@@ -1,8 +1,8 @@
 """Rewriting a dated table's past days from many small files into a few compressed ones.
 
 The new files are first written beside the table, with a list of those that they stand for. Each date is then swapped by
-two renames, which the next run completes if this one is interrupted. Files that were appended meanwhile are carried over.
-Nothing is deleted: the replaced files stay under `_compactions`, for the owner's retention policy.
+two renames, which the next run completes if this one is interrupted. Files that were appended meanwhile are carried
+over. Nothing is deleted: the replaced files stay under `_compactions`, for the owner's retention policy.
 """
 
 import math
@@ -40,8 +40,9 @@ def _rewrite(table: DatedTable, sizes: dict[str, int]) -> None:
     shares = F.broadcast(table.spark.createDataFrame(wanted, f"{table.date} date, _files int"))
     share = F.pmod(F.xxhash64(*table.identity), F.col("_files"))
     dealt = rows.join(shares, table.date).repartition(4 * sum(count for _, count in wanted), table.date, share)
-    writer = dealt.drop("_files").sortWithinPartitions(table.date, *table.sort_by, table.time).write
-    run = files.WrittenFolder(table.spark, writer.partitionBy(table.date).option("compression", "zstd"), f"{table.path}/{_RUNS}")
+    ordered = dealt.drop("_files").sortWithinPartitions(table.date, *table.sort_by, table.time)
+    writer = ordered.write.partitionBy(table.date).option("compression", "zstd")
+    run = files.WrittenFolder(table.spark, writer, f"{table.path}/{_RUNS}")
 
     sources = defaultdict(list)
     for path in rows.inputFiles():

@@ -1,7 +1,7 @@
 """A three-state Gaussian hidden Markov model for one series, fitted by Baum-Welch.
 
-A long series comes in slices. Each reports its expected counts for every state that it might be entered from and left in,
-and those are weighted and added up along the series, which gives exactly the counts of the whole.
+A long series comes in slices. Each reports its expected counts for every state that it might be entered from and left
+in, and those are weighted and added up along the series, which gives exactly the counts of the whole.
 
 Time is the last axis of every array, so that NumPy's inner loops run along it.
 """

@@ -40,8 +40,9 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
     x, y = F.col("log_range") - F.col("mean_range"), F.col("log_volume") - F.col("mean_volume")
     xx, yy, xy = map(F.col, ("range_variance", "volume_variance", "covariance"))
     score = (yy * x * x - 2 * xy * x * y + xx * y * y) / (xx * yy - xy * xy)
+    per_slice = profiles.where(F.col("bars") >= MIN_BARS).withColumn("slice", F.explode("slice"))
     return (
-        points.join(profiles.where(F.col("bars") >= MIN_BARS).withColumn("slice", F.explode("slice")), ["symbol", "slice"])
+        points.join(per_slice, ["symbol", "slice"])
         .select("ts", "symbol", "log_range", "log_volume", score.alias("score"))
         .withColumn("anomalous", F.col("score") > THRESHOLD)
     )

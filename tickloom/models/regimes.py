@@ -20,7 +20,7 @@ _SLICE_KEY = ("symbol", SLICE)
 
 
 def _plans(ranges: DataFrame) -> DataFrame:
-    """For each slice: its symbol's `centre` and `scale`, whether it is `alone`, and the model that the fit starts from."""
+    """For each slice: its symbol's `centre` and `scale`, whether it is `alone`, and the model to start from."""
     # Rounding bounds the number of values that an exact percentile has to count.
     quantiles = F.percentile(F.round("observed", 3), [0.16, 0.5, 0.84])
     symbols = ranges.groupBy("symbol").agg(quantiles.alias("quantiles"), F.collect_set(SLICE).alias("slices"))

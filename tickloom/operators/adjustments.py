@@ -11,7 +11,9 @@ from tickloom.operators.bars import BAR_KEY
 from tickloom.plans.frames import stack
 from tickloom.plans.timeline import Timeline
 
-ADJUSTED_PRICES = {"adj_open": "open_price", "adj_high": "high_price", "adj_low": "low_price", "adj_close": "current_price"}
+ADJUSTED_PRICES = {
+    "adj_open": "open_price", "adj_high": "high_price", "adj_low": "low_price", "adj_close": "current_price"
+}
 
 
 def daily_factors(bars: DataFrame, actions: DataFrame, as_of: date) -> DataFrame:
@@ -42,7 +44,8 @@ def daily_factors(bars: DataFrame, actions: DataFrame, as_of: date) -> DataFrame
 
 def adjust_bars(bars: DataFrame, actions: DataFrame, as_of: date) -> DataFrame:
     """Price bars in the shares of the date `as_of`, beside their traded close, with each return on the bar before."""
-    adjusted = bars.withColumn("day", trading_day("ts")).join(daily_factors(bars, actions, as_of), ["symbol", "day"]).select(
+    factored = bars.withColumn("day", trading_day("ts")).join(daily_factors(bars, actions, as_of), ["symbol", "day"])
+    adjusted = factored.select(
         *BAR_KEY,
         "current_price",
         "price_factor",

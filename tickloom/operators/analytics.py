@@ -56,7 +56,7 @@ def _recent(aggregate: str, bars: int) -> LookBack:
 
 @dataclass(frozen=True, eq=False)
 class View:
-    """Formulas for `columns` over some `bars`, their `look_backs`, and `totals` that sum a column from the first bar."""
+    """Formulas for `columns` over some `bars`, their `look_backs`, and running `totals` of some of their columns."""
 
     name: str
     bars: BarKind

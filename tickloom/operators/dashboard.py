@@ -35,13 +35,17 @@ BOARD_FIELDS = {
 }
 
 # The columns by which the rows of all bar tables and views are shown together.
-HEADLINE_FIELDS = ("current_price", "cumulative_trades", "trade_momentum", "pct_change_5min", "risk_level", "trend_strength")
+HEADLINE_FIELDS = (
+    "current_price", "cumulative_trades", "trade_momentum", "pct_change_5min", "risk_level", "trend_strength"
+)
 
 
 def headlines(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """The rows of all eight bar tables and views, each with its table's name, its `volume` and the headline fields."""
     volumes = {f"volume_{kind.width // SECOND}sec": "volume" for kind in bars.BAR_KINDS}
-    rows = stack(table.withColumnsRenamed(volumes).withColumn(name_column, F.lit(name)) for name, table in tables.items())
+    rows = stack(
+        table.withColumnsRenamed(volumes).withColumn(name_column, F.lit(name)) for name, table in tables.items()
+    )
     return rows.select(name_column, *bars.BAR_KEY, "volume", *HEADLINE_FIELDS)
 
 

@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT time_bucket(INTERVAL 10 SECOND, t.ts) AS ts, symbol, (min(t.ts) AT TIME ZONE 'America/New_York')::DATE AS day,
+    SELECT time_bucket(INTERVAL 10 SECOND, t.ts) AS ts, symbol,
+           (min(t.ts) AT TIME ZONE 'America/New_York')::DATE AS day,
            last(price ORDER BY t.ts, seq) AS c, first(price ORDER BY t.ts, seq) AS o, max(price) AS h, min(price) AS l,
            sum(volume) AS v
     FROM tick_history t WHERE symbol IS NOT NULL AND price > 0

@@ -52,7 +52,8 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_subscribed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer for the aggregates of each market session's watchlist, and return the records on its topic."""
     frames, warehouse = Replay(spark, FRAMES, data_dir), _new_warehouse(spark)
-    topic, totals = FolderTopic(spark, f"{warehouse.root}/topic", publisher.TRACE_HEADERS), status.publisher_log(warehouse)
+    topic = FolderTopic(spark, f"{warehouse.root}/topic", publisher.TRACE_HEADERS)
+    totals = status.publisher_log(warehouse)
     wanted = publisher.Subscription(AGGREGATE_KINDS, WATCHLISTS.read(spark, data_dir))
     with playing(frames) as group:
         checkpoint = warehouse.checkpoint("publish")
@@ -70,7 +71,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         group.add(status.start_feed_monitor(frames.stream, checks, warehouse.checkpoint("feed_health")))
     checks.finish()
     return checks.table.read().selectExpr(
-        "report_at AS checked_at", "new_messages", "messages AS total_messages", "active_at AS last_message_at", "health"
+        "report_at AS checked_at",
+        "new_messages",
+        "messages AS total_messages",
+        "active_at AS last_message_at",
+        "health",
     )
 
 
@@ -122,7 +127,7 @@ def maintain_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_dashboard_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep all bars and analytics current in the database at `spark.tickloom.jdbc.url`, and read their headlines back."""
+    """Keep all bars and analytics current in the database at `spark.tickloom.jdbc.url`, and read them back."""
     ticks, table_named = Replay(spark, SLIM_TICKS, data_dir), partial(DatabaseTable, spark, database_url(spark))
     with playing(ticks) as group:
         mirror.start_mirror(group, ticks.table, _new_warehouse(spark), table_named, paced=False)

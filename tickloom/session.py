@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 AT_START = {
     "spark.ui.enabled": "false",
+    # Without this, a long-running job would keep every checkpoint that it ever made.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression would slow down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -13,7 +15,7 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One repeated key should not cost a whole frame of messages; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # An hour of open bars for every symbol belongs on disk rather than on the executors' heap.
+    # State that grows with the symbols belongs on disk rather than on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

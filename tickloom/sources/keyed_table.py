@@ -6,8 +6,8 @@ Every write adds one numbered, date-partitioned folder:
 - `changes=N` holds the rows of one upsert, which readers lay over the older ones;
 - `compacted=N` holds, whole, the dates that the changes up to N touched.
 
-So an upsert costs only its own rows and a compaction only the dates that changed. No file is ever rewritten,
-which keeps readers safe while a stream is writing. A deleted key stays as a row marked `deleted`, so a key's row with the
+So an upsert costs only its own rows and a compaction only the dates that changed. No file is ever rewritten, which
+keeps readers safe while a stream is writing. A deleted key stays as a row marked `deleted`, so a key's row with the
 highest number is always its current one, whichever older folders remain.
 """
 
@@ -80,7 +80,8 @@ class KeyedTable:
         if not files.exists(self.spark, f"{self.path}/{BLANK}"):
             files.WrittenFolder(self.spark, empty(self.spark, self._stored_schema).write, self.path).publish(BLANK)
         stored = files.relation("parquet", self.path, recursiveFileLookup="true", ignoreMissingFiles="true")
-        number = "bigint(substring_index(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1), '=', -1))"
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
+        number = f"bigint(substring_index({folder}, '=', -1))"
         place = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {number} DESC, deleted)"
         columns = ", ".join(self.columns)
         return f"SELECT {columns} FROM (SELECT *, {place} AS _place FROM {stored}) WHERE _place = 1 AND NOT deleted"

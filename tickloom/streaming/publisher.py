@@ -79,7 +79,8 @@ def start_publisher(
             publish(feed.to_records(passed), batch_id)
             counts.update(received=batch.count(), published=passed.count())
             if status:
-                events = {"received": batch, "published": passed, "active_symbols": gate.first_sightings(passed, batch_id)}
+                newcomers = gate.first_sightings(passed, batch_id)
+                events = {"received": batch, "published": passed, "active_symbols": newcomers}
                 status.record(batch_id, stack(_counted(rows, counter) for counter, rows in events.items()))
         log.info("Received %d messages, published %d", counts["received"], counts["published"])
 
