@@ -9,8 +9,8 @@ from tests.rows import START, arrow_table, at, frame_of, frame_rows, land
 from tickloom import schemas, settings
 from tickloom.operators import feed, monitoring
 from tickloom.plans.frames import stack
-from tickloom.queries import ingestion
-from tickloom.queries.streams import publish_feed, publish_subscribed_feed
+from tickloom.queries import ingestion, streams
+from tickloom.streaming.status import publisher_log
 
 MILLIS = round(START.timestamp() * 1000)
 
@@ -105,7 +105,7 @@ def test_each_kind_is_published_with_its_own_keys_and_nulls_kept(spark):
 def test_the_publisher_passes_exactly_the_messages_that_the_throttle_allows(spark, hostile, fine_slices):
     expected = stated_result("published_messages", hostile)
     with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: 130}):
-        assert_same_rows(publish_feed(spark, str(hostile)).select(*expected.column_names), expected)
+        assert_same_rows(streams.publish_feed(spark, str(hostile)).select(*expected.column_names), expected)
 
 
 def test_silence_before_the_first_message_differs_from_a_stall(spark):
@@ -120,7 +120,7 @@ def test_silence_before_the_first_message_differs_from_a_stall(spark):
     ]
 
 
-def test_a_subscription_is_applied_before_the_throttle_and_totals_are_reported(spark, tmp_path):
+def test_a_subscription_comes_before_the_throttle_and_totals_are_reported(spark, warehouse, tmp_path, monkeypatch):
     """The first two frames come just before and at the close; only AAA is listed after hours."""
     both = [{"ev": "T", "sym": "AAA"}, {"ev": "A", "sym": "AAA"}, {"event_type": "A", "symbol": "BBB"}, {"ev": "A"}]
     frames = frame_rows([both, both, both[:1], "[", both])
@@ -131,10 +131,10 @@ def test_a_subscription_is_applied_before_the_throttle_and_totals_are_reported(s
     watchlists = spark.createDataFrame(listed, schemas.WATCHLISTS)
     watchlists.write.parquet(str(tmp_path / "watchlists.parquet"))
 
-    with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: 3, settings.CHECKPOINT_DIR: tmp_path}):
-        published = publish_subscribed_feed(spark, str(tmp_path))
+    monkeypatch.setattr(streams, "_new_warehouse", lambda spark: warehouse)
+    with settings.overridden(spark, {settings.REPLAY_BATCH_ROWS: 3}):
+        published = streams.publish_subscribed_feed(spark, str(tmp_path))
     found = sorted(values(published, "frame_id", "msg_index", "market_session", "msg_key", order="sent_at"))
     assert found == [(0, 1, "open", "AAA"), (0, 2, "open", "BBB"), (4, 1, "after_hours", "AAA")]
-    (reports,) = tmp_path.glob("**/publisher_status/reports")
-    totals = values(spark.read.parquet(str(reports)), "received", "published", "active_symbols", order="report_at")
+    totals = values(publisher_log(warehouse).table.read(), "received", "published", "active_symbols", order="report_at")
     assert totals == [(4, 2, 2), (8, 2, 2), (13, 3, 2)]

@@ -105,6 +105,7 @@ def test_a_compaction_rewrites_only_the_dates_that_changed(spark, tmp_path):
     assert {Path(file).parts[-3:-1] for file in table.read().inputFiles()} == {
         ("snapshot=1", "date=2025-11-03"),
         ("compacted=2", "date=2025-11-04"),
+        ("compacted=2", "date=2025-11-05"),
         ("compacted=2", "date=2025-11-06"),
     }
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.time import bucket_index
 from tickloom.operators import bars
+from tickloom.plans.frames import join_null_safe
 from tickloom.plans.timeline import slice_span
 
 MIN_BARS = 20
@@ -42,7 +43,7 @@ def anomaly_scores(ticks: DataFrame) -> DataFrame:
     score = (yy * x * x - 2 * xy * x * y + xx * y * y) / (xx * yy - xy * xy)
     per_slice = profiles.where(F.col("bars") >= MIN_BARS).withColumn("slice", F.explode("slice"))
     return (
-        points.join(per_slice, ["symbol", "slice"])
+        join_null_safe(points, per_slice, ["symbol", "slice"])
         .select("ts", "symbol", "log_range", "log_volume", score.alias("score"))
         .withColumn("anomalous", F.col("score") > THRESHOLD)
     )

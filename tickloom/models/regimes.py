@@ -39,7 +39,7 @@ def _plans(ranges: DataFrame) -> DataFrame:
 
 def _fitted(ranges: DataFrame, plans: DataFrame) -> DataFrame:
     """Fit the symbols that have several slices, one pass over their bars at a time. A lone slice fits itself."""
-    schema, slices = ddl(dict(plans.dtypes)), ranges.where(IS_CUT).groupBy(*_SLICE_KEY)
+    schema, slices = plans.schema, ranges.where(IS_CUT).groupBy(*_SLICE_KEY)
     shared = plans.where("NOT alone")
     for _ in range(markov.MAX_PASSES):
         pending = shared.where("NOT converged")
