@@ -17,6 +17,8 @@ _WORD_TERMS = 512
 _SHAPE_TERMS = 8**3
 _LEVELS = np.linspace(0, 1, 12)
 _TIE = 1e-9
+# Any two texts have a high cosine. Raised to this power, a few close examples outweigh many distant ones.
+_SHARPNESS = 16
 
 
 def _layout(text: bytes, words: list[bytes]) -> np.ndarray:
@@ -70,5 +72,5 @@ class NeighbourVote:
         cosines = unit_rows(_weighted(counts, self.idf) @ self.basis) @ self.examples.T
         last = np.partition(cosines, -self.neighbours, axis=1)[:, [-self.neighbours]]
         row, example = np.nonzero(cosines >= last - _TIE)
-        weights = np.maximum(cosines[row, example], _TIE)
+        weights = np.maximum(cosines[row, example], _TIE) ** _SHARPNESS
         return (np.bincount(row, weights * self.labels[example]) / np.bincount(row, weights)).round(10)
