@@ -1,5 +1,6 @@
 """Streaming jobs give the same result whatever the micro-batches, and across crashes."""
 
+import json
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows, stated_result, values
-from tests.rows import arrow_table, at, frame_of, land, numbered, tick
+from tests.rows import arrow_table, at, frame_of, frame_rows, land, numbered, record_rows, tick
 from tickloom import schemas, settings
 from tickloom.jobs import live
 from tickloom.operators.analytics import trade_analytics
@@ -168,6 +169,24 @@ def test_ingestion_puts_each_record_once_in_the_table_or_the_quarantine(warehous
     assert_same_rows(warehouse.quarantine.read().drop("sent_date"), stated_result("rejected_records", hostile))
 
 
+def test_producer_and_consumer_carry_on_past_absurd_exponents(spark, tmp_path):
+    prices = ["1e-2000000000", "1e2147483647", "7"]
+    land(tmp_path / "topic_records.parquet", arrow_table(record_rows({"vwap": p} for p in prices), schemas.RECORDS))
+    assert values(streams.ingest_topic(spark, str(tmp_path)), "vwap", order="offset_no") == [0, 7]
+    frames = frame_rows([[{"ev": "T", "p": price}] for price in prices], spacing=1)
+    land(tmp_path / "feed_frames.parquet", arrow_table(frames, schemas.FRAMES))
+    published = values(streams.publish_feed(spark, str(tmp_path)), "msg_value", order="frame_id")
+    assert [json.loads(value)["price"] for value in published] == [0, None, 7]
+
+
+def test_a_topic_is_read_once_for_all_four_bar_tables(spark, warehouse, hostile):
+    with QueryGroup() as group:
+        live.start_topic_to_bars(group, RECORDS.read_stream(spark, str(hostile)), warehouse, paced=False)
+        group.drain()
+        sources = [source.description for query in group.queries for source in query.lastProgress.sources]
+    assert [RECORDS.name in source for source in sources] == [True, False]
+
+
 def test_a_database_gets_no_record_twice(spark, warehouse, hostile, tmp_path):
     table = DatabaseTable(spark, database_url(spark), "ticks")
 

@@ -53,9 +53,9 @@ def price(value: Column) -> Column:
     return F.when(size.between(1e-7, 1e13), convert(value, PRICE)).when(size < 1e-7, F.lit(0).cast(PRICE))
 
 
-def unless_boolean(value: Column) -> Column:
-    """The value, or null for true and false, which would otherwise convert to 1 and 0."""
-    return F.when(F.schema_of_variant(value) != "BOOLEAN", value)
+def unless_boolean(value: Column, converted: Column) -> Column:
+    """A value's conversion to a number, or null for true and false, which would otherwise give 1 and 0."""
+    return F.when(F.schema_of_variant(value) != "BOOLEAN", converted)
 
 
 def text(value: Column) -> Column:

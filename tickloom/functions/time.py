@@ -62,8 +62,9 @@ def latest_time(rows: DataFrame, column: str) -> datetime | None:
 
 
 def during(ts: str, period: Period) -> Column:
-    """Whether a timestamp column lies in a period, whose end is excluded."""
-    return (F.col(ts) >= period.start) & (F.col(ts) < period.end)
+    """Whether a timestamp column lies in a period, whose end is excluded unless it is that of the calendar."""
+    start, end = (F.timestamp_micros(F.lit(micros(moment - EPOCH))) for moment in period)
+    return (F.col(ts) >= start) & (F.col(ts) <= end if period.end == LATEST else F.col(ts) < end)
 
 
 def during_any(ts: str, periods: Iterable[Period]) -> Column:
