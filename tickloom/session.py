@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tickloom.settings import TIME_STATISTICS
+
 AT_START = {
     "spark.ui.enabled": "false",
     # Without this, a long-running job would keep every checkpoint that it ever made.
@@ -11,8 +13,7 @@ AT_START = {
 }
 
 RECOMMENDED = {
-    # Unlike the default INT96, this encoding has column statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIME_STATISTICS,
     # One repeated key should not cost a whole frame of messages; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # State that grows with the symbols belongs on disk rather than on the executors' heap.

@@ -12,6 +12,9 @@ SLICE_SECONDS = "spark.tickloom.slice.seconds"
 REPLAY_BATCH_ROWS = "spark.tickloom.replay.batchRows"
 JDBC_URL = "spark.tickloom.jdbc.url"
 
+# Unlike the default INT96, this encoding has column statistics, so time filters skip row groups.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def positive_int(spark: SparkSession, key: str, default: int) -> int:
     """Read a size setting, falling back to `default` when it is unset."""

@@ -5,7 +5,7 @@ from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import settings
@@ -16,6 +16,18 @@ from tickloom.sources.inputs import Input
 from tickloom.streaming.runner import QueryGroup
 
 BATCH_ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 5000
+
+
+def _write_parts(rows: DataFrame, arrival: str, path: str) -> None:
+    """Write consecutive ranges of arrival time and first column as numbered parts, each with a file per task."""
+    spark, size = rows.sparkSession, max(rows.count(), 1)
+    most_tasks = settings.shuffle_partitions(spark)
+    parts = math.ceil(size / settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, BATCH_ROWS_PER_TASK * most_tasks))
+    tasks = min(most_tasks, math.ceil(size / parts / MIN_ROWS_PER_TASK))
+    ordered = rows.repartitionByRange(parts * tasks, arrival, rows.columns[0])
+    with settings.overridden(spark, settings.TIME_STATISTICS):
+        ordered.withColumn("part", F.floor(F.spark_partition_id() / tasks)).write.partitionBy("part").parquet(path)
 
 
 class Replay:
@@ -27,12 +39,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, table: Input, data_dir: str):
         self._spark, self._folder = spark, new_folder(spark, f"replay-{table.name}")
-        rows, tasks = table.read(spark, data_dir), settings.shuffle_partitions(spark)
-        part_rows = settings.positive_int(spark, settings.REPLAY_BATCH_ROWS, BATCH_ROWS_PER_TASK * tasks)
-        parts = max(1, math.ceil(rows.count() / part_rows))
-        ordered = rows.repartitionByRange(parts * tasks, table.arrival, rows.columns[0])
-        numbered = ordered.withColumn("part", F.floor(F.spark_partition_id() / tasks))
-        numbered.write.partitionBy("part").parquet(f"{self._folder}/waiting")
+        _write_parts(table.read(spark, data_dir), table.arrival, f"{self._folder}/waiting")
         names = files.children(spark, f"{self._folder}/waiting")
         self._waiting = deque(sorted(int(name.removeprefix("part=")) for name in names))
 
