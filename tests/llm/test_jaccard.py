@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.llm.samples import by_id, classes_of, documents, over_documents, prose, with_clashes, words
-from tickloom.llm import queries
+from tickloom.llm import jaccard, queries
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tickloom.llm.kernels.incidence import overlap_counts
 
@@ -36,6 +36,8 @@ def hard_corpus():
     crowd, chain, long = words("crowd", 150), words("chain", 400), words("long", 60_000)
     numbered = [f"w{number}" for number in range(23)]
     texts = [edited(crowd, chance.choice([1, 1, 1, 2, 3, 6]), chance) for _ in range(150)]
+    neighbours = crowd[:-8] + words("another ending", 8)
+    texts += [edited(neighbours, 1, chance) for _ in range(40)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 6)]
     texts += [prose("copied")] * 120 + [prose("copied").upper().replace(" ", "\t\n")]
     texts += [f"{prose('shared', 55)} {prose(seed, seed)}" for seed in range(1, 30)]
@@ -59,6 +61,20 @@ def test_the_product_counts_overlaps(left, right):
     assert counts.tolist() == [[len(a & b) for b in right] for a in left]
 
 
+def test_a_tight_group_is_linked_without_any_product(spark, monkeypatch):
+    chance, base, tiles, plan_tiles = random.Random(2), words("crowd", 150), [], jaccard._tiles
+
+    def plan_and_count(*arguments):
+        planned = plan_tiles(*arguments)
+        tiles.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(jaccard, "_tiles", plan_and_count)
+    found = jaccard_join(documents(spark, [edited(base, 1, chance) for _ in range(3000)]))
+    assert set(by_id(found, "component_id", "n_links").values()) == {(0, 2999)}
+    assert tiles == [0]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [(5, prose(1)), (3, prose(1)), (3, prose(1)), (7, "a"), (7, "b"), (None, prose(1)), (8, None), (9, None)]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"), "id size component_id n_rows")

@@ -73,30 +73,35 @@ def _panels(postings: DataFrame, texts: DataFrame, matrix: Incidence, panel_rows
     nodes = postings.groupBy("node", "copies", "size").agg(F.min("first_holder").alias("family"))
     families = store(_slotted(nodes, ["family"], panel_rows))
     cores = _cores(families, texts, matrix).withColumn("core", F.lit(True))
-    placed = _slotted(
-        store(families.join(cores, "node", "left").fillna({"core": False})), ["family", "core"], panel_rows
-    )
+    marked = store(families.join(cores, "node", "left").fillna({"core": False}))
+    placed = _slotted(marked, ["family", "core"], panel_rows)
     panel, clique = F.xxhash64("family", "core", "slot"), F.when(F.col("core"), F.col("family"))
     return placed.select("node", "copies", panel.alias("panel"), clique.alias("clique"))
 
 
-def _tiles(postings: DataFrame, panels: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a `left` and a `right` panel between which a link may have to be found."""
-    reach = (
+def _tiles(postings: DataFrame, panels: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The pairs of a `left` and a `right` panel between which a link may have to be found.
+
+    Parties are paired first. A clique is one party however many panels it fills, so those never meet each other.
+    """
+    reach = store(
         postings.join(panels, "node")
-        .groupBy("gram", "panel", "clique")
+        .groupBy("gram", "panel", F.coalesce("clique", "panel").alias("party"))
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("holders"))
     )
+    meets_itself = (F.col("party") == F.col("panel")) & (F.col("holders") > 1)
+    parties = reach.select("gram", "party").distinct()
+    pairs = parties.toDF("gram", "left").join(parties.toDF("gram", "right"), "gram").where("left < right")
+    for side in "left", "right":
+        own = reach.select("gram", F.col("party").alias(side), F.struct("panel", "smallest", "largest").alias(side[0]))
+        pairs = pairs.join(own, ["gram", side])
 
     def large_enough(side: str, other: str) -> Column:
         return 100 * F.col(f"{side}.largest") >= percent * F.col(f"{other}.smallest")
 
-    left, right = F.col("a.panel"), F.col("b.panel")
-    has_pair = (left < right) | ((left == right) & (F.col("a.holders") > 1))
-    settled = F.coalesce(F.col("a.clique") == F.col("b.clique"), F.lit(False))
-    pairs = reach.alias("a").join(reach.alias("b"), "gram")
-    open_pairs = pairs.where(has_pair & ~settled & large_enough("a", "b") & large_enough("b", "a"))
-    return open_pairs.select(left.alias("left"), right.alias("right")).distinct()
+    across = pairs.where(large_enough("l", "r") & large_enough("r", "l"))
+    within = reach.where(meets_itself).selectExpr("panel AS left", "panel AS right")
+    return across.selectExpr("l.panel AS left", "r.panel AS right").union(within).distinct()
 
 
 def jaccard_join(
@@ -135,7 +140,8 @@ def jaccard_join(
         panels = store(_panels(postings, texts, matrix, panel_rows, store))
 
         sides = F.explode(F.array_distinct(F.array("left", "right")))
-        seated = panels.join(texts, "node").join(_tiles(postings, panels, percent).withColumn("panel", sides), "panel")
+        seats = _tiles(postings, panels, percent, store).withColumn("panel", sides)
+        seated = panels.join(texts, "node").join(seats, "panel")
         found = seated.groupBy("left", "right").applyInArrow(per_group(matrix.link_tile), links.SUMMARY)
         summaries = store(found.unionByName(links.clique_summaries(panels)))
 
