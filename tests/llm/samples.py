@@ -1,4 +1,4 @@
-"""Made-up prose, vectors and plain-Python references for the corpus tests."""
+"""Made-up prose, vectors and brute-force answers for the corpus tests."""
 
 import random
 from collections import Counter

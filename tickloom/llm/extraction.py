@@ -34,6 +34,7 @@ UNTRAINED = ChainField(
     }
 )
 
+_ARTICLE_TAG = r"(?i)<(?:article|main)[\s>]"
 _RUN = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())})
 
 
@@ -45,7 +46,7 @@ def label_by_markup(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
         texts = ("\n".join(block.text for block in blocks if block.element.zone == dom.CONTENT) for blocks in parsed)
         return pa.array(texts, pa.string())
 
-    marked = pages.where(pages[html_col].rlike(r"(?i)<(?:article|main)[\s>]"))
+    marked = pages.where(pages[html_col].rlike(_ARTICLE_TAG))
     return marked.withColumn("main_text", per_chunk(marked_text, "string")(text_bytes(pages[html_col])))
 
 
@@ -96,7 +97,7 @@ def train(
 
 def train_on_markup(pages: DataFrame, *, html_col: str = "html", max_pages: int = MAX_PAGES) -> ChainField:
     """Fit the field on at most `max_pages` of the pages that mark up their article, labelled by that markup."""
-    marked = label_by_markup(pages, html_col=html_col).select(pages[html_col].alias("html"))
+    marked = pages.select(pages[html_col].alias("html")).where(F.col("html").rlike(_ARTICLE_TAG))
     return train(materialize(label_by_markup(bounded_sample(marked, F.col("html"), max_pages))), max_pages=max_pages)
 
 
