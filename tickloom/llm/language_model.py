@@ -23,7 +23,10 @@ from tickloom.llm.kernels.arrays import list_array
 from tickloom.llm.subwords import END, Subwords
 from tickloom.plans.scratch import materialize, scratch_tables
 
+# These two bound the broadcast.
 FREQUENT_TOKENS = 200_000
+FREQUENT_TOKEN_BYTES = 64
+
 SMOOTHING = 0.5
 
 _TEXTS_AT_ONCE = 1024
@@ -103,7 +106,9 @@ def _with_terms(tokens: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _sum_frequent(text: Column, model: LanguageModel, limit: int) -> Column:
     """A text's `n_tokens`, its sums over the `limit` most frequent training tokens, and its other, `rare` tokens."""
-    frequent = _with_terms(model.counts.orderBy(F.desc("count"), "token").limit(limit), model)
+    short = model.counts.where(F.length("token") <= FREQUENT_TOKEN_BYTES)
+    # With a Python step right above it, Spark would no longer take the limit from the top of the order.
+    frequent = _with_terms(materialize(short.orderBy(F.desc("count"), "token").limit(limit)), model)
     shared = model.counts.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     def split(texts: pa.Array) -> pa.Array:
