@@ -49,8 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null texts have no tokens, repeated rows are encoded each time, and earlier columns of these names or `decoded` go.
     """
-    encoding = bpe.load_encoding()
-    rows = bpe.decode(bpe.encode(docs, encoding), encoding)
+    rows = bpe.round_trip(docs, bpe.load_encoding())
     round_trip = F.col("decoded") == text_bytes(F.col("text"))
     checked = rows.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
     return checked.drop("text", "decoded")

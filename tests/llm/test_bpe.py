@@ -29,6 +29,7 @@ def test_texts_round_trip_with_the_ids_of_the_library(spark, encoding):
     rows = bpe.decode(bpe.encode(docs, encoding, segment_chars=64), encoding)
     expected = [(encoding.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
     assert by_id(rows, "token_ids", "decoded") == dict(enumerate(expected))
+    assert by_id(bpe.round_trip(docs, encoding), "token_ids", "decoded") == dict(enumerate(expected))
 
 
 def test_huge_runs_without_a_boundary_round_trip(spark, encoding):

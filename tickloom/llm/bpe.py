@@ -13,8 +13,9 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.llm.columns import per_chunk, text_bytes, tokenizer_file
+from tickloom.llm.columns import Carried, per_chunk, text_bytes, tokenizer_file
 
 # The pattern that cuts a text into the pieces within which bytes are merged.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,6 +55,23 @@ def _token_ids(encoding: tiktoken.Encoding, text: str, segment_chars: int) -> np
     return np.concatenate(parts)
 
 
+def _encoded(encoding: tiktoken.Encoding, texts: pa.Array, segment_chars: int = SEGMENT_CHARS) -> pa.Array:
+    ids = [_token_ids(encoding, text.decode(errors="replace"), segment_chars) for text in texts.to_pylist()]
+    return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _decoded(encoding: tiktoken.Encoding, lists: pa.Array) -> pa.Array:
+    def raw_bytes(ids: pa.ListScalar) -> bytes | None:
+        if not ids.is_valid or ids.values.null_count:
+            return None
+        try:
+            return encoding.decode_bytes(ids.values.to_numpy().tolist())
+        except (KeyError, OverflowError):
+            return None
+
+    return pa.array(map(raw_bytes, lists), pa.binary())
+
+
 def encode(
     docs: DataFrame, encoding: tiktoken.Encoding, *, text_col: str = "text", segment_chars: int = SEGMENT_CHARS
 ) -> DataFrame:
@@ -61,36 +79,33 @@ def encode(
 
     Null and empty texts have no ids. Long texts are encoded in segments, which changes no id. Names of special tokens
     are ordinary text, and bytes that are not UTF-8 count as U+FFFD. Every row is kept, repeats too, with all its
-    columns but an earlier `token_ids`.
+    columns but an earlier `token_ids`. An empty table gives an empty result.
     """
     if segment_chars < 1:
         raise ValueError("segment_chars must be at least 1")
     shared = docs.sparkSession.sparkContext.broadcast(encoding)
-
-    def to_ids(texts: pa.Array) -> pa.Array:
-        ids = [_token_ids(shared.value, text.decode(errors="replace"), segment_chars) for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    return docs.withColumn("token_ids", per_chunk(to_ids, "array<int>")(text_bytes(docs[text_col])))
+    to_ids = per_chunk(lambda texts: _encoded(shared.value, texts, segment_chars), "array<int>")
+    return docs.withColumn("token_ids", to_ids(text_bytes(docs[text_col])))
 
 
 def decode(rows: DataFrame, encoding: tiktoken.Encoding, *, ids_col: str = "token_ids") -> DataFrame:
     """Add `decoded`, the raw bytes that each row's ids stand for; a slice of a text's ids need not be valid UTF-8.
 
     It is null if the ids are null or include one that is null or unknown. Every row is kept, repeats too, with all its
-    columns but an earlier `decoded`.
+    columns but an earlier `decoded`. An empty table gives an empty result.
     """
     shared = rows.sparkSession.sparkContext.broadcast(encoding)
+    return rows.withColumn("decoded", per_chunk(lambda lists: _decoded(shared.value, lists), "binary")(rows[ids_col]))
 
-    def raw_bytes(ids: pa.ListScalar) -> bytes | None:
-        if not ids.is_valid or ids.values.null_count:
-            return None
-        try:
-            return shared.value.decode_bytes(ids.values.to_numpy().tolist())
-        except (KeyError, OverflowError):
-            return None
 
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        return pa.array(map(raw_bytes, lists), pa.binary())
+def round_trip(docs: DataFrame, encoding: tiktoken.Encoding, *, text_col: str = "text") -> DataFrame:
+    """The result of `encode` and then `decode`, from one visit to Python."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoding)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoded(shared.value, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(shared.value, ids)], ["ids", "bytes"])
 
-    return rows.withColumn("decoded", per_chunk(to_bytes, "binary")(rows[ids_col]))
+    both = per_chunk(there_and_back, "struct<ids: array<int>, bytes: binary>")
+    carried = Carried(docs, both=both(text_bytes(docs[text_col])))
+    return carried.restore(carried.rows, token_ids=F.col("both.ids"), decoded=F.col("both.bytes"))

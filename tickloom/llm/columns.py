@@ -2,7 +2,7 @@
 
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -38,10 +38,12 @@ def fold_of(identifier: Column, folds: int = 5) -> Column:
 
 
 def per_chunk(step: Callable[[pa.Array], pa.Array], result_type: str, rows: int = 256) -> Callable[[Column], Column]:
-    """A column function that calls `step` on a few rows at a time, which bounds the step's working memory."""
+    """A column function that calls `step` on a few rows at a time, and hands on each result at once."""
 
-    def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([step(values.slice(start, rows)) for start in range(0, max(len(values), 1), rows)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for start in range(0, len(values), rows):
+                yield step(values.slice(start, rows))
 
     return F.arrow_udf(run, result_type)
 

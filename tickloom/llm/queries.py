@@ -55,8 +55,7 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    encoding = bpe.load_encoding()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), encoding), encoding).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.load_encoding()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
