@@ -325,6 +325,14 @@ def test_what_turns_up_after_its_report_is_counted_in_the_next(spark, warehouse)
     assert found == [(at(60), 0, True), (at(120), 2, False)]
 
 
+def test_a_stamp_from_the_future_counts_as_now(spark, warehouse):
+    reports, tomorrow = status.consumer_log(warehouse), datetime.now(UTC) + timedelta(days=1)
+    reports.record(0, frame_of(spark, [{"arrived_at": tomorrow, "errors": 1}], "arrived_at timestamp, errors bigint"))
+    reports.finish()
+    ((report_at, errors),) = values(reports.table.read(), "report_at", "errors", order="report_at")
+    assert errors == 1 and report_at < tomorrow - timedelta(hours=23)
+
+
 def test_one_failing_query_stops_its_whole_group(warehouse, feed, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("the sink is gone")
