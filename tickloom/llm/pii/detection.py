@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tickloom.llm.pii.names import SCRIPTS, TITLES
 
 EMAIL, IPV4, IPV6, CARD, SSN, PHONE, IBAN = "email", "ipv4", "ipv6", "card", "ssn", "phone", "iban"
-SECRET, GIVEN_NAME, FAMILY_NAME = "secret", "given_name", "family_name"
+STREET, SECRET, GIVEN_NAME, FAMILY_NAME = "street", "secret", "given_name", "family_name"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 # The prefixes with which well-known services begin their access keys.
 _ISSUER = "(?:AKIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|sk_(?:live|test)_|xox[abp]-)"
+# The words that end an English street address.
+_ROADS = "Ave Avenue Blvd Boulevard Lane Rd Road Street Terrace".split()
 
 # The written form of each kind. Where several fit, the first counts.
 FORMATS = {
@@ -25,6 +27,7 @@ FORMATS = {
     PHONE: r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
     IBAN: r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?",
+    STREET: rf"[1-9]\d{{0,4}}+(?: \p{{Lu}}\p{{Ll}}{{1,40}}+){{1,3}}? (?:{'|'.join(_ROADS)})",
     SECRET: rf"{_ISSUER}[\w-]{{16,}}+",
 }
 

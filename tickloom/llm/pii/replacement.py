@@ -59,13 +59,13 @@ def _replacements(mentions: DataFrame, key: str, store: Store) -> DataFrame:
 def replace_personal_data(
     docs: DataFrame, key: str, *, id_col: str = "doc_id", text_col: str = "text", report_col: str | None = None
 ) -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets.
+    """Replace names, street, e-mail and IP addresses, phone, card, account and social security numbers, and secrets.
 
-    A surrogate has the kind, script and layout of its original, and a name's gender. An entity gets the same surrogate
-    in every document, however it is punctuated, and a person's name is also replaced where a part of it stands alone in
-    the same document. Different entities get different surrogates, none of which is a value found in the corpus; only
-    given names are exchanged among themselves. Equal keys and inputs give equal results. Whoever knows `key`, which
-    also shows in query plans, can test guesses of the originals.
+    A surrogate has the kind, script and layout of its original, a name's gender, and valid check digits if the original
+    has. An entity gets the same surrogate in every document, however it is punctuated, and a person's name is also
+    replaced where a part of it stands alone in the same document. Different entities get different surrogates, none of
+    which is a value found in the corpus; only given names are exchanged among themselves. Equal keys and inputs give
+    equal results. Whoever knows `key`, which also shows in query plans, can test guesses of the originals.
 
     `report_col` names a column to add, with the `kind` and `text` of each surrogate. Null texts stay null, and texts
     without mentions are unchanged, whatever their length. Every row is kept, also if it repeats or lacks an id, with

@@ -67,6 +67,40 @@ def _card(value: Column, scrambled: Column) -> Column:
     return F.concat(stem, F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(stem, F.lit("0"))), 10).cast("string"))
 
 
+def _iban_remainder(account: Column) -> Column:
+    """What an account adds to its IBAN's remainder by 97. Letters count as 10 to 35, and six digits follow it."""
+
+    def shifted(remainder: Column, character: Column) -> Column:
+        number = F.instr(F.lit(string.digits + string.ascii_uppercase), character) - 1
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    return F.aggregate(characters(F.concat(account, F.lit("000000"))), F.lit(0), shifted)
+
+
+def _iban(value: Column, scrambled: Column) -> Column:
+    """Check digits and an account that are valid after a country code exactly if the original ones are."""
+    account, original = F.substr(scrambled, F.lit(3)), F.substr(value, F.lit(3))
+    check = F.substring(value, 1, 2).cast("int") + _iban_remainder(original) - _iban_remainder(account)
+    return F.format_string("%02d%s", F.pmod(check - 2, 97) + 2, account)
+
+
+def _social_security_number(seed: Column) -> Column:
+    """A number that could have been issued: no part is zero, and the area is below 900 and not 666."""
+    area = 1 + _draw(seed, F.lit(0), 898)
+    group, serial = 1 + _draw(seed, F.lit(1), 99), 1 + _draw(seed, F.lit(2), 9999)
+    return F.format_string("%03d%02d%04d", area + (area >= 666).cast("int"), group, serial)
+
+
+def _phone(value: Column, scrambled: Column, seed: Column) -> Column:
+    """A number whose area code and exchange begin with 2 to 9. A leading trunk zero stays."""
+
+    def dialable(digit: Column, place: Column) -> Column:
+        leading = (2 + _draw(seed, place, 8)).cast("string")
+        return first_of([((place == 0) & value.startswith("0"), F.lit("0")), (place.isin(0, 3), leading)], digit)
+
+    return F.array_join(F.transform(characters(scrambled), dialable), "")
+
+
 def _address(value: Column, seed: Column, widened: Column) -> Column:
     """A valid IPv4 address whose parts have as many digits as before, unless the range is widened."""
 
@@ -101,6 +135,12 @@ def _family_name(value: Column, seed: Column, attempt: Column) -> Column:
     return first_of(cases, made_up(SCRIPTS["Latin"]))
 
 
+def _street(value: Column, scrambled: Column, seed: Column, attempt: Column) -> Column:
+    """A house number with as many digits, on a made-up road of the same type."""
+    number = F.concat((1 + _draw(seed, F.lit(-1), 9)).cast("string"), F.regexp_extract(scrambled, r"^\d(\d*)", 1))
+    return F.concat_ws(" ", number, _family_name(value, seed, attempt), F.substring_index(value, " ", -1))
+
+
 def propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """Each entity's `kind` and canonical `value`, with a `surrogate` in the same form."""
     kind, value, seed, scrambled = map(F.col, ("kind", "value", "seed", "scrambled"))
@@ -114,6 +154,10 @@ def propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         detection.EMAIL: F.concat(F.regexp_replace(scrambled, suffix, ""), F.regexp_extract(value, suffix, 0)),
         detection.IPV4: _address(value, seed, F.lit(widening > 0)),
         detection.CARD: _card(value, scrambled),
+        detection.IBAN: _iban(value, scrambled),
+        detection.SSN: scrambled if widening else _social_security_number(seed),
+        detection.PHONE: _phone(value, scrambled, seed),
+        detection.STREET: _street(value, scrambled, seed, F.lit(attempt)),
         detection.GIVEN_NAME: _given_name(value, key),
         detection.FAMILY_NAME: _family_name(value, seed, F.lit(attempt)),
     }
