@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.llm.samples import by_id, classes_of, documents, over_documents, prose, with_clashes, words
 from tickloom.llm import jaccard, queries
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_join
-from tickloom.llm.kernels.incidence import overlap_counts
+from tickloom.llm.kernels.incidence import Incidence, overlap_counts
 
 
 def brute_force(texts, width, percent):
@@ -92,3 +93,8 @@ def test_the_report_matches_its_sql(spark, data_root):
     folder = data_root / "sf0.01"
     stated = over_documents(queries.duckdb_sql("jaccard_classes"), folder)
     assert_same_rows(queries.jaccard_classes(spark, str(folder)), stated)
+
+
+def test_a_family_without_voters_has_no_core():
+    rows = pa.table({"node": [1, 2], "text": [b"one two three"] * 2})
+    assert Incidence(2, 80, 1).core_nodes(rows) == rows.select(["node"]).slice(0, 0)

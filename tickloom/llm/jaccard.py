@@ -60,9 +60,12 @@ def _slotted(nodes: DataFrame, keys: list[str], panel_rows: int) -> DataFrame:
 
 
 def _cores(families: DataFrame, texts: DataFrame, matrix: Incidence) -> DataFrame:
-    """The nodes at the core of families of several slots. Every slot is judged by the same few voters."""
+    """The nodes at the core of families of several slots.
+
+    Every slot is judged by the same few voters. They come from the first slot, so no task sees more of a family.
+    """
     large = families.where(F.col("slots") > 1).join(texts, "node")
-    voters = top_rows(large, ["family"], [F.xxhash64("node")], VOTERS)
+    voters = top_rows(large.where(F.col("slot") == 0), ["family"], [F.xxhash64("node")], VOTERS)
     ballots = voters.select("family", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"), "text")
     rows = large.select("family", "slot", "text", "node").unionByName(ballots, allowMissingColumns=True)
     return rows.groupBy("family", "slot").applyInArrow(per_group(matrix.core_nodes), "node long")

@@ -148,9 +148,11 @@ class Incidence:
     def core_nodes(self, rows: pa.Table) -> pa.Table:
         """The nodes within half the allowed distance of the set that most rows without a node (the voters) agree on.
 
-        Jaccard distance is a metric, so any two such nodes link.
+        Jaccard distance is a metric, so any two such nodes link. Without voters there is no core.
         """
         voters, nodes = rows.filter(rows["node"].is_null()), rows.filter(rows["node"].is_valid())
+        if not len(voters):
+            return voters.select(["node"])
         grams, votes = np.unique(np.concatenate(self._sets(voters)), return_counts=True)
         centre = grams[2 * votes > len(voters)]
         close = []
