@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.llm.pii.names import SCRIPTS, TITLES
+from tickloom.llm.pii.names import PARTICLES, SCRIPTS, TITLES
 
 EMAIL, IPV4, IPV6, CARD, SSN, PHONE, IBAN = "email", "ipv4", "ipv6", "card", "ssn", "phone", "iban"
 STREET, SECRET, GIVEN_NAME, FAMILY_NAME = "street", "secret", "given_name", "family_name"
@@ -41,8 +41,11 @@ _FORMATTED = rf"(?<![A-Za-z0-9]){_UNUSUAL_WORD}(?:{'|'.join(FORMATS.values())}|{
 _GIVEN_NAMES = [name for script in SCRIPTS.values() for names in script.given.values() for name in names]
 _NAME_WORD = r"(?:O'|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+)?+(?![\p{L}\p{N}])"
 _TITLE = f"(?:{'|'.join(TITLES)})"
-_AFTER_TITLE = rf"(?<=(?<!\p{{L}}){_TITLE}\.? )(?!{_TITLE}[. ]){_NAME_WORD}(?: {_NAME_WORD})?"
-_FULL_NAME = rf"(?={_NAME_WORD} \p{{Lu}})(?:({'|'.join(_GIVEN_NAMES)}) (?!\1(?!\p{{L}}))){{1,2}}{_NAME_WORD}"
+# Up to two initials or particles. A look-behind cannot hold a counted group, so it is written out twice.
+_INFIX = 2 * rf"(?:(?:\p{{Lu}}\.|{'|'.join(PARTICLES)}) )?"
+_AFTER_TITLE = rf"(?<=(?<!\p{{L}}){_TITLE}\.? {_INFIX})(?!{_TITLE}[. ]){_NAME_WORD}(?: {_INFIX}{_NAME_WORD})?"
+_FORENAMES = rf"(?:({'|'.join(_GIVEN_NAMES)}) (?!\1(?!\p{{L}}))){{1,2}}"
+_FULL_NAME = rf"(?={_NAME_WORD} {_INFIX}\p{{Lu}}){_FORENAMES}{_INFIX}{_NAME_WORD}"
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}])(?:{_FULL_NAME}|{_AFTER_TITLE})"
 
 # The part at the start of a mention that tells nothing about its owner, and stays.
@@ -67,9 +70,13 @@ def interleaved(gaps: Column, fillers: Column) -> Column:
 
 
 def name_words(text: Column) -> Column:
-    """The distinct words of the names that follow a title or begin with a known given name, joined by bars."""
+    """The distinct words of the names that follow a title or begin with a known given name, joined by bars.
+
+    Initials and particles are left out, as they name nobody where they stand alone.
+    """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
-    return F.array_join(F.sort_array(F.array_distinct(F.split(people, " ")), asc=False), "|")
+    words = F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
+    return F.array_join(F.sort_array(words, asc=False), "|")
 
 
 def mention_pattern(names: Column) -> Column:

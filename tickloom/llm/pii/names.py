@@ -6,6 +6,8 @@ FEMALE, MALE = "female", "male"
 
 # Forms of address after which capitalised words are a name.
 TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Señor Señora Sr Sra господин госпожа".split()
+# Words that join a family name to what comes before it.
+PARTICLES = "da de del den der di du la le van von".split()
 
 
 class Script(NamedTuple):
