@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.llm import sites
 from tests.llm.samples import by_id, prose, with_clashes
 from tickloom.llm import corpus, extraction, queries
 from tickloom.llm.kernels.chain import ChainField, marginals
-from tickloom.llm.kernels.dom import leaf_blocks
+from tickloom.llm.kernels.dom import leaf_blocks, markup_features
 
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us")) + "</ul>"
 NOISE = prose("noise")
@@ -72,7 +73,9 @@ def test_leaf_blocks(html, texts):
     st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </div> <svg> <![ ]> <! < > & a <br/> <hr> </body>".split()))
 )
 def test_any_markup_can_be_read(parts):
-    assert all(block.text for block in leaf_blocks("".join(parts).encode()))
+    blocks = leaf_blocks("".join(parts).encode())
+    assert all(block.text and block.box.start <= place < block.box.stop for place, block in enumerate(blocks))
+    assert len(markup_features(blocks)) == len(blocks)
 
 
 def test_layouts_unlike_the_training_pages_are_extracted(spark, field):
@@ -82,6 +85,17 @@ def test_layouts_unlike_the_training_pages_are_extracted(spark, field):
     assert by_id(extraction.extract(pages(spark, sources), field), "text") == dict.fromkeys(range(5), "\n".join(lines))
 
 
+def test_the_shape_of_a_page_tells_its_article_where_markup_does_not(spark, field):
+    sources, articles = zip(*(sites.page(frame, seed) for frame in sites.FRAMES for seed in range(100, 120)))
+    found = by_id(extraction.extract(pages(spark, sources), field), "text")
+    assert sum(found[page] == article for page, article in enumerate(articles)) >= 0.95 * len(articles)
+
+
+def test_a_comment_section_ends_at_the_next_heading_of_its_rank(spark, field):
+    source = f"<article><p>{prose(1)}<h2>Comments (1)</h2><h4>A reader</h4><p>{NOISE}<h2>Update</h2><p>{prose(2)}"
+    assert extraction.extract(pages(spark, [source]), field).first().text == f"{prose(1)}\nUpdate\n{prose(2)}"
+
+
 def test_labels_teach_a_layout_that_markup_does_not_explain(spark):
     def page(seed):
         lines = [prose((seed, line)) for line in range(random.Random(seed).randint(1, 6))]

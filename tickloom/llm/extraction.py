@@ -2,8 +2,9 @@
 
 The field is trained on a bounded sample of pages whose main text is known. Lacking such labels, `label_by_markup` takes
 them from the pages that mark up their own article. Every training page is shown three ways: as it is; without its
-markup, so that the field can read pages that have none; and jumbled, so that clear markup outweighs a block's wording
-and neighbours, as it must for a long reader comment or an advert in mid-article. Extraction needs no shuffle.
+markup, so that the field can read pages that have none by their shape and wording; and jumbled, so that clear markup
+outweighs a block's wording and neighbours, as it must for a long reader comment or an advert in mid-article. Extraction
+needs no shuffle.
 """
 
 import random
@@ -29,6 +30,8 @@ UNTRAINED = ChainField(
         f"zone:{dom.FURNITURE}": -6.0,
         f"zone:{dom.OUTSIDE}": -6.0,
         f"zone:{dom.UNMARKED}": 0.5,
+        "body:True": 1.0,
+        "body:False": -5.0,
         "links:2": -1.0,
         "links:3": -2.0,
     }
@@ -54,7 +57,7 @@ def _aligned(blocks: list[dom.Block], main_text: bytes) -> list[bool]:
     """Which blocks are lines of the main text. Of equal blocks, those in the marked-up article are preferred."""
     lines = {" ".join(line.split()) for line in main_text.decode(errors="replace").split("\n")}
     claimed = {block.text for block in blocks if block.element.zone == dom.CONTENT}
-    return [text in lines and (element.zone == dom.CONTENT or text not in claimed) for text, _, element in blocks]
+    return [text in lines and (element.zone == dom.CONTENT or text not in claimed) for text, _, element, _ in blocks]
 
 
 def _training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,12 +66,13 @@ def _training_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             blocks = dom.leaf_blocks(page["html"])
             labels = _aligned(blocks, page["main_text"])
             markup, wording = dom.markup_features(blocks), dom.text_features(blocks)
+            shape = dom.zone_features(blocks, [dom.UNMARKED] * len(blocks))
             chance = random.Random(page["draw"])
             plain = range(len(blocks))
             jumbled = zip(chance.sample(plain, len(plain)), chance.sample(plain, len(plain)), strict=True)
             views = (
                 [(markup[block] + wording[block], labels[block]) for block in plain],
-                [([f"zone:{dom.UNMARKED}", *wording[block]], labels[block]) for block in plain],
+                [(shape[block] + wording[block], labels[block]) for block in plain],
                 [(markup[block] + wording[other], labels[block]) for block, other in jumbled],
             )
             runs = (view[start : start + RUN_BLOCKS] for view in views for start in plain[::RUN_BLOCKS])

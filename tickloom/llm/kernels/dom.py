@@ -5,6 +5,8 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tickloom.llm.kernels.outline import Box, in_body, in_discussion
+
 # HTML elements by how they are laid out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
@@ -80,6 +82,7 @@ class Block(NamedTuple):
     text: str
     link_share: float
     element: Element
+    box: Box
 
 
 class _BlockReader(HTMLParser):
@@ -88,23 +91,37 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._path, self._open = [Element()], Counter()
         self._run: list[tuple[str, Element]] = []
+        self._box = Box()
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join([part for part, _ in self._run]).split()):
             linked = sum(len(part.strip()) for part, element in self._run if element.link)
-            self.blocks.append(Block(text, min(linked / len(text), 1), self._run[0][1]))
+            self.blocks.append(Block(text, min(linked / len(text), 1), self._run[0][1], self._box))
         self._run = []
 
+    def _end_box(self) -> None:
+        self._end_block()
+        self._box.stop = len(self.blocks)
+        self._box = self._box.parent
+
+    def close(self) -> None:
+        super().close()
+        while self._box:
+            self._end_box()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK and not self._path[-1].unseen:
-            self.end_block()
+            self._end_block()
             while self._path[-1].block in ("p", *_ENDED_BY.get(tag, "").split()):
                 self.handle_endtag(self._path[-1].block)
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID:
-            self._path.append(self._path[-1].child(tag, dict(attrs)))
+            attributes = dict(attrs)
+            self._path.append(self._path[-1].child(tag, attributes))
             self._open[tag] += 1
+            if tag in _BLOCK and not self._path[-1].unseen:
+                self._box = Box(tag, attributes.get("class") or "", self._box, len(self.blocks))
 
     def handle_endtag(self, tag: str) -> None:
         remaining = self._open[tag] - 1
@@ -112,7 +129,7 @@ class _BlockReader(HTMLParser):
             closed = self._path.pop()
             self._open[closed.tag] -= 1
             if closed.tag in _BLOCK and not closed.unseen:
-                self.end_block()
+                self._end_box()
 
     def handle_data(self, data: str) -> None:
         element = self._path[-1]
@@ -131,20 +148,40 @@ def leaf_blocks(html: bytes) -> list[Block]:
     # A numeric reference of thousands of digits would exceed the interpreter's limit on integers.
     reader.feed(re.sub(r"&#\d{64,};?", "�", html.decode(errors="replace")))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
+def _zones(blocks: list[Block]) -> list[str]:
+    """Each block's zone in the light of the whole page. A wrapper around an article does not vouch for its siblings."""
+    content = [block.element for block in blocks if block.element.zone == CONTENT]
+    has_article = any("article" in element.ancestors for element in content)
+
+    def zone(element: Element) -> str:
+        beside_article = element.zone == CONTENT and has_article and "article" not in element.ancestors
+        return UNMARKED if beside_article or element.zone == OUTSIDE and not content else element.zone
+
+    comments = in_discussion([block.box for block in blocks], [block.text for block in blocks])
+    return [FURNITURE if comment else zone(block.element) for block, comment in zip(blocks, comments, strict=True)]
+
+
+def zone_features(blocks: list[Block], zones: list[str]) -> list[list[str]]:
+    """For each block: its zone and, where that says nothing, whether the page's shape puts it in the article's body."""
+    if UNMARKED not in zones:
+        return [[f"zone:{zone}"] for zone in zones]
+    unlinked = [len(block.text) * (1 - block.link_share) for block in blocks]
+    prose = [0 if zone == FURNITURE else amount for amount, zone in zip(unlinked, zones, strict=True)]
+    body = in_body([block.box for block in blocks], prose)
+    return [
+        [f"zone:{zone}", f"body:{inside}"] if zone == UNMARKED else [f"zone:{zone}"]
+        for zone, inside in zip(zones, body, strict=True)
+    ]
+
+
 def markup_features(blocks: list[Block]) -> list[list[str]]:
-    """For each block: its zone, its own tag and the tags of its ancestors."""
-    has_content = any(block.element.zone == CONTENT for block in blocks)
+    """For each block: its `zone_features`, its own tag and the tags of its ancestors."""
     return [
-        [
-            f"zone:{UNMARKED if element.zone == OUTSIDE and not has_content else element.zone}",
-            f"tag:{element.block}",
-            *(f"in:{tag}" for tag in sorted(element.ancestors)),
-        ]
-        for _, _, element in blocks
+        [*zone, f"tag:{block.element.block}", *(f"in:{tag}" for tag in sorted(block.element.ancestors))]
+        for block, zone in zip(blocks, zone_features(blocks, _zones(blocks)), strict=True)
     ]
 
 
@@ -159,5 +196,5 @@ def text_features(blocks: list[Block]) -> list[list[str]]:
             f"headline:{element.block == 'h1'}",
             f"place:{'first' if place == 0 else 'last' if place == len(blocks) - 1 else 'inner'}",
         ]
-        for place, (text, link_share, element) in enumerate(blocks)
+        for place, (text, link_share, element, _) in enumerate(blocks)
     ]
