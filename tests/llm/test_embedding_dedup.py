@@ -1,11 +1,13 @@
 """Product-quantised de-duplication, against computing every cosine."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import by_id, classes_of, embeddings, with_clashes
 from tickloom.llm.embedding_dedup import near_duplicate_vectors
 from tickloom.llm.kernels.arrays import unit_rows
+from tickloom.llm.kernels.quantizer import Quantizer
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +34,43 @@ def test_full_recall_is_exact_however_lists_are_cut(spark, planted):
 
 def test_tuned_probes_miss_few_links_and_invent_none(spark, planted):
     rows, expected = planted
-    found = by_id(near_duplicate_vectors(embeddings(spark, rows)), "component_id", "n_links")
+    found = by_id(near_duplicate_vectors(embeddings(spark, rows), recall=0.998), "component_id", "n_links")
     assert all(found[own][1] <= n_links for own, (_, n_links) in expected.items())
     paired = [own for own, (_, n_links) in expected.items() if n_links == 1]
     assert len(paired) > 400
     assert sum(found[own] == expected[own] for own in paired) >= 0.98 * len(paired)
 
 
+def borderline_pairs(rank):
+    """Pairs at a cosine of 0.951, in 64 dimensions of which the vectors span `rank`."""
+    chance = np.random.default_rng(0)
+    base, noise = unit_rows(chance.standard_normal((3000, rank))), chance.standard_normal((3000, rank))
+    sideways = unit_rows(noise - base * (noise * base).sum(axis=1, keepdims=True))
+    axes = np.linalg.qr(chance.standard_normal((64, rank))).Q
+    vectors = np.vstack([base, 0.951 * base + np.sqrt(1 - 0.951**2) * sideways]) @ axes.T
+    return vectors.astype(np.float32).astype(float)
+
+
+def share_of_links_found(spark, rank, **options):
+    vectors = borderline_pairs(rank)
+    expected = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.95).sum(axis=1) - 1
+    found = by_id(near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), **options), "n_links")
+    assert all(found[own] <= n_links for own, n_links in enumerate(expected))
+    return sum(found.values()) / expected.sum()
+
+
+def test_all_links_are_found_with_eight_training_rows_per_list(spark):
+    assert share_of_links_found(spark, 64, training_rows=600) == 1
+
+
+def test_tuned_probes_do_not_shrink_when_every_tuning_row_could_seed_a_list():
+    index = Quantizer.fit(np.random.default_rng(1).standard_normal((32_768, 64)), 4096, 0.95, 0.998)
+    vectors = borderline_pairs(64)
+    nodes = {"node": np.arange(len(vectors)), "copies": np.ones(len(vectors), int), "vector": vectors.tolist()}
+    coded = pa.Table.from_batches(map(index.encode, pa.table(nodes).to_batches(512)))
+    assert len(index.link_tile(coded, coded)) >= 0.99 * len(vectors)
+
+
 def test_odd_vectors_stand_alone(spark):
     odd = [
         None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]

@@ -1,23 +1,22 @@
 """Near-duplicate embeddings, found with inverted lists and product quantisation.
 
 Equal vectors are folded into one node. Every node is filed in the list of its nearest coarse centre, with a short code
-of its residual, and visits the lists whose border lies within a margin that is tuned for the wanted recall. Visitors
-are compared with members by table lookups, and those that may be near enough by exact cosine.
+of its residual, and visits the lists whose border lies within half the distance of a link, so every linked pair meets.
+Visitors are compared with the members' codes, and those that may be near enough by exact cosine.
 
-Long lists and crowds of visitors are cut into panels, so a task compares a bounded tile, and it reports one row per
-node instead of its pairs. A tight group around a centre is a clique and needs no comparisons within itself.
+Short lists share a shelf and full shelves are cut into panels, so two panels make a bounded tile, which reports one row
+per node instead of its pairs. A tight group around a centre is a clique and needs no comparisons within itself.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from tickloom.llm import links
 from tickloom.llm.columns import bounded_sample, broadcast_model
@@ -42,14 +41,16 @@ class _Index:
         return self.trained.get(dim.as_py()) or Quantizer.single_list(dim.as_py(), self.threshold)
 
 
-def _train(nodes: DataFrame, threshold: float, recall: float, training_rows: int) -> _Index:
+def _train(nodes: DataFrame, threshold: float, recall: float, training_rows: int, panel_rows: int) -> _Index:
     sample = bounded_sample(nodes, F.col("node"), training_rows).toArrow().sort_by("draw")
     rows_per_sampled = nodes.count() / max(len(sample), 1)
     trained = {}
     for dim in pc.unique(sample["dim"]).to_pylist():
         vectors = matrix(sample.filter(pc.field("dim") == dim)["vector"])
-        lists = min(math.sqrt(len(vectors) * rows_per_sampled), len(vectors) / _TRAINING_ROWS_PER_LIST)
-        trained[dim] = Quantizer.fit(vectors, math.ceil(lists), threshold, recall)
+        rows = len(vectors) * rows_per_sampled
+        lists = min(math.sqrt(rows), len(vectors) / _TRAINING_ROWS_PER_LIST)
+        fitted = Quantizer.fit(vectors, math.ceil(lists), threshold, recall)
+        trained[dim] = replace(fitted, shelves=min(math.ceil(rows / panel_rows), len(fitted.centres)))
     return _Index(threshold, trained)
 
 
@@ -61,33 +62,37 @@ def _encode(nodes: DataFrame, index: Broadcast) -> DataFrame:
                 for start in range(0, len(alike), _ENCODED_AT_ONCE):
                     yield index.value.of(dim).encode(alike.slice(start, _ENCODED_AT_ONCE))
 
-    added = "home int, core boolean, probes array<int>, codes array<tinyint>, error double"
+    added = "home int, shelf int, core boolean, probes binary, shelves array<int>, codes array<tinyint>, error double"
     return nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, {added}")
 
 
+def _panels(coded: DataFrame, panel_rows: int, store: Store) -> DataFrame:
+    """One row per panel of a shelf, with its `nodes` and the `shelves` that any of them visits."""
+    counts = store(coded.groupBy("dim", "shelf").agg(F.ceil(F.count("*") / panel_rows).alias("panels")))
+    rows = coded.join(broadcast_if_small(counts), ["dim", "shelf"])
+    nodes = F.collect_list(F.struct("node", "copies", "vector", "home", "probes", "codes", "error")).alias("nodes")
+    shelves = F.array_distinct(F.flatten(F.collect_list("shelves"))).alias("shelves")
+    panel = F.pmod(F.xxhash64("node"), F.col("panels")).alias("panel")
+    # Core vectors stay at home, so in panels of their own they make no tiles with each other.
+    return store(rows.groupBy("dim", "shelf", "core", panel).agg(nodes, shelves))
+
+
 def _scan_lists(coded: DataFrame, index: Broadcast, panel_rows: int, store: Store) -> DataFrame:
-    """Link summaries from every panel of a list's members against every panel of its visitors."""
-    shared = "node", "copies", "dim", "vector"
-    sides = {
-        "member": coded.select(*shared, F.col("home").alias("list"), "probes", "codes", "error"),
-        "visitor": coded.select(*shared, F.explode("probes").alias("list"), "home"),
-    }
-    counts = [
-        rows.groupBy("dim", "list").agg(F.ceil(F.count("*") / panel_rows).alias(f"{side}_panels"))
-        for side, rows in sides.items()
-    ]
-    panels = broadcast_if_small(store(counts[0].join(counts[1], ["dim", "list"])))
-
-    def tiled(own: str, other: str) -> GroupedData:
-        panel = F.pmod(F.xxhash64("node"), F.col(f"{own}_panels")).alias(f"{own}_panel")
-        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_panels") - 1)).alias(f"{other}_panel")
-        rows = sides[own].join(panels, ["dim", "list"]).select(*sides[own].columns, panel, partners)
-        return rows.toDF(*rows.columns).groupBy("dim", "list", "member_panel", "visitor_panel")
-
-    def link(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        return index.value.of(members["dim"][0]).link_tile(members, visitors)
-
-    return tiled("member", "visitor").cogroup(tiled("visitor", "member")).applyInArrow(link, links.SUMMARY)
+    """Link summaries from every panel against every panel that holds visitors to its shelf."""
+    panels = _panels(coded, panel_rows, store)
+    members = panels.select("dim", "shelf", F.col("nodes").alias("members"))
+    visitors = panels.select(F.col("dim").alias("visitor_dim"), "shelves", F.col("nodes").alias("visitors"))
+    visits = (F.col("dim") == F.col("visitor_dim")) & F.array_contains("shelves", F.col("shelf"))
+    # Tasks read the stored panels again, whereas a shuffle would write every vector once for each tile that it is in.
+    tiles = members.join(visitors.hint("shuffle_replicate_nl"), visits).select("dim", "members", "visitors")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dim, *sides in zip(*batch.columns, strict=True):
+                tile = (pa.Table.from_struct_array(side.values) for side in sides)
+                yield from index.value.of(dim).link_tile(*tile).to_batches()
+
+    return tiles.mapInArrow(link, links.SUMMARY)
 
 
 def near_duplicate_vectors(
@@ -96,16 +101,18 @@ def near_duplicate_vectors(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    recall: float = 0.998,
+    recall: float = 1.0,
     training_rows: int = 32_768,
     panel_rows: int = 2048,
 ) -> DataFrame:
     """Link vectors whose cosine is at least `threshold`, and choose one of each class to keep.
 
     Returns one row per integer id: `n_links` (other vectors linked directly), `component_id` (the smallest id reachable
-    by links) and `kept` (whether that is its own). No link is false. Of the pairs just at the threshold, about a share
-    `recall` is found, and more of the nearer ones; with 1, all are. The index is trained on at most `training_rows`
-    vectors and has up to an eighth as many lists, so raise that beyond some ten million vectors. All rows are indexed.
+    by links) and `kept` (whether that is its own). No link is false, and by default none is missed. On vectors without
+    clusters in many dimensions most lists are then probed, so the work grows with the square of the rows. A `recall`
+    below 1 probes fewer, and aims to find that share of the pairs just at the threshold. The index is trained on at
+    most `training_rows` vectors and has up to an eighth as many lists. All rows are indexed. About `panel_rows`
+    vectors are stored as one row, so lower that for very long ones; it does not change the result.
 
     A vector links with nothing if it is null, empty, zero or has null or non-finite components, and never with one of
     another length. Rows that repeat an id are one row with the greatest usable vector. Rows without an id are left out,
@@ -121,7 +128,7 @@ def near_duplicate_vectors(
     with scratch_tables(spark, "embedding-dedup") as store:
         folded = store(links.fold_copies(vectors.withColumn("fingerprint", fingerprint)))
         nodes = store(vectors.join(folded.where(F.col("id") == F.col("node")), "id").drop("id"))
-        index = broadcast_model(spark, _train(nodes, threshold, recall, training_rows))
+        index = broadcast_model(spark, _train(nodes, threshold, recall, training_rows, panel_rows))
         coded = store(_encode(nodes, index))
         cliques = links.clique_summaries(coded.where("core").withColumn("clique", F.array("dim", "home")))
         summaries = store(_scan_lists(coded, index, panel_rows, store).unionByName(cliques))

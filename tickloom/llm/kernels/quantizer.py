@@ -2,11 +2,11 @@
 
 import math
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tickloom.llm.kernels.arrays import link_summaries, list_array, matrix, unit_rows
 
@@ -15,7 +15,7 @@ _CODEWORDS = 64
 _TUNING_ROWS = 4096
 _SLAB_ROWS = 512
 _PASSES = 8
-# Slack for rounding in the table lookups, which are single precision.
+# Slack for rounding in the distances to coded vectors, which are single precision.
 _SLACK = 1e-4
 
 
@@ -46,14 +46,26 @@ def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, math.ceil(vectors.shape[1] / _SUBSPACE_WIDTH), axis=1)
 
 
+def _bit_rows(rows: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), np.uint8).reshape(len(rows), -1)
+
+
+def _is_set(bits: np.ndarray, rows: np.ndarray | slice, places: np.ndarray | int) -> np.ndarray:
+    return bits[rows, places // 8] & (128 >> places % 8) > 0
+
+
 @dataclass(frozen=True)
 class Quantizer:
-    """Coarse `centres`, one codebook per subspace, and the `margin` within which a vector probes another list."""
+    """Coarse `centres`, one codebook per subspace, and the `margin` within which a vector probes another list.
+
+    The lists are dealt over `shelves`, so that short ones are stored and compared together.
+    """
 
     threshold: float
     centres: np.ndarray
     codebooks: list[np.ndarray]
     margin: float = 0.0
+    shelves: int = 1
 
     @property
     def radius(self) -> float:
@@ -68,23 +80,27 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, threshold: float, recall: float) -> Self:
-        """Train on vectors in random order. Centres that would link are merged, so a tight group gets one list."""
-        sample = unit_rows(sample)
+        """Train on vectors in random order. Centres that would link are merged, so a tight group gets one list.
+
+        A `recall` below 1 is tuned on rows held out of the fit, as the others lie unusually deep within their lists.
+        """
+        spared = min(_TUNING_ROWS, len(sample) // 2) if recall < 1 else 0
+        held_out, sample = np.split(unit_rows(sample), [spared])
         centres = _k_means(sample, lists)
         directions = unit_rows(centres)
         centres = centres[[not (directions[:row] @ own >= threshold).any() for row, own in enumerate(directions)]]
         tuning = sample[:_TUNING_ROWS]
         residuals = tuning - centres[_nearest(tuning, centres)]
         index = cls(threshold, centres, [_k_means(part, _CODEWORDS) for part in _subspaces(residuals)])
-        return replace(index, margin=index._sufficient_margin(tuning, recall))
+        return replace(index, margin=index._sufficient_margin(held_out, recall))
 
     def _sufficient_margin(self, sample: np.ndarray, recall: float) -> float:
         """The margin that finds a share `recall` of random pairs that are just at the threshold.
 
         Two vectors' distances to the border between their lists add up to no more than their own distance, so half the
-        radius finds every pair.
+        radius finds every pair. That is also the margin where the sample is too small to show so few misses.
         """
-        if recall >= 1:
+        if len(sample) * (1 - recall) < 1:
             return self.radius / 2 + _SLACK
         points = np.resize(sample, (_TUNING_ROWS, sample.shape[1]))
         noise = np.random.default_rng(0).standard_normal(points.shape)
@@ -96,7 +112,9 @@ class Quantizer:
         return float(np.quantile(np.minimum(*gaps), recall))
 
     def encode(self, nodes: pa.RecordBatch) -> pa.RecordBatch:
-        """Add each vector's `home` list, residual `codes`, coding `error`, and the lists that it `probes`.
+        """Add each vector's `home` list and `shelf`, residual `codes` and coding `error`, and where it goes visiting.
+
+        It `probes` the lists whose bits are set, and those lie on its `shelves`.
 
         The `core` of a list lies within half the threshold's angle of its centre. Any two core vectors link, so they do
         not probe their own list.
@@ -112,46 +130,55 @@ class Quantizer:
 
         parts = zip(_subspaces(vectors - own), self.codebooks, strict=True)
         codes = np.stack([_nearest(part, codebook) for part, codebook in parts], axis=1)
-        decoded = own + np.hstack([codebook[code] for codebook, code in zip(self.codebooks, codes.T, strict=True)])
+        visited = np.zeros((len(vectors), self.shelves), bool)
+        visitors, lists = np.nonzero(probed)
+        visited[visitors, lists % self.shelves] = True
         added = {
             "home": pa.array(home, pa.int32()),
+            "shelf": pa.array(home % self.shelves, pa.int32()),
             "core": pa.array(core),
-            "probes": list_array(np.nonzero(probed)[1].astype(np.int32), probed.sum(axis=1)),
+            "probes": pa.array(map(bytes, np.packbits(probed, axis=1)), pa.binary()),
+            "shelves": list_array(np.nonzero(visited)[1].astype(np.int32), visited.sum(axis=1)),
             "codes": list_array(codes.astype(np.int8).ravel(), np.full(len(codes), codes.shape[1])),
-            "error": pa.array(np.linalg.norm(vectors - decoded, axis=1)),
+            "error": pa.array(np.linalg.norm(vectors - self._decoded(home, codes), axis=1)),
         }
         return pa.record_batch([*nodes.columns, *added.values()], names=[*nodes.schema.names, *added])
 
-    def _table_distances(self, residuals: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Squared distances from coded members (rows) to uncoded visitors (columns), by one lookup per subspace."""
-        total = np.zeros((len(codes), len(residuals)), np.float32)
-        for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T, strict=True):
-            total += _squared_distances(codebook, part).astype(np.float32)[code]
-        return total
+    def _decoded(self, homes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        residuals = [codebook[code] for codebook, code in zip(self.codebooks, codes.T, strict=True)]
+        return self.centres[homes] + np.hstack(residuals)
 
     def link_tile(self, members: pa.Table, visitors: pa.Table) -> pa.Table:
-        """Summaries of the links between some members of a list and some vectors that probe it.
+        """Summaries of the links between members of some lists and those of the visitors that probe their list.
 
-        The lookup filter allows for each member's coding error and so loses nothing. Where two vectors probe each
+        The filter on codes allows for each member's coding error and so loses nothing. Where two vectors probe each
         other's lists, the pair belongs to the visit of the smaller node.
         """
-        stored, asking = unit_rows(matrix(members["vector"])), unit_rows(matrix(visitors["vector"]))
-        codes, centre = matrix(members["codes"], np.intp), self.centres[members["list"][0].as_py()]
-        reach = (self.radius + members["error"].to_numpy()[:, None]) ** 2 + _SLACK
-        probes = members["probes"].combine_chunks()
-        returns_visit = np.zeros((len(members), len(self.centres)), bool)
-        returns_visit[pc.list_parent_indices(probes).to_numpy(), pc.list_flatten(probes).to_numpy()] = True
-        member_ids, visitor_ids = members["node"].to_numpy()[:, None], visitors["node"].to_numpy()
-        homes = visitors["home"].to_numpy()
+        sides = members, visitors
+        stored, asking = (unit_rows(matrix(side["vector"])) for side in sides)
+        member_ids, visitor_ids = (side["node"].to_numpy() for side in sides)
+        member_homes, visitor_homes = (side["home"].to_numpy() for side in sides)
+        member_probes, visitor_probes = (_bit_rows(side["probes"]) for side in sides)
+        decoded = self._decoded(member_homes, matrix(members["codes"], np.intp))
+        reach = (self.radius + members["error"].to_numpy()) ** 2 + _SLACK
+        # A unit vector is within reach of a decoded one exactly if their product is at least this.
+        least = (1 + (decoded**2).sum(axis=1) - reach) / 2
+        decoded, least, rounded = (values.astype(np.float32) for values in (decoded, least, asking))
 
         linked = np.zeros((len(members), len(visitors)), bool)
-        for slab in _slabs(len(visitors)):
-            ours = (visitor_ids[slab] < member_ids) | ~returns_visit[:, homes[slab]]
-            member, visitor = np.nonzero(ours & (self._table_distances(asking[slab] - centre, codes) <= reach))
-            visitor += slab.start
-            for pairs in _slabs(len(member)):
-                cosines = np.einsum("ij,ij->i", stored[member[pairs]], asking[visitor[pairs]])
-                linked[member[pairs], visitor[pairs]] = cosines >= self.threshold
-        member, visitor = np.nonzero(linked)
-        sides = [side.select(["node", "copies"]) for side in (members, visitors)]
-        return link_summaries(pa.concat_tables(sides), member, len(members) + visitor)
+        for home in np.unique(member_homes).tolist():
+            listed = np.flatnonzero(member_homes == home)
+            probing = np.flatnonzero(_is_set(visitor_probes, slice(None), home))
+            for down, across in product(_slabs(len(listed)), _slabs(len(probing))):
+                rows, columns = listed[down], probing[across]
+                near = np.flatnonzero(decoded[rows] @ rounded[columns].T >= least[rows, None])
+                member, visitor = rows[near // len(columns)], columns[near % len(columns)]
+                returns_visit = _is_set(member_probes, member, visitor_homes[visitor])
+                ours = (visitor_ids[visitor] < member_ids[member]) | ~returns_visit
+                member, visitor = member[ours], visitor[ours]
+                for pairs in _slabs(len(member)):
+                    cosines = np.einsum("ij,ij->i", stored[member[pairs]], asking[visitor[pairs]])
+                    linked[member[pairs], visitor[pairs]] = cosines >= self.threshold
+        member, visitor = np.divmod(np.flatnonzero(linked), len(visitors))
+        nodes = pa.concat_tables(side.select(["node", "copies"]) for side in sides)
+        return link_summaries(nodes, member, len(members) + visitor)
