@@ -71,6 +71,11 @@ def test_tuned_probes_do_not_shrink_when_every_tuning_row_could_seed_a_list():
     assert len(index.link_tile(coded, coded)) >= 0.99 * len(vectors)
 
 
+@pytest.mark.parametrize(("options", "least"), [({}, 1), ({"recall": 0.998}, 0.99)])
+def test_links_are_found_among_vectors_that_span_few_directions(spark, options, least):
+    assert share_of_links_found(spark, 8, **options) >= least
+
+
 def test_odd_vectors_stand_alone(spark):
     odd = [
         None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]

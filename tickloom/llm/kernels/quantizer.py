@@ -104,12 +104,18 @@ class Quantizer:
             return self.radius / 2 + _SLACK
         points = np.resize(sample, (_TUNING_ROWS, sample.shape[1]))
         noise = np.random.default_rng(0).standard_normal(points.shape)
-        sideways = unit_rows(noise - points * (noise * points).sum(axis=1, keepdims=True))
+        # Borders face the directions in which the data vary, so pairs that differ along those cross them further.
+        differences = np.roll(points, 1, axis=0) - points
+        return max(float(np.quantile(self._border_gaps(points, offsets), recall)) for offsets in (noise, differences))
+
+    def _border_gaps(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The margin at which each point meets a partner that lies at the threshold in the direction of its offset."""
+        sideways = unit_rows(offsets - points * (offsets * points).sum(axis=1, keepdims=True))
         partners = self.threshold * points + math.sqrt(1 - self.threshold**2) * sideways
         own, other = (self.centres[_nearest(side, self.centres)] for side in (points, partners))
         normal, middle = unit_rows(own - other), (own + other) / 2
         gaps = [np.abs(((side - middle) * normal).sum(axis=1)) for side in (points, partners)]
-        return float(np.quantile(np.minimum(*gaps), recall))
+        return np.minimum(*gaps)
 
     def encode(self, nodes: pa.RecordBatch) -> pa.RecordBatch:
         """Add each vector's `home` list and `shelf`, residual `codes` and coding `error`, and where it goes visiting.
