@@ -13,7 +13,8 @@ STREET, SECRET, GIVEN_NAME, FAMILY_NAME = "street", "secret", "given_name", "fam
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 # The prefixes with which well-known services begin their access keys.
-_ISSUER = "(?:AKIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|sk_(?:live|test)_|xox[abp]-)"
+_ISSUERS = "AKIA AIza gho_ ghp_ ghs_ ghu_ github_pat_ glpat- sk- sk_live_ sk_test_ xoxa- xoxb- xoxp-".split()
+_ISSUER = f"(?:{'|'.join(_ISSUERS)})"
 # The words that end an English street address.
 _ROADS = "Ave Avenue Blvd Boulevard Lane Rd Road Street Terrace".split()
 
@@ -32,10 +33,11 @@ FORMATS = {
 }
 
 # Any long value counts as a secret if it is assigned to a name that says so.
-_ASSIGNED = r"""(?<=(?i:key|passwd|password|secret|token)["']? ?[:=] ?["']?)[\w+/-][\w+/.-]{6,4096}[\w+/-]"""
-# Cheap tests that spare plain texts, and plain words, all the formats. No mention passes the second without a sign.
-_SIGNS = *"0123456789@_\"'=", "AKIA", "AIza"
-_UNUSUAL_WORD = r"""(?:(?=[^\s\d@_]{0,64}+[\d@_]|AKIA|AIza)|(?<=["'=]))"""
+_ASSIGNED = r"""(?<=(?i:key|passwd|password|secret|token)["']? ?[:=] ?["']?)[\w+/-][\w+/.-]{6,}[\w+/-]"""
+# Cheap tests that spare plain texts, and plain words, all the formats. Both admit every mention: it has a digit, an @,
+# a colon or an issuer's prefix, or it follows an assignment.
+_SIGNS = *"0123456789@:=", *_ISSUERS
+_UNUSUAL_WORD = rf"""(?=[^\s\d@:]{{0,64}}+[\d@:]|{_ISSUER}|(?<=["':=])|(?<=[:=] ))"""
 _FORMATTED = rf"(?<![A-Za-z0-9]){_UNUSUAL_WORD}(?:{'|'.join(FORMATS.values())}|{_ASSIGNED})(?![A-Za-z0-9])"
 
 _GIVEN_NAMES = [name for script in SCRIPTS.values() for names in script.given.values() for name in names]

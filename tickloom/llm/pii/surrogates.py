@@ -35,9 +35,9 @@ def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
 
-def _scrambled(value: Column, seed: Column) -> Column:
+def _scrambled(value: Column, seed: Column, is_hex: Column) -> Column:
     """Digits become digits, and letters become letters of the same script and case. Hexadecimal stays so."""
-    latin = F.when(value.rlike(r"^(?=.*\d)[0-9A-Fa-f:-]+$"), "abcdef").otherwise(string.ascii_lowercase)
+    latin = F.when(is_hex, "abcdef").otherwise(string.ascii_lowercase)
 
     def replaced(character: Column, place: Column) -> Column:
         cases = [(character.rlike(r"\p{N}"), F.lit(string.digits))]
@@ -147,7 +147,11 @@ def propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     widening = attempt // ATTEMPTS_PER_FORMAT
     digest = F.sha2(F.concat_ws("\0", F.lit(key), F.lit(str(attempt)), kind, value), 256)
     rows = entities.withColumn("seed", evaluated_once(digest))
-    rows = rows.withColumn("scrambled", evaluated_once(_scrambled(F.concat(F.lit("00" * widening), value), seed)))
+    widened = F.concat(F.lit("00" * widening), value)
+    # Testing this anew for every character would take time in the square of a value's length.
+    is_hex = (kind == detection.IPV6) | widened.rlike(r"^(?=.*\d)[0-9A-Fa-f:-]+$")
+    rows = rows.withColumn("is_hex", evaluated_once(is_hex))
+    rows = rows.withColumn("scrambled", evaluated_once(_scrambled(widened, seed, F.col("is_hex"))))
 
     suffix = r"\.[^.]+$"
     surrogates = {
