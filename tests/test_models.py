@@ -1,9 +1,11 @@
 """Models against exact linear algebra, planted structure and held-out data."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tickloom.models import comovement, factors, forecasts, peers, regimes
 from tickloom.operators.bars import risk_bars
 from tickloom.operators.returns import clipped_returns
 from tickloom.operators.ticks import priced
-from tickloom.plans.tiles import SeriesMatrix
+from tickloom.plans.tiles import STRETCH_ROWS, SeriesMatrix
 from tickloom.queries import models
 from tickloom.sources.inputs import TICKS
 
@@ -166,6 +168,38 @@ def test_constant_series_and_short_overlaps_link_nothing(spark):
     assert values(groups, "group_symbol", order="symbol") == ["A", "A", "C", "FLAT1", "FLAT2"]
 
 
+def three_families(spark, stretches: int) -> SeriesMatrix:
+    """Twelve series in blocks of eight, with five values a stretch. Every third one follows the same wave."""
+    entries = spark.range(12 * 5 * stretches).selectExpr(
+        f"id DIV 60 * {STRETCH_ROWS} + id DIV 12 % 5 AS row",
+        "char(65 + id % 12) AS symbol",
+        "sin(id DIV 12 * (1 + id % 3)) AS value",
+    )
+    return SeriesMatrix.of(entries, 10, block_symbols=8)
+
+
+def gathered_bytes(matrix: SeriesMatrix) -> list[int]:
+    def measure(partials: pa.Table) -> pa.Table:
+        return pa.table({"size": [sum(map(len, partials["sums"].to_pylist()))]})
+
+    sizes = matrix.tiles().applyInArrow(measure, "size bigint")
+    return [size for _, size in sizes.groupBy(F.spark_partition_id()).sum("size").collect()]
+
+
+def test_no_task_gathers_more_sums_than_one_tile_has(spark):
+    matrix, tile_bytes = three_families(spark, stretches=16), 6 * 8 * 8 * 8
+    assert gathered_bytes(matrix) == [tile_bytes] * 3
+    assert gathered_bytes(replace(matrix, width=4)) == [tile_bytes // 4] * 6
+    assert gathered_bytes(replace(matrix, width=4, task_entries=160)) == [tile_bytes // 4] * 18
+
+
+@pytest.mark.parametrize("task_entries", [1, 200])
+def test_groups_do_not_depend_on_how_tiles_are_shared_among_tasks(spark, task_entries):
+    matrix = replace(three_families(spark, stretches=12), task_entries=task_entries)
+    groups = comovement.comovement_groups(matrix.symbols.select("symbol"), matrix)
+    assert values(groups, "group_symbol", "group_size", order="symbol") == [("A", 4), ("B", 4), ("C", 4)] * 4
+
+
 def test_regimes_recover_planted_phases_at_each_symbols_own_level(spark):
     random = np.random.default_rng(4)
     planted = np.repeat([1, 0, 2, 1, 0, 2], 60)

@@ -16,11 +16,11 @@ COUNT, LEFT, RIGHT, LEFT_SQUARES, RIGHT_SQUARES, PRODUCTS = range(6)
 _CONSTANT = 1e-12
 
 
-def _panels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], int, np.ndarray, np.ndarray]]:
+def _panels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        places = zip(*(batch[name].to_pylist() for name in ("left", "right", "stretch")), strict=True)
-        for (left, right, stretch), cells, values in zip(places, batch["cells"], batch["values"], strict=True):
-            yield (left, right), stretch, cells.values.to_numpy(), values.values.to_numpy()
+        tiles = zip(*(batch[name].to_pylist() for name in ("left", "right", "first_task", "last_task")), strict=True)
+        for tile, stretch, cells, values in zip(tiles, batch["stretch"], batch["cells"], batch["values"], strict=True):
+            yield tile, stretch.as_py(), cells.values.to_numpy(), values.values.to_numpy()
 
 
 def _dense(cells: np.ndarray, values: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,8 +33,11 @@ def _dense(cells: np.ndarray, values: np.ndarray, rows: np.ndarray, width: int)
 
 
 def multiply(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From panels sorted by tile, stretch and block, one row of sums per tile. Two panels are held at a time."""
-    for (left, right), panels in groupby(_panels(batches), key=lambda panel: panel[0]):
+    """From panels sorted by tile, stretch and block, each tile's sums. Two panels are held at a time.
+
+    The sums come in strips, one for each of the tile's tasks to add up. A strip has the left series from `offset` on.
+    """
+    for (left, right, first_task, last_task), panels in groupby(_panels(batches), key=lambda panel: panel[0]):
         sums = np.zeros((6, width, width))
         for _, together in groupby(panels, key=lambda panel: panel[1]):
             sides = [panel[2:] for panel in together]
@@ -45,16 +48,19 @@ def multiply(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
             factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
             for total, (first, second) in zip(sums, factors, strict=True):
                 total += first.T @ second
-        yield pa.record_batch({"left": [left], "right": [right], "sums": [sums.tobytes()]})
+        strips = np.array_split(np.arange(width), min(last_task - first_task + 1, width))
+        for task, strip in enumerate(strips, first_task):
+            place = {"task": pa.array([task], pa.int32()), "left": [left], "right": [right], "offset": strip[:1]}
+            yield pa.record_batch(place | {"sums": [sums[:, strip].tobytes()]})
 
 
 def correlated(width: int, threshold: float, min_count: int, partials: pa.Table) -> pa.Table:
-    """Edges that connect one tile's series exactly as their correlations above the threshold do.
+    """Edges that connect one strip's series exactly as their correlations above the threshold do.
 
     Each series is tied to the smallest one it is connected with, so there are fewer edges than series.
     """
-    left, right = partials["left"][0].as_py(), partials["right"][0].as_py()
-    sums = sum(np.frombuffer(part.as_buffer()) for part in partials["sums"]).reshape(6, width, width)
+    left, right, offset = (partials[name][0].as_py() for name in ("left", "right", "offset"))
+    sums = sum(np.frombuffer(part.as_buffer()) for part in partials["sums"]).reshape(6, -1, width)
     count = sums[COUNT]
     spreads = []
     for total, squares in ((LEFT, LEFT_SQUARES), (RIGHT, RIGHT_SQUARES)):
@@ -63,7 +69,7 @@ def correlated(width: int, threshold: float, min_count: int, partials: pa.Table)
     correlation = (count * sums[PRODUCTS] - sums[LEFT] * sums[RIGHT]) / np.sqrt(spreads[0] * spreads[1])
     rows, columns = np.nonzero((count >= min_count) & (correlation > threshold))
 
-    nodes, ends = np.unique(np.append(rows + left * width, columns + right * width), return_inverse=True)
+    nodes, ends = np.unique(np.append(rows + offset + left * width, columns + right * width), return_inverse=True)
     other_ends = np.roll(ends, len(rows))
     roots = np.arange(len(nodes))
     while (roots[ends] != roots[other_ends]).any():

@@ -4,23 +4,28 @@ Symbols are numbered and split into blocks. A tile is a pair of blocks; its task
 values one stretch of time after another and keep only a fixed-size matrix of sums.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tickloom import settings
 from tickloom.kernels import moments
 from tickloom.plans.scratch import materialize
 from tickloom.plans.timeline import Running, Timeline
 
 BLOCK_SYMBOLS = 512
 STRETCH_ROWS = 1024
-MAX_TASKS_PER_TILE = 32
-TILE_SUMS = "left bigint, right bigint, sums binary"
+# As many values as a tile can have in one stretch. They take about as many bytes as its sums.
+TASK_ENTRIES = 2 * BLOCK_SYMBOLS * STRETCH_ROWS
+STRIP_SUMS = "task int, left bigint, right bigint, offset bigint, sums binary"
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that numbers distinct rows from 0, in sorted order."""
+    timeline = Timeline.of_events(rows.withColumn("all", F.lit(0)), rows.columns, keys=["all"])
+    return timeline.running(rank=Running("sum", F.lit(1))).rows.select(*rows.columns, (F.col("rank") - 1).alias(name))
 
 
 @dataclass(frozen=True)
@@ -28,46 +33,55 @@ class SeriesMatrix:
     """A sparse matrix with one column per symbol.
 
     `entries` has `row`, `symbol` and `value`; `symbols` numbers the `size` symbols from 0, in sorted order,
-    as `node`.
+    as `node`. A task takes a tile's stretches until it has about `task_entries` values.
     """
 
     entries: DataFrame
     symbols: DataFrame
     size: int
     width: int
+    task_entries: int = TASK_ENTRIES
 
     @classmethod
     def of(cls, entries: DataFrame, min_entries: int, block_symbols: int = BLOCK_SYMBOLS) -> Self:
         """The matrix of the symbols that have at least `min_entries` values."""
         entries = materialize(entries)
         kept = materialize(entries.groupBy("symbol").count().where(F.col("count") >= min_entries).select("symbol"))
-        numbered = Timeline.of_events(kept.withColumn("all", F.lit(0)), ["symbol"], keys=["all"])
-        symbols = numbered.running(rank=Running("sum", F.lit(1))).rows
         size = kept.count()
-        return cls(entries, symbols.select("symbol", (F.col("rank") - 1).alias("node")), size, min(size, block_symbols))
+        return cls(entries, _numbered(kept, "node"), size, min(size, block_symbols))
+
+    def _shares(self, placed: DataFrame) -> tuple[DataFrame, int]:
+        """The `task` of each tile and stretch, with the tile's `first_task` and `last_task`; and how many there are."""
+        sizes = placed.groupBy("stretch", "block").count()
+        pairs = sizes.toDF("stretch", "left", "left_size").join(sizes.toDF("stretch", "right", "right_size"), "stretch")
+        load = F.col("left_size") + F.when(F.col("left") < F.col("right"), F.col("right_size")).otherwise(0)
+        tile = Window.partitionBy("left", "right")
+        part = F.floor((F.sum(load).over(tile.orderBy("stretch")) - load) / self.task_entries).alias("part")
+        parts = materialize(pairs.where(F.col("left") <= F.col("right")).select("left", "right", "stretch", part))
+        tasks = parts.drop("stretch").distinct()
+        ends = {"first_task": F.min("task").over(tile), "last_task": F.max("task").over(tile)}
+        return parts.join(_numbered(tasks, "task"), tasks.columns).withColumns(ends), tasks.count()
 
     def tiles(self) -> GroupedData:
-        """Partial sums of `kernels.moments`, grouped by tile. Only tiles on and above the diagonal are made.
+        """Partial sums of `kernels.moments`, grouped by strip of a tile. Only tiles on and above the diagonal are made.
 
-        A block's values in a stretch go only to the blocks that also have values in it.
+        A block's values in a stretch go only to the blocks that also have values in it. A tile is added up in as many
+        strips as it had tasks, so more symbols or a longer history make more tasks rather than larger ones.
         """
-        blocks = math.ceil(self.size / self.width)
-        tasks = settings.shuffle_partitions(self.entries.sparkSession)
-        tasks_per_tile = min(math.ceil(4 * tasks / (blocks * (blocks + 1))), MAX_TASKS_PER_TILE)
         cell = (F.pmod("row", F.lit(STRETCH_ROWS)) * self.width + F.col("node") % self.width).cast("int")
         block, stretch = F.floor(F.col("node") / self.width), F.floor(F.col("row") / STRETCH_ROWS)
         placed = self.entries.join(self.symbols, "symbol").withColumns({"block": block, "stretch": stretch})
         panel = F.collect_list(F.struct(cell.alias("cells"), F.col("value").alias("values")))
-        active = placed.groupBy("stretch").agg(F.collect_set("block").alias("partners"))
+        shares, tasks = self._shares(placed)
+        readers = shares.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
         return (
             placed.groupBy("block", "stretch")
             .agg(panel.alias("panel"))
-            .join(active, "stretch")
-            .withColumn("partner", F.explode("partners"))
-            .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-            .select("left", "right", "stretch", "block", "panel.cells", "panel.values")
-            .repartition("left", "right", F.pmod("stretch", F.lit(tasks_per_tile)))
+            .join(readers, ["block", "stretch"])
+            .select(*readers.drop("part").columns, "panel.cells", "panel.values")
+            .repartitionById(tasks, F.col("task").cast("int"))
             .sortWithinPartitions("left", "right", "stretch", "block")
-            .mapInArrow(partial(moments.multiply, self.width), TILE_SUMS)
-            .groupBy("left", "right")
+            .mapInArrow(partial(moments.multiply, self.width), STRIP_SUMS)
+            .repartitionById(tasks, "task")
+            .groupBy("task")
         )
