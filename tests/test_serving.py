@@ -1,5 +1,6 @@
 """Serving dashboards: named views that stay current, period reads, the database mirror and table upkeep."""
 
+import math
 from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records, run_sql, stated_result, values
 from tests.rows import arrow_table, at, land, numbered, tick, ticks
-from tickloom import schemas
+from tickloom import schemas, settings
 from tickloom.functions.time import Period, during
 from tickloom.jobs import compaction, live, mirror, refresh, views
 from tickloom.jobs.periods import PeriodReader
@@ -156,6 +157,24 @@ def test_an_interrupted_compaction_loses_and_repeats_nothing(spark, tmp_path, mo
     assert set(table.read().inputFiles()) == compacted
 
 
+def test_compaction_shares_large_dates_among_tasks_of_one_file_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "SMALLEST_FILE_BYTES", smallest := 2**15)
+    table = DatedTable(spark, str(tmp_path), "seq bigint, ts timestamp, volume bigint", ["seq"])
+    rows = spark.range(60_000).selectExpr("id AS seq", "timestamp_seconds(4 * id) AS ts", "xxhash64(id) AS volume")
+    with settings.overridden(spark, {"spark.sql.files.maxRecordsPerFile": 1000}):
+        table.append(rows)
+    compaction.compact_dates(table, before=date(1970, 1, 4))
+    assert_same_rows(table.read().drop("tick_date"), rows)
+
+    written = dict(table.read().groupBy(F.input_file_name()).count().collect())
+    # The eight bytes of each volume cannot be compressed.
+    assert max(written.values()) <= 2 * smallest / 8
+    assert len({Path(file).name.split("-")[1] for file in written}) == len(written)
+    assert all(1 < day["files"] <= math.ceil(day["bytes"] / smallest) for day in records(compaction.inventory(table)))
+    compaction.compact_dates(table, before=date(1970, 1, 4))
+    assert set(table.read().inputFiles()) == set(written)
+
+
 def test_the_compaction_report_accounts_for_every_tick(spark, hostile):
     report = storage.compact_tick_table(spark, str(hostile)).toArrow()
     per_date = """

@@ -8,6 +8,7 @@ over. Nothing is deleted: the replaced files stay under `_compactions`, for the
 import math
 from collections import defaultdict
 from datetime import date
+from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,7 +21,9 @@ from tickloom.sources.dated_table import DatedTable
 
 # A date is fragmented if it has more than one file for each started share of this size.
 SMALLEST_FILE_BYTES = 32 * 2**20
-TARGET_FILE_BYTES = 256 * 2**20
+
+# One task sorts all rows of a file, so files get no more rows than they need to reach that size if they shrink so much.
+SHRINKAGE = 2
 
 _RUNS = "_compactions"
 
@@ -34,13 +37,14 @@ def inventory(table: DatedTable) -> DataFrame:
 
 
 def _rewrite(table: DatedTable, sizes: dict[str, int]) -> None:
-    """Publish a run with the rows of some dates, given with their size in bytes, in as few files as that calls for."""
+    """Publish a run with the rows of some dates, given with their size in bytes. Each file has a task of its own."""
     rows = table.read_dates(sizes.__contains__)
-    wanted = [(date.fromisoformat(day), math.ceil(size / TARGET_FILE_BYTES)) for day, size in sizes.items()]
-    shares = F.broadcast(table.spark.createDataFrame(wanted, f"{table.date} date, _files int"))
-    share = F.pmod(F.xxhash64(*table.identity), F.col("_files"))
-    dealt = rows.join(shares, table.date).repartition(4 * sum(count for _, count in wanted), table.date, share)
-    ordered = dealt.drop("_files").sortWithinPartitions(table.date, *table.sort_by, table.time)
+    counts = [math.ceil(size / (SHRINKAGE * SMALLEST_FILE_BYTES)) for size in sizes.values()]
+    wanted = list(zip(map(date.fromisoformat, sizes), accumulate(counts[:-1], initial=0), counts, strict=True))
+    shares = F.broadcast(table.spark.createDataFrame(wanted, f"{table.date} date, _first int, _files int"))
+    share = F.col("_first") + F.pmod(F.xxhash64(*table.identity), F.col("_files")).cast("int")
+    dealt = rows.join(shares, table.date).repartitionById(sum(counts), share)
+    ordered = dealt.drop("_first", "_files").sortWithinPartitions(table.date, *table.sort_by, table.time)
     writer = ordered.write.partitionBy(table.date).option("compression", "zstd")
     run = files.WrittenFolder(table.spark, writer, f"{table.path}/{_RUNS}")
 
